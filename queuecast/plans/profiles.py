@@ -61,15 +61,13 @@ def hot_groups(outbox: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(group_id, {counters})").alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = sketches.agg(
+    # A constant group, unlike a global aggregate, never asks for the sketch of an empty partition, which fails.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("rows").alias("total_rows")
     )
     largest = F.expr(f"approx_top_k_estimate(sketch, {most_reported})")
-    return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(largest).alias("group_id", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
-    )
+    candidates = merged.select(F.inline(largest).alias("group_id", "estimated_rows"), "total_rows")
+    return candidates.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
 
 
 def _fingerprint(column: str) -> Column:
