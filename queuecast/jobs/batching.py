@@ -23,7 +23,7 @@ from queuecast.jobs.common import (
     sendable_outbox,
     total_bytes,
 )
-from queuecast.operators.publish import ATTRIBUTED_MESSAGE, null_part, publish_in_order, spread
+from queuecast.operators.publish import ATTRIBUTED_MESSAGE, has_null_part, publish_in_order, spread
 from queuecast.operators.senders import raise_on_failure, send_groups, send_runs
 from queuecast.rehearsal.queue import RecordingQueue, attribute_values, sender_key, with_send_rank
 from queuecast.sources.tables import read_table
@@ -99,11 +99,11 @@ def send_byte_bounded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     queue = RecordingQueue(spark)
     outbox = read_table(spark, data_dir, "outbox")
-    unsendable = null_part(ATTRIBUTED_MESSAGE).isNotNull() | (message_bytes() > MAX_REQUEST_BYTES)
+    unsendable = has_null_part(ATTRIBUTED_MESSAGE) | (message_bytes() > MAX_REQUEST_BYTES)
     outbox.where(unsendable).write.parquet(new_folder(spark, "set-aside"), mode="append")
     options = queue.options(max_request_bytes=MAX_REQUEST_BYTES, label_column="msg_id")
     rows = outbox.where(~unsendable).drop("group_id")
-    raise_on_failure(send_groups(rows, options, ["shard_id"], ["msg_id"], upper_bound=outbox))
+    raise_on_failure(send_groups(rows, options, ["shard_id"], ["msg_id"]))
     return queue.messages().groupBy(sender_key("shard_id"), "request_no").agg(
         F.min_by("label", "pos").alias("first_msg_id"),
         F.max_by("label", "pos").alias("last_msg_id"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.operators.joins import lookup
-from queuecast.storage.folders import stage_counting
+from queuecast.storage.folders import stage_measuring
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def follow_links(links: DataFrame) -> DataFrame:
         links: One row (``node``, ``parent``) per node that has a parent. Must be free of cycles.
     """
     start = links.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done"))
-    paths, unfinished = stage_counting(start)
+    paths, unfinished = stage_measuring(start, F.count("*"))
     finished: list[DataFrame] = []
     while unfinished:
         onward = reduce(DataFrame.unionByName, finished, paths).toDF("root", "next_root", "next_depth", "next_done")
@@ -31,7 +31,7 @@ def follow_links(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
             F.coalesce("next_done", F.lit(True)).alias("done"),
         )
-        stored, unfinished = stage_counting(longer, ~F.col("done"))
+        stored, unfinished = stage_measuring(longer, F.count_if(~F.col("done")))
         finished.append(stored.where("done"))
         paths = stored.where(~F.col("done"))
     return reduce(DataFrame.unionByName, finished or [paths]).drop("done")

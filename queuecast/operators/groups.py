@@ -8,18 +8,20 @@ size; each leg is handled by its own task, and only a small summary passes from
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from queuecast.operators.joins import lookup
+from queuecast.operators.sizes import reads_little
 from queuecast.session import SETTING_PREFIX
-from queuecast.storage.folders import stage
+from queuecast.storage.folders import stage, stage_measuring
 
 LEG = "_leg"
+LEGS = "_legs"
 LAST_LEG = "_last_leg"
 
 LEG_ROWS_SETTING = SETTING_PREFIX + "legRows"
@@ -30,6 +32,49 @@ _RANGE = "_range"
 _CARRY = "_carry"
 
 
+def rows_per_leg(spark: SparkSession, total_rows: int) -> int:
+    """The most rows of one group that a task should take: its fair share of all, within fixed bounds."""
+    if setting := spark.conf.get(LEG_ROWS_SETTING, None):
+        return int(setting)
+    fair_share = total_rows // spark.sparkContext.defaultParallelism
+    return min(max(fair_share, FEWEST_LEG_ROWS), MOST_LEG_ROWS)
+
+
+@dataclass(frozen=True)
+class LargeGroups:
+    """The groups that are too large for one task.
+
+    Attributes:
+        table: Their ``keys``, and the number of ``LEGS`` that each needs.
+        total_legs: The sum of these numbers.
+    """
+
+    keys: list[str]
+    table: DataFrame
+    total_legs: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
+        """Count the groups of ``rows``; None if none is large. A tiny input is not even counted."""
+        spark = rows.sparkSession
+        if not spark.conf.get(LEG_ROWS_SETTING, None) and reads_little(rows):
+            return None
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+        total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+        leg_rows = rows_per_leg(spark, total or 0)
+        if (largest or 0) <= leg_rows:
+            return None
+        large = sizes.where(F.col("_rows") > leg_rows).select(*keys, F.ceil(F.col("_rows") / leg_rows).alias(LEGS))
+        return cls(list(keys), *stage_measuring(large, F.sum(LEGS)))
+
+    def rows_inside(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that belong to a large group, with its ``LEGS``."""
+        return lookup(rows, self.table, self.keys, "inner")
+
+    def rows_outside(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.table, self.keys, "left_anti")
+
+
 class OrderedGroups:
     """``rows`` grouped by ``keys`` and ordered by ``order`` within each group.
 
@@ -39,32 +84,21 @@ class OrderedGroups:
     Attributes:
         whole: The rows of the groups that one task can take.
         cut: The rows of the other groups, or None if there are none.
+        leg_count: The most legs that a group has.
 
-    Both have the columns ``LEG`` (from 0) and ``LAST_LEG``.
+    ``whole`` and ``cut`` have the columns ``LEG`` (from 0) and ``LAST_LEG``.
     """
 
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), upper_bound: DataFrame | None = None
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], upper_bound: DataFrame | None = None):
         self.keys = list(keys)
         self.order = list(order)
         self.cut: DataFrame | None = None
         self.leg_count = 1
-
-        sizes = (rows if upper_bound is None else upper_bound).groupBy(self.keys).agg(F.count("*").alias("_rows"))
-        total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-        leg_rows = rows_per_leg(rows.sparkSession, total or 0)
-        if (largest or 0) > leg_rows:
-            large = stage(sizes.where(F.col("_rows") > leg_rows))
-            ranges = math.ceil(large.agg(F.sum("_rows")).first()[0] / leg_rows)
-            self._cut_into_legs(lookup(rows, large.select(self.keys), self.keys, "left_semi"), ranges)
-            rows = lookup(rows, large.select(self.keys), self.keys, "left_anti")
+        if large := LargeGroups.find(rows if upper_bound is None else upper_bound, keys):
+            self._cut_into_legs(large.rows_inside(rows).drop(LEGS), large.total_legs)
+            rows = large.rows_outside(rows)
         self.whole = rows.withColumns({LEG: F.lit(0), LAST_LEG: F.lit(True)})
 
-    @property
-    def rows(self) -> DataFrame:
-        return self.whole if self.cut is None else self.whole.unionByName(self.cut)
-
     def leg(self, number: int) -> DataFrame:
         """The rows in leg ``number`` of every group that has so many legs."""
         if self.cut is None:
@@ -72,10 +106,6 @@ class OrderedGroups:
         part = self._cut_by_leg.where(F.col(LEG) == number)
         return self.whole.unionByName(part) if number == 0 else part
 
-    def in_order(self, rows: DataFrame, first: Sequence[Column] = ()) -> DataFrame:
-        """Bring each group of one leg's ``rows`` into one task, sorted by ``first`` and then in order."""
-        return rows.repartition(*self.keys).sortWithinPartitions(*self.keys, *first, *self.order)
-
     def numbered(self, name: str) -> DataFrame:
         """The rows, each with its place in its group, from 0."""
         place = F.row_number().over(self._window()).cast("long") - 1
@@ -112,22 +142,11 @@ class OrderedGroups:
             .withColumn(_RANGE, F.spark_partition_id())
         )
         along = Window.partitionBy(self.keys).orderBy(_RANGE)
-        legs = stage(
-            ranged.select(*self.keys, _RANGE)
-            .distinct()
-            .withColumns({LEG: F.row_number().over(along) - 1, LAST_LEG: F.lead(_RANGE).over(along).isNull()})
-        )
-        self.leg_count = (legs.agg(F.max(LEG)).first()[0] or 0) + 1
+        numbering = {LEG: F.row_number().over(along) - 1, LAST_LEG: F.lead(_RANGE).over(along).isNull()}
+        legs, last = stage_measuring(ranged.select(*self.keys, _RANGE).distinct().withColumns(numbering), F.max(LEG))
+        self.leg_count = (last or 0) + 1
         self.cut = lookup(ranged, legs, [*self.keys, _RANGE], "inner").drop(_RANGE)
 
     @cached_property
     def _cut_by_leg(self) -> DataFrame:
         return stage(self.cut, partition_by=LEG)
-
-
-def rows_per_leg(spark: SparkSession, total_rows: int) -> int:
-    """The most rows of one group that a task should take: its fair share of all, within fixed bounds."""
-    if setting := spark.conf.get(LEG_ROWS_SETTING, None):
-        return int(setting)
-    fair_share = total_rows // spark.sparkContext.defaultParallelism
-    return min(max(fair_share, FEWEST_LEG_ROWS), MOST_LEG_ROWS)

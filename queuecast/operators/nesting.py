@@ -21,17 +21,18 @@ def with_children(parents: DataFrame, children: DataFrame, key: str, fields: Seq
     missing = {f"_{field}_is_null": F.isnull(field) for field in fields}
     order = [column for pair in zip(missing, fields) for column in pair]
     groups = OrderedGroups(children.select(key, *fields).where(F.isnotnull(key)).withColumns(missing), [key], order)
-
     members = F.sort_array(F.collect_list(F.struct(*order)))
     rendered = to_body(F.transform(members, lambda member: member.dropFields(*missing)))
-    arrays = groups.whole.groupBy(key).agg(rendered.alias(name))
+
+    # Collecting lists before the shuffle would shrink nothing, so the plain rows are shuffled.
+    arrays = groups.whole.repartition(key).groupBy(key).agg(rendered.alias(name))
     if groups.cut is not None:
-        with_parent = groups.cut.groupBy(key, LEG).agg(rendered.alias("piece")).join(parents, key, "left_semi")
-        pieces = F.sort_array(F.collect_list(F.struct(LEG, _without_brackets(F.col("piece")).alias("piece"))))
+        legs = groups.cut.repartition(key, LEG).groupBy(key, LEG).agg(_without_brackets(rendered).alias("piece"))
+        pieces = F.sort_array(F.collect_list(F.struct(LEG, "piece")))
         whole = F.concat(F.lit("["), F.array_join(pieces["piece"], ","), F.lit("]"))
-        arrays = arrays.unionByName(with_parent.groupBy(key).agg(whole.alias(name)))
-    return parents.join(arrays, key, "left").fillna({name: "[]"})
+        arrays = arrays.unionByName(legs.join(parents, key, "left_semi").groupBy(key).agg(whole.alias(name)))
+    return parents.join(arrays.hint("merge"), key, "left").fillna({name: "[]"})
 
 
 def _without_brackets(json_array: Column) -> Column:
-    return json_array.substr(F.lit(2), F.length(json_array) - 2)
+    return F.btrim(json_array, F.lit("[]"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,16 +63,18 @@ def hold_to_schema(rows: DataFrame, schema: StructType) -> tuple[DataFrame, Data
     for field in schema:
         if (field.name, field.dataType.simpleString()) not in rows.dtypes:
             raise WriteRefused(f"Column {field.name} must be {field.dataType.simpleString()}; found {rows.dtypes}")
-    null_in = null_part(schema)
-    return rows.where(null_in.isNull()).select(schema.names), rows.withColumn(NULL_IN, null_in).where(F.isnotnull(NULL_IN))
+    set_aside = rows.where(has_null_part(schema)).withColumn(NULL_IN, first_true(_null_checks(schema)))
+    return rows.where(~has_null_part(schema)).select(schema.names), set_aside
 
 
-def null_part(schema: StructType) -> Column:
-    """The first part of ``schema`` that is null in a row; null if none is."""
-    nulls = {name: F.isnull(name) for name in schema.names}
-    if ATTRIBUTES in nulls:
-        nulls[ATTRIBUTE_VALUE] = has_null_value()
-    return first_true(nulls)
+def has_null_part(schema: StructType) -> Column:
+    """Whether a part of ``schema`` is null in a row, in a form that can be pushed down to the scan."""
+    return reduce(or_, _null_checks(schema).values())
+
+
+def _null_checks(schema: StructType) -> dict[str, Column]:
+    checks = {name: F.isnull(name) for name in schema.names}
+    return checks | {ATTRIBUTE_VALUE: has_null_value()} if ATTRIBUTES in checks else checks
 
 
 def publish_conforming(rows: DataFrame, schema: StructType, options: QueueOptions, set_aside_path: str) -> None:
@@ -97,7 +101,7 @@ def publish_in_order(
     needed = dict.fromkeys([*message_columns(rows, options).columns, *order])
     groups = OrderedGroups(rows.select(*needed), keys, order, upper_bound)
     for leg in range(groups.leg_count):
-        publish(groups.in_order(groups.leg(leg)), options)
+        publish(groups.leg(leg).repartition(*keys).sortWithinPartitions(*keys, *order), options)
 
 
 def publish_at_rate(rows: DataFrame, options: QueueOptions, messages_per_second: int, lanes: int | None = None) -> None:

@@ -17,7 +17,7 @@ from queuecast.sink.channel import backoff_seconds
 from queuecast.sink.messages import ATTRIBUTES, BODY
 from queuecast.sink.options import QueueOptions
 from queuecast.sources.tables import SCHEMAS
-from queuecast.storage.folders import stage, stage_counting
+from queuecast.storage.folders import stage, stage_measuring
 from queuecast.storage.tables import COMMIT_NO, CommitTable
 
 POSITION = "position"
@@ -101,7 +101,8 @@ def drain(
     pending, dead_letters = rows, None
     for attempt in range(max_offers):
         replies = offer(pending, options, attempt=attempt).where(~F.col("accepted").eqNullSafe(True))
-        left, retryable = stage_counting(replies.select(*rows.columns, "error_code", "sender_fault"), may_pass_later)
+        rejected = replies.select(*rows.columns, "error_code", "sender_fault")
+        left, retryable = stage_measuring(rejected, F.count_if(may_pass_later))
         is_last = not retryable or attempt == max_offers - 1
         given_up = left if is_last else left.where(~may_pass_later)
         dead_letters = given_up if dead_letters is None else dead_letters.unionByName(given_up)

@@ -1,8 +1,8 @@
 """Many independent senders in one Spark job: one per shard, file, route or queue.
 
 In a plain write the partition is the sender, and one rejection fails the job. Here the data names the
-senders. Each looks its queue up once, sends its rows in order and stops at its first failure, while the
-others go on. The caller gets one receipt per sender, with the columns of ``RECEIPT``:
+senders. Each looks its queue up once, sends its rows and stops at its first failure, while the others go
+on. The caller gets one receipt per sender, with its keys and these columns:
 
 * ``attempt``: the sender's last attempt, from 0; the counts are those of that attempt;
 * ``rows``: rows that it had to send; ``requests``: requests made; ``delivered``: messages accepted;
@@ -13,39 +13,21 @@ others go on. The caller gets one receipt per sender, with the columns of ``RECE
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import compress
-from typing import Any
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from queuecast.operators.groups import LAST_LEG, OrderedGroups
+from queuecast.operators.groups import LAST_LEG, LEG, LEGS, LargeGroups, OrderedGroups
 from queuecast.operators.joins import lookup
-from queuecast.operators.runs import Key, key_runs
-from queuecast.session import register
-from queuecast.sink.channel import Channel
-from queuecast.sink.connector import Caller, Connector, connect
-from queuecast.sink.errors import NullInMessage, SendFailure
-from queuecast.sink.messages import Entry, MessageColumns
+from queuecast.operators.sender_task import HANDOVER, SenderTask
+from queuecast.sink.errors import SendFailure
+from queuecast.sink.messages import BODY
 from queuecast.sink.options import QueueOptions
-from queuecast.sink.sender import Progress, Sender
 from queuecast.storage.folders import new_folder, stage
 
-RECEIPT = """
-    attempt int, queue_url string, rows long, requests long, delivered long, dropped int,
-    failure string, error string, null_in string, failed_label long"""
-
-_WANTED = "_wanted"
-_HANDOVER = "_handover"
-
 
 def send_groups(
     rows: DataFrame,
@@ -56,32 +38,36 @@ def send_groups(
     own_options: Sequence[str] = (),
     where: Column | None = None,
     max_attempts: int = 1,
-    upper_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Send ``rows`` with one sender per value of the ``senders`` columns, and return their receipts.
 
-    A sender with very many rows works through them leg by leg, in one task after another. It keeps its
-    queue, its counts and its waiting rows from leg to leg, so the queue sees the very same requests.
+    No task takes all rows of a very large sender; they are cut into legs. With an ``order``, one leg hands
+    its queue, counts and waiting rows to the next, so the queue sees the very same requests. Without one,
+    all legs go at once and a last task sends their remainders; a failure then stops only its own leg.
 
     Args:
         order: The order in which each sender takes its rows.
         own_options: Columns, named like fields of ``QueueOptions``, that set that option per sender.
         where: Send only these rows. A sender without any still looks its queue up and hands in a receipt.
         max_attempts: A failed sender starts again from its first row, up to this many times in all.
-        upper_bound: As for ``OrderedGroups``.
     """
     if max_attempts < 1:
         raise ValueError("A sender needs at least one attempt")
-    work = _Work.plan(rows, options, senders, own_options)
-    groups = OrderedGroups(work.select(rows, where, order), work.keys, order, upper_bound)
-    receipts = _send_legs(groups, work, only=None)
+    task = SenderTask.plan(rows, options, senders, own_options)
+    messages = task.select(rows, where, order)
+    if order:
+        send = partial(_send_leg_after_leg, OrderedGroups(messages, task.keys, order))
+    else:
+        send = partial(_send_legs_at_once, messages, LargeGroups.find(messages, task.keys))
+
+    receipts = send(_Attempt(task, messages))
     succeeded: list[DataFrame] = []
     for attempt in range(1, max_attempts):
-        failed = failures(receipts)
+        failed = failures(receipts).select(task.keys)
         if failed.isEmpty():
             break
         succeeded.append(receipts.where(F.isnull("failure")))
-        receipts = _send_legs(groups, replace(work, attempt=attempt), only=failed.select(work.keys))
+        receipts = send(_Attempt(replace(task, attempt=attempt), messages, only=failed))
     return reduce(DataFrame.unionByName, succeeded, receipts)
 
 
@@ -94,8 +80,8 @@ def send_runs(
     where: Column | None = None,
 ) -> DataFrame:
     """Like ``send_groups``, but without a shuffle: every run of adjacent rows with equal keys is a sender."""
-    work = _Work.plan(rows, options, senders, own_options)
-    return stage(work.run(work.select(rows, where).withColumn(LAST_LEG, F.lit(True))).drop(_HANDOVER))
+    task = SenderTask.plan(rows, options, senders, own_options)
+    return stage(task.run(task.select(rows, where).withColumn(LAST_LEG, F.lit(True))).drop(HANDOVER))
 
 
 def failures(receipts: DataFrame) -> DataFrame:
@@ -116,130 +102,52 @@ def raise_on_failure(receipts: DataFrame) -> DataFrame:
     return receipts
 
 
-def _send_legs(groups: OrderedGroups, work: _Work, only: DataFrame | None) -> DataFrame:
-    """One attempt of all senders, or of ``only`` these. An unfinished sender's handover row leads its next leg."""
-    spark = groups.whole.sparkSession
-    folder = new_folder(spark, "receipts")
-    for leg in range(groups.leg_count):
-        rows = groups.leg(leg) if only is None else lookup(groups.leg(leg), only, work.keys, "left_semi")
-        handover_first = []
-        if leg:
-            handovers = spark.read.schema(work.schema).parquet(f"{folder}/{leg - 1}").where(F.isnotnull(_HANDOVER))
-            leaders = handovers.select(*work.keys, _HANDOVER, F.lit(False).alias(_WANTED))
-            rows, handover_first = rows.unionByName(leaders, allowMissingColumns=True), [F.isnull(_HANDOVER)]
-        work.run(groups.in_order(rows, handover_first)).write.parquet(f"{folder}/{leg}")
-    receipts = spark.read.schema(work.schema).parquet(folder, recursiveFileLookup=True)
-    return receipts.where(F.isnull(_HANDOVER)).drop(_HANDOVER)
-
-
-@dataclass(frozen=True)
-class _Work:
-    """What the tasks of one attempt need to know."""
-
-    options: QueueOptions
-    columns: MessageColumns
-    keys: list[str]
-    own_options: list[str]
-    schema: StructType
-    attempt: int = 0
-
-    @classmethod
-    def plan(cls, rows: DataFrame, options: QueueOptions, senders: Sequence[str], own_options: Sequence[str]) -> _Work:
-        if options.queue_name_column:
-            raise ValueError("A sender has one queue; list queue_name in own_options in place of queue_name_column")
-        if "queue_name" not in own_options:
-            options.require_queue()
-        register(rows.sparkSession)
-        keys = list(dict.fromkeys([*senders, *own_options]))
-        receipt = StructType.fromDDL(f"{RECEIPT}, {_HANDOVER} string")
-        schema = StructType([*(rows.schema[key] for key in keys), *receipt])
-        return cls(options, MessageColumns.bind(rows.schema, options), keys, list(own_options), schema)
-
-    def select(self, rows: DataFrame, where: Column | None, order: Sequence[str] = ()) -> DataFrame:
-        wanted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-        return rows.select(*dict.fromkeys([*self.keys, *order, *self.columns.names]), wanted.alias(_WANTED))
-
-    def run(self, arranged: DataFrame) -> DataFrame:
-        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            schema = to_arrow_schema(self.schema)
-            with connect(self.options) as connector:
-                for receipts in self._send_partition(batches, connector):
-                    if receipts:
-                        yield pa.RecordBatch.from_pylist(receipts, schema)
-
-        return arranged.mapInArrow(send, self.schema)
-
-    def _send_partition(self, batches: Iterable[pa.RecordBatch], connector: Connector) -> Iterator[list[dict]]:
-        current: _KeyedSender | None = None
-        for batch in batches:
-            entries = self.columns.entries(batch)
-            wanted = batch.column(_WANTED).to_numpy(zero_copy_only=False).tolist()
-            receipts = []
-            for key, start, stop in key_runs(batch, self.keys):
-                if current and current.key != key:
-                    receipts.append(current.finish())
-                    current = None
-                if current is None:
-                    handover = batch.column(_HANDOVER)[start].as_py() if _HANDOVER in batch.schema.names else None
-                    own = {name: value for name, value in key if name in self.own_options}
-                    options = replace(self.options, **own) if own else self.options
-                    current = _KeyedSender(connector, options, key, self.attempt, handover)
-                current.send(list(compress(entries[start:stop], wanted[start:stop])))
-                current.on_last_leg = batch.column(LAST_LEG)[stop - 1].as_py()
-            yield receipts
-        if current:
-            yield [current.finish()]
-
-
-@dataclass
-class _Receipt(Progress):
-    """A sender's progress and failure: its receipt at the end, and its handover between two legs."""
-
-    queue_url: str | None = None
-    rows: int = 0
-    dropped: int = 0
-    failure: str | None = None
-    error: str | None = None
-    null_in: str | None = None
-    failed_label: int | None = None
-
-
-class _KeyedSender:
-    """One leg of one sender. A failure goes into its receipt, after which it only counts its rows."""
-
-    def __init__(self, connector: Connector, options: QueueOptions, key: Key, attempt: int, handover: str | None):
-        self.key = key
-        self.on_last_leg = True
-        self._attempt = attempt
-        self._receipt = receipt = _Receipt(**json.loads(handover)) if handover else _Receipt()
-        if not receipt.failure:
-            with self._noting_failure():
-                channel = Channel(connector, options, Caller(key, attempt, receipt.requests), receipt.queue_url)
-                receipt.queue_url = channel.url
-                self._sender = Sender(channel, options, receipt)
-
-    def send(self, entries: list[Entry | NullInMessage]) -> None:
-        self._receipt.rows += len(entries)
-        if not self._receipt.failure:
-            with self._noting_failure():
-                for entry in entries:
-                    self._sender.add(entry)
-
-    def finish(self) -> dict[str, Any]:
-        if not self.on_last_leg:
-            return dict(self.key) | {_HANDOVER: json.dumps(vars(self._receipt))}
-        if not self._receipt.failure:
-            with self._noting_failure():
-                self._sender.flush()
-        return dict(self.key) | vars(self._receipt) | {"attempt": self._attempt}
-
-    @contextmanager
-    def _noting_failure(self) -> Iterator[None]:
-        try:
-            yield
-        except SendFailure as failure:
-            receipt = self._receipt
-            receipt.failure, receipt.error = failure.kind, str(failure)
-            receipt.dropped, receipt.waiting = len(receipt.waiting), []
-            if isinstance(failure, NullInMessage):
-                receipt.null_in, receipt.failed_label = failure.part, failure.label
+class _Attempt:
+    """One attempt of all senders, or of ``only`` some, as a series of Spark jobs that store their receipts."""
+
+    def __init__(self, task: SenderTask, messages: DataFrame, only: DataFrame | None = None):
+        self._task = task
+        self._only = only
+        self._no_messages = messages.limit(0)
+        self._reader = messages.sparkSession.read.schema(task.schema).option("recursiveFileLookup", True)
+        self._folder = new_folder(messages.sparkSession, "receipts")
+        self._steps = 0
+
+    def send(self, *parts: DataFrame, order: Sequence[str] = (), spread_by: Sequence[str] = ()) -> DataFrame:
+        """Send the messages and handovers in ``parts``; returns the handovers of the senders left unfinished."""
+        keys = self._task.keys
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, self._no_messages)
+        if self._only is not None:
+            rows = lookup(rows, self._only, keys, "left_semi")
+        handovers_first = [F.isnull(HANDOVER)] if HANDOVER in rows.columns else []
+        arranged = rows.repartition(*keys, *spread_by).sortWithinPartitions(*keys, *handovers_first, *order)
+        self._steps += 1
+        self._task.run(arranged).write.parquet(f"{self._folder}/{self._steps}")
+        return self._reader.parquet(f"{self._folder}/{self._steps}").where(F.isnotnull(HANDOVER)).select(*keys, HANDOVER)
+
+    def receipts(self) -> DataFrame:
+        return self._reader.parquet(self._folder).where(F.isnull(HANDOVER)).drop(HANDOVER)
+
+
+def _send_leg_after_leg(groups: OrderedGroups, attempt: _Attempt) -> DataFrame:
+    handovers = attempt.send(groups.leg(0), order=groups.order)
+    for leg in range(1, groups.leg_count):
+        handovers = attempt.send(handovers, groups.leg(leg), order=groups.order)
+    return attempt.receipts()
+
+
+def _send_legs_at_once(messages: DataFrame, large: LargeGroups | None, attempt: _Attempt) -> DataFrame:
+    def last_leg(rows: DataFrame, is_last: bool) -> DataFrame:
+        return rows.withColumn(LAST_LEG, F.lit(is_last))
+
+    if large is None:
+        attempt.send(last_leg(messages, True))
+        return attempt.receipts()
+    looked_up = attempt.send(last_leg(large.rows_outside(messages), True), last_leg(large.table, False))
+    leaders = large.rows_inside(looked_up).withColumn(LEG, F.explode(F.sequence(F.lit(0), F.col(LEGS) - 1)))
+    # The input partition is part of the salt, so that equal bodies are spread too.
+    salt = F.pmod(F.xxhash64(BODY, F.spark_partition_id()), F.col(LEGS))
+    salted = large.rows_inside(messages).withColumn(LEG, salt)
+    remainders = attempt.send(last_leg(leaders, False), last_leg(salted, False), spread_by=[LEG])
+    attempt.send(last_leg(remainders, True))
+    return attempt.receipts()

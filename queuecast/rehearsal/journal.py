@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from itertools import accumulate
 from typing import Any
 
 import numpy as np
@@ -49,9 +48,18 @@ SCHEMA = pa.schema(
     ]
 )
 
+_ENTRY = pa.struct(
+    {
+        "Id": pa.string(),
+        "MessageBody": pa.string(),
+        "MessageAttributes": pa.map_(pa.string(), pa.struct({"DataType": pa.string(), "StringValue": pa.string()})),
+        "MessageGroupId": pa.string(),
+        "MessageDeduplicationId": pa.string(),
+    }
+)
 _BUFFER_ROWS = 20_000
 _BUFFER_CHARACTERS = 32 << 20
-_LOOKUP_ROW: Entry = {"Id": None, "MessageBody": None}
+_LOOKUP_ROW: Entry = {}
 _NO_REQUEST = -1
 
 
@@ -135,21 +143,13 @@ class Journal:
         }
 
     def _entry_columns(self) -> dict[str, Any]:
-        def field(name: str, rows: list[dict[str, Any]] = self._entries) -> pa.Array:
-            return pa.array([row.get(name) for row in rows], pa.string())
-
-        maps = [entry.get("MessageAttributes", {}) for entry in self._entries]
-        values = [value for attributes in maps for value in attributes.values()]
-        bodies = field("MessageBody")
+        entry_ids, bodies, maps, groups, dedup_ids = pa.array(self._entries, _ENTRY).flatten()
+        typed_values = pa.StructArray.from_arrays(maps.items.flatten(), fields=_ATTRIBUTE)
         return {
-            "entry_id": field("Id"),
+            "entry_id": entry_ids,
             "body": bodies,
             "body_bytes": pc.binary_length(bodies).cast(pa.int64()),
-            "attributes": pa.MapArray.from_arrays(
-                pa.array([0, *accumulate(map(len, maps))], pa.int32()),
-                pa.array([name for attributes in maps for name in attributes], pa.string()),
-                pa.StructArray.from_arrays([field("DataType", values), field("StringValue", values)], fields=_ATTRIBUTE),
-            ),
-            "group_id": field("MessageGroupId"),
-            "dedup_id": field("MessageDeduplicationId"),
+            "attributes": pa.MapArray.from_arrays(maps.offsets, maps.keys, typed_values),
+            "group_id": groups,
+            "dedup_id": dedup_ids,
         }

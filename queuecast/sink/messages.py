@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -62,8 +64,9 @@ class MessageColumns:
     def entries(self, batch: pa.RecordBatch) -> list[Entry | NullInMessage]:
         """One entry per row. A row with a null yields the error that its sender raises on reaching it."""
         ids = random_ids(batch.num_rows)
-        labels = batch.column(self.label).to_pylist() if self.label else [None] * batch.num_rows
-        ids = [i if label is None else f"{i}{LABEL_SEPARATOR}{label}" for i, label in zip(ids, labels)]
+        if self.label:
+            labels = texts(batch.column(self.label).cast(pa.string()))
+            ids = [i if label is None else i + LABEL_SEPARATOR + label for i, label in zip(ids, labels)]
         entries = [{"Id": i, "MessageBody": body} for i, body in zip(ids, texts(batch.column(self.body)))]
         if self.attributes:
             _add_attributes(entries, batch.column(self.attributes))
@@ -72,7 +75,7 @@ class MessageColumns:
         if self.dedup_id:
             _add_field(entries, "MessageDeduplicationId", batch.column(self.dedup_id))
         for row, part in self._null_parts(batch).items():
-            entries[row] = NullInMessage(part, labels[row])
+            entries[row] = NullInMessage(part, batch.column(self.label)[row].as_py() if self.label else None)
         return entries
 
     def _null_parts(self, batch: pa.RecordBatch) -> dict[int, str]:
@@ -137,12 +140,20 @@ def _add_field(entries: list[Entry], field: str, values: pa.Array) -> None:
 
 
 def _add_attributes(entries: list[Entry], maps: pa.MapArray) -> None:
-    names = texts(maps.keys)
-    values = [{"DataType": ATTRIBUTE_TYPE, "StringValue": text} for text in texts(maps.items)]
-    offsets = maps.offsets.to_numpy().tolist()
-    for entry, start, stop in zip(entries, offsets, offsets[1:]):
-        if stop > start:
-            entry["MessageAttributes"] = dict(zip(names[start:stop], values[start:stop]))
+    names = _once_per_text(maps.keys, str)
+    values = _once_per_text(maps.items, lambda text: {"DataType": ATTRIBUTE_TYPE, "StringValue": text})
+    offsets = maps.offsets.to_numpy()
+    pairs = islice(zip(names, values), offsets[0], None)
+    for entry, size in zip(entries, np.diff(offsets).tolist()):
+        if size:
+            entry["MessageAttributes"] = dict(islice(pairs, size))
+
+
+def _once_per_text(strings: pa.Array, convert: Callable[[str], Any]) -> Iterator[Any]:
+    """``convert`` of every string. Attributes repeat a lot, so equal strings share one result."""
+    encoded = strings.dictionary_encode(null_encoding="encode")
+    converted = [convert(text) for text in texts(encoded.dictionary)]
+    return map(converted.__getitem__, encoded.indices.to_numpy().tolist())
 
 
 def _null_positions(values: pa.Array) -> np.ndarray:

@@ -7,8 +7,7 @@ import uuid
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,11 +30,11 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def stage_counting(rows: DataFrame, condition: Any = True) -> tuple[DataFrame, int]:
-    """Like ``stage``; also counts the rows that meet ``condition``, without another pass."""
+def stage_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like ``stage``; also computes an ``aggregate`` of the rows, without another pass."""
     seen = Observation()
-    stored = stage(rows.observe(seen, F.count_if(F.lit(condition)).alias("rows")))
-    return stored, seen.get["rows"]
+    stored = stage(rows.observe(seen, aggregate.alias("measure")))
+    return stored, seen.get["measure"]
 
 
 def make_folder(spark: SparkSession, path: str) -> str:

@@ -51,7 +51,7 @@ ODD_BODIES = [
 ]
 HUGE_BODIES = ["y" * 100_000, "y" * 162_144, "z" * 262_144, "ü" * 131_072 + "!"]
 ODD_ATTRIBUTES = [
-    None, {"k": None}, {"": ""}, {"k": "v", "K": "V", "é": "=;"}, {"\U00010000": "1", "\uffff": "2"},
+    None, {"k": None}, {"": ""}, {"key": "k", "value": "v"}, {"k": "v", "K": "V", "é": "=;"}, {"\U00010000": "1", "\uffff": "2"},
     {f"k{n}": "v" for n in range(10)}, {f"k{n}": "v" for n in range(11)},
 ]
 

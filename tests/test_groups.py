@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuecast.operators.chains import follow_links
-from queuecast.operators.groups import LAST_LEG, LEG, OrderedGroups, rows_per_leg
+from queuecast.operators.groups import LAST_LEG, LEG, LargeGroups, OrderedGroups, rows_per_leg
 from queuecast.operators.joins import lookup
 from tests.support import as_if_huge, plan_of, rows_of, settings
 
@@ -59,6 +59,11 @@ def test_even_identical_rows_are_cut(spark):
         assert rows_of(groups.numbered("n").select("n")) == {(n,): 1 for n in range(400)}
 
 
+def test_a_tiny_input_is_not_counted(spark):
+    unreadable = spark.range(10).select(F.raise_error("counted").cast("int").alias("key"))
+    assert LargeGroups.find(unreadable, ["key"]) is None
+
+
 def test_ordinary_groups_take_a_single_shuffle(rows):
     assert plan_of(OrderedGroups(rows, ["key"], ["seq"]).numbered("n")).count("Exchange") == 1
 

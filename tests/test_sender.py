@@ -23,6 +23,12 @@ FULL = MessageColumns(attributes="msg_attributes", group="group_id")
 THROTTLED = ("Throttled", "slow down")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def arrow_is_loaded():
+    """Arrow imports pandas on first use, which would count against the first example's deadline."""
+    send(ScriptedService(), batch_of(["x"]))
+
+
 def batch_of(bodies, attributes=None, **others):
     columns = {"value": pa.array(bodies, pa.string())} | {name: pa.array(values) for name, values in others.items()}
     if attributes is not None:

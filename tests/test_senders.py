@@ -9,7 +9,7 @@ from queuecast.operators.senders import raise_on_failure, send_groups, send_runs
 from queuecast.rehearsal.connector import OWN_ACCOUNT, Behaviour
 from queuecast.rehearsal.queue import RecordingQueue, sender_key
 from queuecast.storage.folders import stage
-from tests.support import as_if_huge, bodies_of, request_sizes, rows_of
+from tests.support import as_if_huge, bodies_of, request_sizes, rows_of, settings
 
 ONLY_KNOWN = Behaviour(queues=(("known", "us-east-1", OWN_ACCOUNT, 1),), max_body_bytes=5)
 
@@ -43,6 +43,28 @@ def test_a_failure_in_one_leg_stops_the_later_ones_and_no_other_sender(spark, qu
         raise_on_failure(receipts)
 
 
+def test_without_an_order_the_legs_go_at_once_and_still_fill_their_requests(spark, queue):
+    with as_if_huge(spark, leg_rows=23), settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        receipts = send_groups(shards(spark), queue.options(batch_size=7), ["shard"])
+    hot = queue.calls().where(sender_key("shard") == 0)
+    assert hot.where("is_lookup").count() == 1
+    assert rows_of(hot.where("accepted").select("body")) == {(str(n),): 1 for n in range(100)}
+    requests = hot.where("accepted").groupBy("stage_id", "partition_id", "received_ns").count()
+    assert rows_of(requests.select("count")) == {(7,): 14, (2,): 1}
+    assert requests.select("stage_id").distinct().count() == 2 < requests.select("stage_id", "partition_id").distinct().count()
+    assert rows_of(receipts.where("shard = 0").select("rows", "requests", "delivered")) == {(100, 15, 100): 1}
+
+
+@pytest.mark.parametrize(("queue_name", "failure"), [("known", "messages_rejected"), ("other", "lookup_failed")])
+def test_a_failure_in_one_of_several_parallel_legs_reaches_the_receipt(spark, queue_name, failure):
+    queue = RecordingQueue(spark, ONLY_KNOWN)
+    with as_if_huge(spark, leg_rows=23):
+        receipts = send_groups(shards(spark, "if(id = 45, 'too long', string(id))"), queue.options(queue_name), ["shard"])
+    delivered = queue.messages().where(sender_key("shard") == 0).count()
+    assert rows_of(receipts.where("shard = 0").select("rows", "delivered", "failure")) == {(100, delivered, failure): 1}
+    assert queue.calls().where("is_lookup").count() == 5
+
+
 def test_reading_receipts_sends_nothing_again(spark, queue):
     receipts = send_groups(shards(spark), queue.options(), ["shard"])
     assert receipts.count() == receipts.count() == 5

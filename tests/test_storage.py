@@ -12,7 +12,7 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path
     shared = tmp_path / "shared folder"
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
         with settings(spark, {folders.SHARED_FOLDER_SETTING: str(shared)}):
-            stored, odd = folders.stage_counting(spark.range(5), F.col("id") % 2 == 1)
+            stored, odd = folders.stage_measuring(spark.range(5), F.count_if(F.col("id") % 2 == 1))
     assert (stored.count(), odd) == (5, 2)
     assert list(shared.rglob("*.parquet"))
 
