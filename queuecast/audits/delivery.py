@@ -19,6 +19,11 @@ MESSAGE = ["queue_name", "msg_id"]
 SENDING_ORDER = ["sent_at", "task_id", "attempt", "request_no", "pos"]
 
 
+def first_acceptances(send_log: DataFrame) -> DataFrame:
+    """When each queue first accepted each message (``accepted_at``)."""
+    return send_log.where("accepted").groupBy(MESSAGE).agg(F.min("sent_at").alias("accepted_at"))
+
+
 def reconcile(outbox: DataFrame, send_log: DataFrame) -> DataFrame:
     """Per queue: the messages expected, missing, arrived once and repeated, and the entries nobody expected."""
     expected = outbox.where(F.isnotnull("queue_name") & F.isnotnull("value")).select(*MESSAGE, F.lit(True).alias("is_expected"))
@@ -44,12 +49,11 @@ def lag_profile(outbox: DataFrame, send_log: DataFrame) -> DataFrame:
 
     The median and the 95th percentile come from a sketch. Lags are negative where a worker's clock was slow.
     """
-    first_accepted = send_log.where("accepted").groupBy(MESSAGE).agg(F.min("sent_at").alias("accepted_at"))
     created = outbox.groupBy(MESSAGE).agg(F.min("created_at").alias("created_at"))
     lag = micros_between(F.col("created_at"), F.col("accepted_at"))
     quantiles = F.percentile_approx(lag, [0.5, 0.95], QUANTILE_ACCURACY)
     return (
-        created.join(first_accepted, MESSAGE)
+        created.join(first_acceptances(send_log), MESSAGE)
         .groupBy("queue_name", F.col("created_at").cast("date").alias("created_on"))
         .agg(
             F.count("*").alias("delivered"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from queuecast.audits import delivery, failures, resends
+from queuecast.audits import delivery, failures, resends, traffic
 from queuecast.audits.ledger import DeliveryLedger
 from queuecast.sources.tables import read_table
 from queuecast.storage.folders import new_folder
@@ -132,3 +132,54 @@ RESEND_FAMILIES_SQL = """
         SELECT m.msg_id, t.root_msg_id, t.depth + 1 FROM traced AS t JOIN messages AS m ON m.parent = t.msg_id
     )
     SELECT *, count(*) OVER (PARTITION BY root_msg_id) AS family_size FROM traced"""
+
+
+def hourly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per queue and hour: how many messages were waiting to be delivered?"""
+    return traffic.hourly_backlog(read_table(spark, data_dir, "outbox"), read_table(spark, data_dir, "send_log"))
+
+
+HOURLY_BACKLOG_SQL = """
+    WITH messages AS (
+        SELECT queue_name, created_at, min(sent_at) AS accepted_at
+        FROM outbox LEFT JOIN (SELECT msg_id, queue_name, sent_at FROM send_log WHERE accepted) USING (msg_id, queue_name)
+        WHERE value IS NOT NULL AND queue_name IS NOT NULL GROUP BY msg_id, queue_name, created_at
+    ), created AS (
+        SELECT queue_name, date_trunc('hour', created_at) AS hour_start, count(*) AS made FROM messages GROUP BY ALL
+    ), delivered AS (
+        SELECT queue_name, date_trunc('hour', greatest(accepted_at, created_at)) AS hour_start, count(*) AS taken
+        FROM messages WHERE accepted_at IS NOT NULL GROUP BY ALL
+    )
+    SELECT queue_name, hour_start, coalesce(made, 0) AS created, coalesce(taken, 0) AS delivered,
+           (sum(coalesce(made, 0) - coalesce(taken, 0)) OVER (PARTITION BY queue_name ORDER BY hour_start))::BIGINT AS backlog
+    FROM created FULL JOIN delivered USING (queue_name, hour_start)"""
+
+
+def peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per queue and day: how fast did all workers together send, and how fast without being throttled?"""
+    return traffic.peak_rates(read_table(spark, data_dir, "send_log"))
+
+
+PEAK_RATES_SQL = """
+    SELECT queue_name, second::DATE AS sent_on, sum(entries)::BIGINT AS offered, sum(slowed)::BIGINT AS throttled,
+           max(entries) AS peak, max(entries) FILTER (slowed = 0) AS calm_peak
+    FROM (
+        SELECT queue_name, date_trunc('second', sent_at) AS second, count(*) AS entries,
+               count(*) FILTER (error_code LIKE '%Throttl%') AS slowed
+        FROM (SELECT DISTINCT * FROM send_log) GROUP BY ALL
+    ) GROUP BY ALL"""
+
+
+def misrouted_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tasks delivered to the wrong queue, and how many of their messages does the right one still lack?"""
+    return traffic.misrouted_tasks(read_table(spark, data_dir, "outbox"), read_table(spark, data_dir, "send_log"))
+
+
+MISROUTED_TASKS_SQL = """
+    SELECT task_id, entry.queue_name AS sent_to, outbox.queue_name AS meant_for, count(DISTINCT outbox.msg_id) AS messages,
+           count(DISTINCT outbox.msg_id) FILTER (NOT EXISTS (
+               SELECT 1 FROM send_log AS own
+               WHERE own.accepted AND own.msg_id = outbox.msg_id AND own.queue_name = outbox.queue_name
+           )) AS still_missing
+    FROM send_log AS entry JOIN outbox ON outbox.msg_id = entry.msg_id AND outbox.queue_name <> entry.queue_name
+    WHERE accepted GROUP BY task_id, sent_to, meant_for"""

@@ -138,10 +138,9 @@ def publish_groups_in_creation_order(spark: SparkSession, data_dir: str) -> Data
     """Send each FIFO message once, so that its group arrives in creation order across all shards."""
     queue = RecordingQueue(spark)
     rows = sendable_outbox(spark, data_dir, "queue_name", "group_id", "created_at", "msg_id")
-    rows = rows.where(is_fifo() & is_filled("group_id"))
-    messages = rows.distinct().withColumn("dedup_id", stable_dedup_id("msg_id"))
+    messages = rows.where(is_fifo() & is_filled("group_id")).withColumn("dedup_id", stable_dedup_id("msg_id"))
     options = queue.options(queue_name_column="queue_name", dedup_id_column="dedup_id", label_column="msg_id")
-    publish_in_order(messages, options, ["created_at", "msg_id"], upper_bound=rows)
+    publish_in_order(messages, options, ["created_at", "msg_id"], drop_copies=True)
     received = with_send_rank(queue.messages(), "label")
     return received.select("queue_name", "group_id", "send_rank", F.col("label").alias("msg_id"))
 

@@ -65,3 +65,9 @@ def hot_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_latency_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well do a request's messages and bytes predict its time, on tasks that the model has not seen?"""
     return latency.held_out_predictions(read_table(spark, data_dir, "send_log"))
+
+
+def preflight_backfill_time(spark: SparkSession, data_dir: str, senders: int = 64) -> DataFrame:
+    """Going by past request times, how long would each queue's messages take, and would more senders help?"""
+    model = latency.LatencyModel.fit(latency.timed_requests(read_table(spark, data_dir, "send_log")))
+    return latency.backfill_estimate(read_table(spark, data_dir, "outbox"), model, senders)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.operators.joins import lookup
+from queuecast.session import register
 from queuecast.storage.folders import stage_measuring
 
 
@@ -15,13 +19,16 @@ def follow_links(links: DataFrame) -> DataFrame:
     """The ``root`` and ``depth`` of each ``node`` of a forest.
 
     Every pass replaces a node's known ancestor by that ancestor's own, so chains of n links take about
-    log2(n) passes. Only nodes that have not reached their root are written again.
+    log2(n) passes. Only nodes that have not reached their root are written again. Parents tend to have ids
+    near their child's, so most of the way is covered beforehand, within batches of neighbouring ids.
 
     Args:
-        links: One row (``node``, ``parent``) per node that has a parent. Must be free of cycles.
+        links: One row (``node``, ``parent``), both bigint, per node that has a parent. Must be free of cycles.
     """
-    start = links.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done"))
-    paths, unfinished = stage_measuring(start, F.count("*"))
+    register(links.sparkSession)
+    neighbours = links.select("node", "parent").repartitionByRange("node").sortWithinPartitions("node")
+    shortened = neighbours.mapInArrow(_follow_within_batches, "node long, root long, depth int")
+    paths, unfinished = stage_measuring(shortened.withColumn("done", F.lit(False)), F.count("*"))
     finished: list[DataFrame] = []
     while unfinished:
         onward = reduce(DataFrame.unionByName, finished, paths).toDF("root", "next_root", "next_depth", "next_done")
@@ -35,3 +42,18 @@ def follow_links(links: DataFrame) -> DataFrame:
         finished.append(stored.where("done"))
         paths = stored.where(~F.col("done"))
     return reduce(DataFrame.unionByName, finished or [paths]).drop("done")
+
+
+def _follow_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lead each node, in batches sorted by node, to its first ancestor that has no row in the same batch."""
+    for batch in batches:
+        nodes, roots = batch["node"].to_numpy(), batch["parent"].to_numpy().copy()
+        depths = np.ones(len(nodes), np.int32)
+        while True:
+            places = np.searchsorted(nodes, roots).clip(max=len(nodes) - 1)
+            inside = nodes[places] == roots
+            if not inside.any():
+                break
+            depths[inside] += depths[places[inside]]
+            roots[inside] = roots[places[inside]]
+        yield pa.record_batch({"node": nodes, "root": roots, "depth": depths})

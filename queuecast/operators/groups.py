@@ -78,8 +78,8 @@ class LargeGroups:
 class OrderedGroups:
     """``rows`` grouped by ``keys`` and ordered by ``order`` within each group.
 
-    Building one runs a job that counts the groups. If ``rows`` are costly to compute, store them first or
-    pass an ``upper_bound``: a DataFrame that is cheaper to count and has at least as many rows per key.
+    Building one runs a job that counts the groups, so store ``rows`` first if they are costly to compute.
+    With ``drop_copies``, rows that agree in keys and order are cut as one, so that none is in two legs.
 
     Attributes:
         whole: The rows of the groups that one task can take.
@@ -89,13 +89,14 @@ class OrderedGroups:
     ``whole`` and ``cut`` have the columns ``LEG`` (from 0) and ``LAST_LEG``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], upper_bound: DataFrame | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False):
         self.keys = list(keys)
         self.order = list(order)
         self.cut: DataFrame | None = None
         self.leg_count = 1
-        if large := LargeGroups.find(rows if upper_bound is None else upper_bound, keys):
-            self._cut_into_legs(large.rows_inside(rows).drop(LEGS), large.total_legs)
+        if large := LargeGroups.find(rows, keys):
+            inside = large.rows_inside(rows).drop(LEGS)
+            self._cut_into_legs(inside.dropDuplicates([*keys, *order]) if drop_copies else inside, large.total_legs)
             rows = large.rows_outside(rows)
         self.whole = rows.withColumns({LEG: F.lit(0), LAST_LEG: F.lit(True)})
 

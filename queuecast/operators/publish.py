@@ -14,6 +14,7 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from queuecast.functions.messages import first_true, has_null_value
 from queuecast.operators.groups import OrderedGroups, rows_per_leg
+from queuecast.operators.sizes import fills_the_cluster
 from queuecast.session import register
 from queuecast.sink.errors import WriteRefused
 from queuecast.sink.format import FORMAT
@@ -85,9 +86,7 @@ def publish_conforming(rows: DataFrame, schema: StructType, options: QueueOption
     publish(spread(messages), options)
 
 
-def publish_in_order(
-    rows: DataFrame, options: QueueOptions, order: Sequence[str], upper_bound: DataFrame | None = None
-) -> None:
+def publish_in_order(rows: DataFrame, options: QueueOptions, order: Sequence[str], drop_copies: bool = False) -> None:
     """Publish so that the messages of each queue and ``group_id`` arrive sorted by ``order``.
 
     Groups are sent in parallel. A group can only be sent one request after another; a very large one is
@@ -95,13 +94,16 @@ def publish_in_order(
     Set ``dedup_id_column`` so that a FIFO queue drops what a retried task sends again.
 
     Args:
-        upper_bound: As for ``OrderedGroups``.
+        drop_copies: Send rows that agree in queue, group and ``order`` only once. It costs no second shuffle.
     """
     keys = [name for name in (options.queue_name_column, GROUP) if name]
     needed = dict.fromkeys([*message_columns(rows, options).columns, *order])
-    groups = OrderedGroups(rows.select(*needed), keys, order, upper_bound)
+    groups = OrderedGroups(rows.select(*needed), keys, order, drop_copies)
     for leg in range(groups.leg_count):
-        publish(groups.leg(leg).repartition(*keys).sortWithinPartitions(*keys, *order), options)
+        gathered = groups.leg(leg).repartition(*keys)
+        if drop_copies:
+            gathered = gathered.dropDuplicates([*keys, *order])
+        publish(gathered.sortWithinPartitions(*keys, *order), options)
 
 
 def publish_at_rate(rows: DataFrame, options: QueueOptions, messages_per_second: int, lanes: int | None = None) -> None:
@@ -134,11 +136,10 @@ def publish_at_rate(rows: DataFrame, options: QueueOptions, messages_per_second:
         publish(by_wave.where(F.col("_wave") == wave).repartition(lanes), paced)
 
 
-def spread(scanned: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer partitions than the cluster has cores.
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of an input that would otherwise leave some idle.
 
     Senders mostly wait for the queue, so even a small input gains from more of them. A large input is
-    left as it is, unshuffled. Meant for plain scans: counting the partitions of a join would run it.
+    left as it is, unshuffled.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+    return rows if fills_the_cluster(rows) else rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

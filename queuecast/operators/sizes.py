@@ -1,4 +1,4 @@
-"""Checks of a DataFrame's size that cost no job. The yardstick is ``spark.sql.autoBroadcastJoinThreshold``."""
+"""Checks of a DataFrame's size that cost no job."""
 
 from __future__ import annotations
 
@@ -8,19 +8,36 @@ from pyspark.sql import DataFrame
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within the limit."""
-    return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= _limit(table)
+    """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _estimated_bytes(_plan(table)) <= _settings(table).autoBroadcastJoinThreshold()
 
 
 def reads_little(rows: DataFrame) -> bool:
-    """Whether all inputs of ``rows`` together, before any filter or projection, are within the limit."""
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(_estimated_bytes(inputs.apply(place)) for place in range(inputs.size())) <= _limit(rows)
+    """Whether all inputs of ``rows`` together, before any filter or projection, are within that limit."""
+    return _input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def fills_the_cluster(rows: DataFrame) -> bool:
+    """Whether the inputs of ``rows`` have a file, or a full-sized split, for every core.
+
+    Spark cuts smaller inputs into one split per core too, but a Parquet row group is read by only one of them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return _input_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes() or len(rows._jdf.inputFiles()) >= cores
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = _plan(rows).collectLeaves()
+    return sum(_estimated_bytes(inputs.apply(place)) for place in range(inputs.size()))
+
+
+def _plan(rows: DataFrame) -> Any:
+    return rows._jdf.queryExecution().optimizedPlan()
 
 
 def _estimated_bytes(plan: Any) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def _limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _settings(rows: DataFrame) -> Any:
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from queuecast.functions.messages import MAX_BATCH_SIZE, body_bytes, is_fifo
 from queuecast.storage.folders import stage
 
 FEATURES = ("entries", "request_bytes")
@@ -77,3 +78,37 @@ def held_out_predictions(send_log: DataFrame, folds: int = 5) -> DataFrame:
     if model is None:
         return requests.where(F.lit(False)).withColumn("predicted_ms", F.lit(None).cast("double"))
     return requests.where(is_held_out).withColumn("predicted_ms", model.predict(*map(F.col, FEATURES)))
+
+
+def backfill_estimate(
+    outbox: DataFrame, model: LatencyModel | None, senders: int, batch_size: int = MAX_BATCH_SIZE
+) -> DataFrame:
+    """Per queue: how long ``senders`` working side by side would take to publish its messages, once each.
+
+    A FIFO group goes out one request after another, so its slowest group bounds a FIFO queue's time however
+    many senders there are; ``limited_by_group`` tells where that is so. Times are null without a model.
+    """
+    group = F.when(is_fifo(), F.col("group_id")).alias("group_id")
+    sendable = outbox.where(F.isnotnull("value") & F.isnotnull("queue_name"))
+    messages = sendable.select("msg_id", "queue_name", group, body_bytes().alias("bytes")).distinct()
+    totals = (F.sum("messages").alias("messages"), F.sum("bytes").alias("body_bytes"))
+
+    def seconds(byte_column: str) -> Column:
+        if model is None:
+            return F.lit(None).cast("double")
+        return model.predict(F.col("messages"), F.col(byte_column), F.ceil(F.col("messages") / batch_size)) / 1000
+
+    queues = (
+        messages.groupBy("queue_name", "group_id")
+        .agg(F.count("*").alias("messages"), F.sum("bytes").alias("bytes"))
+        .withColumn("group_seconds", F.when(F.isnotnull("group_id"), seconds("bytes")))
+        .groupBy("queue_name")
+        .agg(*totals, F.max("group_seconds").alias("slowest_group_seconds"))
+    )
+    shared_out = seconds("body_bytes") / senders
+    return queues.withColumns(
+        {
+            "estimated_seconds": F.greatest(shared_out, "slowest_group_seconds"),
+            "limited_by_group": F.coalesce(F.col("slowest_group_seconds") > shared_out, F.lit(False)),
+        }
+    )

@@ -14,6 +14,8 @@ from queuecast.sink.options import QueueOptions
 
 FIRST_BACKOFF_SECONDS = 0.05
 LONGEST_BACKOFF_SECONDS = 20.0
+# What the error codes Throttled, RequestThrottled and ThrottlingException have in common.
+THROTTLING_MARK = "Throttl"
 
 
 class Rejection(NamedTuple):
@@ -83,8 +85,8 @@ class Channel:
 
 
 def is_throttling(code: str) -> bool:
-    """Whether an error code asks the caller to slow down (Throttled, RequestThrottled, ThrottlingException)."""
-    return "Throttl" in code
+    """Whether an error code asks the caller to slow down."""
+    return THROTTLING_MARK in code
 
 
 def backoff_seconds(retry: int, first: float = FIRST_BACKOFF_SECONDS) -> float:

@@ -52,7 +52,8 @@ class CommitTable:
         folders = [commits[number] for number in (commits if numbers is None else numbers)]
         schema = StructType(list(self.schema)).add(COMMIT_NO, "long").add("write_id", "string")
         if not folders:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema][:-1])
+            no_rows = self.spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).limit(0)
+            return no_rows.select("row.*").drop("write_id")
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("write_id")
 
 

@@ -30,42 +30,45 @@ class Resequencer:
     """Releases each record's revisions as 1, 2, 3 and so on, once each, with the record as the group.
 
     A revision waits, across batches and restarts, until all before it are out. Revisions below 1 never go.
+    The state at ``state_path`` is numbered by batch, so it belongs to one checkpoint.
     """
 
     def __init__(self, spark: SparkSession, state_path: str):
-        self._cursors = KeyedTable(spark, f"{state_path}/cursors", "record_id long, sent_through long", _RECORD)
+        self._cursors = KeyedTable(spark, f"{state_path}/cursors", "record_id long, next_revision long", _RECORD)
         self._held = KeyedTable(spark, f"{state_path}/held", f"record_id long, revision int, {BODY} string", _CHANGE)
 
     def writer(self, changes: DataFrame, options: QueueOptions, checkpoint: str) -> DataStreamWriter:
         """Send ``changes`` as JSON bodies."""
         register(changes.sparkSession)
         rendered = changes.select(*_CHANGE, row_body(changes).alias(BODY))
-        handled = rendered.writeStream.foreachBatch(lambda batch, batch_no: self.release(batch, batch_no, options))
+        handled = rendered.writeStream.foreachBatch(lambda batch, batch_no: self._release(batch, batch_no, options))
         return handled.option("checkpointLocation", checkpoint)
 
     def held(self) -> DataFrame:
         """The revisions that have arrived but not been sent."""
         return self._held.read()
 
-    def release(self, arrived: DataFrame, batch_no: int, options: QueueOptions) -> None:
-        """Send what this batch makes ready, then save the state.
+    def _release(self, arrived: DataFrame, batch_no: int, options: QueueOptions) -> None:
+        """Move each record's cursor up to its first gap, and send the revisions that it passes.
 
-        The state is read as it was before the batch, so a replay sends the same messages under the same
-        deduplication ids.
+        The state is read as it was before the batch. A replay thus sends the same messages again, under the
+        same deduplication ids, wherever the first try stopped.
         """
-        decided = stage(self._decide(arrived, batch_no))
-        is_ready, was_held = F.col("is_ready"), F.col("was_held")
-        ready = decided.where(is_ready)
-        messages = ready.withColumns({GROUP: F.col("record_id").cast("string"), "dedup_id": stable_dedup_id(*_CHANGE)})
-        publish_in_order(messages, replace(options, dedup_id_column="dedup_id"), ["revision"])
-
-        cursors = ready.groupBy(_RECORD).agg(F.max("revision").cast("long").alias("sent_through"))
-        self._cursors.upsert(cursors, batch_no)
-        newly_held_or_released = decided.where(is_ready == was_held)
+        unsent = stage(self._unsent(arrived, batch_no))
+        self._cursors.upsert(_first_gaps(unsent), batch_no)
+        moved = self._cursors.changes.read([batch_no]).select(*_RECORD, F.col("next_revision").alias("first_gap"))
+        is_ready = (F.col("revision") >= 1) & (F.col("revision") < F.coalesce("first_gap", F.lit(1)))
+        decided = lookup(unsent, moved, _RECORD)
+
+        addressing = {GROUP: F.col("record_id").cast("string"), "dedup_id": stable_dedup_id(*_CHANGE)}
+        ready = decided.where(is_ready).withColumns(addressing)
+        publish_in_order(ready, replace(options, dedup_id_column="dedup_id"), ["revision"])
+
+        newly_held_or_released = decided.where(is_ready == F.col("was_held"))
         self._held.upsert(newly_held_or_released.withColumn(DELETED, is_ready), batch_no)
 
-    def _decide(self, arrived: DataFrame, batch_no: int) -> DataFrame:
-        """The unsent revisions of the records in ``arrived``, with ``was_held`` and ``is_ready``."""
+    def _unsent(self, arrived: DataFrame, batch_no: int) -> DataFrame:
+        """The unsent revisions of the records in ``arrived``, once each, with ``was_held`` and the record's cursor."""
         touched = arrived.select(_RECORD).distinct()
         held = self._held.read(matching=touched, before=batch_no).withColumn("was_held", F.lit(True))
         candidates = (
@@ -73,35 +76,29 @@ class Resequencer:
             .groupBy(*_CHANGE, BODY)
             .agg((F.count("was_held") > 0).alias("was_held"))
         )
-        revision = F.col("revision").cast("long")
-        cursors = self._cursors.read(matching=touched, before=batch_no)
-        unsent = (
-            lookup(candidates, cursors, _RECORD)
-            .fillna({"sent_through": 0})
-            .where((revision > F.col("sent_through")) | (revision < 1))
-        )
-        return lookup(unsent, _first_gaps(unsent), _RECORD).select(
-            *candidates.columns, ((revision >= 1) & (revision < F.col("first_gap"))).alias("is_ready")
+        return (
+            lookup(candidates, self._cursors.read(matching=touched, before=batch_no), _RECORD)
+            .fillna({"next_revision": 1})
+            .where((F.col("revision") >= F.col("next_revision")) | (F.col("revision") < 1))
         )
 
 
 def _first_gaps(unsent: DataFrame) -> DataFrame:
-    """Per record, the first revision after ``sent_through`` that has not arrived.
+    """The new ``next_revision`` of each record whose cursor can move: the first one that has not arrived.
 
-    It can only be the one right after the cursor or right after a revision at hand, so no sort is needed.
+    That is the first revision that follows one at hand without being at hand itself, so no sort is needed.
     """
     revision = F.col("revision").cast("long")
     marks = F.array(
         F.struct(revision.alias("number"), F.lit(True).alias("at_hand")),
         F.struct((revision + 1).alias("number"), F.lit(False).alias("at_hand")),
-        F.struct((F.col("sent_through") + 1).alias("number"), F.lit(False).alias("at_hand")),
     )
     return (
         unsent.where(revision >= 1)
-        .select(*_RECORD, F.inline(marks))
-        .groupBy(*_RECORD, "number")
+        .select(*_RECORD, F.col("next_revision").alias("cursor"), F.inline(marks))
+        .groupBy(*_RECORD, "cursor", "number")
         .agg(F.bool_or("at_hand").alias("at_hand"))
-        .where(~F.col("at_hand"))
-        .groupBy(_RECORD)
-        .agg(F.min("number").alias("first_gap"))
+        .groupBy(*_RECORD, "cursor")
+        .agg(F.min("number").alias("lowest"), F.min(F.when(~F.col("at_hand"), F.col("number"))).alias("next_revision"))
+        .where(F.col("lowest") == F.col("cursor"))
     )

@@ -90,8 +90,8 @@ def test_a_salted_lookup_spreads_a_hot_key(spark):
         assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1600
 
 
-@pytest.mark.parametrize("limit", [10**7, -1])
-def test_links_are_followed_to_their_roots(spark, limit):
+@pytest.mark.parametrize(("limit", "batch_rows"), [(10**7, 1), (-1, 7), (10**7, 10_000)])
+def test_links_are_followed_to_their_roots(spark, limit, batch_rows):
     parents = {n: n - 1 for n in range(1, 70)} | {n: 100 for n in range(101, 160)}
     parents |= {n: DICE.randrange(200, n) for n in range(203, 300)}
 
@@ -101,7 +101,8 @@ def test_links_are_followed_to_their_roots(spark, limit):
             node, depth = parents[node], depth + 1
         return node, depth
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+    sizes = {"spark.sql.autoBroadcastJoinThreshold": limit, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+    with settings(spark, sizes):
         found = rows_of(follow_links(spark.createDataFrame(list(parents.items()), "node long, parent long")))
     assert found == Counter((node, *walk(node)) for node in parents)
 

@@ -22,6 +22,7 @@ SCALE_DEPENDENT_JOBS = {
     planning.preflight_fifo_collisions: planning.CONTENT_COLLISIONS_SQL,
     audits.fifo_order_audit: audits.OVERTAKEN_MESSAGES_SQL,
     audits.resend_chain_roots: audits.RESEND_FAMILIES_SQL,
+    audits.misrouted_tasks: audits.MISROUTED_TASKS_SQL,
 }
 JOBS = SCALE_DEPENDENT_JOBS | {
     basics.write_to_queue: basics.BODIES_SQL,
@@ -54,6 +55,8 @@ JOBS = SCALE_DEPENDENT_JOBS | {
     audits.retry_cost: audits.RETRY_COST_SQL,
     audits.poison_messages: audits.POISON_MESSAGES_SQL,
     audits.error_report: audits.FAILED_SENDS_SQL,
+    audits.hourly_backlog: audits.HOURLY_BACKLOG_SQL,
+    audits.peak_rates: audits.PEAK_RATES_SQL,
 }
 
 

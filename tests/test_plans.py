@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from queuecast.jobs import audits, planning
 from queuecast.plans.collisions import content_collisions
-from queuecast.plans.latency import LatencyModel, held_out_predictions
+from queuecast.plans.latency import LatencyModel, backfill_estimate, held_out_predictions
 from queuecast.plans.profiles import body_size_profile, distinct_profile, hot_groups
 from queuecast.sources.tables import read_table
 from tests.support import as_if_huge, rows_of, run_sql, table_rows
@@ -136,6 +136,24 @@ def test_the_model_copes_with_constant_and_redundant_features(spark, requests):
     assert [row[0] for row in fitted.collect()] == pytest.approx([request[2] for request in requests])
 
 
+def test_a_backfill_takes_as_long_as_its_share_or_its_slowest_fifo_group(spark):
+    rows = [(n, "q.fifo", "hub" if n < 25 else str(n), "é") for n in range(40)] + [(n, "q", "hub", "é") for n in range(40, 80)]
+    odd = [rows[0], (80, "q", "hub", None), (81, None, "hub", "x")]
+    outbox = spark.createDataFrame(rows + odd, "msg_id long, queue_name string, group_id string, value string")
+    model = LatencyModel(fixed_ms=100, ms_per_entry=10, ms_per_byte=1)
+    assert set(rows_of(backfill_estimate(outbox, model, senders=4))) == {
+        ("q.fifo", 40, 80, 0.6, 0.6, True), ("q", 40, 80, None, 0.22, False)
+    }
+
+
+def test_the_backfill_job_covers_every_queue(spark, folder):
+    sql = """SELECT queue_name, count(*), sum(strlen(value))::BIGINT FROM (SELECT DISTINCT msg_id, queue_name, value FROM outbox)
+             WHERE value IS NOT NULL AND queue_name IS NOT NULL GROUP BY ALL"""
+    estimate = planning.preflight_backfill_time(spark, folder)
+    assert rows_of(estimate.select("queue_name", "messages", "body_bytes")) == rows_of(run_sql(folder, sql))
+    assert all(row.estimated_seconds > 0 for row in estimate.collect())
+
+
 @pytest.mark.parametrize("leg_rows", [150, 10_000])
 def test_collisions_equal_a_walk_through_each_body(spark, leg_rows):
     dice = random.Random(11)

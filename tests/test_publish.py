@@ -38,11 +38,13 @@ def test_a_write_reads_only_the_message_columns_and_does_not_shuffle(spark, queu
     assert "GreaterThan(shard_id,3)" in plan and "Exchange" not in plan
 
 
-def test_spread_shuffles_only_inputs_with_too_few_partitions(spark):
+def test_spread_shuffles_only_inputs_that_leave_cores_idle(spark, data_dir, tmp_path):
     cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100, numPartitions=cores)
-    assert spread(wide) is wide
-    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+    spark.range(cores, numPartitions=cores).write.parquet(str(tmp_path / "files"))
+    for enough in (spark.read.parquet(str(tmp_path / "files")), spark.range(10**12)):
+        assert spread(enough) is enough
+    one_row_group = spread(read_table(spark, data_dir, "outbox").select("msg_id"))
+    assert one_row_group.groupBy(F.spark_partition_id()).count().count() == cores
 
 
 def test_rows_with_a_null_are_set_aside_whole(spark, queue, tmp_path):

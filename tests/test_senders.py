@@ -1,5 +1,7 @@
 """Keyed senders with receipts, and offers with replies."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,20 @@ from queuecast.storage.folders import stage
 from tests.support import as_if_huge, bodies_of, request_sizes, rows_of, settings
 
 ONLY_KNOWN = Behaviour(queues=(("known", "us-east-1", OWN_ACCOUNT, 1),), max_body_bytes=5)
+DYING_CONNECTOR = """
+import os
+from pyspark import TaskContext
+from queuecast.rehearsal.connector import RecordingConnector
+
+class DyingConnector(RecordingConnector):
+    calls = 0
+
+    def now(self):
+        self.calls += 1
+        if self.calls == 3 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return super().now()
+"""
 
 
 def shards(spark, body="string(id)"):
@@ -65,6 +81,16 @@ def test_a_failure_in_one_of_several_parallel_legs_reaches_the_receipt(spark, qu
     assert queue.calls().where("is_lookup").count() == 5
 
 
+def test_senders_survive_workers_that_die_in_the_middle_of_a_leg(spark, queue, tmp_path):
+    (tmp_path / "dying_connector.py").write_text(DYING_CONNECTOR)
+    spark.sparkContext.addPyFile(str(tmp_path / "dying_connector.py"))
+    options = replace(queue.options(batch_size=7), connector="dying_connector:DyingConnector")
+    with as_if_huge(spark, leg_rows=60):
+        receipts = send_groups(shards(spark), options, ["shard"], ["id"])
+    assert rows_of(receipts.select("rows", "delivered", "failure")) == {(100, 100, None): 1, (5, 5, None): 4}
+    assert bodies_of(queue.messages().where(sender_key("shard") == 0)) == [str(n) for n in range(100)]
+
+
 def test_reading_receipts_sends_nothing_again(spark, queue):
     receipts = send_groups(shards(spark), queue.options(), ["shard"])
     assert receipts.count() == receipts.count() == 5
