@@ -24,9 +24,12 @@ def follow_links(links: DataFrame) -> DataFrame:
 
     Args:
         links: One row (``node``, ``parent``), both bigint, per node that has a parent. Must be free of cycles.
+            A link adds its ``length`` to the depth, if there is such a column, and else 1.
     """
     register(links.sparkSession)
-    neighbours = links.select("node", "parent").repartitionByRange("node").sortWithinPartitions("node")
+    length = F.col("length") if "length" in links.columns else F.lit(1)
+    measured = links.select("node", "parent", length.cast("int").alias("length"))
+    neighbours = measured.repartitionByRange("node").sortWithinPartitions("node")
     shortened = neighbours.mapInArrow(_follow_within_batches, "node long, root long, depth int")
     paths, unfinished = stage_measuring(shortened.withColumn("done", F.lit(False)), F.count("*"))
     finished: list[DataFrame] = []
@@ -44,16 +47,23 @@ def follow_links(links: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, finished or [paths]).drop("done")
 
 
+def last_links(parents: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Follow links within one task. ``parents`` holds each link's next link by its place, or -1 if it has none.
+
+    Returns the place of the last link on each one's way, and the length of that way, both ends included.
+    """
+    parents, lengths, lasts = parents.copy(), lengths.copy(), np.arange(len(parents))
+    while (unfinished := np.flatnonzero(parents >= 0)).size:
+        onward = parents[unfinished]
+        lengths[unfinished] += lengths[onward]
+        lasts[unfinished], parents[unfinished] = lasts[onward], parents[onward]
+    return lasts, lengths
+
+
 def _follow_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lead each node, in batches sorted by node, to its first ancestor that has no row in the same batch."""
     for batch in batches:
-        nodes, roots = batch["node"].to_numpy(), batch["parent"].to_numpy().copy()
-        depths = np.ones(len(nodes), np.int32)
-        while True:
-            places = np.searchsorted(nodes, roots).clip(max=len(nodes) - 1)
-            inside = nodes[places] == roots
-            if not inside.any():
-                break
-            depths[inside] += depths[places[inside]]
-            roots[inside] = roots[places[inside]]
-        yield pa.record_batch({"node": nodes, "root": roots, "depth": depths})
+        nodes, parents, lengths = (column.to_numpy() for column in batch.columns)
+        places = np.searchsorted(nodes, parents).clip(max=len(nodes) - 1)
+        lasts, depths = last_links(np.where(nodes[places] == parents, places, -1), lengths)
+        yield pa.record_batch({"node": nodes, "root": parents[lasts], "depth": depths})

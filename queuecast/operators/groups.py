@@ -1,7 +1,7 @@
 """Work through groups of rows in order, without ever giving one task a whole large group.
 
 A window or a sort by key puts each group into one task, which fails when one shard or account holds a
-third of the table. Here groups are counted first, on their key columns alone. Ordinary groups take the
+third of the table. Here the sizes of the groups are estimated first. Ordinary groups take the
 usual single shuffle. A group that is too large is range-partitioned into consecutive *legs* of bounded
 size; each leg is handled by its own task, and only a small summary passes from one leg to the next.
 """
@@ -28,6 +28,9 @@ LEG_ROWS_SETTING = SETTING_PREFIX + "legRows"
 FEWEST_LEG_ROWS = 50_000
 MOST_LEG_ROWS = 1_000_000
 
+# So many rows are counted of the smallest group that could be large, which tells its size within a tenth.
+_COUNTED_ROWS = 500
+
 _RANGE = "_range"
 _CARRY = "_carry"
 
@@ -55,17 +58,23 @@ class LargeGroups:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
-        """Count the groups of ``rows``; None if none is large. A tiny input is not even counted."""
+        """The large groups of ``rows``, in one scan; None if there are none. A tiny input is not even scanned.
+
+        Sizes are estimated from a random share of the rows, so that countless small groups cost no large
+        shuffle. They decide only how the work is divided: no result depends on them.
+        """
         spark = rows.sparkSession
         if not spark.conf.get(LEG_ROWS_SETTING, None) and reads_little(rows):
             return None
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-        leg_rows = rows_per_leg(spark, total or 0)
+        fewest = rows_per_leg(spark, 0)
+        share, size = min(1.0, _COUNTED_ROWS / fewest), F.col("_rows")
+        sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_rows"))
+        suspects, total, largest = stage_measuring(sizes, F.sum(size), F.max(size), keep=size > fewest)
+        leg_rows = rows_per_leg(spark, int(total or 0))
         if (largest or 0) <= leg_rows:
             return None
-        large = sizes.where(F.col("_rows") > leg_rows).select(*keys, F.ceil(F.col("_rows") / leg_rows).alias(LEGS))
-        return cls(list(keys), *stage_measuring(large, F.sum(LEGS)))
+        large = suspects.where(size > leg_rows).select(*keys, F.ceil(size / leg_rows).alias(LEGS))
+        return cls(list(keys), large, large.agg(F.sum(LEGS)).first()[0])
 
     def rows_inside(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that belong to a large group, with its ``LEGS``."""
@@ -78,7 +87,7 @@ class LargeGroups:
 class OrderedGroups:
     """``rows`` grouped by ``keys`` and ordered by ``order`` within each group.
 
-    Building one runs a job that counts the groups, so store ``rows`` first if they are costly to compute.
+    Building one runs a job that sizes up the groups, so store ``rows`` first if they are costly to compute.
     With ``drop_copies``, rows that agree in keys and order are cut as one, so that none is in two legs.
 
     Attributes:

@@ -8,46 +8,56 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from queuecast.functions.messages import is_fifo
 from queuecast.functions.times import MICROS_PER_SECOND, epoch_micros
-from queuecast.operators.chains import follow_links
-from queuecast.operators.groups import OrderedGroups
-from queuecast.operators.joins import lookup
+from queuecast.operators.chains import follow_links, last_links
+from queuecast.operators.groups import LAST_LEG, LEG, OrderedGroups
 from queuecast.session import register
 from queuecast.storage.folders import stage
 
 DEDUP_INTERVAL_SECONDS = 300
 
 _SAME_BODY = ["queue_name", "digest"]
+_TIMELINE = ["at", "msg_id"]
 _DROPPED = "msg_id long, queue_name string, kept_msg_id long, gap_micros long"
+_NO_NODE = -1
 
 
 def content_collisions(outbox: DataFrame, interval_seconds: int = DEDUP_INTERVAL_SECONDS) -> DataFrame:
-    """One row per dropped message, with the kept message that it repeats and the time between the two."""
+    """One row per dropped message, with the kept message that it repeats and the time between the two.
+
+    A body too frequent for one task, such as a heartbeat, is cut into legs. Each leg is given the last
+    message kept before it, and then all are worked through side by side.
+    """
+    if interval_seconds < 1:
+        raise ValueError("The deduplication interval must be positive")
+    register(outbox.sparkSession)
     interval = interval_seconds * MICROS_PER_SECOND
     messages = outbox.where(F.isnotnull("value") & is_fifo()).select(
         "msg_id", "queue_name", F.unhex(F.sha2("value", 256)).alias("digest"), epoch_micros(F.col("created_at")).alias("at")
     )
-    groups = OrderedGroups(stage(messages.distinct()), _SAME_BODY, ["at", "msg_id"])
-    dropped = _replay_in_order(groups.whole, interval)
+    groups = OrderedGroups(stage(messages.distinct()), _SAME_BODY, _TIMELINE)
+    legs = groups.whole
     if groups.cut is not None:
-        dropped = dropped.unionByName(_count_in_parallel(groups.cut.select(messages.columns), interval))
-    return dropped
+        leaders = _last_kept_before_each_leg(groups.cut, interval)
+        legs = legs.unionByName(groups.cut).unionByName(leaders, allowMissingColumns=True)
+    return _replay(legs, interval)
 
 
-def _replay_in_order(messages: DataFrame, interval: int) -> DataFrame:
-    """Walk through each body's messages as the queue would. Only those with a close neighbour leave the JVM."""
-    register(messages.sparkSession)
-    timeline = Window.partitionBy(_SAME_BODY).orderBy("at", "msg_id")
+def _replay(legs: DataFrame, interval: int) -> DataFrame:
+    """Walk through each leg's messages as the queue would. Only those with a close neighbour leave the JVM."""
+    timeline = Window.partitionBy(*_SAME_BODY, LEG).orderBy(_TIMELINE)
     close = (
-        messages.withColumn("follows", F.coalesce(F.col("at") - F.lag("at").over(timeline) < interval, F.lit(False)))
+        legs.withColumn("follows", F.coalesce(F.col("at") - F.lag("at").over(timeline) < interval, F.lit(False)))
         .withColumn("precedes", F.lead("at").over(timeline) - F.col("at") < interval)
         .where(F.col("follows") | F.col("precedes"))
-        .sortWithinPartitions(*_SAME_BODY, "at", "msg_id")
+        .sortWithinPartitions(*_SAME_BODY, LEG, *_TIMELINE)
     )
 
     def replay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,32 +76,43 @@ def _replay_in_order(messages: DataFrame, interval: int) -> DataFrame:
     return replayed.where(F.col("msg_id") != F.col("kept_msg_id"))
 
 
-def _count_in_parallel(messages: DataFrame, interval: int) -> DataFrame:
-    """The same answer without a walk, for bodies too frequent for one task, such as heartbeats.
+def _last_kept_before_each_leg(cut: DataFrame, interval: int) -> DataFrame:
+    """For each leg but the first, the last message kept before it, found without walking the legs in turn.
 
     The queue keeps as many messages as can lie an interval apart. Up to any message, that number can also
     be counted backwards, by stepping to the last message at least an interval earlier, again and again.
-    These steps form a forest, whose depths take few passes to find. Messages of equal depth share one kept
-    message: the first of them.
+    These steps form a forest, whose depths take few passes to find. Of the messages of one depth, the
+    first is the one kept. A step out of a leg can only land in the tail of another, so tails are enough.
     """
-    arrivals = messages.withColumn("is_probe", F.lit(False))
-    probes = messages.withColumns({"at": F.col("at") - interval, "is_probe": F.lit(True)})
-    timeline = OrderedGroups(arrivals.unionByName(probes), _SAME_BODY, ["at", "is_probe", "msg_id"])
-    steps = (
-        timeline.with_max_before(F.when(~F.col("is_probe"), F.struct("at", "msg_id")), "earlier")
-        .where(F.col("is_probe") & F.isnotnull("earlier"))
-        .select(F.col("msg_id").alias("node"), F.col("earlier.msg_id").alias("parent"))
-    )
-    depths = follow_links(steps).select(F.col("node").alias("msg_id"), "depth")
-    ranked = stage(messages.join(depths, "msg_id", "left").fillna({"depth": 0}))
-    kept = stage(ranked.groupBy(*_SAME_BODY, "depth").agg(F.min(F.struct("at", "msg_id")).alias("kept")))
-    return (
-        lookup(ranked, kept, [*_SAME_BODY, "depth"], "inner")
-        .where(F.col("msg_id") != F.col("kept.msg_id"))
-        .select(
-            "msg_id",
-            "queue_name",
-            F.col("kept.msg_id").alias("kept_msg_id"),
-            (F.col("at") - F.col("kept.at")).alias("gap_micros"),
-        )
+    tails = stage(_leg_tails(cut.drop(LAST_LEG), interval).withColumn("node", F.monotonically_increasing_id()))
+    arrivals = tails.select(*_SAME_BODY, *_TIMELINE, "node", F.lit(False).alias("is_probe"))
+    probes = tails.select(*_SAME_BODY, F.col("steps_out_to").alias("at"), "node", "length", F.lit(True).alias("is_probe"))
+    timeline = arrivals.unionByName(probes, allowMissingColumns=True)
+    links = (
+        OrderedGroups(timeline, _SAME_BODY, ["at", "is_probe", "node"])
+        .with_max_before(F.when(~F.col("is_probe"), F.struct(*_TIMELINE, "node")), "earlier")
+        .where("is_probe")
+        .select("node", F.coalesce("earlier.node", F.lit(_NO_NODE)).alias("parent"), "length")
     )
+    ranked = tails.join(follow_links(links), "node")
+    kept = ranked.groupBy(*_SAME_BODY, "depth").agg(F.min(F.struct(_TIMELINE)).alias("kept"))
+    reached = ranked.groupBy(*_SAME_BODY, LEG).agg(F.max("depth").alias("depth"))
+    return reached.join(kept, [*_SAME_BODY, "depth"]).select(*_SAME_BODY, (F.col(LEG) + 1).alias(LEG), "kept.*")
+
+
+def _leg_tails(cut: DataFrame, interval: int) -> DataFrame:
+    """The messages of each leg's last interval, and the one before them.
+
+    Going back from each, step number ``length`` leaves the leg, for the last message up to ``steps_out_to``.
+    """
+
+    def tail(leg: pa.Table) -> pa.Table:
+        leg = leg.sort_by([(name, "ascending") for name in _TIMELINE])
+        at = leg["at"].to_numpy()
+        parents = np.searchsorted(at, at - interval, side="right") - 1
+        lasts, lengths = last_links(parents, np.ones(len(at), np.int32))
+        stepped = leg.append_column("length", pa.array(lengths)).append_column("steps_out_to", pa.array(at[lasts] - interval))
+        return stepped[max(parents[-1], 0) :]
+
+    schema = StructType([*cut.schema.toNullable(), *StructType.fromDDL("length int, steps_out_to long")])
+    return cut.groupBy(*_SAME_BODY, LEG).applyInArrow(tail, schema)

@@ -30,11 +30,16 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def stage_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Like ``stage``; also computes an ``aggregate`` of the rows, without another pass."""
+def stage_measuring(rows: DataFrame, *aggregates: Column, keep: Column | None = None) -> tuple[Any, ...]:
+    """Like ``stage``, followed by the values of ``aggregates`` over all ``rows``, which take no other pass.
+
+    Args:
+        keep: Store only these rows.
+    """
     seen = Observation()
-    stored = stage(rows.observe(seen, aggregate.alias("measure")))
-    return stored, seen.get["measure"]
+    observed = rows.observe(seen, *(aggregate.alias(str(place)) for place, aggregate in enumerate(aggregates)))
+    stored = stage(observed if keep is None else observed.where(keep))
+    return stored, *(seen.get[str(place)] for place in range(len(aggregates)))
 
 
 def make_folder(spark: SparkSession, path: str) -> str:

@@ -64,6 +64,13 @@ def test_a_tiny_input_is_not_counted(spark):
     assert LargeGroups.find(unreadable, ["key"]) is None
 
 
+def test_large_groups_are_told_from_small_ones_by_their_estimated_size(spark):
+    keyed = spark.range(3_000_000).selectExpr("CASE WHEN id < 1500000 THEN -1 WHEN id < 1540000 THEN -2 ELSE id END AS key")
+    large = LargeGroups.find(keyed, ["key"])
+    assert [row.key for row in large.table.collect()] == [-1]
+    assert 0.9 <= large.total_legs * rows_per_leg(spark, 3_000_000) / 1_500_000 <= 1.7
+
+
 def test_ordinary_groups_take_a_single_shuffle(rows):
     assert plan_of(OrderedGroups(rows, ["key"], ["seq"]).numbered("n")).count("Exchange") == 1
 
@@ -107,5 +114,10 @@ def test_links_are_followed_to_their_roots(spark, limit, batch_rows):
     assert found == Counter((node, *walk(node)) for node in parents)
 
 
+def test_links_count_by_their_length(spark):
+    links = spark.createDataFrame([(1, 0, 5), (2, 1, 7), (3, 0, 2)], "node long, parent long, length int")
+    assert rows_of(follow_links(links)) == {(1, 0, 5): 1, (2, 0, 12): 1, (3, 0, 2): 1}
+
+
 def test_no_links_give_no_paths(spark):
     assert follow_links(spark.createDataFrame([], "node long, parent long")).count() == 0

@@ -52,7 +52,7 @@ def test_bad_lines_are_quarantined_unchanged(spark, queue, tmp_path):
     assert rows_of(queue.messages().select("body", "group_id")) == {("a", None): 1}
 
 
-def judge(line):
+def expected_outcome(line):
     try:
         record = json.loads(line)
     except ValueError:
@@ -72,7 +72,7 @@ def judge(line):
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
 def test_the_spool_job(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    expected = Counter((row["line_id"], *judge(row["line_text"])) for row in table_rows(folder, "spool_lines"))
+    expected = Counter((row["line_id"], *expected_outcome(row["line_text"])) for row in table_rows(folder, "spool_lines"))
     assert rows_of(publish_json_lines(spark, folder)) == expected
 
 

@@ -154,12 +154,13 @@ def test_the_backfill_job_covers_every_queue(spark, folder):
     assert all(row.estimated_seconds > 0 for row in estimate.collect())
 
 
-@pytest.mark.parametrize("leg_rows", [150, 10_000])
+@pytest.mark.parametrize("leg_rows", [20, 150, 10_000])
 def test_collisions_equal_a_walk_through_each_body(spark, leg_rows):
     dice = random.Random(11)
     steady = [(dice.randrange(400) * 10**7 + dice.choice([0, 0, 1]), "beat") for _ in range(500)]
     sparse = [(dice.randrange(200) * 10**8, dice.choice(["Beat", "", f"body {n}"])) for n in range(300)]
-    messages = [(micros, msg_id, body) for msg_id, (micros, body) in enumerate(steady + sparse)]
+    bursts = [(start * 10**8 + dice.randrange(10**8), "burst") for start in (-9, 0, 2, 3, 30) for _ in range(70)]
+    messages = [(micros, 400 - place, body) for place, (micros, body) in enumerate(steady + sparse + bursts)]
 
     expected, kept = Counter(), {}
     for micros, msg_id, body in sorted(messages):
