@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from queuecast.functions.messages import attributes_of
 from queuecast.jobs.common import sendable_outbox
 from queuecast.operators.publish import publish, publish_in_order, spread
+from queuecast.rehearsal.connector import Behaviour
 from queuecast.rehearsal.queue import RecordingQueue, with_send_rank
 from queuecast.sources.tables import read_table
 
@@ -23,6 +24,13 @@ def write_to_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 BODIES_SQL = "SELECT value AS body FROM outbox WHERE value IS NOT NULL"
 
 
+def publish_overlapping(spark: SparkSession, data_dir: str, requests_in_flight: int = 32) -> DataFrame:
+    """Send the outbox's bodies to a queue that takes 10 ms per reply, without waiting for each in turn."""
+    queue = RecordingQueue(spark, Behaviour(reply_ms=10))
+    publish(spread(sendable_outbox(spark, data_dir)), queue.options(requests_in_flight=requests_in_flight))
+    return queue.messages().select("body")
+
+
 def publish_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send whole documents as bodies. Returns the digest and size of each as it arrived."""
     queue = RecordingQueue(spark)

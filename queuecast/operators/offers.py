@@ -82,14 +82,14 @@ def offer(
                 for key, start, stop in key_runs(batch, keys):
                     if key != current:
                         if sender:
-                            sender.flush()
+                            sender.finish()
                         own = replace(options, queue_name=dict(key).get(columns.queue_name, options.queue_name))
                         current, sender = key, Sender(log.open(own, Caller(key, attempt)), own)
                     for entry in entries[start:stop]:
                         sender.add(entry)
                 yield from log.answered()
             if sender:
-                sender.flush()
+                sender.finish()
                 yield from log.answered()
 
     reply = from_arrow_schema(REPLY, prefer_timestamp_ntz=True)

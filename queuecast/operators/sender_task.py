@@ -155,7 +155,7 @@ class _KeyedSender:
             return dict(self.key) | {HANDOVER: json.dumps(vars(self._receipt))}
         if not self._receipt.failure:
             with self._noting_failure():
-                self._sender.flush()
+                self._sender.finish()
         return dict(self.key) | vars(self._receipt) | {"attempt": self._attempt}
 
     def _add(self, entries: list[Entry | NullInMessage]) -> None:

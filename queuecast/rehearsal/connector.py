@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import time
 from dataclasses import dataclass
 from typing import Any
@@ -36,6 +37,7 @@ class Behaviour:
         throttled_request_every: Throttle every entry of each n-th request.
         throttled_attempts_modulus: Throttle a message in its first k attempts, k being its body's
             bytes modulo this number.
+        reply_ms: Take this long to answer each request.
     """
 
     queues: tuple[tuple[str, str, str, int], ...] | None = None
@@ -46,6 +48,7 @@ class Behaviour:
     lost_reply_request_no: int | None = None
     throttled_request_every: int | None = None
     throttled_attempts_modulus: int | None = None
+    reply_ms: float = 0
 
     def refusal(self, entries: list[Entry], request_no: int, attempt: int) -> tuple[str, str, int] | None:
         """Error code, reason and HTTP status if the request is refused as a whole."""
@@ -87,6 +90,7 @@ class RecordingConnector:
         self.journal = Journal(settings["folder"], settings["every_task_attempt"])
         queues = self.behaviour.queues
         self.queue_ids = None if queues is None else {tuple(queue[:3]): queue[3] for queue in queues}
+        self.lock = threading.Lock()
         self._clock = 0
 
     def client(self, region: str, endpoint: str | None, caller: Caller) -> RecordingClient:
@@ -120,18 +124,22 @@ class RecordingClient:
         queue = (QueueName, self._connection["client_region"], QueueOwnerAWSAccountId or OWN_ACCOUNT)
         url = _URL_PREFIX + "/".join(quote(part, safe="") for part in queue)
         call = self._address(url) | {"lookup_owner": QueueOwnerAWSAccountId}
-        self._connector.journal.add_lookup(call, self._connector.now())
+        with self._connector.lock:
+            self._connector.journal.add_lookup(call, self._connector.now())
         if self._connector.queue_ids is not None and queue not in self._connector.queue_ids:
             raise ServiceAnswer("QueueDoesNotExist", f"there is no queue {QueueName!r}")
         return {"QueueUrl": url}
 
     def send_message_batch(self, QueueUrl: str, Entries: list[Entry]) -> dict[str, Any]:
         behaviour, attempt = self._connector.behaviour, self._caller.attempt
-        request_no, self._next_request_no = self._next_request_no, self._next_request_no + 1
-        refusal = behaviour.refusal(Entries, request_no, attempt)
-        errors = [refusal or behaviour.rejection(entry["MessageBody"], request_no, attempt) for entry in Entries]
-        codes = [error and error[0] for error in errors]
-        self._connector.journal.add_request(self._address(QueueUrl), self._connector.now(), request_no, Entries, codes)
+        with self._connector.lock:
+            request_no, self._next_request_no = self._next_request_no, self._next_request_no + 1
+            refusal = behaviour.refusal(Entries, request_no, attempt)
+            errors = [refusal or behaviour.rejection(entry["MessageBody"], request_no, attempt) for entry in Entries]
+            codes = [error and error[0] for error in errors]
+            self._connector.journal.add_request(self._address(QueueUrl), self._connector.now(), request_no, Entries, codes)
+        if behaviour.reply_ms:
+            time.sleep(behaviour.reply_ms / 1000)
         if refusal:
             raise ServiceAnswer(*refusal)
         if request_no == behaviour.lost_reply_request_no:

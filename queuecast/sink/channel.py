@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 import time
 from collections.abc import Callable
 from typing import Any, NamedTuple
@@ -27,7 +28,7 @@ class Rejection(NamedTuple):
 
 
 class Channel:
-    """Sends requests to one queue, one at a time.
+    """Sends requests to one queue. Several threads may share it, and then share its pace.
 
     The queue is looked up once, unless an earlier task has handed over its ``url``.
     """
@@ -35,6 +36,7 @@ class Channel:
     def __init__(self, connector: Connector, options: QueueOptions, caller: Caller, url: str | None = None):
         self._client = connector.client(options.region, options.endpoint, caller)
         self._options = options
+        self._turn = threading.Lock()
         self._last_sent = time.monotonic()
         self.url = url or self._look_up()
 
@@ -80,8 +82,9 @@ class Channel:
     def _wait_for_turn(self, messages: int) -> None:
         """Pay for a request before sending it, so that a new or retried task cannot start with a burst."""
         if rate := self._options.task_messages_per_second:
-            time.sleep(max(0.0, self._last_sent + messages / rate - time.monotonic()))
-            self._last_sent = time.monotonic()
+            with self._turn:
+                time.sleep(max(0.0, self._last_sent + messages / rate - time.monotonic()))
+                self._last_sent = time.monotonic()
 
 
 def is_throttling(code: str) -> bool:

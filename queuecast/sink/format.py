@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ from queuecast.sink.connector import Caller, connect
 from queuecast.sink.errors import NullInMessage
 from queuecast.sink.messages import MessageColumns, texts
 from queuecast.sink.options import DEFAULT_SERVICE, QueueOptions, require_append
-from queuecast.sink.sender import Sender
+from queuecast.sink.sender import OverlappingSender, Sender
 
 FORMAT = "sqs"
 
@@ -98,12 +99,14 @@ def send_partition(
 
     A fixed queue is looked up before the first row, so that even an empty write finds a wrong name.
     """
-    with connect(options) as connector:
+    with connect(options) as connector, ThreadPoolExecutor(options.requests_in_flight) as threads:
         senders: dict[str, Sender] = {}
 
         def open_sender(queue_name: str) -> Sender:
             own = replace(options, queue_name=queue_name)
-            senders[queue_name] = Sender(Channel(connector, own, caller), own)
+            channel = Channel(connector, own, caller)
+            overlaps = options.requests_in_flight > 1
+            senders[queue_name] = OverlappingSender(channel, own, threads) if overlaps else Sender(channel, own)
             return senders[queue_name]
 
         if columns.queue_name is None:
@@ -118,5 +121,5 @@ def send_partition(
                         raise entry
                     (senders.get(queue_name) or open_sender(queue_name)).add(entry)
         for sender in senders.values():
-            sender.flush()
+            sender.finish()
         return list(senders.values())

@@ -55,6 +55,8 @@ class MessageColumns:
             if schema.names.count(name) != 1:
                 raise WriteRefused(f"Exactly one column must be named {name}; found {schema.names}")
             _check_type(columns, name, schema[name].dataType)
+        if options.requests_in_flight > 1 and (group := columns.group or columns.optional_group):
+            raise WriteRefused(f"Option requestsInFlight must be 1 to keep the order within each {group}")
         return columns
 
     @property

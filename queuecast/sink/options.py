@@ -27,6 +27,7 @@ OPTION_NAMES = {
     "batch_size": "batchSize",
     "service": "service",
     "max_request_bytes": "maxRequestBytes",
+    "requests_in_flight": "requestsInFlight",
     "task_messages_per_second": "taskMessagesPerSecond",
     "throttle_retries": "throttleRetries",
     "queue_name_column": "queueNameColumn",
@@ -36,7 +37,8 @@ OPTION_NAMES = {
     "connector": "connector",
     "connector_config": "connectorConfig",
 }
-_INTEGER_FIELDS = ("batch_size", "max_request_bytes", "task_messages_per_second", "throttle_retries")
+_POSITIVE_FIELDS = ("max_request_bytes", "requests_in_flight", "task_messages_per_second")
+_INTEGER_FIELDS = ("batch_size", "throttle_retries", *_POSITIVE_FIELDS)
 _BLANKS = "".join(map(chr, range(0x21)))
 
 
@@ -52,6 +54,8 @@ class QueueOptions:
         batch_size: Messages per request; zero or less acts as 1. The hosted service takes at most 10.
         service: ``SQS`` or ``SNS``. Both deliver to the queue.
         max_request_bytes: Close a request early rather than let its messages exceed this size.
+        requests_in_flight: Requests that each task of the ``sqs`` format may have under way at once. More
+            than 1 gives up their order, and so is refused for messages with a group.
         task_messages_per_second: Pace of each task.
         throttle_retries: How often to back off and offer throttled messages again before failing.
         queue_name_column: String column that names each row's queue, in place of ``queue_name``.
@@ -70,6 +74,7 @@ class QueueOptions:
     batch_size: int = DEFAULT_BATCH_SIZE
     service: str = DEFAULT_SERVICE
     max_request_bytes: int | None = None
+    requests_in_flight: int = 1
     task_messages_per_second: int | None = None
     throttle_retries: int = 0
     queue_name_column: str | None = None
@@ -83,7 +88,7 @@ class QueueOptions:
         service = self.service.upper().strip(_BLANKS)
         if service not in SERVICES:
             raise WriteRefused(f"Option service must be one of {', '.join(SERVICES)}, not {self.service!r}")
-        for field in ("max_request_bytes", "task_messages_per_second"):
+        for field in _POSITIVE_FIELDS:
             limit = getattr(self, field)
             if limit is not None and limit < 1:
                 raise WriteRefused(f"Option {OPTION_NAMES[field]} must be positive, not {limit}")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import deque
+from concurrent.futures import Executor, Future
 from dataclasses import dataclass, field
 
-from queuecast.sink.channel import Channel
+from queuecast.sink.channel import Channel, Rejection
 from queuecast.sink.errors import MessagesRejected, NullInMessage
 from queuecast.sink.messages import Entry, entry_bytes
 from queuecast.sink.options import QueueOptions
@@ -21,7 +23,7 @@ class Progress:
 
 
 class Sender:
-    """Sends a request whenever one is full. The last, short one goes only when ``flush`` is called."""
+    """Sends a request whenever one is full. The last, short one goes only when ``finish`` is called."""
 
     def __init__(self, channel: Channel, options: QueueOptions, progress: Progress | None = None):
         self._channel = channel
@@ -49,7 +51,42 @@ class Sender:
         if not request:
             return
         progress.requests += 1
-        rejections = self._channel.send(request)
-        progress.delivered += len(request) - len(rejections)
+        self._send(request)
+
+    def finish(self) -> None:
+        """Send the last, short request, and return once all are answered."""
+        self.flush()
+
+    def _send(self, request: list[Entry]) -> None:
+        self._settle(len(request), self._channel.send(request))
+
+    def _settle(self, offered: int, rejections: dict[str, Rejection]) -> None:
+        self.progress.delivered += offered - len(rejections)
         if rejections:
             raise MessagesRejected(rejection.reason for rejection in rejections.values())
+
+
+class OverlappingSender(Sender):
+    """Fills further requests while earlier ones are under way, so that a task does not idle through each reply.
+
+    They may arrive in any order, and those under way when one fails are still delivered.
+    """
+
+    def __init__(self, channel: Channel, options: QueueOptions, threads: Executor):
+        super().__init__(channel, options)
+        self._threads = threads
+        self._most_under_way = options.requests_in_flight
+        self._under_way: deque[tuple[int, Future]] = deque()
+
+    def finish(self) -> None:
+        self.flush()
+        self._wait_until_under_way(0)
+
+    def _send(self, request: list[Entry]) -> None:
+        self._wait_until_under_way(self._most_under_way - 1)
+        self._under_way.append((len(request), self._threads.submit(self._channel.send, request)))
+
+    def _wait_until_under_way(self, most: int) -> None:
+        while len(self._under_way) > most:
+            offered, reply = self._under_way.popleft()
+            self._settle(offered, reply.result())

@@ -1,5 +1,6 @@
 """Publish with Structured Streaming.
 
-The functions here return a configured ``DataStreamWriter``; the caller picks a trigger and starts it.
-Progress is saved after a batch is sent, so a clean restart repeats nothing and a crash repeats one batch.
+The functions here return a configured ``DataStreamWriter``; ``runs`` starts it, for good or until it
+has caught up. Progress is saved after a batch is sent, so a clean restart repeats nothing and a crash
+repeats one batch.
 """

@@ -20,7 +20,8 @@ class ConfirmationWatch:
 
     A stream-stream join would buffer every row and need a watermark that drops late ones. Instead both
     streams feed one aggregation with two times per message. Either may run ahead, no row is too late, and a
-    confirmation that turns up later corrects the table.
+    confirmation that turns up later corrects the table. That state grows with the messages, so start the
+    writer through ``runs``, which keeps it on disk.
     """
 
     def __init__(self, spark: SparkSession, table_path: str, within: timedelta = timedelta(hours=1)):

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,11 +12,10 @@ from queuecast.sink.options import QueueOptions
 from queuecast.sources.text import relative_path, watch_lines
 from queuecast.storage.folders import matching_paths
 from queuecast.streaming.publish import stream_writer
+from queuecast.streaming.runs import catch_up
 
 FILES_PER_BATCH = 100_000
 
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def folder_writer(
     spark: SparkSession, folder: str, options: QueueOptions, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
@@ -46,9 +42,7 @@ class FolderJob:
 
     def run(self, options: QueueOptions) -> int:
         """Publish the new files, and return the number of the last committed batch; -1 if there is none."""
-        with few_listing_tasks(self._spark):
-            writer = folder_writer(self._spark, self._folder, options, self._bookmark)
-            writer.trigger(availableNow=True).start().awaitTermination()
+        catch_up(self._spark, folder_writer(self._spark, self._folder, options, self._bookmark))
         return self._last_batch()
 
     def committed_files(self) -> DataFrame:
@@ -64,14 +58,3 @@ class FolderJob:
     def _last_batch(self) -> int:
         commits = matching_paths(self._spark, f"{self._bookmark}/commits/[0-9]*")
         return max((int(path.rsplit("/", 1)[1]) for path in commits), default=-1)
-
-
-@contextmanager
-def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """Let Spark look up the files of a batch with one task per core; by default it starts one per file."""
-    before = spark.conf.get(_LISTING_TASKS_SETTING)
-    spark.conf.set(_LISTING_TASKS_SETTING, min(int(before), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS_SETTING, before)

@@ -1,7 +1,6 @@
 """Helpers shared by the tests."""
 
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from queuecast.operators.groups import LEG_ROWS_SETTING
 from queuecast.rehearsal.connector import ServiceAnswer
+from queuecast.session import settings
 from queuecast.sink.options import QueueOptions
 
 
@@ -52,19 +52,6 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def as_if_huge(spark, leg_rows):
     """Make small tables take the paths of huge ones: short legs, no broadcasts, many Arrow batches."""
     return settings(

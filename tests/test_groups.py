@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from queuecast.operators.chains import follow_links
 from queuecast.operators.groups import LAST_LEG, LEG, LargeGroups, OrderedGroups, rows_per_leg
 from queuecast.operators.joins import lookup
-from tests.support import as_if_huge, plan_of, rows_of, settings
+from queuecast.session import settings
+from tests.support import as_if_huge, plan_of, rows_of
 
 DICE = random.Random(3)
 ROWS = [(DICE.choice([None, None, "hot", "hot", f"k{n % 11}", "k1"]), n * 37 % 601, DICE.randrange(900)) for n in range(601)]

@@ -26,6 +26,7 @@ SCALE_DEPENDENT_JOBS = {
 }
 JOBS = SCALE_DEPENDENT_JOBS | {
     basics.write_to_queue: basics.BODIES_SQL,
+    basics.publish_overlapping: basics.BODIES_SQL,
     basics.publish_documents: basics.DOCUMENT_DIGESTS_SQL,
     basics.publish_tagged_events: basics.EVENT_TAGS_SQL,
     outbox.publish_fifo_groups: outbox.GROUPED_MESSAGES_SQL,

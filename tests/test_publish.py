@@ -26,6 +26,11 @@ def test_bad_columns_are_refused_by_name(spark, queue, columns, at_fault):
         publish(spark.range(1).selectExpr(columns), queue.options())
 
 
+def test_grouped_messages_cannot_overlap(spark, queue):
+    with pytest.raises(WriteRefused, match="requestsInFlight must be 1"):
+        publish(spark.range(1).selectExpr("'x' AS value", "'g' AS group_id"), queue.options(requests_in_flight=2))
+
+
 def test_a_column_that_differs_only_in_case_does_no_harm(spark, queue):
     publish(spark.range(1).selectExpr("'wrong' AS VALUE", "'right' AS value", "1 AS `a.b`"), queue.options())
     assert bodies_of(queue.messages()) == ["right"]

@@ -1,6 +1,7 @@
 """What one task does with its rows, without Spark."""
 
 import sys
+import threading
 import time
 import uuid
 from itertools import pairwise
@@ -152,6 +153,42 @@ def test_a_paced_task_waits_before_every_request():
     assert time.monotonic() - started >= 0.3
 
 
+class CrowdedService(ScriptedService):
+    """Answers only when four requests wait at once, and notes the most that ever did."""
+
+    def __init__(self):
+        super().__init__()
+        self.crowd, self.waiting, self.most_waiting = threading.Barrier(4, timeout=10), set(), 0
+
+    def send_message_batch(self, QueueUrl, Entries):
+        self.waiting.add(Entries[0]["Id"])
+        self.most_waiting = max(self.most_waiting, len(self.waiting))
+        self.crowd.wait()
+        self.waiting.remove(Entries[0]["Id"])
+        return super().send_message_batch(QueueUrl, Entries)
+
+
+def test_overlapping_requests_are_the_same_requests_and_stay_within_their_number():
+    service, bodies = CrowdedService(), [f"{n:02}" for n in range(35)]
+    [sender] = send(service, batch_of(bodies), batch_size=3, requests_in_flight=4)
+    assert sorted(service.bodies) == [bodies[start : start + 3] for start in range(0, 35, 3)]
+    assert (service.most_waiting, sender.progress.requests, sender.progress.delivered) == (4, 12, 35)
+
+
+@pytest.mark.parametrize("bad_row", [0, 99])
+def test_a_rejection_in_any_overlapping_request_fails_the_task(bad_row):
+    service = ScriptedService(*[{str(bad_row): ("Long", "too long")}] * 100)
+    with pytest.raises(MessagesRejected, match="too long"):
+        send(service, batch_of(list(map(str, range(100)))), batch_size=1, requests_in_flight=4)
+    assert len(service.requests) <= bad_row + 4 and service.closed
+
+
+def test_overlapping_requests_share_the_pace_of_their_task():
+    started = time.monotonic()
+    send(ScriptedService(), batch_of(["x"] * 30), batch_size=10, task_messages_per_second=100, requests_in_flight=3)
+    assert time.monotonic() - started >= 0.3
+
+
 def test_rows_that_name_their_queue_are_batched_per_queue():
     service = ScriptedService()
     batch = batch_of(list("abcde"), to=list("pqpqp"), group=[None, "g", None, "g", None], dedup=list("12345"))

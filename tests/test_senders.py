@@ -10,8 +10,9 @@ from queuecast.operators.offers import offer
 from queuecast.operators.senders import raise_on_failure, send_groups, send_runs
 from queuecast.rehearsal.connector import OWN_ACCOUNT, Behaviour
 from queuecast.rehearsal.queue import RecordingQueue, sender_key
+from queuecast.session import settings
 from queuecast.storage.folders import stage
-from tests.support import as_if_huge, bodies_of, request_sizes, rows_of, settings
+from tests.support import as_if_huge, bodies_of, request_sizes, rows_of
 
 ONLY_KNOWN = Behaviour(queues=(("known", "us-east-1", OWN_ACCOUNT, 1),), max_body_bytes=5)
 DYING_CONNECTOR = """

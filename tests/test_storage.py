@@ -3,9 +3,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from queuecast.session import settings
 from queuecast.storage import folders
 from queuecast.storage.tables import CommitTable, KeyedTable
-from tests.support import rows_of, settings
+from tests.support import rows_of
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path):

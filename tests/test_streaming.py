@@ -23,6 +23,7 @@ from queuecast.streaming.digests import digest_writer
 from queuecast.streaming.folders import FolderJob
 from queuecast.streaming.publish import conforming_stream_writer, routing_stream_writer, stream_writer
 from queuecast.streaming.resequence import Resequencer
+from queuecast.streaming.runs import STATE_STORE_SETTING, catch_up
 from tests.support import as_if_huge, bodies_of, rows_of
 
 NOON = datetime(2025, 3, 9, 12)
@@ -47,10 +48,6 @@ def checkpoint(tmp_path):
     return tmp_path / "checkpoint"
 
 
-def catch_up(writer):
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
 def forget_last_commit(checkpoint):
     """Leave the checkpoint as if the job had died just before saving its progress."""
     last = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*"))
@@ -63,7 +60,7 @@ def test_a_crash_replays_its_own_batch_under_the_same_ids(spark, queue, tmp_path
 
     def run(behaviour=None):
         options = queue.options(batch_size=2, behaviour=behaviour, dedup_id_column="dedup_id")
-        catch_up(stream_writer(inbox.stream.withColumn("dedup_id", stable_dedup_id("id")), options, str(checkpoint)))
+        catch_up(spark, stream_writer(inbox.stream.withColumn("dedup_id", stable_dedup_id("id")), options, str(checkpoint)))
 
     inbox.land((1, "a"))
     run()
@@ -80,7 +77,7 @@ def test_rows_with_nulls_are_set_aside_once(spark, queue, tmp_path, checkpoint):
     inbox, table = Inbox(spark, tmp_path / "in", "value string, group_id string"), str(tmp_path / "set-aside")
     for rows in ([("a", "g"), (None, "g")], [("a", "g"), ("b", None)]):
         inbox.land(*rows)
-        catch_up(conforming_stream_writer(inbox.stream, GROUPED_MESSAGE, queue.options(), str(checkpoint), table))
+        catch_up(spark, conforming_stream_writer(inbox.stream, GROUPED_MESSAGE, queue.options(), str(checkpoint), table))
     assert bodies_of(queue.messages()) == ["a", "a"]
     set_aside = CommitTable(spark, table, "value string, group_id string, null_in string").read()
     assert rows_of(set_aside) == {(None, "g", "value", 0): 1, ("b", None, "group_id", 1): 1}
@@ -94,7 +91,7 @@ def test_a_replayed_batch_adds_no_second_dead_letter(spark, queue, awkward_dir,
 
     def run(behaviour=None):
         queues, options = read_table(spark, awkward_dir, "queues"), queue.options(behaviour=behaviour)
-        catch_up(routing_stream_writer(inbox.stream, queues, OWN_ACCOUNT, options, str(checkpoint), dead_letters))
+        catch_up(spark, routing_stream_writer(inbox.stream, queues, OWN_ACCOUNT, options, str(checkpoint), dead_letters))
 
     with pytest.raises(StreamingQueryException):
         run(CRASH)
@@ -133,7 +130,7 @@ def test_a_late_event_revises_only_its_own_digest(spark, queue, tmp_path, checkp
     skipped_hour = datetime(2025, 3, 9, 2, 30)
     for rows in ([(skipped_hour, None), (NOON, "view"), (None, "view")], [(skipped_hour - timedelta(minutes=30), None)]):
         inbox.land(*rows)
-        catch_up(digest_writer(inbox.stream, queue.options(), str(checkpoint)))
+        catch_up(spark, digest_writer(inbox.stream, queue.options(), str(checkpoint)))
     digests = [json.loads(body) for body in bodies_of(queue.messages())]
     assert len(digests) == 3
     assert digests[-1] == {
@@ -150,7 +147,7 @@ def test_revisions_wait_for_their_turn_across_restarts_and_replays(spark, queue,
 
     def run(*changes):
         inbox.land(*changes) if changes else forget_last_commit(checkpoint)
-        catch_up(Resequencer(spark, state).writer(inbox.stream, queue.options(), str(checkpoint)))
+        catch_up(spark, Resequencer(spark, state).writer(inbox.stream, queue.options(), str(checkpoint)))
 
     def sent(record):
         return [json.loads(body)["revision"] for body in bodies_of(queue.messages().where(F.col("group_id") == str(record)))]
@@ -174,7 +171,7 @@ def test_late_confirmations_correct_the_flags(spark, tmp_path, checkpoint):
     just_in_time, too_late = NOON + timedelta(hours=1), NOON + timedelta(hours=1, microseconds=1)
 
     def flagged():
-        catch_up(watch.writer(outbox.stream, log.stream, str(checkpoint)))
+        catch_up(spark, watch.writer(outbox.stream, log.stream, str(checkpoint)))
         return dict(watch.flagged().select("msg_id", "first_accepted_at").collect())
 
     outbox.land(*((msg_id, "q", "body", NOON) for msg_id in (1, 1, 2, 3, 4)), (5, "q", None, NOON))
@@ -185,3 +182,5 @@ def test_late_confirmations_correct_the_flags(spark, tmp_path, checkpoint):
     outbox.land((6, "q", "body", NOON + timedelta(days=1)))
     log.land((1, "q", True, too_late), (2, "q", True, just_in_time))
     assert flagged() == {1: too_late, 3: None, 4: None}
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets" / "0").read_text()
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
