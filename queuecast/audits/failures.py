@@ -15,29 +15,26 @@ def retry_cost(send_log: DataFrame) -> DataFrame:
     ).distinct()
     effort = (
         entries.groupBy("task_id", "attempt", "request_no")
-        .agg(F.count("*").alias("entries"), F.count_if("accepted").alias("accepted"))
-        .groupBy("task_id")
-        .agg(
-            F.count_distinct("attempt").alias("attempts"),
-            F.count("*").alias("requests"),
-            F.sum("entries").alias("entries"),
-            F.sum("accepted").alias("accepted_entries"),
-        )
+        .agg(F.count("*").alias("entries"), F.count_if("accepted").alias("accepted_entries"))
+        .groupBy("task_id", "attempt")
+        .agg(F.count("*").alias("requests"), *_totals("entries", "accepted_entries"))
+        .select("task_id", F.lit(1).alias("attempts"), "requests", "entries", "accepted_entries")
     )
 
     def beyond_first_attempt(column: str) -> Column:
-        return (F.sum(column) - F.min_by(column, "attempt")).alias(column)
+        return F.sum(column) - F.min_by(column, "attempt")
 
+    # Both halves read the same shuffle of ``entries``. A filter or a join would be pushed down and make it two.
+    delivered = F.when(F.col("accepted"), F.col("msg_id"))
     repeats = (
-        entries.where(F.col("accepted") & F.isnotnull("msg_id"))
-        .groupBy("task_id", "msg_id", "attempt")
-        .agg(F.count("*").alias("copies"), F.sum("body_bytes").alias("bytes"))
+        entries.groupBy("task_id", delivered.alias("msg_id"), "attempt")
+        .agg(F.count(delivered).alias("copies"), F.sum(F.when(delivered.isNotNull(), F.col("body_bytes"))).alias("bytes"))
         .groupBy("task_id", "msg_id")
-        .agg(beyond_first_attempt("copies"), beyond_first_attempt("bytes"))
-        .groupBy("task_id")
-        .agg(F.sum("copies").alias("repeats"), F.sum("bytes").alias("repeat_bytes"))
+        .agg(beyond_first_attempt("copies").alias("repeats"), beyond_first_attempt("bytes").alias("repeat_bytes"))
+        .drop("msg_id")
     )
-    return effort.join(repeats, "task_id", "left").fillna(0, ["repeats", "repeat_bytes"])
+    halves = effort.unionByName(repeats, allowMissingColumns=True)
+    return halves.groupBy("task_id").agg(*_totals(*halves.drop("task_id").columns))
 
 
 def poison_messages(send_log: DataFrame, min_attempts: int = 2) -> DataFrame:
@@ -81,3 +78,7 @@ def error_report(send_log: DataFrame) -> DataFrame:
         .withColumn("failed_share", F.col("entries") / all_of_the_day)
         .where(F.isnotnull("reason"))
     )
+
+
+def _totals(*columns: str) -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in columns]

@@ -38,6 +38,12 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return _join(salted, answers.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
+def thinned(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` ahead of a join to ``table``: if that can be broadcast, those without a match are gone before any shuffle."""
+    wanted = table.select(*keys)
+    return _join(rows, F.broadcast(wanted), keys, "left_semi") if fits_broadcast(wanted) else rows
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

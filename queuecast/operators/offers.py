@@ -10,6 +10,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +20,7 @@ from queuecast.session import register
 from queuecast.sink.channel import Channel, Rejection
 from queuecast.sink.connector import Caller, Connector, connect
 from queuecast.sink.errors import LookupFailed, ServiceError
-from queuecast.sink.messages import BODY, Entry, MessageColumns, text_bytes
+from queuecast.sink.messages import BODY, Entry, MessageColumns
 from queuecast.sink.options import QueueOptions
 from queuecast.sink.sender import Sender
 
@@ -42,6 +43,8 @@ REPLY = pa.schema(
 )
 NO_REPLY = "NoReply"
 
+_OF_THE_REQUEST = pa.struct(map(REPLY.field, ["task_id", "attempt", "request_no", "sent_at", "duration_ms", "splits"]))
+_OUTCOME = pa.struct(map(REPLY.field, ["accepted", "error_code", "sender_fault"]))
 _ACCEPTED = (True, None, None)
 _IN_DOUBT = (None, NO_REPLY, None)
 
@@ -106,7 +109,7 @@ class _ReplyLog:
         self._request_numbers = count()
         self._channel: Channel | LookupFailed | None = None
         self._unanswered: list[pa.RecordBatch] = []
-        self._replies: list[tuple] = []
+        self._clear()
 
     def open(self, options: QueueOptions, caller: Caller) -> _ReplyLog:
         """Turn to the next queue. If it cannot be looked up, that error answers all its rows."""
@@ -125,25 +128,44 @@ class _ReplyLog:
         if outcomes is None:
             middle = (len(entries) + 1) // 2
             return self.send(entries[:middle], splits + 1) | self.send(entries[middle:], splits + 1)
-        timing = (sent_at, (time.perf_counter() - started) * 1000)
-        for pos, (entry, outcome) in enumerate(zip(entries, outcomes)):
-            size = text_bytes(entry["MessageBody"])
-            self._replies.append((entry["Id"], *self._task, request_no, pos, size, *timing, *outcome, splits))
+        self._requests.append((*self._task, request_no, sent_at, (time.perf_counter() - started) * 1000, splits))
+        self._sizes.append(len(entries))
+        self._entry_ids += [entry["Id"] for entry in entries]
+        self._entry_outcomes += outcomes
         return {}
 
     def answered(self) -> Iterator[pa.RecordBatch]:
         """The rows that have got their reply since the last call."""
-        if not self._replies:
+        if not self._requests:
             return
         waiting = pa.Table.from_batches(self._unanswered)
-        rows, self._unanswered = waiting[: len(self._replies)], waiting[len(self._replies) :].to_batches()
-        replies = pa.table([pa.array(values, f.type) for values, f in zip(zip(*self._replies), REPLY)], schema=REPLY)
-        self._replies = []
+        rows, self._unanswered = waiting[: len(self._entry_ids)], waiting[len(self._entry_ids) :].to_batches()
+        replies = self._replies(rows[BODY])
+        self._clear()
         columns = dict(zip(rows.column_names + replies.column_names, rows.columns + replies.columns))
         accepted = replies["accepted"].fill_null(False).to_numpy()
         columns[BODY] = rows[BODY].take(pa.array(np.arange(len(rows)), mask=accepted))
         yield from pa.table(columns).to_batches()
 
+    def _clear(self) -> None:
+        self._requests: list[tuple] = []
+        self._sizes: list[int] = []
+        self._entry_ids: list[str] = []
+        self._entry_outcomes: list[tuple] = []
+
+    def _replies(self, bodies: pa.ChunkedArray) -> pa.Table:
+        """What has been noted, in the columns of ``REPLY``."""
+        sizes = np.array(self._sizes)
+        request = np.repeat(np.arange(len(sizes)), sizes)
+        columns = {
+            "entry_id": self._entry_ids,
+            "pos": np.arange(len(request)) - (np.cumsum(sizes) - sizes)[request],
+            "body_bytes": pc.binary_length(bodies),
+        }
+        for noted in (pa.array(self._requests, _OF_THE_REQUEST).take(request), pa.array(self._entry_outcomes, _OUTCOME)):
+            columns |= dict(zip(noted.type.names, noted.flatten()))
+        return pa.table(columns, schema=REPLY)
+
     def _outcomes(self, entries: list[Entry]) -> list[tuple] | None:
         """Accepted, error code and sender fault for each entry; None if the request is to be halved."""
         if isinstance(self._channel, LookupFailed):
@@ -156,5 +178,7 @@ class _ReplyLog:
             return [(False, refusal.code, refusal.sender_fault)] * len(entries)
         except OSError:
             return [_IN_DOUBT] * len(entries)
+        if not rejections:
+            return [_ACCEPTED] * len(entries)
         found = (rejections.get(entry["Id"]) for entry in entries)
         return [(False, why.code, why.sender_fault) if why else _ACCEPTED for why in found]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.messages import attributes_of, is_filled
 from queuecast.operators.groups import OrderedGroups
+from queuecast.operators.joins import thinned
 from queuecast.operators.offers import offer
 from queuecast.operators.publish import publish
 from queuecast.sink.channel import backoff_seconds
@@ -22,6 +23,8 @@ from queuecast.storage.tables import COMMIT_NO, CommitTable
 
 POSITION = "position"
 
+_MESSAGE = ["msg_id", "queue_name"]
+
 
 def unsent_messages(outbox: DataFrame, send_log: DataFrame) -> DataFrame:
     """The sendable messages that their own queue has not accepted, once each, with their ``prior_state``.
@@ -30,15 +33,16 @@ def unsent_messages(outbox: DataFrame, send_log: DataFrame) -> DataFrame:
     """
     history = (
         send_log.where(F.isnotnull("msg_id"))
-        .groupBy("msg_id", "queue_name")
+        .groupBy(_MESSAGE)
         .agg(F.bool_or("accepted").alias("done"), F.bool_or(F.isnull("accepted")).alias("in_doubt"))
     )
-    messages = outbox.where(F.isnotnull(BODY) & is_filled("queue_name")).select("msg_id", "queue_name", BODY).distinct()
+    # Copies are dropped on the keys of the join, so that the bodies are shuffled only once.
+    messages = outbox.where(F.isnotnull(BODY) & is_filled("queue_name")).select(*_MESSAGE, BODY).dropDuplicates(_MESSAGE)
     prior_state = F.when(F.isnull("in_doubt"), "never_tried").when(F.col("in_doubt"), "in_doubt").otherwise("rejected")
     return (
-        messages.join(history, ["msg_id", "queue_name"], "left")
+        messages.join(history, _MESSAGE, "left")
         .where(~F.col("done").eqNullSafe(True))
-        .select("msg_id", "queue_name", BODY, prior_state.alias("prior_state"))
+        .select(*_MESSAGE, BODY, prior_state.alias("prior_state"))
     )
 
 
@@ -65,14 +69,14 @@ def plan_redrive(send_log: DataFrame, outbox: DataFrame) -> DataFrame:
         "entry_id", "msg_id", "queue_name", "accepted", "sent_at", "error_code", "sender_fault"
     )
     last = F.max(F.struct("sent_at", "entry_id", "error_code", "sender_fault"))
-    rejected = (
+    rejected = stage(
         replies.where(~F.col("accepted"))
         .distinct()
-        .groupBy("queue_name", "msg_id")
+        .groupBy(_MESSAGE)
         .agg(F.count("*").alias("rejections"), last.alias("last"))
-        .join(replies.where("accepted").select("queue_name", "msg_id").distinct(), ["queue_name", "msg_id"], "left_anti")
+        .join(replies.where("accepted").select(_MESSAGE).distinct(), _MESSAGE, "left_anti")
     )
-    bodies = outbox.where(F.isnotnull(BODY)).select("msg_id", BODY).distinct()
+    bodies = thinned(outbox.where(F.isnotnull(BODY)).select("msg_id", BODY), rejected, ["msg_id"]).dropDuplicates(["msg_id"])
     action = F.when(F.isnull(BODY), "gone").when(F.col("last.sender_fault"), "dead_letter").otherwise("resent")
     return rejected.join(bodies, "msg_id", "left").select(
         "queue_name", "msg_id", "rejections", F.col("last.error_code").alias("last_error_code"), action.alias("action"), BODY
