@@ -11,7 +11,7 @@ from queuecast.functions.bodies import row_body
 from queuecast.operators.publish import publish
 from queuecast.sink.messages import BODY
 from queuecast.sink.options import QueueOptions
-from queuecast.storage.folders import stage
+from queuecast.storage.folders import passing_stages, stage
 from queuecast.storage.tables import DELETED, KeyedTable
 
 
@@ -39,6 +39,7 @@ def published_state(feed: DataFrame, watched: Sequence[str], state_path: str) ->
     return KeyedTable(feed.sparkSession, state_path, feed.select("record_id", *watched).schema, ["record_id"])
 
 
+@passing_stages()
 def publish_changes(feed: DataFrame, watched: Sequence[str], options: QueueOptions, state_path: str) -> None:
     """Send one JSON message per changed record, then bring the state at ``state_path`` up to date.
 

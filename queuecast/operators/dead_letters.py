@@ -24,7 +24,7 @@ from queuecast.operators.routing import queue_catalogue
 from queuecast.sink.messages import ATTRIBUTES, BODY, GROUP
 from queuecast.sink.options import QueueOptions
 from queuecast.sources.json_lines import PUBLISHED, parse_messages
-from queuecast.storage.folders import stage
+from queuecast.storage.folders import passing_stages, stage
 
 VERDICT = "verdict"
 
@@ -77,6 +77,7 @@ def publish_or_divert(judged: DataFrame, options: QueueOptions, dead_letter_path
     publish(grouped, replace(options, queue_name_column="queue_name", optional_group_column=GROUP))
 
 
+@passing_stages()
 def publish_spooled(lines: DataFrame, column: str, options: QueueOptions, quarantine_path: str) -> None:
     """Publish the good records among lines of JSON, and append the other lines, unchanged, to a table."""
     parsed = parse_messages(lines, column)

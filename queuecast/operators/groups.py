@@ -8,6 +8,7 @@ size; each leg is handled by its own task, and only a small summary passes from
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -39,7 +40,7 @@ def rows_per_leg(spark: SparkSession, total_rows: int) -> int:
     """The most rows of one group that a task should take: its fair share of all, within fixed bounds."""
     if setting := spark.conf.get(LEG_ROWS_SETTING, None):
         return int(setting)
-    fair_share = total_rows // spark.sparkContext.defaultParallelism
+    fair_share = math.ceil(total_rows / spark.sparkContext.defaultParallelism)
     return min(max(fair_share, FEWEST_LEG_ROWS), MOST_LEG_ROWS)
 
 
@@ -83,6 +84,14 @@ class LargeGroups:
     def rows_outside(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.table, self.keys, "left_anti")
 
+    def one_leg_per_task(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows by their group and ``LEG``, so that no two legs of a group meet.
+
+        Left to itself, Spark would merge legs whose rows compress well, though they take as long to send.
+        """
+        first_task = F.pmod(F.hash(*self.keys), F.lit(self.total_legs))
+        return rows.repartitionById(self.total_legs, (first_task + F.col(LEG)).cast("int"))
+
 
 class OrderedGroups:
     """``rows`` grouped by ``keys`` and ordered by ``order`` within each group.

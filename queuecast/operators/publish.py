@@ -20,7 +20,7 @@ from queuecast.sink.errors import WriteRefused
 from queuecast.sink.format import FORMAT
 from queuecast.sink.messages import ATTRIBUTE_VALUE, ATTRIBUTES, BODY, GROUP, MessageColumns
 from queuecast.sink.options import SAVE_MODE, QueueOptions, require_append
-from queuecast.storage.folders import stage
+from queuecast.storage.folders import passing_stages, stage
 
 _BODY_FIELD = StructField(BODY, StringType(), False)
 _GROUP_FIELD = StructField(GROUP, StringType(), False)
@@ -86,6 +86,7 @@ def publish_conforming(rows: DataFrame, schema: StructType, options: QueueOption
     publish(spread(messages), options)
 
 
+@passing_stages()
 def publish_in_order(rows: DataFrame, options: QueueOptions, order: Sequence[str], drop_copies: bool = False) -> None:
     """Publish so that the messages of each queue and ``group_id`` arrive sorted by ``order``.
 
@@ -106,6 +107,7 @@ def publish_in_order(rows: DataFrame, options: QueueOptions, order: Sequence[str
         publish(gathered.sortWithinPartitions(*keys, *order), options)
 
 
+@passing_stages()
 def publish_at_rate(rows: DataFrame, options: QueueOptions, messages_per_second: int, lanes: int | None = None) -> None:
     """Publish so that all workers together offer at most ``messages_per_second`` in any one second.
 

@@ -18,7 +18,7 @@ from queuecast.sink.channel import backoff_seconds
 from queuecast.sink.messages import ATTRIBUTES, BODY
 from queuecast.sink.options import QueueOptions
 from queuecast.sources.tables import SCHEMAS
-from queuecast.storage.folders import stage, stage_measuring
+from queuecast.storage.folders import passing_stages, stage, stage_measuring
 from queuecast.storage.tables import COMMIT_NO, CommitTable
 
 POSITION = "position"
@@ -91,6 +91,7 @@ def redrive(send_log: DataFrame, outbox: DataFrame, options: QueueOptions, dead_
     return plan
 
 
+@passing_stages()
 def drain(
     rows: DataFrame, options: QueueOptions, dead_letter_path: str, max_offers: int = 4, pause_seconds: float = 1.0
 ) -> None:
@@ -117,6 +118,7 @@ def drain(
     dead_letters.write.parquet(dead_letter_path, mode="append")
 
 
+@passing_stages()
 def send_halving(
     rows: DataFrame, options: QueueOptions, senders: Sequence[str], order: Sequence[str], dead_letter_path: str
 ) -> None:

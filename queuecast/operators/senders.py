@@ -113,14 +113,19 @@ class _Attempt:
         self._folder = new_folder(messages.sparkSession, "receipts")
         self._steps = 0
 
-    def send(self, *parts: DataFrame, order: Sequence[str] = (), spread_by: Sequence[str] = ()) -> DataFrame:
-        """Send the messages and handovers in ``parts``; returns the handovers of the senders left unfinished."""
+    def send(self, *parts: DataFrame, order: Sequence[str] = (), legs_of: LargeGroups | None = None) -> DataFrame:
+        """Send the messages and handovers in ``parts``; returns the handovers of the senders left unfinished.
+
+        Args:
+            legs_of: The rows are of these senders, and all their legs go at once.
+        """
         keys = self._task.keys
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, self._no_messages)
         if self._only is not None:
             rows = lookup(rows, self._only, keys, "left_semi")
         handovers_first = [F.isnull(HANDOVER)] if HANDOVER in rows.columns else []
-        arranged = rows.repartition(*keys, *spread_by).sortWithinPartitions(*keys, *handovers_first, *order)
+        gathered = legs_of.one_leg_per_task(rows) if legs_of else rows.repartition(*keys)
+        arranged = gathered.sortWithinPartitions(*keys, *handovers_first, *order)
         self._steps += 1
         self._task.run(arranged).write.parquet(f"{self._folder}/{self._steps}")
         return self._reader.parquet(f"{self._folder}/{self._steps}").where(F.isnotnull(HANDOVER)).select(*keys, HANDOVER)
@@ -148,6 +153,6 @@ def _send_legs_at_once(messages: DataFrame, large: LargeGroups | None, attempt:
     # The input partition is part of the salt, so that equal bodies are spread too.
     salt = F.pmod(F.xxhash64(BODY, F.spark_partition_id()), F.col(LEGS))
     salted = large.rows_inside(messages).withColumn(LEG, salt)
-    remainders = attempt.send(last_leg(leaders, False), last_leg(salted, False), spread_by=[LEG])
+    remainders = attempt.send(last_leg(leaders, False), last_leg(salted, False), legs_of=large)
     attempt.send(last_leg(remainders, True))
     return attempt.receipts()

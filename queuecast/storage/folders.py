@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
+_passing_stages: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("passing_stages", default=None)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -26,6 +30,8 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
+    if (passing := _passing_stages.get()) is not None:
+        passing.append((spark, folder))
     rows.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -42,6 +48,23 @@ def stage_measuring(rows: DataFrame, *aggregates: Column, keep: Column | None =
     return stored, *(seen.get[str(place)] for place in range(len(aggregates)))
 
 
+@contextmanager
+def passing_stages() -> Iterator[None]:
+    """Remove what ``stage`` stores inside this block when it ends, so that a long-running job piles nothing up.
+
+    It also works as a decorator, for steps that return no DataFrame.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _passing_stages.set(made)
+    try:
+        yield
+    finally:
+        _passing_stages.reset(token)
+        for spark, folder in made:
+            file_system, location = _resolve(spark, folder)
+            file_system.delete(location, True)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Make ``path`` if it is missing and return it with its scheme."""
     file_system, location = _resolve(spark, path)

@@ -33,14 +33,16 @@ class CommitTable:
 
     def commits(self) -> dict[int, str]:
         """Commit number -> its folder."""
-        markers = matching_paths(self.spark, f"{self.path}/{COMMIT_NO}=*/write_id=*/{_MARKER}")
-        return {int(match["number"]): match["folder"] for match in map(_COMMIT_PATH.fullmatch, markers)}
+        return {int(match["number"]): match["folder"] for match in map(_COMMIT_PATH.fullmatch, self._markers("*"))}
+
+    def has_commit(self, number: int) -> bool:
+        """Whether this commit exists. It takes no longer as the table grows."""
+        return bool(self._markers(number))
 
     def commit(self, rows: DataFrame, number: int | None = None) -> int:
         """Add ``rows`` as commit ``number``, by default the next. Does nothing if that commit exists."""
-        commits = self.commits()
-        number = max(commits, default=-1) + 1 if number is None else number
-        if number not in commits:
+        number = max(self.commits(), default=-1) + 1 if number is None else number
+        if not self.has_commit(number):
             folder = f"{self.path}/{COMMIT_NO}={number}/write_id={uuid.uuid4().hex}"
             rows.select(self.schema.names).write.parquet(folder)
             create_file(self.spark, f"{folder}/{_MARKER}")
@@ -56,6 +58,9 @@ class CommitTable:
             return no_rows.select("row.*").drop("write_id")
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("write_id")
 
+    def _markers(self, number: int | str) -> list[str]:
+        return matching_paths(self.spark, f"{self.path}/{COMMIT_NO}={number}/write_id=*/{_MARKER}")
+
 
 class KeyedTable:
     """A table with one row per key, kept up to date by upserts.

@@ -45,7 +45,7 @@ class ConfirmationWatch:
         return unconfirmed.where(self._deadline < wall_time(as_of)) if as_of else unconfirmed
 
     def _update(self, changed: DataFrame, batch_no: int) -> None:
-        if batch_no in self._table.changes.commits():
+        if self._table.changes.has_commit(batch_no):
             # A replayed batch is in the table already, but the aggregation must still run to save its state.
             changed.write.format("noop").mode("append").save()
             return

@@ -19,7 +19,7 @@ from queuecast.operators.publish import publish_in_order
 from queuecast.session import register
 from queuecast.sink.messages import BODY, GROUP
 from queuecast.sink.options import QueueOptions
-from queuecast.storage.folders import stage
+from queuecast.storage.folders import passing_stages, stage
 from queuecast.storage.tables import DELETED, KeyedTable
 
 _RECORD = ["record_id"]
@@ -48,6 +48,7 @@ class Resequencer:
         """The revisions that have arrived but not been sent."""
         return self._held.read()
 
+    @passing_stages()
     def _release(self, arrived: DataFrame, batch_no: int, options: QueueOptions) -> None:
         """Move each record's cursor up to its first gap, and send the revisions that it passes.
 

@@ -10,7 +10,6 @@ from queuecast.operators.offers import offer
 from queuecast.operators.senders import raise_on_failure, send_groups, send_runs
 from queuecast.rehearsal.connector import OWN_ACCOUNT, Behaviour
 from queuecast.rehearsal.queue import RecordingQueue, sender_key
-from queuecast.session import settings
 from queuecast.storage.folders import stage
 from tests.support import as_if_huge, bodies_of, request_sizes, rows_of
 
@@ -61,14 +60,15 @@ def test_a_failure_in_one_leg_stops_the_later_ones_and_no_other_sender(spark, qu
 
 
 def test_without_an_order_the_legs_go_at_once_and_still_fill_their_requests(spark, queue):
-    with as_if_huge(spark, leg_rows=23), settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with as_if_huge(spark, leg_rows=23):
         receipts = send_groups(shards(spark), queue.options(batch_size=7), ["shard"])
     hot = queue.calls().where(sender_key("shard") == 0)
     assert hot.where("is_lookup").count() == 1
     assert rows_of(hot.where("accepted").select("body")) == {(str(n),): 1 for n in range(100)}
     requests = hot.where("accepted").groupBy("stage_id", "partition_id", "received_ns").count()
     assert rows_of(requests.select("count")) == {(7,): 14, (2,): 1}
-    assert requests.select("stage_id").distinct().count() == 2 < requests.select("stage_id", "partition_id").distinct().count()
+    tasks_per_step = requests.groupBy("stage_id").agg(F.count_distinct("partition_id").alias("tasks"))
+    assert rows_of(tasks_per_step.select("tasks")) == {(5,): 1, (1,): 1}
     assert rows_of(receipts.where("shard = 0").select("rows", "requests", "delivered")) == {(100, 15, 100): 1}
 
 

@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +20,19 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path
     assert list(shared.rglob("*.parquet"))
 
 
+def test_only_the_stages_of_a_passing_step_are_removed(spark):
+    def files(rows):
+        return [Path(urlparse(uri).path) for uri in rows.inputFiles()]
+
+    kept = folders.stage(spark.range(3))
+    with pytest.raises(KeyError), folders.passing_stages():
+        table = Path(urlparse(folders.new_folder(spark, "table")).path)
+        passing = files(folders.stage(kept))
+        raise KeyError
+    assert passing and not any(path.exists() for path in passing)
+    assert table.is_dir() and kept.count() == folders.stage(kept).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", applicationId="application", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
