@@ -104,6 +104,11 @@ class SenderTask:
         return _KeyedSender(connector, options, Caller(key, self.attempt, earlier.requests), earlier)
 
 
+def counting_handover() -> Column:
+    """Aggregate over the rows of a sender that has failed: a handover that only adds them to its count."""
+    return F.to_json(F.struct(F.count_if(WANTED).alias("rows"))).alias(HANDOVER)
+
+
 @dataclass
 class _Receipt(Progress):
     """A sender's progress and failure: its receipt at the end, and its handover between two legs."""
@@ -152,7 +157,7 @@ class _KeyedSender:
 
     def finish(self) -> dict[str, Any]:
         if not self.on_last_leg:
-            return dict(self.key) | {HANDOVER: json.dumps(vars(self._receipt))}
+            return dict(self.key) | {HANDOVER: json.dumps(vars(self._receipt)), "failure": self._receipt.failure}
         if not self._receipt.failure:
             with self._noting_failure():
                 self._sender.finish()

@@ -17,12 +17,12 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from queuecast.operators.groups import LAST_LEG, LEG, LEGS, LargeGroups, OrderedGroups
 from queuecast.operators.joins import lookup
-from queuecast.operators.sender_task import HANDOVER, SenderTask
+from queuecast.operators.sender_task import HANDOVER, SenderTask, counting_handover
 from queuecast.sink.errors import SendFailure
 from queuecast.sink.messages import BODY
 from queuecast.sink.options import QueueOptions
@@ -112,6 +112,7 @@ class _Attempt:
         self._reader = messages.sparkSession.read.schema(task.schema).option("recursiveFileLookup", True)
         self._folder = new_folder(messages.sparkSession, "receipts")
         self._steps = 0
+        self._last_step = Observation()
 
     def send(self, *parts: DataFrame, order: Sequence[str] = (), legs_of: LargeGroups | None = None) -> DataFrame:
         """Send the messages and handovers in ``parts``; returns the handovers of the senders left unfinished.
@@ -127,9 +128,15 @@ class _Attempt:
         gathered = legs_of.one_leg_per_task(rows) if legs_of else rows.repartition(*keys)
         arranged = gathered.sortWithinPartitions(*keys, *handovers_first, *order)
         self._steps += 1
-        self._task.run(arranged).write.parquet(f"{self._folder}/{self._steps}")
+        self._last_step = Observation()
+        can_go_on = F.count_if(F.isnotnull(HANDOVER) & F.isnull("failure")).alias("can_go_on")
+        self._task.run(arranged).observe(self._last_step, can_go_on).write.parquet(f"{self._folder}/{self._steps}")
         return self._reader.parquet(f"{self._folder}/{self._steps}").where(F.isnotnull(HANDOVER)).select(*keys, HANDOVER)
 
+    def has_given_up(self) -> bool:
+        """Whether all senders that the last step left unfinished have failed."""
+        return not self._last_step.get["can_go_on"]
+
     def receipts(self) -> DataFrame:
         return self._reader.parquet(self._folder).where(F.isnull(HANDOVER)).drop(HANDOVER)
 
@@ -137,22 +144,29 @@ class _Attempt:
 def _send_leg_after_leg(groups: OrderedGroups, attempt: _Attempt) -> DataFrame:
     handovers = attempt.send(groups.leg(0), order=groups.order)
     for leg in range(1, groups.leg_count):
+        if attempt.has_given_up():
+            # What is left is only counted, and that needs no order.
+            left = groups.cut.where(F.col(LEG) >= leg).groupBy(groups.keys).agg(counting_handover())
+            closing = handovers.unionByName(left.withColumn(LEG, F.lit(leg)), allowMissingColumns=True)
+            attempt.send(_last_leg(closing, True), order=[LEG])
+            break
         handovers = attempt.send(handovers, groups.leg(leg), order=groups.order)
     return attempt.receipts()
 
 
 def _send_legs_at_once(messages: DataFrame, large: LargeGroups | None, attempt: _Attempt) -> DataFrame:
-    def last_leg(rows: DataFrame, is_last: bool) -> DataFrame:
-        return rows.withColumn(LAST_LEG, F.lit(is_last))
-
     if large is None:
-        attempt.send(last_leg(messages, True))
+        attempt.send(_last_leg(messages, True))
         return attempt.receipts()
-    looked_up = attempt.send(last_leg(large.rows_outside(messages), True), last_leg(large.table, False))
+    looked_up = attempt.send(_last_leg(large.rows_outside(messages), True), _last_leg(large.table, False))
     leaders = large.rows_inside(looked_up).withColumn(LEG, F.explode(F.sequence(F.lit(0), F.col(LEGS) - 1)))
     # The input partition is part of the salt, so that equal bodies are spread too.
     salt = F.pmod(F.xxhash64(BODY, F.spark_partition_id()), F.col(LEGS))
     salted = large.rows_inside(messages).withColumn(LEG, salt)
-    remainders = attempt.send(last_leg(leaders, False), last_leg(salted, False), legs_of=large)
-    attempt.send(last_leg(remainders, True))
+    remainders = attempt.send(_last_leg(leaders, False), _last_leg(salted, False), legs_of=large)
+    attempt.send(_last_leg(remainders, True))
     return attempt.receipts()
+
+
+def _last_leg(rows: DataFrame, is_last: bool) -> DataFrame:
+    return rows.withColumn(LAST_LEG, F.lit(is_last))

@@ -59,6 +59,17 @@ def test_a_failure_in_one_leg_stops_the_later_ones_and_no_other_sender(spark, qu
         raise_on_failure(receipts)
 
 
+def test_the_legs_after_a_failure_are_counted_in_one_step(spark, queue):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    with as_if_huge(spark, leg_rows=25):
+        rows = spark.range(1000).selectExpr("0 AS shard", "id", "nullif(string(id), '12') AS value")
+        before = max(jobs(), default=0)
+        receipts = send_groups(rows, queue.options(), ["shard"], ["id"], where=F.col("id") != 999)
+    assert max(jobs()) - before < 1000 // 25
+    assert rows_of(receipts.select("rows", "delivered", "dropped", "null_in")) == {(999, 10, 2, "value"): 1}
+    assert queue.calls().where("is_lookup").count() == 1
+
+
 def test_without_an_order_the_legs_go_at_once_and_still_fill_their_requests(spark, queue):
     with as_if_huge(spark, leg_rows=23):
         receipts = send_groups(shards(spark), queue.options(batch_size=7), ["shard"])
