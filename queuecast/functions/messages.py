@@ -34,7 +34,9 @@ def message_bytes(body: Column | str = BODY, attributes: Column | str = ATTRIBUT
 
 def has_null_value(attributes: Column | str = ATTRIBUTES) -> Column:
     """Whether a map holds a null value; null for a null map."""
-    return F.exists(F.map_values(attributes), F.isnull)
+    # Nulls sort first. ``exists`` would say the same, but takes its filter out of generated code.
+    values = F.map_values(attributes)
+    return F.when(F.array_size(values) > 0, F.isnull(F.sort_array(values)[0])).when(F.array_size(values) == 0, False)
 
 
 def has_bad_character(body: Column | str = BODY) -> Column:

@@ -77,6 +77,11 @@ class LargeGroups:
         large = suspects.where(size > leg_rows).select(*keys, F.ceil(size / leg_rows).alias(LEGS))
         return cls(list(keys), large, large.agg(F.sum(LEGS)).first()[0])
 
+    @property
+    def tasks(self) -> int:
+        """Enough shuffle partitions for legs to seldom share one."""
+        return 4 * self.total_legs
+
     def rows_inside(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that belong to a large group, with its ``LEGS``."""
         return lookup(rows, self.table, self.keys, "inner")
@@ -89,8 +94,8 @@ class LargeGroups:
 
         Left to itself, Spark would merge legs whose rows compress well, though they take as long to send.
         """
-        first_task = F.pmod(F.hash(*self.keys), F.lit(self.total_legs))
-        return rows.repartitionById(self.total_legs, (first_task + F.col(LEG)).cast("int"))
+        first_task = F.pmod(F.hash(*self.keys), F.lit(self.tasks))
+        return rows.repartitionById(self.tasks, (first_task + F.col(LEG)).cast("int"))
 
 
 class OrderedGroups:
@@ -103,6 +108,7 @@ class OrderedGroups:
         whole: The rows of the groups that one task can take.
         cut: The rows of the other groups, or None if there are none.
         leg_count: The most legs that a group has.
+        large: The groups that are cut, or None.
 
     ``whole`` and ``cut`` have the columns ``LEG`` (from 0) and ``LAST_LEG``.
     """
@@ -112,7 +118,8 @@ class OrderedGroups:
         self.order = list(order)
         self.cut: DataFrame | None = None
         self.leg_count = 1
-        if large := LargeGroups.find(rows, keys):
+        self.large = large = LargeGroups.find(rows, keys)
+        if large:
             inside = large.rows_inside(rows).drop(LEGS)
             self._cut_into_legs(inside.dropDuplicates([*keys, *order]) if drop_copies else inside, large.total_legs)
             rows = large.rows_outside(rows)

@@ -27,7 +27,8 @@ def with_children(parents: DataFrame, children: DataFrame, key: str, fields: Seq
     # Collecting lists before the shuffle would shrink nothing, so the plain rows are shuffled.
     arrays = groups.whole.repartition(key).groupBy(key).agg(rendered.alias(name))
     if groups.cut is not None:
-        legs = groups.cut.repartition(key, LEG).groupBy(key, LEG).agg(_without_brackets(rendered).alias("piece"))
+        by_leg = groups.cut.repartition(groups.large.tasks, key, LEG)
+        legs = by_leg.groupBy(key, LEG).agg(_without_brackets(rendered).alias("piece"))
         pieces = F.sort_array(F.collect_list(F.struct(LEG, "piece")))
         whole = F.concat(F.lit("["), F.array_join(pieces["piece"], ","), F.lit("]"))
         arrays = arrays.unionByName(legs.join(parents, key, "left_semi").groupBy(key).agg(whole.alias(name)))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuecast import WriteRefused, publish, publish_at_rate, publish_conforming, publish_in_order
-from queuecast.operators.publish import FULL_MESSAGE, GROUPED_MESSAGE, message_columns, spread
+from queuecast.operators.publish import FULL_MESSAGE, GROUPED_MESSAGE, hold_to_schema, message_columns, spread
 from queuecast.rehearsal.connector import Behaviour
 from queuecast.rehearsal.queue import RecordingQueue
 from queuecast.sources.tables import read_table
@@ -43,6 +43,11 @@ def test_a_write_reads_only_the_message_columns_and_does_not_shuffle(spark, queu
     assert "GreaterThan(shard_id,3)" in plan and "Exchange" not in plan
 
 
+def test_the_null_checks_run_in_generated_code(spark, data_dir):
+    messages, _ = hold_to_schema(read_table(spark, data_dir, "outbox"), FULL_MESSAGE)
+    assert "*(1) Filter" in plan_of(messages)
+
+
 def test_spread_shuffles_only_inputs_that_leave_cores_idle(spark, data_dir, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     spark.range(cores, numPartitions=cores).write.parquet(str(tmp_path / "files"))
