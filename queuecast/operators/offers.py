@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import secrets
 import time
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from queuecast.operators.runs import key_runs
 from queuecast.session import register
@@ -24,7 +23,7 @@ from queuecast.sink.messages import BODY, Entry, MessageColumns
 from queuecast.sink.options import QueueOptions
 from queuecast.sink.sender import Sender
 
-# What ``offer`` adds to each row: the columns of a send log, and how often its request was halved.
+# What a task notes for each row: columns of a send log, and how often its request was halved.
 REPLY = pa.schema(
     {
         "entry_id": pa.string(),
@@ -32,7 +31,6 @@ REPLY = pa.schema(
         "attempt": pa.int32(),
         "request_no": pa.int32(),
         "pos": pa.int32(),
-        "body_bytes": pa.int32(),
         "sent_at": pa.timestamp("us"),
         "duration_ms": pa.float64(),
         "accepted": pa.bool_(),
@@ -57,10 +55,10 @@ def offer(
     attempt: int = 0,
     halve_refused: bool = False,
 ) -> DataFrame:
-    """``rows`` with the columns of ``REPLY``. Accepted rows come back without their body.
+    """``rows`` with ``body_bytes`` and the columns of ``REPLY``. Accepted rows come back without their body.
 
-    Nothing is shuffled. The rows are sent when the result is computed, and each time it is: write it to a
-    table once, and read that.
+    Nothing is shuffled, and only the replies return from Python; the rows wait for them in the JVM. They are
+    sent when the replies are computed, and each time they are: write them to a table once, and read that.
 
     Args:
         senders: Columns whose runs of equal values never share a request.
@@ -75,12 +73,11 @@ def offer(
         keys = list(dict.fromkeys([columns.queue_name, *keys]))
         rows = rows.sortWithinPartitions(*keys)
 
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(messages: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with connect(options) as connector:
             log = _ReplyLog(connector, attempt, halve_refused)
             current, sender = None, None
-            for batch in batches:
-                log.expect(batch)
+            for batch in map(pa.RecordBatch.from_struct_array, messages):
                 entries = columns.entries(batch)
                 for key, start, stop in key_runs(batch, keys):
                     if key != current:
@@ -95,8 +92,11 @@ def offer(
                 sender.finish()
                 yield from log.answered()
 
-    reply = from_arrow_schema(REPLY, prefer_timestamp_ntz=True)
-    return rows.mapInArrow(send, StructType([*rows.schema.toNullable(), *reply]))
+    reply = F.arrow_udf(send, from_arrow_schema(REPLY, prefer_timestamp_ntz=True)).asNondeterministic()
+    message = F.struct(*dict.fromkeys([*keys, *columns.names]))
+    answered = rows.withColumn("_reply", reply(message)).select(*rows.columns, "_reply.*")
+    unaccepted_body = F.when(~F.col("accepted").eqNullSafe(True), F.col(BODY))
+    return answered.withColumns({"body_bytes": F.octet_length(BODY), BODY: unaccepted_body})
 
 
 class _ReplyLog:
@@ -108,7 +108,6 @@ class _ReplyLog:
         self._halve_refused = halve_refused
         self._request_numbers = count()
         self._channel: Channel | LookupFailed | None = None
-        self._unanswered: list[pa.RecordBatch] = []
         self._clear()
 
     def open(self, options: QueueOptions, caller: Caller) -> _ReplyLog:
@@ -119,9 +118,6 @@ class _ReplyLog:
             self._channel = failure
         return self
 
-    def expect(self, batch: pa.RecordBatch) -> None:
-        self._unanswered.append(batch)
-
     def send(self, entries: list[Entry], splits: int = 0) -> dict[str, Rejection]:
         request_no, sent_at, started = next(self._request_numbers), time.time_ns() // 1000, time.perf_counter()
         outcomes = self._outcomes(entries)
@@ -134,18 +130,17 @@ class _ReplyLog:
         self._entry_outcomes += outcomes
         return {}
 
-    def answered(self) -> Iterator[pa.RecordBatch]:
-        """The rows that have got their reply since the last call."""
+    def answered(self) -> Iterator[pa.StructArray]:
+        """The replies that have come since the last call, if any."""
         if not self._requests:
             return
-        waiting = pa.Table.from_batches(self._unanswered)
-        rows, self._unanswered = waiting[: len(self._entry_ids)], waiting[len(self._entry_ids) :].to_batches()
-        replies = self._replies(rows[BODY])
+        sizes = np.array(self._sizes)
+        request = np.repeat(np.arange(len(sizes)), sizes)
+        columns = {"entry_id": self._entry_ids, "pos": np.arange(len(request)) - (np.cumsum(sizes) - sizes)[request]}
+        for noted in (pa.array(self._requests, _OF_THE_REQUEST).take(request), pa.array(self._entry_outcomes, _OUTCOME)):
+            columns |= dict(zip(noted.type.names, noted.flatten()))
         self._clear()
-        columns = dict(zip(rows.column_names + replies.column_names, rows.columns + replies.columns))
-        accepted = replies["accepted"].fill_null(False).to_numpy()
-        columns[BODY] = rows[BODY].take(pa.array(np.arange(len(rows)), mask=accepted))
-        yield from pa.table(columns).to_batches()
+        yield pa.record_batch(columns, schema=REPLY).to_struct_array()
 
     def _clear(self) -> None:
         self._requests: list[tuple] = []
@@ -153,19 +148,6 @@ class _ReplyLog:
         self._entry_ids: list[str] = []
         self._entry_outcomes: list[tuple] = []
 
-    def _replies(self, bodies: pa.ChunkedArray) -> pa.Table:
-        """What has been noted, in the columns of ``REPLY``."""
-        sizes = np.array(self._sizes)
-        request = np.repeat(np.arange(len(sizes)), sizes)
-        columns = {
-            "entry_id": self._entry_ids,
-            "pos": np.arange(len(request)) - (np.cumsum(sizes) - sizes)[request],
-            "body_bytes": pc.binary_length(bodies),
-        }
-        for noted in (pa.array(self._requests, _OF_THE_REQUEST).take(request), pa.array(self._entry_outcomes, _OUTCOME)):
-            columns |= dict(zip(noted.type.names, noted.flatten()))
-        return pa.table(columns, schema=REPLY)
-
     def _outcomes(self, entries: list[Entry]) -> list[tuple] | None:
         """Accepted, error code and sender fault for each entry; None if the request is to be halved."""
         if isinstance(self._channel, LookupFailed):
