@@ -21,6 +21,7 @@ from queuecast.functions.messages import (
 from queuecast.operators.joins import lookup
 from queuecast.operators.publish import publish
 from queuecast.operators.routing import queue_catalogue
+from queuecast.session import settings
 from queuecast.sink.messages import ATTRIBUTES, BODY, GROUP
 from queuecast.sink.options import QueueOptions
 from queuecast.sources.json_lines import PUBLISHED, parse_messages
@@ -28,6 +29,9 @@ from queuecast.storage.folders import passing_stages, stage
 
 VERDICT = "verdict"
 
+# A worker reads nothing while it writes a result, and a result larger than its socket's buffer can stall both ends.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "512k"}
+
 
 def message_checks() -> dict[str, Column]:
     """Every reason for which the service rejects a message, by name, given ``queue_name`` and ``max_bytes``."""
@@ -82,7 +86,8 @@ def publish_spooled(lines: DataFrame, column: str, options: QueueOptions, quaran
     """Publish the good records among lines of JSON, and append the other lines, unchanged, to a table."""
     parsed = parse_messages(lines, column)
     # Parsing is the costly step, so it runs once; a good line's text is not needed after it.
-    judged = stage(parsed.withColumn(column, F.when(F.col(VERDICT) != PUBLISHED, F.col(column))))
+    with settings(lines.sparkSession, _SMALL_BATCHES):
+        judged = stage(parsed.withColumn(column, F.when(F.col(VERDICT) != PUBLISHED, F.col(column))))
     good, bad = split_by_verdict(judged)
     bad.select(*lines.columns, VERDICT).write.parquet(quarantine_path, mode="append")
     publish(good, replace(options, optional_group_column=GROUP))
