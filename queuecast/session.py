@@ -29,7 +29,7 @@ def register(spark: SparkSession, ship: bool = True) -> None:
     if spark.conf.get(_REGISTERED_SETTING, None):
         return
     if ship:
-        _ship_package(spark)
+        ship_package(spark)
     spark.dataSource.register(QueueDataSource)
     spark.conf.set(_REGISTERED_SETTING, "true")
 
@@ -56,7 +56,8 @@ def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Ite
                 spark.conf.set(name, value)
 
 
-def _ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the workers, once for each application."""
     package = Path(__file__).parent
     context = spark.sparkContext
     already_an_archive = not package.is_dir()

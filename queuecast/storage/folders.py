@@ -23,14 +23,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return make_folder(spark, f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}")
 
 
-def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` now, store them in the shared folder and return the stored copy.
 
     The copy has no lineage: reading it repeats no work and no side effect, even if executors are lost.
+
+    Args:
+        lasting: Keep the copy until the application ends, even if it is made inside ``passing_stages``.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    if (passing := _passing_stages.get()) is not None:
+    if not lasting and (passing := _passing_stages.get()) is not None:
         passing.append((spark, folder))
     rows.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
