@@ -30,6 +30,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = stage(_small_star(raised))
 
 
+def edges_by_key(holders: DataFrame, key: str) -> DataFrame:
+    """Edges ``(a, b)`` that connect all ``node`` values with the same ``key``: one for each row, not one for each pair."""
+    hubs = holders.groupBy(key).agg(F.min("node").alias("b"), F.max("node").alias("last"))
+    return holders.join(hubs.where(F.col("b") < F.col("last")), key).select(F.col("node").alias("a"), "b")
+
+
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))

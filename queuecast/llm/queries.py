@@ -10,11 +10,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.llm.frames import in_fold
+from queuecast.llm.jaccard import similar_groups
 from queuecast.llm.language import identify_language, learn_profiles
+from queuecast.llm.maxent import score_texts, train_language_model
+from queuecast.llm.mixing import MixSpec, plan_mix
 from queuecast.llm.pieces import encode_texts
 from queuecast.llm.quality import clean_lines
+from queuecast.llm.regions import JoinSpec
+from queuecast.llm.substrings import remove_repeated_passages
+from queuecast.llm.toxicity import score_toxicity, train_toxicity_model
+from queuecast.llm.urls import ALLOW, BLOCK, filter_urls, page_links, rule_table
 from queuecast.sources.tables import read_table
 
+URL_RULES = (
+    (ALLOW, "org/"),
+    (BLOCK, "example.org/es/"),
+    (BLOCK, "example.org/en/1"),
+    (ALLOW, "com/fr/"),
+    (BLOCK, "com/de/"),
+)
+SOURCE_MIX = MixSpec(weights=(3, 1, 2), budget=1.5, max_epochs=2)
+TOXICITY_THRESHOLD = 0.3
+
+URL_RULES_SQL = """
+    WITH rules(verdict, host, path) AS (VALUES
+        ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+        ('allow', 'com', '/fr/'), ('block', 'com', '/de/')),
+    parted AS (
+        SELECT page_id, coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path,
+            coalesce(translate(regexp_extract(url, '://([^/?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                'abcdefghijklmnopqrstuvwxyz'), '') AS host
+        FROM pages)
+    SELECT page_id, host, path, (
+        SELECT arg_max(r.host || r.path, length(r.host || r.path)) FROM rules r
+        WHERE ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)) AS rule
+    FROM parted p
+"""
+
 BASE_QUALITY_SQL = r"""
     WITH split AS (
         SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS text,
@@ -35,6 +67,21 @@ BASE_QUALITY_SQL = r"""
     FROM split LEFT JOIN repeats USING (row_no)
 """
 
+#: Needs ``held_out`` as a column of ``documents``.
+UNIGRAM_SCORES_SQL = r"""
+    WITH split AS (
+        SELECT row_number() OVER () AS row_no, doc_id, held_out, list_append(regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+'), ' ') AS tokens
+        FROM documents),
+    tokens AS (SELECT row_no, doc_id, held_out, unnest(tokens) AS token FROM split),
+    counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+    totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+    SELECT doc_id, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+        sum(log10((coalesce(c, 0) + 0.1) / (n + 0.1 * (v + 1)))) AS base_score
+    FROM tokens LEFT JOIN counts USING (token), totals GROUP BY row_no, doc_id, n
+"""
+
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by profiles learned from three quarters of them; the rest is ``held_out``."""
@@ -56,3 +103,44 @@ def digest_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is ``kept`` after its lines are cleaned, with the counts that decide it."""
     return clean_lines(read_table(spark, data_dir, "documents"), keep=["doc_id"]).drop("clean_text")
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, which also reach the aliases of blocked URLs."""
+    pages = read_table(spark, data_dir, "pages")
+    return filter_urls(pages.select("page_id", "url"), rule_table(spark, URL_RULES), page_links(pages)).drop("url")
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document has, and how much was removed."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words ``SOURCE_MIX`` takes from each document, next to the size and target of its source."""
+    plan = plan_mix(read_table(spark, data_dir, "documents"), SOURCE_MIX)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where documents link if 90% of their three-word shingles are shared."""
+    groups = similar_groups(read_table(spark, data_dir, "documents"), JoinSpec(threshold=0.9), shingle_words=3)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of nine tenths of them; the rest is ``held_out``."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold("doc_id", 10, 0))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    scores = score_texts(docs, model, keep=["doc_id", "held_out"])
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model of the labels of three quarters of them; the rest is ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scores = score_toxicity(docs, model, keep=["doc_id"])
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
