@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from queuecast.llm.frames import join_summary
 from queuecast.storage.folders import stage, stage_measuring
 
 
@@ -33,13 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def edges_by_key(holders: DataFrame, key: str) -> DataFrame:
     """Edges ``(a, b)`` that connect all ``node`` values with the same ``key``: one for each row, not one for each pair."""
     hubs = holders.groupBy(key).agg(F.min("node").alias("b"), F.max("node").alias("last"))
-    return holders.join(hubs.where(F.col("b") < F.col("last")), key).select(F.col("node").alias("a"), "b")
+    shared = hubs.where(F.col("b") < F.col("last")).drop("last")
+    return join_summary(holders, shared, key).select(F.col("node").alias("a"), "b")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    tied = links.join(least, "high").select(F.inline(F.array(_pair("high", "least"), _pair("low", "least"))))
+    tied = join_summary(links, least, "high").select(F.inline(F.array(_pair("high", "least"), _pair("low", "least"))))
     return _distinct_links(tied)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from queuecast.session import settings, ship_package
-from queuecast.storage.folders import passing_stages
+from queuecast.storage.folders import passing_stages, stage
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -97,6 +97,15 @@ def in_fold(id_column: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % folds == fold, F.lit(False))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate by the same ``key``, which may be very frequent among them.
+
+    Spark splits the hot partitions of a join only if both sides come straight from a shuffle, and a fresh aggregate
+    does not. So it is stored first.
+    """
+    return rows.join(stage(summary), key, how)
+
+
 @contextmanager
 def scratch_work(spark: SparkSession) -> Iterator[None]:
     """Free each step's shuffle files when it ends, and what is staged inside the block when that ends."""

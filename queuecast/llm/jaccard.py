@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.llm.components import connected_components, edges_by_key
-from queuecast.llm.frames import Arrays, add_columns, document_key, scratch_work, unused_name
+from queuecast.llm.frames import Arrays, add_columns, document_key, join_summary, scratch_work, unused_name
 from queuecast.llm.regions import JoinSpec, join_regions
 from queuecast.llm.texts import Texts, list_array, mix, offsets_of, run_sums, shingle_hashes, sorted_set
 from queuecast.storage.folders import stage
@@ -142,7 +142,7 @@ def _share_rare_shingle(candidates: DataFrame, spec: JoinSpec) -> DataFrame:
     tokens = candidates.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("token"))
     common = tokens.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "token")))
-    held = tokens.join(common, "token").groupBy("node", "size").agg(by_rarity.alias("held"))
+    held = join_summary(tokens, common, "token").groupBy("node", "size").agg(by_rarity.alias("held"))
     wanted = _spare(F.col("size"), spec) + 1 - (F.col("size") - F.size("held"))
     rarest = held.select("node", F.explode(F.slice("held.token", 1, F.greatest(wanted, F.lit(0)))).alias("token"))
     return edges_by_key(stage(rarest), "token")
@@ -151,7 +151,7 @@ def _share_rare_shingle(candidates: DataFrame, spec: JoinSpec) -> DataFrame:
 def _describe(summaries: DataFrame, sets: DataFrame, components: DataFrame, links: DataFrame | None) -> DataFrame:
     linked = sets.join(components, "node")
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    groups = sets.join(components.join(leaders, "component"), "node", "left")
+    groups = sets.join(join_summary(components, leaders, "component"), "node", "left")
     counted = []
     if links is not None:
         groups = groups.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

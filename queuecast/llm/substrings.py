@@ -22,7 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from queuecast.llm.components import connected_components, edges_by_key
-from queuecast.llm.frames import Arrays, add_columns, document_key, map_batches, quoted, scratch_work, slices, unused_name
+from queuecast.llm.frames import (
+    Arrays,
+    add_columns,
+    document_key,
+    join_summary,
+    map_batches,
+    quoted,
+    scratch_work,
+    slices,
+    unused_name,
+)
 from queuecast.llm.jaccard import shingle_sets
 from queuecast.llm.regions import JoinSpec, join_regions
 from queuecast.llm.texts import Texts, combine, list_array, mix, offsets_of, ranges, run_sums, shingle_hashes
@@ -171,7 +181,8 @@ def _paragraph_sets(spec: PassageSpec, batches: Iterator[pa.RecordBatch]) -> Ite
 def _later(places: DataFrame, words: Column) -> DataFrame:
     """The places whose ``node`` also occurs in a document of a smaller rank."""
     extent = places.groupBy("node").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-    later = places.join(extent.where(F.col("first") < F.col("last")), "node").where(F.col("rank") > F.col("first"))
+    shared = extent.where(F.col("first") < F.col("last")).drop("last")
+    later = join_summary(places, shared, "node").where(F.col("rank") > F.col("first"))
     return later.select("key", F.struct("start", (F.col("start") + words).alias("end")).alias("span"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.llm.components import connected_components
-from queuecast.llm.frames import quoted, scratch_work, unused_name
+from queuecast.llm.frames import join_summary, quoted, scratch_work, unused_name
 from queuecast.operators.joins import lookup
 from queuecast.storage.folders import stage
 
@@ -64,7 +64,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_column
         ruled = _with_rules(known, rules).withColumn("node", _address(F.col("url"))).join(aliases, "node", "left")
         ruled = stage(ruled.withColumn("component", F.coalesce("component", "node")).drop("node"))
         blocked = ruled.where(F.col("verdict") == BLOCK).groupBy("component").agg(F.min("url").alias("blocked_by"))
-        judged = ruled.join(blocked, "component", "left").select(
+        judged = join_summary(ruled, blocked, "component", "left").select(
             F.col("url").alias(key),
             "rule",
             F.coalesce("verdict", F.when(F.col("blocked_by").isNotNull(), BLOCK)).alias("verdict"),
