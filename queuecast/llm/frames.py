@@ -42,14 +42,15 @@ def map_batches(
     """``mapInArrow`` for a function that yields one array, of any kind, for each field of ``schema``."""
     ship_package(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_fields = to_arrow_schema(fields)
+    arrow_fields, names = to_arrow_schema(fields), rows.columns
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for arrays in work(batches):
+        for arrays in work(batch.rename_columns(names) for batch in batches):
             columns = [_as_arrow(values, field.type) for values, field in zip(arrays, arrow_fields, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, names=arrow_fields.names)
 
-    return rows.mapInArrow(typed, fields)
+    # Spark would read a dot in a column's name as the path to a field.
+    return rows.toDF(*(f"_{place}" for place in range(len(names)))).mapInArrow(typed, fields)
 
 
 def add_columns(

@@ -80,7 +80,7 @@ def join_regions(sets: DataFrame, spec: JoinSpec) -> tuple[DataFrame, DataFrame]
             distinct longs that is not empty.
 
     Returns:
-        Links ``(a, b)`` that connect exactly what all links connect; and, if ``spec.count_links``, rows
+        Edges ``(a, b)`` that connect exactly what all links connect; and, if ``spec.count_links``, rows
         ``(node, links)`` that add up to the weights of each node's partners.
     """
     members, found = sets.select("region", "node", F.lit(_BOTH).alias("side"), "weight", "shingles"), []
@@ -160,7 +160,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
 
 
 def _join(members: list[_Member], spec: JoinSpec) -> Iterator[tuple]:
-    """Compare all pairs of a small region, and return a spanning forest of its links."""
+    """Compare all pairs of a small region, and tie each set to the first of its component."""
     sides = np.array([member.side for member in members])
     linked = spec.links(*_overlaps(members, members)) & (sides & _LEFT > 0)[:, None] & (sides & _RIGHT > 0)
     np.fill_diagonal(linked, False)
