@@ -35,13 +35,13 @@ def main(
     options = QueueOptions.parse({"batchSize": str(MAX_BATCH_SIZE), **configured_options(spark), **(defaults or {}), **typed})
 
     if args.command == "text":
-        publish_lines(spark, args.path, options)
+        publish_lines(spark, args.path, options, args.tasks)
     elif args.command == "events":
-        publish_line_events(spark, args.path, options)
+        publish_line_events(spark, args.path, options, tasks=args.tasks)
     elif args.command == "folder":
         FolderJob(spark, args.job_name, args.folder, args.bookmarks).run(options)
     else:
-        publish_conforming(spark.read.parquet(args.path), _TABLE_SHAPES[args.shape], options, args.set_aside)
+        publish_conforming(spark.read.parquet(args.path), _TABLE_SHAPES[args.shape], options, args.set_aside, args.tasks)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -52,13 +52,16 @@ def _parser() -> argparse.ArgumentParser:
     queue.add_argument("--owner-account", help="account that owns the queue")
     queue.add_argument("--batch-size", help=f"messages per request (default {MAX_BATCH_SIZE})")
 
+    dealt = argparse.ArgumentParser(add_help=False)
+    dealt.add_argument("--tasks", type=int, help="shuffle the rows to so many tasks, which gives up their order")
+
     parser = argparse.ArgumentParser(prog="queuecast", description="Publish files and tables to a message queue.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    text = commands.add_parser("text", parents=[queue], help="publish every line of a text file or folder")
+    text = commands.add_parser("text", parents=[queue, dealt], help="publish every line of a text file or folder")
     text.add_argument("path")
 
-    events = commands.add_parser("events", help="publish lines tagged with an event type and the id of the run")
+    events = commands.add_parser("events", parents=[dealt], help="publish lines tagged with an event type and the run's id")
     for name in ("path", "region", "queue_name", "batch_size"):
         events.add_argument(name)
 
@@ -67,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     folder.add_argument("folder")
     folder.add_argument("--bookmarks", required=True, help="shared folder that keeps each job's bookmark")
 
-    table = commands.add_parser("table", parents=[queue], help="publish a Parquet table")
+    table = commands.add_parser("table", parents=[queue, dealt], help="publish a Parquet table")
     table.add_argument("path")
     table.add_argument("--shape", choices=_TABLE_SHAPES, default="full", help="parts to send besides the body")
     table.add_argument("--set-aside", required=True, help="table for the rows with a null in one of these parts")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.messages import attributes_of
 from queuecast.jobs.common import sendable_outbox
-from queuecast.operators.publish import publish, publish_in_order, spread
+from queuecast.operators.publish import publish, publish_in_order
 from queuecast.rehearsal.connector import Behaviour
 from queuecast.rehearsal.queue import RecordingQueue, with_send_rank
 from queuecast.sources.tables import read_table
@@ -27,7 +27,7 @@ BODIES_SQL = "SELECT value AS body FROM outbox WHERE value IS NOT NULL"
 def publish_overlapping(spark: SparkSession, data_dir: str, requests_in_flight: int = 32) -> DataFrame:
     """Send the outbox's bodies to a queue that takes 10 ms per reply, without waiting for each in turn."""
     queue = RecordingQueue(spark, Behaviour(reply_ms=10))
-    publish(spread(sendable_outbox(spark, data_dir)), queue.options(requests_in_flight=requests_in_flight))
+    publish(sendable_outbox(spark, data_dir), queue.options(requests_in_flight=requests_in_flight))
     return queue.messages().select("body")
 
 
@@ -35,7 +35,7 @@ def publish_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send whole documents as bodies. Returns the digest and size of each as it arrived."""
     queue = RecordingQueue(spark)
     documents = read_table(spark, data_dir, "documents").select(F.col("text").alias("value")).where(F.isnotnull("value"))
-    publish(spread(documents), queue.options())
+    publish(documents, queue.options())
     return queue.messages().select(F.md5("body").alias("body_md5"), "body_bytes")
 
 
@@ -46,7 +46,7 @@ def publish_tagged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each event's id with its type and user as attributes, so that consumers can filter without parsing."""
     queue = RecordingQueue(spark)
     known = F.map_filter(attributes_of(event_type="event_type", user_id="user_id"), lambda _, text: text.isNotNull())
-    events = spread(read_table(spark, data_dir, "events").select("event_id", "event_type", "user_id"))
+    events = read_table(spark, data_dir, "events").select("event_id", "event_type", "user_id")
     publish(events.select(F.col("event_id").cast("string").alias("value"), known.alias("msg_attributes")), queue.options())
     return queue.messages().select("body", F.explode("attributes").alias("name", "typed")).select("body", "name", "typed.*")
 

@@ -23,7 +23,7 @@ from queuecast.jobs.common import (
     sendable_outbox,
     total_bytes,
 )
-from queuecast.operators.publish import ATTRIBUTED_MESSAGE, has_null_part, publish_in_order, spread
+from queuecast.operators.publish import ATTRIBUTED_MESSAGE, has_null_part, publish_in_order
 from queuecast.operators.senders import raise_on_failure, send_groups, send_runs
 from queuecast.rehearsal.queue import RecordingQueue, attribute_values, sender_key, with_send_rank
 from queuecast.sources.tables import read_table
@@ -48,7 +48,7 @@ def send_files_with_short_tail(spark: SparkSession, data_dir: str, batch_size: i
     A file's lines come out of one row, already together and in order, so they need no shuffle.
     """
     queue = RecordingQueue(spark)
-    files = spread(read_table(spark, data_dir, "text_files").select("file_id", "file_text"))
+    files = read_table(spark, data_dir, "text_files").select("file_id", "file_text")
     lines = files.select("file_id", F.explode_outer(text_lines(F.col("file_text"))).alias("value"))
     raise_on_failure(send_runs(lines, queue.options(batch_size=batch_size), ["file_id"], where=F.isnotnull("value")))
     entries = F.col("entries")

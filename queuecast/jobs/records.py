@@ -11,7 +11,7 @@ from queuecast.functions.times import wall_time
 from queuecast.operators.changes import publish_changes
 from queuecast.operators.dead_letters import publish_spooled
 from queuecast.operators.nesting import with_children
-from queuecast.operators.publish import publish, spread
+from queuecast.operators.publish import publish
 from queuecast.rehearsal.queue import RecordingQueue, attribute_values
 from queuecast.sources.json_lines import PUBLISHED
 from queuecast.sources.tables import read_table
@@ -22,7 +22,7 @@ def publish_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each purchase event as a JSON object of its id, user and unparsed properties."""
     queue = RecordingQueue(spark)
     events = read_table(spark, data_dir, "events")
-    purchases = spread(events.where(F.col("event_type") == "purchase").select("event_id", "user_id", "props"))
+    purchases = events.where(F.col("event_type") == "purchase").select("event_id", "user_id", "props")
     publish(purchases.select(row_body(purchases).alias("value")), queue.options())
     event = from_body("body", "event_id long, user_id long, props string")
     return queue.messages().select("body", F.inline(F.array(event)))
@@ -60,7 +60,7 @@ ORDER_MESSAGES_SQL = """
 def publish_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every change record, with its decimals, times, lists, structs and bytes, as JSON that loses nothing."""
     queue = RecordingQueue(spark)
-    changes = spread(read_table(spark, data_dir, "record_changes"))
+    changes = read_table(spark, data_dir, "record_changes")
     publish(changes.select(row_body(changes).alias("value")), queue.options())
     as_sent = """
         record_id long, revision int, tier string, changed_at string, due_on string, balance string,
@@ -86,7 +86,7 @@ def publish_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the good records of the spool files and quarantine the rest. Returns every line's verdict."""
     queue = RecordingQueue(spark)
     quarantine_path = new_folder(spark, "quarantine")
-    lines = spread(read_table(spark, data_dir, "spool_lines"))
+    lines = read_table(spark, data_dir, "spool_lines")
     publish_spooled(lines, "line_text", queue.options(label_column="line_id"), quarantine_path)
     published = queue.messages().select(
         F.col("label").alias("line_id"),

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from queuecast.operators.joins import lookup
-from queuecast.operators.sizes import reads_little
 from queuecast.session import SETTING_PREFIX
 from queuecast.storage.folders import stage, stage_measuring
 
@@ -59,14 +58,12 @@ class LargeGroups:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
-        """The large groups of ``rows``, in one scan; None if there are none. A tiny input is not even scanned.
+        """The large groups of ``rows``, in one scan; None if there are none.
 
         Sizes are estimated from a random share of the rows, so that countless small groups cost no large
         shuffle. They decide only how the work is divided: no result depends on them.
         """
         spark = rows.sparkSession
-        if not spark.conf.get(LEG_ROWS_SETTING, None) and reads_little(rows):
-            return None
         fewest = rows_per_leg(spark, 0)
         share, size = min(1.0, _COUNTED_ROWS / fewest), F.col("_rows")
         sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("_rows"))

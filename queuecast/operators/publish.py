@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
 from operator import or_
@@ -14,7 +14,7 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from queuecast.functions.messages import first_true, has_null_value
 from queuecast.operators.groups import OrderedGroups, rows_per_leg
-from queuecast.operators.sizes import fills_the_cluster
+from queuecast.operators.sizes import sender_tasks
 from queuecast.session import register
 from queuecast.sink.errors import WriteRefused
 from queuecast.sink.format import FORMAT
@@ -78,12 +78,17 @@ def _null_checks(schema: StructType) -> dict[str, Column]:
     return checks | {ATTRIBUTE_VALUE: has_null_value()} if ATTRIBUTES in checks else checks
 
 
-def publish_conforming(rows: DataFrame, schema: StructType, options: QueueOptions, set_aside_path: str) -> None:
-    """Publish the rows that fit ``schema``, after appending the others to the table at ``set_aside_path``."""
+def publish_conforming(
+    rows: DataFrame, schema: StructType, options: QueueOptions, set_aside_path: str, tasks: int | None = None
+) -> None:
+    """Publish the rows that fit ``schema``, after appending the others to the table at ``set_aside_path``.
+
+    Each partition is sent in its own order, unless ``tasks`` asks to ``spread`` the rows.
+    """
     options.require_queue()
     messages, set_aside = hold_to_schema(rows, schema)
     set_aside.write.parquet(set_aside_path, mode="append")
-    publish(spread(messages), options)
+    publish(spread(messages, tasks), options)
 
 
 @passing_stages()
@@ -97,14 +102,22 @@ def publish_in_order(rows: DataFrame, options: QueueOptions, order: Sequence[str
     Args:
         drop_copies: Send rows that agree in queue, group and ``order`` only once. It costs no second shuffle.
     """
+    for leg in ordered_legs(rows, options, order, drop_copies):
+        publish(leg, options)
+
+
+def ordered_legs(
+    rows: DataFrame, options: QueueOptions, order: Sequence[str], drop_copies: bool = False
+) -> Iterator[DataFrame]:
+    """Parts of ``rows`` to send one after another. Within a part, each group is in one partition and in ``order``."""
     keys = [name for name in (options.queue_name_column, GROUP) if name]
     needed = dict.fromkeys([*message_columns(rows, options).columns, *order])
     groups = OrderedGroups(rows.select(*needed), keys, order, drop_copies)
     for leg in range(groups.leg_count):
-        gathered = groups.leg(leg).repartition(*keys)
+        gathered = groups.leg(leg).repartition(sender_tasks(rows), *keys)
         if drop_copies:
             gathered = gathered.dropDuplicates([*keys, *order])
-        publish(gathered.sortWithinPartitions(*keys, *order), options)
+        yield gathered.sortWithinPartitions(*keys, *order)
 
 
 @passing_stages()
@@ -114,6 +127,7 @@ def publish_at_rate(rows: DataFrame, options: QueueOptions, messages_per_second:
     Workers cannot see each other, so the rate is divided among a fixed number of ``lanes``, by default one
     per core. The rows go out in waves of exactly that many tasks, each of bounded size, so that neither a
     growing cluster nor a retried task raises the rate. Throttled messages are offered again after a pause.
+    Lanes keep no order, so messages with a group are refused.
     """
     if messages_per_second < 1:
         raise WriteRefused(f"The rate must be positive, not {messages_per_second}")
@@ -128,6 +142,8 @@ def publish_at_rate(rows: DataFrame, options: QueueOptions, messages_per_second:
         throttle_retries=options.throttle_retries or THROTTLE_RETRIES,
     )
     messages = message_columns(rows, options)
+    if {GROUP, options.optional_group_column} & set(messages.columns):
+        raise WriteRefused("Lanes would reorder groups; use publish_in_order with task_messages_per_second")
     total = messages.count()
     waves = math.ceil(total / (lanes * rows_per_leg(spark, total)))
     if waves <= 1:
@@ -138,10 +154,12 @@ def publish_at_rate(rows: DataFrame, options: QueueOptions, messages_per_second:
         publish(by_wave.where(F.col("_wave") == wave).repartition(lanes), paced)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that would otherwise leave some idle.
+def spread(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """Deal ``rows`` out to so many tasks; with None they stay as they are.
 
-    Senders mostly wait for the queue, so even a small input gains from more of them. A large input is
-    left as it is, unshuffled.
+    Senders mostly wait for the queue, so an input of few files gains from more of them. The shuffle gives up the order
+    of the rows. Rows of one ``group_id`` stay in one task; ``publish_in_order`` also orders them and cuts large groups.
     """
-    return rows if fills_the_cluster(rows) else rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    if tasks is None:
+        return rows
+    return rows.repartition(tasks, GROUP) if GROUP in rows.columns else rows.repartition(tasks)

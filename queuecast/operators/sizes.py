@@ -12,18 +12,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(_plan(table)) <= _settings(table).autoBroadcastJoinThreshold()
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all inputs of ``rows`` together, before any filter or projection, are within that limit."""
-    return _input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+def sender_tasks(rows: DataFrame) -> int:
+    """Tasks for a shuffle ahead of senders: one for each core, or for each split of the input, up to the session's number.
 
-
-def fills_the_cluster(rows: DataFrame) -> bool:
-    """Whether the inputs of ``rows`` have a file, or a full-sized split, for every core.
-
-    Spark cuts smaller inputs into one split per core too, but a Parquet row group is read by only one of them.
+    Senders wait on the network, so Spark must not merge their partitions merely because they hold few bytes.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return _input_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes() or len(rows._jdf.inputFiles()) >= cores
+    settings = _settings(rows)
+    splits = min(_input_bytes(rows) // settings.filesMaxPartitionBytes(), settings.numShufflePartitions())
+    return max(rows.sparkSession.sparkContext.defaultParallelism, splits)
 
 
 def _input_bytes(rows: DataFrame) -> int:

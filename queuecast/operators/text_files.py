@@ -16,17 +16,20 @@ from queuecast.sources.text import read_lines
 DEFAULT_EVENT_TYPE = "dummy"
 
 
-def publish_lines(spark: SparkSession, path: str, options: QueueOptions) -> None:
-    """Send every line of the text files at ``path`` as one message, empty and repeated lines included."""
-    publish(spread(read_lines(spark, path)), options)
+def publish_lines(spark: SparkSession, path: str, options: QueueOptions, tasks: int | None = None) -> None:
+    """Send every line of the text files at ``path`` as one message, empty and repeated lines included.
+
+    The lines of each split go in their order, unless ``tasks`` asks to ``spread`` them.
+    """
+    publish(spread(read_lines(spark, path), tasks), options)
 
 
 def publish_line_events(
-    spark: SparkSession, path: str, options: QueueOptions, event_type: str = DEFAULT_EVENT_TYPE
+    spark: SparkSession, path: str, options: QueueOptions, event_type: str = DEFAULT_EVENT_TYPE, tasks: int | None = None
 ) -> str:
     """Like ``publish_lines``, with every message in the same envelope. Returns the run's event id."""
     event_id = str(uuid.uuid4())
-    publish(with_envelope(spread(read_lines(spark, path)), event_type, event_id), options)
+    publish(with_envelope(spread(read_lines(spark, path), tasks), event_type, event_id), options)
     return event_id
 
 

@@ -48,13 +48,27 @@ def test_the_null_checks_run_in_generated_code(spark, data_dir):
     assert "*(1) Filter" in plan_of(messages)
 
 
-def test_spread_shuffles_only_inputs_that_leave_cores_idle(spark, data_dir, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(cores, numPartitions=cores).write.parquet(str(tmp_path / "files"))
-    for enough in (spark.read.parquet(str(tmp_path / "files")), spark.range(10**12)):
-        assert spread(enough) is enough
-    one_row_group = spread(read_table(spark, data_dir, "outbox").select("msg_id"))
-    assert one_row_group.groupBy(F.spark_partition_id()).count().count() == cores
+@pytest.mark.parametrize("files", [1, 12])
+def test_a_sorted_group_keeps_its_order_from_one_file_and_from_many(spark, queue, tmp_path, files):
+    rows = spark.range(200, numPartitions=files).selectExpr("id", "string(id) AS value", "'g' AS group_id")
+    rows.write.parquet(str(tmp_path / "rows"))
+    arranged = spark.read.parquet(str(tmp_path / "rows")).repartition("group_id").sortWithinPartitions("id")
+    publish_conforming(arranged, GROUPED_MESSAGE, queue.options(), str(tmp_path / "aside"))
+    assert bodies_of(queue.messages()) == [str(n) for n in range(200)]
+    assert queue.calls().where("is_lookup").count() == 1
+
+
+def test_rows_are_shuffled_only_on_request_and_then_by_group(spark, data_dir):
+    messages, _ = hold_to_schema(read_table(spark, data_dir, "outbox"), GROUPED_MESSAGE)
+    assert "Exchange" not in plan_of(spread(messages, None))
+    placed = spread(messages, 5).select("group_id", F.spark_partition_id().alias("task")).distinct()
+    assert placed.select("task").distinct().count() == 5
+    assert placed.count() == placed.select("group_id").distinct().count()
+
+
+def test_lanes_refuse_groups(spark, queue):
+    with pytest.raises(WriteRefused, match="reorder groups"):
+        publish_at_rate(spark.sql("SELECT 'a' AS value, 'g' AS group_id"), queue.options(), 100)
 
 
 def test_rows_with_a_null_are_set_aside_whole(spark, queue, tmp_path):
