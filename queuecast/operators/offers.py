@@ -18,7 +18,7 @@ from queuecast.operators.runs import key_runs
 from queuecast.session import register
 from queuecast.sink.channel import Channel, Rejection
 from queuecast.sink.connector import Caller, Connector, connect
-from queuecast.sink.errors import LookupFailed, ServiceError
+from queuecast.sink.errors import LookupFailed, NoReply, ServiceError, WriteRefused
 from queuecast.sink.messages import BODY, Entry, MessageColumns
 from queuecast.sink.options import QueueOptions
 from queuecast.sink.sender import Sender
@@ -39,7 +39,7 @@ REPLY = pa.schema(
         "splits": pa.int32(),
     }
 )
-NO_REPLY = "NoReply"
+NO_REPLY = NoReply.code
 
 _OF_THE_REQUEST = pa.struct(map(REPLY.field, ["task_id", "attempt", "request_no", "sent_at", "duration_ms", "splits"]))
 _OUTCOME = pa.struct(map(REPLY.field, ["accepted", "error_code", "sender_fault"]))
@@ -66,6 +66,8 @@ def offer(
         halve_refused: Replace a request that is refused as too long by its halves, down to single entries.
     """
     options.require_queue()
+    if options.requests_in_flight > 1:
+        raise WriteRefused("Replies are logged in row order, so requestsInFlight must be 1")
     columns = MessageColumns.bind(rows.schema, options)
     register(rows.sparkSession)
     keys = list(senders)
@@ -158,7 +160,7 @@ class _ReplyLog:
             if self._halve_refused and len(entries) > 1 and refusal.code.endswith("RequestTooLong"):
                 return None
             return [(False, refusal.code, refusal.sender_fault)] * len(entries)
-        except OSError:
+        except NoReply:
             return [_IN_DOUBT] * len(entries)
         if not rejections:
             return [_ACCEPTED] * len(entries)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import Executor, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import compress
@@ -23,7 +24,7 @@ from queuecast.sink.connector import Caller, Connector, connect
 from queuecast.sink.errors import NullInMessage, SendFailure
 from queuecast.sink.messages import Entry, MessageColumns, texts
 from queuecast.sink.options import QueueOptions
-from queuecast.sink.sender import Progress, Sender
+from queuecast.sink.sender import OverlappingSender, Progress, Sender
 
 RECEIPT = """
     attempt int, queue_url string, rows long, requests long, delivered long, dropped int,
@@ -37,7 +38,12 @@ HANDOVER = "_handover"
 
 @dataclass(frozen=True)
 class SenderTask:
-    """What the tasks of one attempt need to know."""
+    """What the tasks of one attempt need to know.
+
+    Attributes:
+        goes_on: A sender notes its first failure and still offers all its other rows. Else it stops there.
+        interleaved: The rows of senders are mixed, so all senders of a task stay open until it ends.
+    """
 
     options: QueueOptions
     columns: MessageColumns
@@ -45,6 +51,8 @@ class SenderTask:
     own_options: list[str]
     schema: StructType
     attempt: int = 0
+    goes_on: bool = False
+    interleaved: bool = False
 
     @classmethod
     def plan(
@@ -70,38 +78,43 @@ class SenderTask:
 
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             schema = to_arrow_schema(self.schema)
-            with connect(self.options) as connector:
-                for receipts in self._send_partition(batches, connector):
+            with connect(self.options) as connector, ThreadPoolExecutor(self.options.requests_in_flight) as threads:
+                for receipts in self._send_partition(batches, connector, threads):
                     if receipts:
                         yield pa.RecordBatch.from_pylist(receipts, schema)
 
         return arranged.mapInArrow(send, self.schema)
 
-    def _send_partition(self, batches: Iterable[pa.RecordBatch], connector: Connector) -> Iterator[list[dict]]:
-        current: _KeyedSender | None = None
+    def _send_partition(
+        self, batches: Iterable[pa.RecordBatch], connector: Connector, threads: Executor
+    ) -> Iterator[list[dict]]:
+        senders: dict[Key, _KeyedSender] = {}
         for batch in batches:
+            if self.interleaved:
+                batch = batch.sort_by([(key, "ascending") for key in self.keys])
             entries = self.columns.entries(batch)
             wanted = batch[WANTED].fill_null(False).to_numpy(zero_copy_only=False).tolist()
             handovers = texts(batch[HANDOVER]) if HANDOVER in batch.schema.names else []
             receipts = []
             for key, start, stop in key_runs(batch, self.keys):
                 earlier = [_Receipt(**json.loads(text)) for text in handovers[start:stop] if text]
-                if current is None or current.key != key:
-                    if current:
-                        receipts.append(current.finish())
-                    current = self._start(connector, key, earlier[0] if earlier else _Receipt())
+                if key not in senders:
+                    if senders and not self.interleaved:
+                        receipts.append(senders.popitem()[1].finish())
+                    senders[key] = self._start(connector, threads, key, earlier[0] if earlier else _Receipt())
+                current = senders[key]
                 for receipt in earlier:
                     current.take_over(receipt)
                 current.send(list(compress(entries[start:stop], wanted[start:stop])))
                 current.on_last_leg = batch[LAST_LEG][stop - 1].as_py()
             yield receipts
-        if current:
-            yield [current.finish()]
+        yield [sender.finish() for sender in senders.values()]
 
-    def _start(self, connector: Connector, key: Key, earlier: _Receipt) -> _KeyedSender:
+    def _start(self, connector: Connector, threads: Executor, key: Key, earlier: _Receipt) -> _KeyedSender:
         own = {name: value for name, value in key if name in self.own_options}
         options = replace(self.options, **own) if own else self.options
-        return _KeyedSender(connector, options, Caller(key, self.attempt, earlier.requests), earlier)
+        caller = Caller(key, self.attempt, earlier.requests)
+        return _KeyedSender(connector, threads, options, caller, earlier, self.goes_on)
 
 
 def counting_handover() -> Column:
@@ -121,33 +134,48 @@ class _Receipt(Progress):
     null_in: str | None = None
     failed_label: int | None = None
 
-    def fail(self, failure: str, error: str, null_in: str | None, failed_label: int | None) -> None:
-        self.failure, self.error, self.null_in, self.failed_label = failure, error, null_in, failed_label
-        self.dropped, self.waiting = self.dropped + len(self.waiting), []
+    def note(self, failure: str | None, error: str | None, null_in: str | None, failed_label: int | None) -> None:
+        """Keep the first failure."""
+        if not self.failure:
+            self.failure, self.error, self.null_in, self.failed_label = failure, error, null_in, failed_label
 
 
 class _KeyedSender:
-    """One leg of one sender. A failure goes into its receipt, after which it only counts its rows."""
-
-    def __init__(self, connector: Connector, options: QueueOptions, caller: Caller, earlier: _Receipt):
+    """One leg of one sender. A failure goes into its receipt. Once it has stopped, it only counts its rows."""
+
+    def __init__(
+        self,
+        connector: Connector,
+        threads: Executor,
+        options: QueueOptions,
+        caller: Caller,
+        earlier: _Receipt,
+        goes_on: bool,
+    ):
         self.key = caller.sender
         self.on_last_leg = True
         self._attempt = caller.attempt
-        self._receipt = _Receipt(queue_url=earlier.queue_url)
-        if not earlier.failure:
+        self._goes_on = goes_on
+        self._receipt = receipt = _Receipt(queue_url=earlier.queue_url)
+        self._sender: Sender | None = None
+        if not earlier.failure or goes_on and earlier.queue_url:
             with self._noting_failure():
                 channel = Channel(connector, options, caller, earlier.queue_url)
-                self._receipt.queue_url = channel.url
-                self._sender = Sender(channel, options, self._receipt)
+                receipt.queue_url = channel.url
+                if options.requests_in_flight > 1:
+                    self._sender = OverlappingSender(channel, options, threads, receipt)
+                else:
+                    self._sender = Sender(channel, options, receipt)
+                if goes_on:
+                    self._sender.on_failure = self._note
 
     def take_over(self, earlier: _Receipt) -> None:
         """Go on from an earlier leg: with its counts, its failure and its waiting entries."""
         receipt = self._receipt
         for count in ("rows", "requests", "delivered", "dropped"):
             setattr(receipt, count, getattr(receipt, count) + getattr(earlier, count))
-        if earlier.failure and not receipt.failure:
-            receipt.fail(earlier.failure, earlier.error, earlier.null_in, earlier.failed_label)
-        if receipt.failure:
+        receipt.note(earlier.failure, earlier.error, earlier.null_in, earlier.failed_label)
+        if self._has_stopped:
             receipt.dropped += len(earlier.waiting)
         self._add(earlier.waiting)
 
@@ -156,24 +184,35 @@ class _KeyedSender:
         self._add(entries)
 
     def finish(self) -> dict[str, Any]:
+        receipt = self._receipt
+        if self._sender:
+            self._sender.on_failure = self._note
+            if self.on_last_leg and not self._has_stopped:
+                self._sender.flush()
+            self._sender.await_replies()
+        if self._has_stopped:
+            receipt.dropped, receipt.waiting = receipt.dropped + len(receipt.waiting), []
         if not self.on_last_leg:
-            return dict(self.key) | {HANDOVER: json.dumps(vars(self._receipt)), "failure": self._receipt.failure}
-        if not self._receipt.failure:
-            with self._noting_failure():
-                self._sender.finish()
-        return dict(self.key) | vars(self._receipt) | {"attempt": self._attempt}
+            return dict(self.key) | {HANDOVER: json.dumps(vars(receipt)), "failure": receipt.failure}
+        return dict(self.key) | vars(receipt) | {"attempt": self._attempt}
+
+    @property
+    def _has_stopped(self) -> bool:
+        return self._sender is None or bool(self._receipt.failure) and not self._goes_on
 
     def _add(self, entries: list[Entry | NullInMessage]) -> None:
-        if not self._receipt.failure:
+        if not self._has_stopped:
             with self._noting_failure():
                 for entry in entries:
                     self._sender.add(entry)
 
+    def _note(self, failure: SendFailure) -> None:
+        place = (failure.part, failure.label) if isinstance(failure, NullInMessage) else (None, None)
+        self._receipt.note(failure.kind, str(failure), *place)
+
     @contextmanager
     def _noting_failure(self) -> Iterator[None]:
         try:
             yield
-        except NullInMessage as failure:
-            self._receipt.fail(failure.kind, str(failure), failure.part, failure.label)
         except SendFailure as failure:
-            self._receipt.fail(failure.kind, str(failure), None, None)
+            self._note(failure)

@@ -1,13 +1,13 @@
 """Many independent senders in one Spark job: one per shard, file, route or queue.
 
 In a plain write the partition is the sender, and one rejection fails the job. Here the data names the
-senders. Each looks its queue up once, sends its rows and stops at its first failure, while the others go
-on. The caller gets one receipt per sender, with its keys and these columns:
+senders. Each looks its queue up once and sends its rows, and no failure of one stops another.
+The caller gets one receipt per sender, with its keys and these columns:
 
 * ``attempt``: the sender's last attempt, from 0; the counts are those of that attempt;
 * ``rows``: rows that it had to send; ``requests``: requests made; ``delivered``: messages accepted;
 * ``dropped``: rows that were waiting for their request when it failed;
-* ``failure`` and ``error``: the kind of failure and its text, both null after a success;
+* ``failure`` and ``error``: the kind of its first failure and the text, both null after a success;
 * ``null_in`` and ``failed_label``: which part of which row was null, if that was the failure.
 """
 
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from queuecast.operators.groups import LAST_LEG, LEG, LEGS, LargeGroups, OrderedGroups
 from queuecast.operators.joins import lookup
 from queuecast.operators.sender_task import HANDOVER, SenderTask, counting_handover
-from queuecast.sink.errors import SendFailure
+from queuecast.operators.sizes import sender_tasks
+from queuecast.sink.errors import SendFailure, WriteRefused
 from queuecast.sink.messages import BODY
 from queuecast.sink.options import QueueOptions
 from queuecast.storage.folders import new_folder, stage
@@ -41,9 +42,12 @@ def send_groups(
 ) -> DataFrame:
     """Send ``rows`` with one sender per value of the ``senders`` columns, and return their receipts.
 
+    With an ``order``, a sender stops at its first failure. Without one there is no first row to stop at: it
+    offers all its rows, unless its lookup fails, and its receipt names one failure and counts what was delivered.
+
     No task takes all rows of a very large sender; they are cut into legs. With an ``order``, one leg hands
     its queue, counts and waiting rows to the next, so the queue sees the very same requests. Without one,
-    all legs go at once and a last task sends their remainders; a failure then stops only its own leg.
+    all legs go at once and a last task sends their remainders.
 
     Args:
         order: The order in which each sender takes its rows.
@@ -53,7 +57,9 @@ def send_groups(
     """
     if max_attempts < 1:
         raise ValueError("A sender needs at least one attempt")
-    task = SenderTask.plan(rows, options, senders, own_options)
+    if order and options.requests_in_flight > 1:
+        raise WriteRefused("Senders keep their order only if requestsInFlight is 1")
+    task = replace(SenderTask.plan(rows, options, senders, own_options), goes_on=not order)
     messages = task.select(rows, where, order)
     if order:
         send = partial(_send_leg_after_leg, OrderedGroups(messages, task.keys, order))
@@ -78,9 +84,15 @@ def send_runs(
     *,
     own_options: Sequence[str] = (),
     where: Column | None = None,
+    interleaved: bool = False,
 ) -> DataFrame:
-    """Like ``send_groups``, but without a shuffle: every run of adjacent rows with equal keys is a sender."""
-    task = SenderTask.plan(rows, options, senders, own_options)
+    """Like ordered ``send_groups``, but without a shuffle: every run of adjacent rows with equal keys is a sender.
+
+    Args:
+        interleaved: All rows of a partition with equal keys are one sender, which saves a sort. A task then holds
+            a request for each key, so use it for keys of a known, modest number.
+    """
+    task = replace(SenderTask.plan(rows, options, senders, own_options), interleaved=interleaved)
     return stage(task.run(task.select(rows, where).withColumn(LAST_LEG, F.lit(True))).drop(HANDOVER))
 
 
@@ -108,6 +120,7 @@ class _Attempt:
     def __init__(self, task: SenderTask, messages: DataFrame, only: DataFrame | None = None):
         self._task = task
         self._only = only
+        self._tasks = sender_tasks(messages)
         self._no_messages = messages.limit(0)
         self._reader = messages.sparkSession.read.schema(task.schema).option("recursiveFileLookup", True)
         self._folder = new_folder(messages.sparkSession, "receipts")
@@ -125,7 +138,7 @@ class _Attempt:
         if self._only is not None:
             rows = lookup(rows, self._only, keys, "left_semi")
         handovers_first = [F.isnull(HANDOVER)] if HANDOVER in rows.columns else []
-        gathered = legs_of.one_leg_per_task(rows) if legs_of else rows.repartition(*keys)
+        gathered = legs_of.one_leg_per_task(rows) if legs_of else rows.repartition(self._tasks, *keys)
         arranged = gathered.sortWithinPartitions(*keys, *handovers_first, *order)
         self._steps += 1
         self._last_step = Observation()

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from typing import Any, NamedTuple
 
 from queuecast.sink.connector import Caller, Connector
-from queuecast.sink.errors import LookupFailed, RequestRefused, ServiceError
+from queuecast.sink.errors import LookupFailed, NoReply, RequestRefused, ServiceError
 from queuecast.sink.messages import Entry
 from queuecast.sink.options import QueueOptions
 
@@ -17,6 +17,8 @@ FIRST_BACKOFF_SECONDS = 0.05
 LONGEST_BACKOFF_SECONDS = 20.0
 # What the error codes Throttled, RequestThrottled and ThrottlingException have in common.
 THROTTLING_MARK = "Throttl"
+# The base classes of the SDK's transport errors, which are no OSError. The SDK need not be installed, hence the names.
+TRANSPORT_ERRORS = {"ConnectionError", "HTTPClientError"}
 
 
 class Rejection(NamedTuple):
@@ -43,10 +45,12 @@ class Channel:
     def send(self, entries: list[Entry]) -> dict[str, Rejection]:
         """Offer one request and return its rejections by entry id, in the order of the reply.
 
-        Throttled entries are offered again after a pause, as often as the options allow.
+        Throttled entries are offered again after a pause, as often as the options allow. One that a later message of
+        its group has passed is not: it counts as rejected, so that no group is reordered in silence.
 
         Raises:
             RequestRefused: If the queue took none of the entries.
+            NoReply: If the connection failed.
         """
         rejections: dict[str, Rejection] = {}
         for retry in range(self._options.throttle_retries):
@@ -57,6 +61,7 @@ class Channel:
                     raise
             else:
                 throttled = {entry_id for entry_id, why in reply.items() if is_throttling(why.code)}
+                throttled -= _overtaken(entries, reply)
                 rejections |= {entry_id: why for entry_id, why in reply.items() if entry_id not in throttled}
                 entries = [entry for entry in entries if entry["Id"] in throttled]
                 if not entries:
@@ -69,7 +74,10 @@ class Channel:
         if name is None:
             raise LookupFailed("The queue name is null", "MissingParameter")
         request = {"QueueName": name} | ({"QueueOwnerAWSAccountId": owner} if owner else {})
-        return _call(self._client.get_queue_url, request, LookupFailed)["QueueUrl"]
+        try:
+            return _call(self._client.get_queue_url, request, LookupFailed)["QueueUrl"]
+        except NoReply as error:
+            raise LookupFailed(str(error), error.code, sender_fault=False) from error
 
     def _send_once(self, entries: list[Entry]) -> dict[str, Rejection]:
         self._wait_for_turn(len(entries))
@@ -97,11 +105,25 @@ def backoff_seconds(retry: int, first: float = FIRST_BACKOFF_SECONDS) -> float:
     return random.uniform(0, min(LONGEST_BACKOFF_SECONDS, first * 2 ** min(retry, 30)))
 
 
+def _overtaken(entries: list[Entry], rejections: dict[str, Rejection]) -> set[str]:
+    """The ids of the entries that come before an accepted one of their group."""
+    overtaken, passed = set(), set()
+    for entry in reversed(entries):
+        group = entry.get("MessageGroupId")
+        if group in passed:
+            overtaken.add(entry["Id"])
+        elif group is not None and entry["Id"] not in rejections:
+            passed.add(group)
+    return overtaken
+
+
 def _call(method: Callable[..., dict[str, Any]], request: dict[str, Any], failure: type[ServiceError]) -> dict:
-    """Call the SDK. An error that carries the service's answer becomes ``failure``; others pass through."""
+    """Call the SDK. The service's error answer becomes ``failure``, a transport error ``NoReply``; others pass."""
     try:
         return method(**request)
     except Exception as error:
+        if isinstance(error, OSError) or TRANSPORT_ERRORS & {kind.__name__ for kind in type(error).__mro__}:
+            raise NoReply(str(error)) from error
         answer = getattr(error, "response", None)
         if not isinstance(answer, dict) or "Error" not in answer:
             raise

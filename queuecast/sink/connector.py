@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple, Protocol
 
-from queuecast.sink.options import QueueOptions
+from queuecast.sink.options import MAX_REQUESTS_IN_FLIGHT, QueueOptions
 
 
 class Caller(NamedTuple):
@@ -40,18 +40,22 @@ class HostedConnector:
     def __init__(self, config: str = ""):
         try:
             import boto3
+            from botocore.config import Config
         except ImportError as error:
             raise RuntimeError(
                 "Publishing to the hosted service needs boto3 on every worker; "
                 "install it or set the connector option"
             ) from error
         self._session = boto3.Session(profile_name=config or None)
+        self._config = Config(max_pool_connections=MAX_REQUESTS_IN_FLIGHT)
         self._clients: dict[tuple[str, str | None], Any] = {}
 
     def client(self, region: str, endpoint: str | None, caller: Caller) -> Client:
         address = (region, endpoint)
         if address not in self._clients:
-            self._clients[address] = self._session.client("sqs", region_name=region, endpoint_url=endpoint)
+            self._clients[address] = self._session.client(
+                "sqs", region_name=region, endpoint_url=endpoint, config=self._config
+            )
         return self._clients[address]
 
     def close(self) -> None:

@@ -36,6 +36,13 @@ class RequestRefused(ServiceError):
     kind = "request_refused"
 
 
+class NoReply(SendFailure):
+    """The connection failed before the reply to a request came. The queue may or may not have its messages."""
+
+    kind = "no_reply"
+    code = "NoReply"
+
+
 class MessagesRejected(SendFailure):
     """The queue rejected some messages of a request and kept the others."""
 

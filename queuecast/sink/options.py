@@ -14,6 +14,8 @@ DEFAULT_BATCH_SIZE = 1000
 DEFAULT_SERVICE = "SQS"
 SERVICES = ("SQS", "SNS")
 SAVE_MODE = "append"
+# Also the size of the connection pool, which opens connections only as they are needed.
+MAX_REQUESTS_IN_FLIGHT = 1024
 
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 HOSTED_CONNECTOR = "queuecast.sink.connector:HostedConnector"
@@ -54,8 +56,8 @@ class QueueOptions:
         batch_size: Messages per request; zero or less acts as 1. The hosted service takes at most 10.
         service: ``SQS`` or ``SNS``. Both deliver to the queue.
         max_request_bytes: Close a request early rather than let its messages exceed this size.
-        requests_in_flight: Requests that each task of the ``sqs`` format may have under way at once. More
-            than 1 gives up their order, and so is refused for messages with a group.
+        requests_in_flight: Requests that each task may have under way at once. More than 1 gives up their
+            order, and so is refused for messages with a group, for ordered senders and for ``offer``.
         task_messages_per_second: Pace of each task.
         throttle_retries: How often to back off and offer throttled messages again before failing.
         queue_name_column: String column that names each row's queue, in place of ``queue_name``.
@@ -92,6 +94,8 @@ class QueueOptions:
             limit = getattr(self, field)
             if limit is not None and limit < 1:
                 raise WriteRefused(f"Option {OPTION_NAMES[field]} must be positive, not {limit}")
+        if self.requests_in_flight > MAX_REQUESTS_IN_FLIGHT:
+            raise WriteRefused(f"Option requestsInFlight may be at most {MAX_REQUESTS_IN_FLIGHT}")
         object.__setattr__(self, "service", service)
         object.__setattr__(self, "endpoint", self.endpoint or None)
         object.__setattr__(self, "owner_account", self.owner_account or None)

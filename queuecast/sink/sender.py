@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Callable
 from concurrent.futures import Executor, Future
 from dataclasses import dataclass, field
 
 from queuecast.sink.channel import Channel, Rejection
-from queuecast.sink.errors import MessagesRejected, NullInMessage
+from queuecast.sink.errors import MessagesRejected, NullInMessage, SendFailure
 from queuecast.sink.messages import Entry, entry_bytes
 from queuecast.sink.options import QueueOptions
 
@@ -22,10 +23,19 @@ class Progress:
     waiting_bytes: int = 0
 
 
+def stop(failure: SendFailure) -> None:
+    """What a sender does with a failure by default."""
+    raise failure
+
+
 class Sender:
-    """Sends a request whenever one is full. The last, short one goes only when ``finish`` is called."""
+    """Sends a request whenever one is full. The last, short one goes only when ``finish`` is called.
+
+    Every failure goes to ``on_failure``. If that is replaced by something that returns, the sender goes on.
+    """
 
     def __init__(self, channel: Channel, options: QueueOptions, progress: Progress | None = None):
+        self.on_failure: Callable[[SendFailure], None] = stop
         self._channel = channel
         self._batch_size = options.batch_size
         self._max_bytes = options.max_request_bytes
@@ -33,7 +43,8 @@ class Sender:
 
     def add(self, entry: Entry | NullInMessage) -> None:
         if isinstance(entry, NullInMessage):
-            raise entry
+            self.on_failure(entry)
+            return
         progress = self.progress
         if self._max_bytes:
             size = entry_bytes(entry)
@@ -56,14 +67,23 @@ class Sender:
     def finish(self) -> None:
         """Send the last, short request, and return once all are answered."""
         self.flush()
+        self.await_replies()
+
+    def await_replies(self, all_but: int = 0) -> None:
+        """Return once the requests that have been sent are answered."""
 
     def _send(self, request: list[Entry]) -> None:
-        self._settle(len(request), self._channel.send(request))
+        self._settle(len(request), lambda: self._channel.send(request))
 
-    def _settle(self, offered: int, rejections: dict[str, Rejection]) -> None:
+    def _settle(self, offered: int, reply: Callable[[], dict[str, Rejection]]) -> None:
+        try:
+            rejections = reply()
+        except SendFailure as failure:
+            self.on_failure(failure)
+            return
         self.progress.delivered += offered - len(rejections)
         if rejections:
-            raise MessagesRejected(rejection.reason for rejection in rejections.values())
+            self.on_failure(MessagesRejected(rejection.reason for rejection in rejections.values()))
 
 
 class OverlappingSender(Sender):
@@ -72,21 +92,17 @@ class OverlappingSender(Sender):
     They may arrive in any order, and those under way when one fails are still delivered.
     """
 
-    def __init__(self, channel: Channel, options: QueueOptions, threads: Executor):
-        super().__init__(channel, options)
+    def __init__(self, channel: Channel, options: QueueOptions, threads: Executor, progress: Progress | None = None):
+        super().__init__(channel, options, progress)
         self._threads = threads
         self._most_under_way = options.requests_in_flight
         self._under_way: deque[tuple[int, Future]] = deque()
 
-    def finish(self) -> None:
-        self.flush()
-        self._wait_until_under_way(0)
+    def await_replies(self, all_but: int = 0) -> None:
+        while len(self._under_way) > all_but:
+            offered, reply = self._under_way.popleft()
+            self._settle(offered, reply.result)
 
     def _send(self, request: list[Entry]) -> None:
-        self._wait_until_under_way(self._most_under_way - 1)
         self._under_way.append((len(request), self._threads.submit(self._channel.send, request)))
-
-    def _wait_until_under_way(self, most: int) -> None:
-        while len(self._under_way) > most:
-            offered, reply = self._under_way.popleft()
-            self._settle(offered, reply.result())
+        self.await_replies(all_but=self._most_under_way - 1)

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from queuecast import QueueOptions
 from queuecast.rehearsal.connector import ServiceAnswer
 from queuecast.sink.connector import Caller
-from queuecast.sink.errors import LookupFailed, MessagesRejected, NullInMessage, RequestRefused
+from queuecast.sink.errors import LookupFailed, MessagesRejected, NoReply, NullInMessage, RequestRefused
 from queuecast.sink.format import send_partition
 from queuecast.sink.messages import MessageColumns, entry_bytes, random_ids
 from tests.support import ScriptedService
@@ -128,9 +128,10 @@ def test_a_refused_request_is_neither_split_nor_repeated():
     assert service.bodies == [["a", "b"], ["c", "d"]] and refusal.value.sender_fault
 
 
-def test_errors_without_an_answer_pass_through():
-    with pytest.raises(ConnectionResetError):
-        send(ScriptedService(ConnectionResetError()), batch_of(["a"]))
+@pytest.mark.parametrize(("error", "raised"), [(ConnectionResetError(), NoReply), (KeyError(), KeyError)])
+def test_a_transport_error_is_no_reply_and_other_errors_pass_through(error, raised):
+    with pytest.raises(raised):
+        send(ScriptedService(error), batch_of(["a"]))
 
 
 def test_only_throttled_entries_are_offered_again():
@@ -204,10 +205,13 @@ def test_the_hosted_connector_passes_no_credentials_and_makes_two_kinds_of_call(
     client = sdk.Session.return_value.client.return_value
     client.get_queue_url.return_value = {"QueueUrl": "url"}
     client.send_message_batch.return_value = {"Successful": [{}]}
-    with mock.patch.dict(sys.modules, boto3=sdk):
+    with mock.patch.dict(sys.modules, {"boto3": sdk, "botocore": sdk, "botocore.config": sdk}):
         send_partition([batch_of(["a"])], QueueOptions("q", "us-east-2", endpoint), MessageColumns(), Caller())
     sdk.Session.assert_called_once_with(profile_name=None)
-    sdk.Session.return_value.client.assert_called_once_with("sqs", region_name="us-east-2", endpoint_url=endpoint)
+    sdk.Config.assert_called_once_with(max_pool_connections=1024)
+    sdk.Session.return_value.client.assert_called_once_with(
+        "sqs", region_name="us-east-2", endpoint_url=endpoint, config=sdk.Config.return_value
+    )
     assert [call[0] for call in client.method_calls] == ["get_queue_url", "send_message_batch", "close"]
     assert client.send_message_batch.call_args.kwargs["QueueUrl"] == "url"
 

@@ -5,9 +5,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from queuecast import SendFailure
+from queuecast import SendFailure, WriteRefused
+from queuecast.jobs.common import sendable_outbox
 from queuecast.operators.offers import offer
-from queuecast.operators.senders import raise_on_failure, send_groups, send_runs
+from queuecast.operators.senders import failures, raise_on_failure, send_groups, send_runs
 from queuecast.rehearsal.connector import OWN_ACCOUNT, Behaviour
 from queuecast.rehearsal.queue import RecordingQueue, sender_key
 from queuecast.storage.folders import stage
@@ -83,16 +84,36 @@ def test_without_an_order_the_legs_go_at_once_and_still_fill_their_requests(spar
     assert rows_of(receipts.where("shard = 0").select("rows", "requests", "delivered")) == {(100, 15, 100): 1}
 
 
-@pytest.mark.parametrize(("queue_name", "failure"), [("known", "messages_rejected"), ("other", "lookup_failed")])
-def test_a_failure_in_one_of_several_parallel_legs_reaches_the_receipt(spark, queue_name, failure):
+@pytest.mark.parametrize("requests_in_flight", [1, 4])
+@pytest.mark.parametrize("leg_rows", [23, 10_000])
+def test_an_unordered_sender_offers_all_its_rows_however_it_is_cut(spark, leg_rows, requests_in_flight):
     queue = RecordingQueue(spark, ONLY_KNOWN)
-    with as_if_huge(spark, leg_rows=23):
-        receipts = send_groups(shards(spark, "if(id = 45, 'too long', string(id))"), queue.options(queue_name), ["shard"])
-    delivered = queue.messages().where(sender_key("shard") == 0).count()
-    assert rows_of(receipts.where("shard = 0").select("rows", "delivered", "failure")) == {(100, delivered, failure): 1}
+    rows = shards(spark, "CASE WHEN id IN (0, 45) THEN 'too long' WHEN id != 70 THEN string(id) END")
+    with as_if_huge(spark, leg_rows):
+        receipts = send_groups(rows, queue.options("known", requests_in_flight=requests_in_flight), ["shard"])
+    assert queue.messages().where(sender_key("shard") == 0).count() == 97
+    assert rows_of(failures(receipts).select("shard", "rows", "requests", "delivered", "dropped")) == {(0, 100, 10, 97, 0): 1}
     assert queue.calls().where("is_lookup").count() == 5
 
 
+def test_a_failed_lookup_stops_all_parallel_legs(spark):
+    queue = RecordingQueue(spark, ONLY_KNOWN)
+    with as_if_huge(spark, leg_rows=23):
+        receipts = send_groups(shards(spark), queue.options("other"), ["shard"])
+    assert rows_of(receipts.where("shard = 0").select("rows", "delivered", "failure")) == {(100, 0, "lookup_failed"): 1}
+    assert queue.calls().count() == 5
+
+
+def test_small_senders_still_share_the_cores(spark, queue, data_dir):
+    send_groups(sendable_outbox(spark, data_dir, "shard_id"), queue.options(), ["shard_id"])
+    assert queue.calls().select("partition_id").distinct().count() > spark.sparkContext.defaultParallelism / 2
+
+
+def test_ordered_senders_refuse_overlapping_requests(spark, queue):
+    with pytest.raises(WriteRefused, match="requestsInFlight"):
+        send_groups(shards(spark), queue.options(requests_in_flight=2), ["shard"], ["id"])
+
+
 def test_senders_survive_workers_that_die_in_the_middle_of_a_leg(spark, queue, tmp_path):
     (tmp_path / "dying_connector.py").write_text(DYING_CONNECTOR)
     spark.sparkContext.addPyFile(str(tmp_path / "dying_connector.py"))
