@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote, unquote
 
-from queuecast.rehearsal.journal import Journal
+import pyarrow.parquet as pq
+
+from queuecast.rehearsal.journal import Journal, open_folder
 from queuecast.sink.connector import Caller
 from queuecast.sink.messages import Entry, entry_bytes, text_bytes
 
@@ -29,6 +31,7 @@ class Behaviour:
 
     Attributes:
         queues: The only queues that exist, as (name, region, owner account, queue id).
+        catalogue: In place of ``queues``, the URI of a Parquet table of them, which each task reads.
         max_body_bytes: Reject longer bodies, one by one.
         checks_content: Reject empty bodies and control characters other than tab, LF and CR.
         max_request_bytes: Refuse a larger request as a whole.
@@ -41,6 +44,7 @@ class Behaviour:
     """
 
     queues: tuple[tuple[str, str, str, int], ...] | None = None
+    catalogue: str | None = None
     max_body_bytes: int | None = None
     checks_content: bool = False
     max_request_bytes: int | None = None
@@ -50,6 +54,14 @@ class Behaviour:
     throttled_attempts_modulus: int | None = None
     reply_ms: float = 0
 
+    def queue_ids(self) -> dict[tuple[str, str, str], int] | None:
+        """The id of each queue that exists, by name, region and owner; None if all do."""
+        queues = self.queues
+        if self.catalogue:
+            files, folder = open_folder(self.catalogue)
+            queues = zip(*pq.read_table(folder, filesystem=files).to_pydict().values())
+        return None if queues is None else {tuple(queue[:3]): queue[3] for queue in queues}
+
     def refusal(self, entries: list[Entry], request_no: int, attempt: int) -> tuple[str, str, int] | None:
         """Error code, reason and HTTP status if the request is refused as a whole."""
         if self.max_request_bytes and sum(map(entry_bytes, entries)) > self.max_request_bytes:
@@ -88,8 +100,7 @@ class RecordingConnector:
         settings = json.loads(config)
         self.behaviour = Behaviour(**settings["behaviour"])
         self.journal = Journal(settings["folder"], settings["every_task_attempt"])
-        queues = self.behaviour.queues
-        self.queue_ids = None if queues is None else {tuple(queue[:3]): queue[3] for queue in queues}
+        self.queue_ids = self.behaviour.queue_ids()
         self.lock = threading.Lock()
         self._clock = 0
 

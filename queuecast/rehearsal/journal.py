@@ -63,6 +63,11 @@ _LOOKUP_ROW: Entry = {}
 _NO_REQUEST = -1
 
 
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a folder that Spark has named."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 class Journal:
     """Buffers the calls of one task and makes them visible, as one file, when the task ends.
 
@@ -74,7 +79,7 @@ class Journal:
     def __init__(self, folder_uri: str, every_task_attempt: bool):
         task = TaskContext.get()
         self._stage_id, self._partition_id = task.stageId(), task.partitionId()
-        self._files, folder = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder_uri))
+        self._files, folder = open_folder(folder_uri)
         name = f"{self._stage_id}-{self._partition_id}"
         attempt_name = f"{name}-{task.taskAttemptId()}"
         self._hidden_path = f"{folder}/.{attempt_name}.parquet"

@@ -19,8 +19,6 @@ from queuecast.sink.messages import LABEL_SEPARATOR
 from queuecast.sink.options import QueueOptions
 from queuecast.storage.folders import as_uri, new_folder
 
-MAX_KNOWN_QUEUES = 10_000
-
 # The order in which entries reached the queue. Stages come first, as the clocks of two workers may differ.
 _ARRIVAL_ORDER = ("stage_id", "received_ns", "pos")
 
@@ -29,7 +27,8 @@ class RecordingQueue:
     """Stands in for the queue service: records what it is offered and answers as ``behaviour`` says.
 
     The record is written by the tasks to the shared folder and read by Spark, so a rehearsal scales
-    like the job it rehearses.
+    like the job it rehearses. The record of a retried task replaces that of its failed attempt, which hides the
+    duplicates that a live queue would get; ``every_task_attempt`` keeps them all.
     """
 
     def __init__(self, spark: SparkSession, behaviour: Behaviour = Behaviour(), every_task_attempt: bool = False):
@@ -99,9 +98,7 @@ def with_send_rank(messages: DataFrame, *columns: str) -> DataFrame:
 
 def known_queues(queues: DataFrame) -> Behaviour:
     """The behaviour of a service in which only the queues of this catalogue exist."""
-    catalogue = queues.select("queue_name", "region_name", "owner_account", "queue_id")
-    rows = catalogue.take(MAX_KNOWN_QUEUES + 1)
-    if len(rows) > MAX_KNOWN_QUEUES:
-        raise ValueError(f"A rehearsal can know at most {MAX_KNOWN_QUEUES} queues")
-    lowest_id_last = sorted(rows, key=lambda queue: queue.queue_id, reverse=True)
-    return Behaviour(queues=tuple(map(tuple, lowest_id_last)))
+    spark = queues.sparkSession
+    folder = new_folder(spark, "catalogue")
+    queues.groupBy("queue_name", "region_name", "owner_account").agg(F.min("queue_id")).write.parquet(folder, mode="append")
+    return Behaviour(catalogue=as_uri(spark, folder))

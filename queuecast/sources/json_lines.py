@@ -1,8 +1,8 @@
 """Parse JSON Lines strictly against the message schema.
 
 Spark's own JSON readers are too forgiving for a gate in front of a queue: they turn numbers and objects
-into strings and ignore text after the first value. So each line goes through Python's strict parser,
-in Arrow batches.
+into strings and ignore text after the first value. So they get only the lines that a pattern proves
+to be plain messages. The others go through Python's strict parser, in Arrow batches.
 """
 
 from __future__ import annotations
@@ -24,6 +24,17 @@ _PARSED = pa.struct(
     {"verdict": pa.string(), BODY: pa.string(), GROUP: pa.string(), ATTRIBUTES: pa.map_(pa.string(), pa.string())}
 )
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+_BRACKET_OR_OTHER = re.compile(r'"(?:[^"\\]|\\.)*"|[^][{}"]+|.', re.DOTALL)
+
+# A plain line: only the keys of a message, with strings and nulls, and no escape that could spell half a character.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u(?![dD])[0-9a-fA-F]{4})*+"'
+_PAIR = f"{_STRING} *: *{_STRING} *"
+_MEMBER = (
+    f'(?:"{BODY}" *: *{_STRING}|"{GROUP}" *: *(?:{_STRING}|null)'
+    rf'|"{ATTRIBUTES}" *: *(?:null|\{{ *(?:{_PAIR}(?:, *{_PAIR})*+)?\}})) *'
+)
+_PLAIN_LINE = rf"\A *\{{ *{_MEMBER}(?:, *{_MEMBER})*+\}} *\z"
+_MESSAGE = f"{BODY} string, {GROUP} string, {ATTRIBUTES} map<string,string>"
 
 
 def parse_messages(lines: DataFrame, column: str) -> DataFrame:
@@ -37,10 +48,20 @@ def parse_messages(lines: DataFrame, column: str) -> DataFrame:
     * ``bad_attributes``: ``msg_attributes`` is neither absent, null nor an object of strings and integers;
     * ``published``.
 
-    Keys are case-sensitive, other keys are ignored, and of a repeated key the last counts.
+    Keys are case-sensitive, other keys are ignored, and of a repeated key the last counts. Any depth of nesting is read.
     """
     parse = F.arrow_udf(_parse_lines, from_arrow_type(_PARSED))
-    return lines.withColumn("parsed", parse(column)).select(*lines.columns, "parsed.*")
+    plain = F.col("_plain")
+    attributes = F.coalesce(plain[ATTRIBUTES], F.create_map().cast("map<string,string>"))
+    is_settled = plain[BODY].isNotNull() & (F.size(F.array_distinct(F.map_keys(attributes))) == F.size(attributes))
+    parts = {"verdict": F.lit(PUBLISHED), BODY: plain[BODY], GROUP: plain[GROUP], ATTRIBUTES: attributes}
+    settled = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return (
+        lines.withColumn("_plain", F.from_json(F.when(F.col(column).rlike(_PLAIN_LINE), F.col(column)), _MESSAGE))
+        .withColumn("_doubtful", parse(F.when(~is_settled, F.col(column))))
+        .select(*lines.columns, F.when(is_settled, settled).otherwise(F.col("_doubtful")).alias("_parsed"))
+        .select(*lines.columns, "_parsed.*")
+    )
 
 
 class _Integer:
@@ -58,13 +79,41 @@ _DECODER = json.JSONDecoder(parse_int=_Integer, parse_constant=_refuse_constant)
 
 
 def _parse_lines(lines: pa.Array) -> pa.Array:
-    return pa.array([_parse_line(line or "") for line in texts(lines)], _PARSED)
+    """Null stands for a line that is settled already, or for a null one, which is malformed."""
+    given = lines.is_valid().to_numpy(zero_copy_only=False)
+    parsed = pa.array([{"verdict": "malformed"}, *map(_parse_line, texts(lines.drop_null()))], _PARSED)
+    return parsed.take(given.cumsum() * given)
+
+
+def _decode(line: str) -> Any:
+    try:
+        return _DECODER.decode(line)
+    except RecursionError:
+        return _DECODER.decode(_without_depth(line))
+
+
+def _without_depth(line: str) -> str:
+    """Check what is nested deeper than attributes, innermost first, and put an empty array in its place."""
+    open_values: list[list[str]] = [[]]
+    for token in _BRACKET_OR_OTHER.findall(line):
+        if token in ("[", "{"):
+            open_values.append([])
+        open_values[-1].append(token)
+        if token in ("]", "}") and len(open_values) > 1:
+            value = "".join(open_values.pop())
+            if len(open_values) > 2:
+                _DECODER.decode(value)
+                value = "[]"
+            open_values[-1].append(value)
+    if len(open_values) > 1:
+        raise ValueError("A bracket is not closed")
+    return "".join(open_values[0])
 
 
 def _parse_line(line: str) -> dict[str, Any]:
     try:
-        record = _DECODER.decode(line)
-    except (ValueError, RecursionError):
+        record = _decode(line)
+    except ValueError:
         record = None
     if not isinstance(record, dict):
         return {"verdict": "malformed"}

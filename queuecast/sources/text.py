@@ -2,26 +2,54 @@
 
 from __future__ import annotations
 
+import logging
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.sources.tables import watch_files
-from queuecast.storage.folders import as_uri
+from queuecast.storage.folders import as_uri, has_match, matching_paths
+
+# The hidden files and folders that Spark's own writers leave next to their data.
+_MARKERS = ("_SUCCESS", "_temporary", "_spark_metadata")
+
+log = logging.getLogger(__name__)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row (``value``) per line of a file, or of all files below a folder. Large files are split."""
+    """One row (``value``) per line of a file, or of all files below a folder. Large files are split.
+
+    Spark does not read what is named ``_*`` or ``.*``; a warning reports such files and folders.
+    """
+    _report_hidden(spark, path)
     return spark.read.text(path, recursiveFileLookup=True)
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the lines (``value``, ``file_path``) of the files that land below ``folder``."""
+    """A stream of the lines (``value``, ``file_path``) of the files that land below ``folder``.
+
+    Hidden files are left out as in ``read_lines``, and those that are there at the start are reported.
+    """
+    _report_hidden(spark, folder)
     file_path = relative_path(spark, F.col("_metadata.file_path"), folder)
     return watch_files(spark, files_per_batch).text(folder).select("value", file_path.alias("file_path"))
 
 
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders below ``folder`` that Spark's readers skip, other than its writers' markers."""
+    found, level = [], folder.rstrip("/")
+    while has_match(spark, f"{level}/*"):
+        found += matching_paths(spark, f"{level}/[_.]*")
+        level += "/[^_.]*"
+    return sorted(path for path in found if not path.endswith(_MARKERS))
+
+
+def _report_hidden(spark: SparkSession, folder: str) -> None:
+    if hidden := hidden_paths(spark, folder):
+        log.warning("%d hidden file(s) or folder(s) are not read; rename them to send them: %s", len(hidden), hidden[:20])
+
+
 def relative_path(spark: SparkSession, file_uri: Column, folder: str) -> Column:
     """The plain path, below ``folder``, of a file that Spark names by its percent-encoded URI."""
     prefix = unquote(urlparse(as_uri(spark, folder)).path).rstrip("/") + "/"

@@ -64,8 +64,7 @@ def passing_stages() -> Iterator[None]:
     finally:
         _passing_stages.reset(token)
         for spark, folder in made:
-            file_system, location = _resolve(spark, folder)
-            file_system.delete(location, True)
+            remove_own_folder(spark, folder)
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
@@ -97,6 +96,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return len(file_system.globStatus(location) or ()) > 0
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made, under a random name, in this application."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     """This application's own folder. It is made here, under a random name, and removed when Spark exits."""
     key = (spark.sparkContext.applicationId, _shared_folder(spark))

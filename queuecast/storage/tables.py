@@ -1,7 +1,7 @@
 """Parquet tables that are written in numbered, all-or-nothing commits.
 
 Jobs that keep state need two things that a plain Parquet folder lacks: a write that stops midway must
-stay invisible, and a replayed step must not write twice. Nothing here overwrites or deletes a file.
+stay invisible, and a replayed step must not write twice. Nothing here overwrites a file.
 """
 
 from __future__ import annotations
@@ -10,14 +10,15 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from queuecast.storage.folders import create_file, make_folder, matching_paths
+from queuecast.storage.folders import create_file, make_folder, matching_paths, remove_own_folder
 
 COMMIT_NO = "commit_no"
 DELETED = "deleted"
+BUCKET = "key_bucket"
 
 _MARKER = "_COMMITTED"
 _COMMIT_PATH = re.compile(rf"(?P<folder>.*/{COMMIT_NO}=(?P<number>\d+)/write_id=\w+)/{_MARKER}")
@@ -26,8 +27,10 @@ _COMMIT_PATH = re.compile(rf"(?P<folder>.*/{COMMIT_NO}=(?P<number>\d+)/write_id=
 class CommitTable:
     """An append-only table with one writer. A commit counts once its marker file exists."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None):
         self.spark = spark
+        self._partition_by = partition_by
+        self._written: dict[int, str] = {}
         self.path = make_folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -44,10 +47,16 @@ class CommitTable:
         number = max(self.commits(), default=-1) + 1 if number is None else number
         if not self.has_commit(number):
             folder = f"{self.path}/{COMMIT_NO}={number}/write_id={uuid.uuid4().hex}"
-            rows.select(self.schema.names).write.parquet(folder)
+            rows.select(self.schema.names).write.parquet(folder, partitionBy=self._partition_by)
             create_file(self.spark, f"{folder}/{_MARKER}")
+            self._written[number] = folder
         return number
 
+    def drop_own_commits(self, up_to: int) -> None:
+        """Remove the commits up to this number that this very object wrote. Those of earlier runs stay."""
+        for number in [number for number in self._written if number <= up_to]:
+            remove_own_folder(self.spark, self._written.pop(number))
+
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all, each with its ``commit_no``."""
         commits = self.commits()
@@ -65,20 +74,30 @@ class CommitTable:
 class KeyedTable:
     """A table with one row per key, kept up to date by upserts.
 
-    An upsert stores only the rows that changed, and readers take each key's newest row. Every
-    ``snapshot_every`` upserts the whole table is stored once more, and reads start from there.
+    An upsert stores only the rows that changed, and readers take each key's newest row. Every ``snapshot_every``
+    upserts the whole table is stored once more, and reads start from there. A snapshot is divided by a hash of the
+    first key into ``buckets``, whose number must never change, so that a read of a few keys opens only theirs.
+    The snapshot before it stays, for a replay of the last upsert. What that one supersedes is removed, as far as
+    this run wrote it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        snapshot_every: int = 20,
+        buckets: int = 256,
     ):
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         stored = StructType(list(schema)).add(DELETED, "boolean")
         self.changes = CommitTable(spark, f"{path}/changes", stored)
-        self._snapshots = CommitTable(spark, f"{path}/snapshots", stored)
+        self._snapshots = CommitTable(spark, f"{path}/snapshots", StructType([*stored]).add(BUCKET, "integer"), BUCKET)
         self._columns = schema.names
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._buckets = buckets
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> int:
         """Insert or replace ``rows``, one per key; those whose ``deleted`` column is true are removed.
@@ -90,7 +109,10 @@ class KeyedTable:
         number = self.changes.commit(rows, number)
         last_snapshot = max(self._snapshots.commits(), default=-1)
         if number - last_snapshot >= self._snapshot_every:
-            self._snapshots.commit(self.read(before=number + 1).withColumn(DELETED, F.lit(False)), number)
+            whole = self.read(before=number + 1).withColumns({DELETED: F.lit(False), BUCKET: self._bucket()})
+            self._snapshots.commit(whole.repartition(BUCKET), number)
+            self._snapshots.drop_own_commits(last_snapshot - 1)
+            self.changes.drop_own_commits(last_snapshot)
         return number
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
@@ -98,7 +120,7 @@ class KeyedTable:
 
         Args:
             matching: Read only rows that agree with one of these on its columns, all of them key columns.
-            before: Read the table as it was before this commit.
+            before: Read the table as it was before this commit, which must not lie before the last but one snapshot.
         """
 
         def visible(table: CommitTable) -> list[int]:
@@ -106,7 +128,11 @@ class KeyedTable:
 
         snapshot = visible(self._snapshots)[-1:]
         changes = [number for number in visible(self.changes) if number > max(snapshot, default=-1)]
-        versions = self._snapshots.read(snapshot).unionByName(self.changes.read(changes))
+        stored = self._snapshots.read(snapshot)
+        if snapshot and matching is not None and self._keys[0] in matching.columns:
+            touched = matching.select(self._bucket()).distinct().collect()
+            stored = stored.where(F.col(BUCKET).isin([bucket for (bucket,) in touched]))
+        versions = stored.drop(BUCKET).unionByName(self.changes.read(changes))
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")
         if len(snapshot) + len(changes) > 1:
@@ -114,3 +140,7 @@ class KeyedTable:
             newest = F.max_by(F.struct(*others), COMMIT_NO).alias("newest")
             versions = versions.groupBy(self._keys).agg(newest).select(*self._keys, "newest.*")
         return versions.where(~F.col(DELETED)).select(self._columns)
+
+    def _bucket(self) -> Column:
+        key = self.changes.schema[self._keys[0]]
+        return F.pmod(F.hash(F.col(key.name).cast(key.dataType)), F.lit(self._buckets))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from queuecast.functions.times import wall_time
+from queuecast.storage.folders import passing_stages, stage
 from queuecast.storage.tables import DELETED, KeyedTable
 
 _MESSAGE = ["msg_id", "queue_name"]
@@ -44,10 +45,14 @@ class ConfirmationWatch:
         unconfirmed = self._table.read()
         return unconfirmed.where(self._deadline < wall_time(as_of)) if as_of else unconfirmed
 
+    @passing_stages()
     def _update(self, changed: DataFrame, batch_no: int) -> None:
+        """Store the messages that are unconfirmed, and delete those that were and no longer are."""
         if self._table.changes.has_commit(batch_no):
             # A replayed batch is in the table already, but the aggregation must still run to save its state.
             changed.write.format("noop").mode("append").save()
             return
         on_time = F.coalesce(F.col("first_accepted_at") <= self._deadline, F.lit(False))
-        self._table.upsert(changed.where(F.isnotnull("created_at")).withColumn(DELETED, on_time), batch_no)
+        judged = stage(changed.where(F.isnotnull("created_at")).withColumn(DELETED, on_time))
+        cleared = self._table.read(matching=judged.where(DELETED).select(_MESSAGE), before=batch_no)
+        self._table.upsert(judged.where(~F.col(DELETED)).unionByName(cleared.withColumn(DELETED, F.lit(True))), batch_no)

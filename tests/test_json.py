@@ -11,7 +11,7 @@ from queuecast.jobs.records import publish_json_lines, publish_purchase_events
 from queuecast.operators.dead_letters import publish_spooled
 from queuecast.sources.json_lines import parse_messages
 from queuecast.sources.tables import read_table
-from tests.support import rows_of, table_rows
+from tests.support import plan_of, rows_of, table_rows
 
 # Made-up lines, most of them broken on purpose.
 BAD_LINES = {
@@ -45,6 +45,35 @@ def test_each_line_gets_its_verdict_and_its_message(spark):
     assert {row[0]: row[1:] for row in parsed.collect()} == expected
 
 
+def test_the_depth_of_nesting_changes_no_verdict(spark):
+    def nested(key, middle, closed=12_000):
+        return f'{{"value": "]", "{key}": ' + '[{"a":' * 12_000 + middle + "}]" * closed + "}"
+
+    expected = {
+        nested("other", '"}"'): "published",
+        nested("other", "1,"): "malformed",
+        nested("other", "1", closed=11_999): "malformed",
+        nested("msg_attributes", "1"): "bad_attributes",
+    }
+    parsed = parse_messages(spark.createDataFrame([(line,) for line in expected], "line string"), "line")
+    assert dict(parsed.select("line", "verdict").collect()) == expected
+
+
+def test_plain_lines_get_the_same_message_in_the_jvm(spark):
+    lines = [
+        r'{"value":"a\n\u00e9\/\"","group_id":null}',
+        r'{"value":"a","msg_attributes":{"k":"1","\u006b":"2"}}',
+        '{"value":"a","group_id":"g","msg_attributes":{"k":"v"},"value":"b","group_id":null,"msg_attributes":null}',
+        '{ "group_id" : "g" }',
+        '{"value":"' + "x\\n" * 100_000 + '"}',
+    ]
+    parsed = parse_messages(spark.createDataFrame([(line,) for line in lines], "line string"), "line")
+    assert plan_of(parsed).count("from_json") == 1
+    for row in parsed.collect():
+        listing = row.msg_attributes if row.msg_attributes is None else ";".join(map("=".join, row.msg_attributes.items()))
+        assert (row.verdict, row.value, row.group_id, listing) == expected_outcome(row.line)
+
+
 def test_bad_lines_are_quarantined_unchanged(spark, queue, tmp_path):
     lines = spark.createDataFrame([(1, '{"value":"a"}'), (2, ' {"value": 1} ')], "line_id int, line string")
     publish_spooled(lines, "line", queue.options(), str(tmp_path))

@@ -62,3 +62,16 @@ def test_a_keyed_table_follows_its_upserts_across_snapshots(spark, tmp_path):
     assert [dict(table.read(before=number).collect()) for number in range(5)] == states[:-1]
     assert dict(table.read(matching=spark.sql("SELECT 3 AS id")).collect()) == {3: "d"}
     assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["commit_no=1", "commit_no=3"]
+
+
+def test_a_read_of_few_keys_opens_their_buckets_and_superseded_files_go(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, version int", ["id"], snapshot_every=2, buckets=8)
+    for version in range(6):
+        table.upsert(spark.range(version, 100).selectExpr("id", f"{version} AS version"), version)
+    one = table.read(matching=spark.range(3, 4))
+    assert one.collect() == [(3, 3)]
+    scanned = one._jdf.queryExecution().sparkPlan().toString()
+    assert "PartitionFilters: [isnotnull(key_bucket" in scanned
+    assert sorted(path.parent.parent.name for path in tmp_path.glob("snapshots/*/*/_COMMITTED")) == ["commit_no=3", "commit_no=5"]
+    assert sorted(table.changes.commits()) == [4, 5]
+    assert table.read(before=5).where("id = 50").collect() == [(50, 4)]

@@ -182,5 +182,7 @@ def test_late_confirmations_correct_the_flags(spark, tmp_path, checkpoint):
     outbox.land((6, "q", "body", NOON + timedelta(days=1)))
     log.land((1, "q", True, too_late), (2, "q", True, just_in_time))
     assert flagged() == {1: too_late, 3: None, 4: None}
+    tombstones = spark.read.parquet(str(tmp_path / "flagged" / "changes")).where("deleted")
+    assert [row.msg_id for row in tombstones.collect()] == [2]
     assert "RocksDBStateStoreProvider" in (checkpoint / "offsets" / "0").read_text()
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
