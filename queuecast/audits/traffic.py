@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.audits.delivery import MESSAGE, first_acceptances
-from queuecast.operators.joins import lookup
+from queuecast.operators.joins import thinned
 from queuecast.sink.channel import THROTTLING_MARK
+from queuecast.storage.folders import stage
 
 
 def hourly_backlog(outbox: DataFrame, send_log: DataFrame) -> DataFrame:
@@ -56,14 +57,14 @@ def misrouted_tasks(outbox: DataFrame, send_log: DataFrame) -> DataFrame:
 
     ``still_missing`` counts those of the ``messages`` that their own queue has not got from anyone.
     """
-    named = outbox.where(F.isnotnull("queue_name")).select(MESSAGE).distinct()
-    intended = named.join(first_acceptances(send_log), MESSAGE, "left").withColumnRenamed("queue_name", "meant_for")
-    deliveries = send_log.where(F.col("accepted") & F.isnotnull("msg_id")).select(
-        "task_id", "msg_id", F.col("queue_name").alias("sent_to")
-    )
+    intended = outbox.where(F.isnotnull("queue_name")).select("msg_id", F.col("queue_name").alias("meant_for")).distinct()
+    accepted = send_log.where(F.col("accepted") & F.isnotnull("msg_id"))
+    deliveries = accepted.select("task_id", "msg_id", F.col("queue_name").alias("sent_to"))
+    strays = stage(deliveries.join(intended, "msg_id").where(F.col("sent_to") != F.col("meant_for")).distinct())
+    arrivals = deliveries.select("msg_id", F.col("sent_to").alias("meant_for"))
+    arrived = thinned(arrivals, strays, ["msg_id", "meant_for"]).distinct().withColumn("arrived", F.lit(True))
     return (
-        lookup(deliveries.distinct(), intended, ["msg_id"], "inner")
-        .where(F.col("sent_to") != F.col("meant_for"))
+        strays.join(arrived, ["msg_id", "meant_for"], "left")
         .groupBy("task_id", "sent_to", "meant_for")
-        .agg(F.count("*").alias("messages"), F.count_if(F.isnull("accepted_at")).alias("still_missing"))
+        .agg(F.count("*").alias("messages"), F.count_if(F.isnull("arrived")).alias("still_missing"))
     )

@@ -1,7 +1,8 @@
-"""Complete jobs over a folder of tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
+"""Jobs over a folder of tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 Publishing jobs are rehearsed: they send to a ``RecordingQueue`` and report what it received. To go live,
-call the same operator with ordinary ``QueueOptions``.
+call the operator behind one with ordinary ``QueueOptions``, or one of the jobs that take options and output paths:
+``outbox.send_outbox``, ``limits.send_with_dead_letters`` and ``routes.send_over_all_routes``.
 
 Beside most jobs stands a ``..._SQL`` constant. It states the job's result in DuckDB's SQL, straight from
 the tables and without any sending; the tests compare the two.

@@ -20,6 +20,7 @@ from queuecast.operators.senders import failure_summary, failures, send_groups
 from queuecast.rehearsal.connector import Behaviour
 from queuecast.rehearsal.queue import RecordingQueue, sender_key
 from queuecast.sources.tables import read_table
+from queuecast.storage.folders import new_folder
 
 SMALL_QUEUE_BYTES = 1024
 
@@ -39,12 +40,18 @@ def _shard_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return sendable_outbox(spark, data_dir, "shard_id", "msg_id")
 
 
-def stop_at_rejected_message(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rejected message ends its sender, while the rest of that request stays delivered. Returns all offers."""
+def stop_at_rejected_message(spark: SparkSession, data_dir: str, failures_path: str | None = None) -> DataFrame:
+    """A rejected message ends its sender, while the rest of that request stays delivered. Returns all offers.
+
+    The receipt of each failed sender is appended to the table at ``failures_path``, which a warning names. By default
+    that table lasts as long as the application.
+    """
     behaviour = Behaviour(max_body_bytes=SMALL_QUEUE_BYTES)
     queue, receipts = _send_shards(_shard_bodies(spark, data_dir), behaviour, batch_size=3)
+    failures_path = failures_path or new_folder(spark, "failures")
+    failures(receipts).write.parquet(failures_path, mode="append")
     if summary := failure_summary(receipts):
-        log.warning(summary)
+        log.warning("%s. Their receipts are in %s", summary, failures_path)
     return queue.offers().select(sender_key("shard_id"), "request_no", "pos", F.col("label").alias("msg_id"), "accepted")
 
 

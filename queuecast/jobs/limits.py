@@ -15,11 +15,11 @@ from queuecast.jobs.common import (
 )
 from queuecast.operators.dead_letters import message_checks, publish_or_divert, with_verdict
 from queuecast.operators.oversize import PayloadStore, chunk_messages, pack_files
-from queuecast.operators.publish import publish, spread
+from queuecast.operators.publish import publish
 from queuecast.operators.recovery import send_halving
 from queuecast.rehearsal.connector import OWN_ACCOUNT, Behaviour
 from queuecast.rehearsal.queue import RecordingQueue, attribute, attribute_values, sender_key
-from queuecast.sink.options import DEFAULT_REGION
+from queuecast.sink.options import QueueOptions
 from queuecast.sources.json_lines import PUBLISHED
 from queuecast.sources.tables import read_table
 from queuecast.storage.folders import new_folder
@@ -27,13 +27,19 @@ from queuecast.storage.folders import new_folder
 SMALL_QUEUE_BYTES = 1024
 
 
+def send_with_dead_letters(
+    spark: SparkSession, data_dir: str, options: QueueOptions, own_account: str, dead_letter_path: str
+) -> None:
+    """Send each outbox row to its queue if that would accept it, and append it to a table, with the reason, if not."""
+    outbox, queues = read_table(spark, data_dir, "outbox"), read_table(spark, data_dir, "queues")
+    judged = with_verdict(outbox, queues, options.region, options.owner_account or own_account, message_checks())
+    publish_or_divert(judged, options, dead_letter_path)
+
+
 def publish_with_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each row to its queue if that would accept it, and divert it with the reason if not."""
-    queue = RecordingQueue(spark)
-    dead_letter_path = new_folder(spark, "dead-letters")
-    outbox, queues = spread(read_table(spark, data_dir, "outbox")), read_table(spark, data_dir, "queues")
-    judged = with_verdict(outbox, queues, DEFAULT_REGION, OWN_ACCOUNT, message_checks())
-    publish_or_divert(judged, queue.options(label_column="msg_id"), dead_letter_path)
+    """Rehearse ``send_with_dead_letters``. Returns every row's verdict."""
+    queue, dead_letter_path = RecordingQueue(spark), new_folder(spark, "dead-letters")
+    send_with_dead_letters(spark, data_dir, queue.options(label_column="msg_id"), OWN_ACCOUNT, dead_letter_path)
     published = queue.messages().select(F.col("label").alias("msg_id"), F.lit(PUBLISHED).alias("verdict"))
     return published.unionByName(spark.read.schema("msg_id long, verdict string").parquet(dead_letter_path))
 
@@ -55,7 +61,7 @@ def publish_large_by_pointer(spark: SparkSession, data_dir: str) -> DataFrame:
     queue = RecordingQueue(spark, Behaviour(max_body_bytes=MAX_REQUEST_BYTES))
     store = PayloadStore(spark, new_folder(spark, "payloads"))
     messages = store.check_in(sendable_outbox(spark, data_dir, "msg_id"), MAX_REQUEST_BYTES)
-    publish(spread(messages), queue.options(label_column="msg_id"))
+    publish(messages, queue.options(label_column="msg_id"))
     received = queue.messages().select(
         "label", "body_bytes", F.col("body").alias("value"), attribute_values().alias("msg_attributes")
     )
@@ -87,7 +93,7 @@ def publish_large_in_chunks(spark: SparkSession, data_dir: str, max_bytes: int =
 def publish_packed_lines(spark: SparkSession, data_dir: str, max_bytes: int = SMALL_QUEUE_BYTES) -> DataFrame:
     """Pack each file's lines into as few messages as fit ``max_bytes``; longer lines are set aside."""
     queue = RecordingQueue(spark, Behaviour(max_body_bytes=max_bytes))
-    files = spread(read_table(spark, data_dir, "text_files").select("file_id", "file_text"))
+    files = read_table(spark, data_dir, "text_files").select("file_id", "file_text")
     messages, too_long = pack_files(files, "file_id", "file_text", max_bytes)
     too_long.write.parquet(new_folder(spark, "set-aside"), mode="append")
     publish(messages, queue.options())

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.functions.messages import (
@@ -12,7 +14,6 @@ from queuecast.functions.messages import (
     MAX_REQUEST_BYTES,
     attribute_listing,
     first_true,
-    is_fifo,
     stable_dedup_id,
 )
 from queuecast.functions.times import MICROS_PER_SECOND
@@ -22,21 +23,24 @@ from queuecast.operators.publish import (
     ATTRIBUTED_MESSAGE,
     FULL_MESSAGE,
     GROUPED_MESSAGE,
+    ordered_legs,
     publish,
     publish_at_rate,
     publish_conforming,
-    spread,
 )
 from queuecast.operators.senders import raise_on_failure, send_runs
 from queuecast.rehearsal.connector import Behaviour
 from queuecast.rehearsal.queue import RecordingQueue, attribute_values
-from queuecast.session import configured_options
+from queuecast.session import SETTING_PREFIX, configured_options
 from queuecast.sink.errors import WriteRefused
+from queuecast.sink.format import FORMAT
 from queuecast.sink.options import QueueOptions
 from queuecast.sources.json_lines import PUBLISHED
 from queuecast.sources.tables import read_table
 from queuecast.storage.folders import new_folder
 
+SET_ASIDE_SETTING = SETTING_PREFIX + "setAsidePath"
+
 
 def publish_fifo_groups(spark: SparkSession, data_dir: str, endpoint: str | None = None) -> DataFrame:
     """Send each row to a FIFO queue in the group that it names; rows with a null are set aside."""
@@ -95,13 +99,15 @@ FULL_MESSAGES_SQL = f"""
 def append_only_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the outbox in every save mode: appends add up, and the other modes send and remove nothing."""
     queue = RecordingQueue(spark)
-    bodies = spread(sendable_outbox(spark, data_dir))
+    bodies = sendable_outbox(spark, data_dir)
     writes, total = [], 0
     for write_no, mode in enumerate(["append", "overwrite", "errorifexists", "ignore", "append"], start=1):
         try:
-            publish(bodies, queue.options(), mode)
+            bodies.write.format(FORMAT).options(**queue.options().as_text()).mode(mode).save()
             refused = False
-        except WriteRefused:
+        except PySparkException as error:
+            if mode == "append" or "mode" not in str(error).lower():
+                raise
             refused = True
         before, total = total, queue.messages().count()
         writes.append((write_no, mode, refused, total - before, total))
@@ -120,7 +126,7 @@ APPENDED_TOTALS_SQL = """
 
 def fresh_entry_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox twice and list every entry's id: none repeats, so ids cannot find duplicates."""
-    bodies = spread(sendable_outbox(spark, data_dir))
+    bodies = sendable_outbox(spark, data_dir)
 
     def write(write_no: int) -> DataFrame:
         queue = RecordingQueue(spark)
@@ -135,7 +141,7 @@ def publish_with_stable_dedup_ids(spark: SparkSession, data_dir: str) -> DataFra
     """Publish the outbox and rerun it in full. Returns each deduplication id with the number of its offers."""
     queue = RecordingQueue(spark)
     options = queue.options("rehearsal.fifo", dedup_id_column="dedup_id", label_column="msg_id")
-    grouped = spread(sendable_outbox(spark, data_dir, "group_id", "msg_id").where(F.isnotnull("group_id")))
+    grouped = sendable_outbox(spark, data_dir, "group_id", "msg_id").where(F.isnotnull("group_id"))
     for _run in ("first run", "rerun"):
         publish(grouped.withColumn("dedup_id", stable_dedup_id("msg_id")), options)
     offered = queue.offers().groupBy("dedup_id", F.col("label").alias("msg_id"), "group_id")
@@ -164,33 +170,50 @@ def backfill_at_rate(spark: SparkSession, data_dir: str, messages_per_second: in
 
 
 def publish_to_configured_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the outbox to the hosted queue that ``spark.queuecast.queueName`` and its siblings name.
+    """Run ``send_outbox`` against the hosted queue that ``spark.queuecast.queueName`` and its siblings name.
 
-    Workers sign with their default credentials and call only GetQueueUrl and SendMessageBatch. Requests
-    stay within the service's limits, and rows that it would reject go to a table. If the session names no
-    queue, this is a dry run against a recording queue. Returns one row of totals from the senders' receipts.
+    ``spark.queuecast.setAsidePath`` must then name a lasting table for the rows that are not sent. Workers sign
+    with their default credentials and call only GetQueueUrl and SendMessageBatch. If the session names no queue,
+    this is a dry run against a recording queue.
     """
-    configured = QueueOptions.parse(configured_options(spark))
-    dry_run = not configured.queue_name
-    options = replace(
-        RecordingQueue(spark).options() if dry_run else configured,
-        batch_size=min(configured.batch_size, MAX_BATCH_SIZE),
-        max_request_bytes=configured.max_request_bytes or MAX_REQUEST_BYTES,
-        optional_group_column="group_id",
-        dedup_id_column="dedup_id" if (configured.queue_name or "").endswith(".fifo") else None,
-    )
+    options = QueueOptions.parse({"batchSize": str(MAX_BATCH_SIZE), **configured_options(spark)})
+    set_aside_path, dry_run = spark.conf.get(SET_ASIDE_SETTING, None), not options.queue_name
+    if dry_run:
+        rehearsal = RecordingQueue(spark).options()
+        address = {name: getattr(rehearsal, name) for name in ("queue_name", "connector", "connector_config")}
+        options = replace(options, **address)
+        set_aside_path = set_aside_path or new_folder(spark, "set-aside")
+    if not set_aside_path:
+        raise WriteRefused(f"Set {SET_ASIDE_SETTING} to a table for the rows that cannot be sent")
+    return send_outbox(spark, data_dir, options, set_aside_path).select(F.lit(dry_run).alias("dry_run"), "*")
+
+
+def send_outbox(spark: SparkSession, data_dir: str, options: QueueOptions, set_aside_path: str) -> DataFrame:
+    """Publish the outbox to one queue, within the service's limits. Returns one row of totals.
+
+    Rows that the service would reject are appended, with their ``verdict``, to the table at ``set_aside_path``. A FIFO
+    queue gets each group in order of creation, with ids by which it drops repeats. Any failure raises ``SendFailure``.
+    """
+    options.require_queue()
+    if options.batch_size > MAX_BATCH_SIZE:
+        raise WriteRefused(f"The service takes at most {MAX_BATCH_SIZE} messages in a request, not {options.batch_size}")
+    options = replace(options, max_request_bytes=options.max_request_bytes or MAX_REQUEST_BYTES)
     addressed = read_table(spark, data_dir, "outbox").withColumns(
         {"queue_name": F.lit(options.queue_name), "max_bytes": F.lit(options.max_request_bytes)}
     )
     valid, invalid = split_by_verdict(addressed.withColumn(VERDICT, first_true(message_checks(), PUBLISHED)))
-    set_aside_path = new_folder(spark, "set-aside")
-    invalid.write.parquet(set_aside_path, mode="append")
-    messages = valid.withColumns({"group_id": F.when(is_fifo(), F.col("group_id")), "dedup_id": stable_dedup_id("msg_id")})
-    receipts = raise_on_failure(send_runs(spread(messages), options, senders=[]))
+    if options.queue_name.endswith(".fifo"):
+        options = replace(options, dedup_id_column="dedup_id")
+        legs = ordered_legs(valid.withColumn("dedup_id", stable_dedup_id("msg_id")), options, ["created_at", "msg_id"])
+    else:
+        legs = [valid.drop("group_id")]
+    set_aside = Observation()
+    invalid.observe(set_aside, F.count("*").alias("rows")).write.parquet(set_aside_path, mode="append")
+    receipts = reduce(DataFrame.union, [raise_on_failure(send_runs(leg, options, senders=[])) for leg in legs])
     return receipts.agg(
-        F.lit(dry_run).alias("dry_run"),
         F.max("queue_url").alias("queue_url"),
         F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"),
         F.coalesce(F.sum("delivered"), F.lit(0)).alias("delivered"),
-        F.lit(spark.read.schema(invalid.schema).parquet(set_aside_path).count()).cast("long").alias("set_aside"),
+        F.lit(set_aside.get["rows"]).cast("long").alias("set_aside"),
+        F.lit(set_aside_path).alias("set_aside_path"),
     )

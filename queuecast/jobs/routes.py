@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.jobs.common import message_count, request_count, sendable_outbox
-from queuecast.operators.publish import spread
 from queuecast.operators.routing import check_routes, publish_routes, send_routes, send_to_named_queues
 from queuecast.operators.senders import raise_on_failure
 from queuecast.rehearsal.connector import OWN_ACCOUNT, Behaviour
 from queuecast.rehearsal.queue import RecordingQueue, known_queues, sender_key
+from queuecast.sink.errors import LookupFailed
+from queuecast.sink.options import QueueOptions
 from queuecast.sources.json_lines import PUBLISHED
 from queuecast.sources.tables import read_table
 from queuecast.storage.folders import new_folder
@@ -41,9 +42,10 @@ def _traffic(queue: RecordingQueue) -> DataFrame:
 
 
 def _send_over(spark: SparkSession, data_dir: str, routes: DataFrame, behaviour: Behaviour = Behaviour()) -> DataFrame:
-    """Send the outbox over ``routes`` to a recording queue, and return its traffic."""
+    """Send the outbox over ``routes`` to a recording queue, and return its traffic. Only lookups may fail."""
     queue = RecordingQueue(spark, behaviour)
-    send_routes(spread(sendable_outbox(spark, data_dir, "queue_name")), routes, queue.options())
+    receipts = send_routes(sendable_outbox(spark, data_dir, "queue_name"), routes, queue.options())
+    raise_on_failure(receipts.where(F.col("failure") != LookupFailed.kind))
     return _traffic(queue)
 
 
@@ -60,7 +62,7 @@ _SERVICE_SQL = r"regexp_replace(upper(coalesce(service, 'SQS')), '^[\x00-\x20]+|
 def route_by_queue_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each row to the queue that it names. A name that cannot be looked up delivers and creates nothing."""
     queue = RecordingQueue(spark, _catalogued(spark, data_dir))
-    receipts = send_to_named_queues(spread(sendable_outbox(spark, data_dir, "queue_name")), queue.options())
+    receipts = send_to_named_queues(sendable_outbox(spark, data_dir, "queue_name"), queue.options())
     seen = queue.calls().select("queue_name", "queue_id", "accepted")
     return (
         receipts.select("queue_name", "rows")
@@ -172,18 +174,22 @@ BATCH_SIZE_ROUTES_SQL = f"""
     GROUP BY route_id, effective_size"""
 
 
+def send_over_all_routes(
+    spark: SparkSession, data_dir: str, options: QueueOptions, own_account: str, set_aside_path: str
+) -> DataFrame:
+    """Fan the outbox out over all routes, each with all its own options. Returns each one's refusal or failure."""
+    rows = sendable_outbox(spark, data_dir, "queue_name", "msg_id")
+    routes, queues = read_table(spark, data_dir, "routes"), read_table(spark, data_dir, "queues")
+    return publish_routes(rows, routes, queues, options, own_account, set_aside_path)[0]
+
+
 def publish_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fan the outbox out over all routes, each with all its own options. Returns each route's outcome."""
-    queues = read_table(spark, data_dir, "queues")
-    queue = RecordingQueue(spark, known_queues(queues))
-    rows = spread(sendable_outbox(spark, data_dir, "queue_name", "msg_id"))
-    set_aside_path = new_folder(spark, "set-aside")
-    routes, _ = publish_routes(
-        rows, read_table(spark, data_dir, "routes"), queues, queue.options(), OWN_ACCOUNT, set_aside_path
-    )
+    """Rehearse ``send_over_all_routes``. Returns each route's outcome, with what its queue received."""
+    queue, set_aside_path = RecordingQueue(spark, _catalogued(spark, data_dir)), new_folder(spark, "set-aside")
+    routes = send_over_all_routes(spark, data_dir, queue.options(), OWN_ACCOUNT, set_aside_path)
     too_large = spark.read.schema("route_id long").parquet(set_aside_path)
     return (
-        routes.select("route_id", F.coalesce("refusal", F.lit(PUBLISHED)).alias("outcome"))
+        routes.select("route_id", F.coalesce("refusal", "failure", F.lit(PUBLISHED)).alias("outcome"))
         .join(_traffic(queue).select("route_id", "queue_id", "delivered"), "route_id", "left")
         .join(too_large.groupBy("route_id").agg(F.count("*").alias("set_aside")), "route_id", "left")
         .fillna({"delivered": 0, "set_aside": 0})

@@ -1,7 +1,7 @@
 """Fan one table out over many configured writes in a single pass.
 
 A route is one write: it takes the rows with its ``queue_name`` and sends them with its own options.
-Routes are data, so the source is scanned once however many there are, and a bad route stops no other.
+Routes are data, so one scan of the source feeds all of them, and a bad route stops no other.
 """
 
 from __future__ import annotations
@@ -87,11 +87,12 @@ def publish_routes(
 ) -> tuple[DataFrame, DataFrame]:
     """Check ``routes`` against the catalogue of ``queues``, then send over those that pass.
 
-    Bodies too large for a route's queue are appended, with their ``route_id``, to ``set_aside_path``.
+    Bodies too large for a route's queue are appended, with their ``route_id``, to ``set_aside_path``. That
+    takes a scan of its own, in which only bodies above the least limit are joined to the routes.
 
     Returns:
         The checked routes with their ``queue_id``, refused as ``no_queue`` if the catalogue has none, and
-        the senders' receipts.
+        with a ``failure`` and ``error`` if one of their senders had any; and the senders' receipts.
     """
     addressed = check_routes(routes).withColumn("account", F.coalesce("owner_account", F.lit(own_account)))
     checked = stage(
@@ -100,10 +101,14 @@ def publish_routes(
         .drop("account")
     )
     usable = checked.where(F.isnull("refusal")).select("route_id", *ROUTE_OPTIONS, "max_bytes")
-    routed = lookup(messages, usable, ["queue_name"], "inner")
     too_large = body_bytes() > F.col("max_bytes")
-    routed.where(too_large).select("route_id", *messages.columns).write.parquet(set_aside_path, mode="append")
-    return checked, _send(routed.where(~too_large | F.isnull(BODY)), usable, options, senders=())
+    suspects = messages.where(body_bytes() > F.lit(usable.agg(F.min("max_bytes")).first()[0]))
+    set_aside = lookup(suspects, usable, ["queue_name"], "inner").where(too_large)
+    set_aside.select("route_id", *messages.columns).write.parquet(set_aside_path, mode="append")
+    routed = lookup(messages, usable, ["queue_name"], "inner").where(~too_large | F.isnull(BODY))
+    receipts = _send(routed, usable, options, senders=())
+    failed = receipts.groupBy("route_id").agg(F.min("failure").alias("failure"), F.min("error").alias("error"))
+    return checked.join(failed, "route_id", "left"), receipts
 
 
 def queue_catalogue(queues: DataFrame) -> DataFrame:
@@ -119,4 +124,4 @@ def _send(routed: DataFrame, routes: DataFrame, options: QueueOptions, senders:
     how = {"own_options": ROUTE_OPTIONS, "where": F.col(_IS_MESSAGE)}
     if senders:
         return send_groups(rows, options, ["route_id", *senders], **how)
-    return send_runs(rows.sortWithinPartitions("route_id"), options, ["route_id"], **how)
+    return send_runs(rows, options, ["route_id"], interleaved=True, **how)
