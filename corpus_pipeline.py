@@ -39,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(changed, length).otherwise(columns["n_chars"])
-    return cut.where(~changed | (F.col("n_kept_words") > 0)).select(*(value.alias(name) for name, value in columns.items()))
+    return cut.where(~changed | (F.col("n_kept_words") > 0)).select(*columns.values()).toDF(*columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
