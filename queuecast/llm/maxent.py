@@ -122,7 +122,8 @@ def train_language_model(docs: DataFrame, spec: MaxEntSpec = MaxEntSpec(), text_
     spark, texts = docs.sparkSession, docs.select(F.col(text_column).alias("text"))
     with scratch_work(spark):
         counts = map_batches(texts, _count_tokens, "token long, spelling int, count long")
-        counts = stage(counts.groupBy("token").agg(F.min("spelling").alias("spelling"), F.sum("count").alias("count")), lasting=True)
+        counts = counts.groupBy("token").agg(F.min("spelling").alias("spelling"), F.sum("count").alias("count"))
+        counts = stage(counts, lasting=True)
         n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         total_mass = n_tokens + SMOOTHING * (n_distinct + 1)
         in_head = F.col("count") >= n_tokens / spec.head_words
@@ -147,11 +148,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, keep: Sequence[str], text
         heads = stage(heads.withColumn(row, F.monotonically_increasing_id()))
         tokens = heads.select(row, F.explode(rare).alias("token")).join(model.rare, "token", "left")
         log_unigram = F.log10((F.coalesce("count", F.lit(0)) + SMOOTHING) / model.total_mass)
-        tails = tokens.groupBy(row).agg(F.struct(F.count("count").alias("known"), F.sum(log_unigram).alias("score")).alias(rare))
-        scored = heads.drop(rare).join(tails, row, "left")
-        sums = {"n_known": "known", "base_score": "score", "score": "score"}
-        scored = scored.withColumns({name: F.col(name) + F.coalesce(F.col(rare)[part], F.lit(0)) for name, part in sums.items()})
-        return stage(scored.drop(row, rare), lasting=True)
+        sums = F.struct(F.count("count").alias("known"), F.sum(log_unigram).alias("score"))
+        scored = heads.drop(rare).join(tokens.groupBy(row).agg(sums.alias(rare)), row, "left")
+        known, score = (F.coalesce(F.col(rare)[part], F.lit(0)) for part in ("known", "score"))
+        whole = {"n_known": F.col("n_known") + known} | {name: F.col(name) + score for name in ("base_score", "score")}
+        return stage(scored.withColumns(whole).drop(row, rare), lasting=True)
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +182,8 @@ def _unigram_parameters(head: pa.Table, total_mass: float, spec: MaxEntSpec) ->
     contexts[frequent] = np.arange(len(frequent))
     class_mass = np.bincount(classes, np.append(mass, max(1 - mass.sum(), SMOOTHING / total_mass)), _CLASSES)
     weights, seen = np.zeros((1 << spec.table_bits, _FAN), np.float32), np.zeros(1 << spec.table_bits, np.float32)
-    return Parameters(head["token"].to_numpy(), np.append(np.log10(mass), 0), classes, contexts, class_mass, weights, seen)
+    log_unigram = np.append(np.log10(mass), 0)
+    return Parameters(head["token"].to_numpy(), log_unigram, classes, contexts, class_mass, weights, seen)
 
 
 def _train_round(texts: DataFrame, parameters: Parameters, spec: MaxEntSpec) -> Parameters:

@@ -61,7 +61,8 @@ def plan_mix(
         _row_key(id_column, text_column, source_column).alias("key"),
     )
     with scratch_work(docs.sparkSession):
-        rows, n_rows, n_words = stage_measuring(rows.withColumn("row", F.monotonically_increasing_id()), F.count("*"), F.sum("size"))
+        rows = rows.withColumn("row", F.monotonically_increasing_id())
+        rows, n_rows, n_words = stage_measuring(rows, F.count("*"), F.sum("size"))
         budget = spec.budget * (n_words or 0)
         queued = stage(_queue(lookup(rows, stage(_targets(rows, spec, budget)), ["source"]), spec))
         stream = _stream(queued, spec, ranges=_range_count(n_rows * spec.max_epochs, docs))

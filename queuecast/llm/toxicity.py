@@ -135,7 +135,11 @@ def train_toxicity_model(
 
 
 def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, text_column: str = "text", keep: Sequence[str] | None = None, name: str = "score"
+    docs: DataFrame,
+    model: ToxicityModel,
+    text_column: str = "text",
+    keep: Sequence[str] | None = None,
+    name: str = "score",
 ) -> DataFrame:
     """Add the column ``name``, from 0 to 1, without a shuffle. A null or empty text is scored as one empty window.
 
@@ -171,7 +175,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, spec: ToxicitySpec) -> ToxicityModel
         left_out = np.stack([_evidence(toxic_holders - label, holders - 1)[feature_kinds] for label in (0, 1)])
         _descend(weights, embeddings, words, left_out, toxic.astype(np.int64), spec, random)
     evidence = _evidence(toxic_holders, holders)
-    return ToxicityModel(spec, weights, embeddings, features[evidence > 0], np.append(evidence[evidence > 0], np.float32(0)))
+    telling = evidence > 0
+    return ToxicityModel(spec, weights, embeddings, features[telling], np.append(evidence[telling], np.float32(0)))
 
 
 def _without_near_copies(column: pa.Array) -> np.ndarray:
@@ -217,8 +222,8 @@ def _descend(
         badness = np.empty(len(windows))
         for label in (0, 1):
             inputs = _word_inputs(embeddings, words.features, evidence[label], words.bounds)
-            own = windows[window_labels == label]
-            badness[window_labels == label] = _logits(weights, inputs, own) if turn else (inputs[-1, own] ** 2).sum(axis=1)
+            own = window_labels == label
+            badness[own] = _logits(weights, inputs, windows[own]) if turn else (inputs[-1, windows[own]] ** 2).sum(axis=1)
         worst = windows[np.lexsort((-badness, owners_of(offsets)))[offsets[:-1]]]
         for _ in range(spec.steps):
             drawn = random.integers(len(labels), size=spec.batch)

@@ -60,7 +60,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_column
         links = stage(links.select("source", "target"))
         ends = links.select(F.explode(F.array("source", "target")).alias("url"))
         known = pages.select(url.alias("url")).union(ends).where(F.col("url").contains("://")).distinct()
-        aliases = connected_components(links.select(_address(F.col("source")).alias("a"), _address(F.col("target")).alias("b")))
+        aliases = connected_components(links.select(_address(links.source), _address(links.target)).toDF("a", "b"))
         ruled = _with_rules(known, rules).withColumn("node", _address(F.col("url"))).join(aliases, "node", "left")
         ruled = stage(ruled.withColumn("component", F.coalesce("component", "node")).drop("node"))
         blocked = ruled.where(F.col("verdict") == BLOCK).groupBy("component").agg(F.min("url").alias("blocked_by"))
