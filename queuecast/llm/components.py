@@ -1,23 +1,36 @@
-"""Connected components with DataFrame joins and aggregates alone."""
+"""Connected components by DataFrame joins and aggregates."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queuecast.llm.frames import join_summary
+from queuecast.llm.frames import Arrays, join_summary, map_batches
 from queuecast.storage.folders import stage, stage_measuring
 
+#: How many links a task contracts at a time.
+_CONTRACTED_LINKS = 1_000_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, contract: bool = False) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(a, b)`` the smallest node that it reaches, as ``component``.
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until every component is a star, which takes
     about the logarithm of the longest path. Neighbours are reduced to their minimum before each shuffle and never
     gathered, so a node may have any number. Every step is stored in the shared folder. Loops and edges with a null
     end are ignored, and a node without another edge is not returned.
+
+    Args:
+        contract: First let every task turn its own links into stars, which saves steps. It takes Python on the
+            executors, and nodes that are longs.
     """
-    links = stage(_distinct_links(edges))
+    links, n_links = stage_measuring(_distinct_links(edges), F.count("*"))
+    if contract:
+        links = stage(map_batches(links.coalesce(1 + n_links // _CONTRACTED_LINKS), _contract, "high long, low long"))
     while True:
         ends = links.select(F.inline(F.array(_pair("high", "low"), _pair("low", "high"))))
         nodes = ends.groupBy("a").agg(
@@ -32,12 +45,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def edges_by_key(holders: DataFrame, key: str) -> DataFrame:
-    """Edges ``(a, b)`` that connect all ``node`` values with the same ``key``: one for each row, not one for each pair."""
+    """Edges ``(a, b)`` that connect each ``node`` to all with the same ``key``: one for a row, not one for a pair."""
     hubs = holders.groupBy(key).agg(F.min("node").alias("b"), F.max("node").alias("last"))
     shared = hubs.where(F.col("b") < F.col("last")).drop("last")
     return join_summary(holders, shared, key).select(F.col("node").alias("a"), "b")
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        size += len(batch)
+        if size >= _CONTRACTED_LINKS:
+            yield _stars(np.hstack(held))
+            held, size = [], 0
+    if held:
+        yield _stars(np.hstack(held))
+
+
+def _stars(links: np.ndarray) -> Arrays:
+    """Tie each node to the smallest that these links reach, by hooking roots together and halving paths."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, roots = ends.reshape(links.shape), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != (higher := roots[roots])).any():
+            roots = higher
+        ends = roots[ends]
+    tied = roots != np.arange(len(nodes))
+    return nodes[tied], nodes[roots[tied]]
+
+
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))

@@ -48,10 +48,11 @@ def similar_groups(
         summaries = stage(add_columns(rows, "text", partial(_summarise, shingle_words, spec), schema, ["id", "key"]))
         sets = stage(_distinct_sets(summaries))
         candidates = stage(_with_shingles(_may_have_partner(sets, summaries, spec), rows, shingle_words))
-        first_regions = connected_components(_share_rare_shingle(candidates, spec))
+        first_regions = connected_components(_share_rare_shingle(candidates, spec), contract=True)
         regions = candidates.join(first_regions.withColumnRenamed("component", "region"), "node")
         edges, links = join_regions(stage(regions), spec)
-        groups = _describe(summaries, sets, connected_components(edges), links if spec.count_links else None)
+        components = connected_components(edges, contract=True)
+        groups = _describe(summaries, sets, components, links if spec.count_links else None)
         return stage(groups.withColumnRenamed("id", id_column), lasting=True)
 
 
@@ -138,8 +139,9 @@ def _with_shingles(sets: DataFrame, rows: DataFrame, width: int) -> DataFrame:
 
 
 def _share_rare_shingle(candidates: DataFrame, spec: JoinSpec) -> DataFrame:
-    """Edges that connect the sets with a common shingle among their ``spare + 1`` rarest, as any two linked ones have."""
-    tokens = candidates.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("token"))
+    """Edges that connect the sets with a common shingle among their ``spare + 1`` rarest, as linked ones have."""
+    size = F.size("shingles").cast("long").alias("size")
+    tokens = candidates.select("node", size, F.explode("shingles").alias("token"))
     common = tokens.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "token")))
     held = join_summary(tokens, common, "token").groupBy("node", "size").agg(by_rarity.alias("held"))

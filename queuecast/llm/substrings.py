@@ -79,7 +79,7 @@ def repeated_passages(
     and null ids come last. A to Z are compared in lower case.
     """
     rank = F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID))
-    rows = docs.select(rank.alias("rank"), document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
+    rows = docs.select(rank, document_key(id_column, text_column), text_column).toDF("rank", "key", "text")
     with scratch_work(docs.sparkSession):
         index = stage(add_columns(rows, "text", partial(_index, spec), _INDEX_SCHEMA, ["rank", "key"]))
         paragraphs = index.select("rank", "key", F.inline("paragraphs"))
@@ -159,13 +159,15 @@ def _windows(texts: Texts, words: np.ndarray, spec: PassageSpec) -> pa.Array:
 def _alike_paragraphs(paragraphs: DataFrame, rows: DataFrame, spec: PassageSpec) -> DataFrame:
     """The components of verified links. Collisions only gather paragraphs into regions, which are joined exactly."""
     bands = paragraphs.select("node", F.explode("bands").alias("band"))
-    colliding = connected_components(edges_by_key(bands, "band")).withColumnRenamed("component", "region")
-    places = paragraphs.join(colliding, "node").groupBy("node", "region").agg(F.min(F.struct("key", "start", "words")).alias("at"))
-    wanted = places.groupBy("at.key").agg(F.collect_list(F.struct("region", "node", "at.start", "at.words")).alias("wanted"))
+    colliding = connected_components(edges_by_key(bands, "band"), contract=True).toDF("node", "region")
+    example = F.min(F.struct("key", "start", "words")).alias("example")
+    places = paragraphs.join(colliding, "node").groupBy("region", "node").agg(example).select("*", "example.*")
+    wanted = places.groupBy("key").agg(F.collect_list(F.struct("region", "node", "start", "words")).alias("wanted"))
     schema = "region long, node long, shingles array<long>"
     sets = map_batches(rows.join(wanted, "key").select("text", "wanted"), partial(_paragraph_sets, spec), schema)
-    edges, _ = join_regions(stage(sets.dropDuplicates(["node"]).withColumn("weight", F.lit(1).cast("long"))), JoinSpec(spec.threshold))
-    return connected_components(edges)
+    sets = stage(sets.dropDuplicates(["node"]).withColumn("weight", F.lit(1).cast("long")))
+    edges, _ = join_regions(sets, JoinSpec(spec.threshold))
+    return connected_components(edges, contract=True)
 
 
 def _paragraph_sets(spec: PassageSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:

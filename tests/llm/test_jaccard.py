@@ -21,12 +21,14 @@ def links_of(sets, percent):
     return [(a, b) for a, b in close if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
 
 
-def test_components_of_a_long_path_a_hub_and_random_edges(spark):
+@pytest.mark.parametrize("contract", [False, True])
+def test_components_of_a_long_path_a_hub_and_random_edges(spark, contract):
     draw = random.Random(1)
     path = draw.sample(range(100), 100)
     edges = [*zip(path, path[1:]), *((500, n) for n in range(300, 500)), *(draw.sample(range(600, 700), 2) for _ in range(50))]
     table = spark.createDataFrame([*edges, *edges[:5], (999, 999), (998, None)], "a long, b long")
-    assert dict(connected_components(table).collect()) == smallest_reached({node for edge in edges for node in edge}, edges)
+    nodes = {node for edge in edges for node in edge}
+    assert dict(connected_components(table, contract).collect()) == smallest_reached(nodes, edges)
 
 
 @pytest.mark.parametrize("count_links", [False, True])
