@@ -50,11 +50,13 @@ class LargeGroups:
     Attributes:
         table: Their ``keys``, and the number of ``LEGS`` that each needs.
         total_legs: The sum of these numbers.
+        count: The number of groups.
     """
 
     keys: list[str]
     table: DataFrame
     total_legs: int
+    count: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
@@ -72,7 +74,7 @@ class LargeGroups:
         if (largest or 0) <= leg_rows:
             return None
         large = suspects.where(size > leg_rows).select(*keys, F.ceil(size / leg_rows).alias(LEGS))
-        return cls(list(keys), large, large.agg(F.sum(LEGS)).first()[0])
+        return cls(list(keys), large, *large.agg(F.sum(LEGS), F.count("*")).first())
 
     @property
     def tasks(self) -> int:
@@ -129,6 +131,10 @@ class OrderedGroups:
         part = self._cut_by_leg.where(F.col(LEG) == number)
         return self.whole.unionByName(part) if number == 0 else part
 
+    def tasks_for_leg(self, number: int, most: int) -> int:
+        """Tasks in which groups seldom meet. Only the large groups have legs after the first."""
+        return min(most, self.large.count**2) if number else most
+
     def numbered(self, name: str) -> DataFrame:
         """The rows, each with its place in its group, from 0."""
         place = F.row_number().over(self._window()).cast("long") - 1

@@ -114,7 +114,7 @@ def ordered_legs(
     needed = dict.fromkeys([*message_columns(rows, options).columns, *order])
     groups = OrderedGroups(rows.select(*needed), keys, order, drop_copies)
     for leg in range(groups.leg_count):
-        gathered = groups.leg(leg).repartition(sender_tasks(rows), *keys)
+        gathered = groups.leg(leg).repartition(groups.tasks_for_leg(leg, sender_tasks(rows)), *keys)
         if drop_copies:
             gathered = gathered.dropDuplicates([*keys, *order])
         yield gathered.sortWithinPartitions(*keys, *order)

@@ -120,25 +120,28 @@ class _Attempt:
     def __init__(self, task: SenderTask, messages: DataFrame, only: DataFrame | None = None):
         self._task = task
         self._only = only
-        self._tasks = sender_tasks(messages)
+        self.tasks = sender_tasks(messages)
         self._no_messages = messages.limit(0)
         self._reader = messages.sparkSession.read.schema(task.schema).option("recursiveFileLookup", True)
         self._folder = new_folder(messages.sparkSession, "receipts")
         self._steps = 0
         self._last_step = Observation()
 
-    def send(self, *parts: DataFrame, order: Sequence[str] = (), legs_of: LargeGroups | None = None) -> DataFrame:
+    def send(
+        self, *parts: DataFrame, order: Sequence[str] = (), legs_of: LargeGroups | None = None, tasks: int | None = None
+    ) -> DataFrame:
         """Send the messages and handovers in ``parts``; returns the handovers of the senders left unfinished.
 
         Args:
             legs_of: The rows are of these senders, and all their legs go at once.
+            tasks: Fewer tasks than usual, for a step that has few senders.
         """
         keys = self._task.keys
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, self._no_messages)
         if self._only is not None:
             rows = lookup(rows, self._only, keys, "left_semi")
         handovers_first = [F.isnull(HANDOVER)] if HANDOVER in rows.columns else []
-        gathered = legs_of.one_leg_per_task(rows) if legs_of else rows.repartition(self._tasks, *keys)
+        gathered = legs_of.one_leg_per_task(rows) if legs_of else rows.repartition(tasks or self.tasks, *keys)
         arranged = gathered.sortWithinPartitions(*keys, *handovers_first, *order)
         self._steps += 1
         self._last_step = Observation()
@@ -157,13 +160,14 @@ class _Attempt:
 def _send_leg_after_leg(groups: OrderedGroups, attempt: _Attempt) -> DataFrame:
     handovers = attempt.send(groups.leg(0), order=groups.order)
     for leg in range(1, groups.leg_count):
+        tasks = groups.tasks_for_leg(leg, attempt.tasks)
         if attempt.has_given_up():
             # What is left is only counted, and that needs no order.
             left = groups.cut.where(F.col(LEG) >= leg).groupBy(groups.keys).agg(counting_handover())
             closing = handovers.unionByName(left.withColumn(LEG, F.lit(leg)), allowMissingColumns=True)
-            attempt.send(_last_leg(closing, True), order=[LEG])
+            attempt.send(_last_leg(closing, True), order=[LEG], tasks=tasks)
             break
-        handovers = attempt.send(handovers, groups.leg(leg), order=groups.order)
+        handovers = attempt.send(handovers, groups.leg(leg), order=groups.order, tasks=tasks)
     return attempt.receipts()
 
 
