@@ -60,9 +60,9 @@ def test_even_identical_rows_are_cut(spark):
         assert rows_of(groups.numbered("n").select("n")) == {(n,): 1 for n in range(400)}
 
 
-def test_a_tiny_input_is_not_counted(spark):
-    unreadable = spark.range(10).select(F.raise_error("counted").cast("int").alias("key"))
-    assert LargeGroups.find(unreadable, ["key"]) is None
+def test_a_hot_key_is_found_however_well_its_file_compresses(spark, tmp_path):
+    spark.range(2_000_000, numPartitions=1).selectExpr("1 AS key").write.parquet(str(tmp_path / "rows"))
+    assert LargeGroups.find(spark.read.parquet(str(tmp_path / "rows")), ["key"]).count == 1
 
 
 def test_large_groups_are_told_from_small_ones_by_their_estimated_size(spark):
