@@ -47,7 +47,8 @@ def similar_groups(
         schema = "digest binary, n_shingles long, probes array<long>"
         summaries = stage(add_columns(rows, "text", partial(_summarise, shingle_words, spec), schema, ["id", "key"]))
         sets = stage(_distinct_sets(summaries))
-        candidates = stage(_with_shingles(_may_have_partner(sets, summaries, spec), rows, shingle_words))
+        unsettled = stage(_may_have_partner(sets, summaries, spec))
+        candidates = stage(_with_shingles(unsettled, rows, shingle_words))
         first_regions = connected_components(_share_rare_shingle(candidates, spec), contract=True)
         regions = candidates.join(first_regions.withColumnRenamed("component", "region"), "node")
         edges, links = join_regions(stage(regions), spec)
