@@ -65,7 +65,7 @@ def learn_profiles(
     """Count the n-grams of all texts that have a language, and keep the ``size`` most frequent for each.
 
     Tasks add up their counts before the shuffle, so a dominant language costs no more than another. Only the
-    profiles reach the driver. Repeated rows count again, and ties go to the smaller n-gram.
+    profiles are collected. Repeated rows count again, and ties go to the smaller n-gram.
     """
     labelled = docs.select(F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
     counts = map_batches(labelled.dropna(), _count_ngrams, "lang string, ngram long, count long")

@@ -54,7 +54,7 @@ def encode_texts(
     A null or empty text has no ids. Of pairs with equal scores the leftmost is merged first.
 
     Args:
-        model_path: A vocabulary file on the driver; it is sent to the executors.
+        model_path: A local vocabulary file; it is sent to the executors.
         keep: The columns to pass on; by default all.
         round_trip: Also add ``decoded``, the text that the ids give back.
         check_every: In every Arrow batch, the first text and each so many after it are also encoded and decoded by the

@@ -36,7 +36,7 @@ class ToxicitySpec:
 
     Attributes:
         max_documents: The most labelled documents to train on. They are drawn by a hash of their id.
-        max_chars: Longer documents are not trained on. With ``max_documents`` this bounds what the driver holds.
+        max_chars: Longer documents are not trained on. With ``max_documents`` this bounds what is collected.
         rounds: Each round finds the worst window of every training document and makes ``steps`` updates on those.
     """
 
