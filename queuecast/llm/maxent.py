@@ -208,13 +208,14 @@ def _descend(shared: Broadcast[Parameters], spec: MaxEntSpec, batches: Iterator[
         steps = -(-len(tokens) // _BATCH_TOKENS)
         for rows, node, outcome in start.decisions(start.places(tokens), offsets):
             for step in range(steps):
-                features = rows[:, step::steps]
+                features = np.ascontiguousarray(rows[:, step::steps])
                 errors = start.softmax(weights, features, node[step::steps])
                 errors[np.arange(len(errors)), outcome[step::steps]] -= 1
                 touched, gradient, times = _sum_by_row(features, errors)
                 seen[touched] += times
                 rate = spec.learning_rate / (spec.prior + start.seen[touched] + seen[touched])
-                weights[touched] -= rate[:, None] * gradient
+                gradient *= rate[:, None]
+                weights[touched] = weights.take(touched, axis=0) - gradient
     changed = np.flatnonzero(seen)
     yield changed.astype(np.int32), seen[changed], *np.ascontiguousarray((weights - start.weights)[changed].T)
 
@@ -222,10 +223,13 @@ def _descend(shared: Broadcast[Parameters], spec: MaxEntSpec, batches: Iterator[
 def _sum_by_row(features: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows that ``features`` name, with the sum and the number of the ``errors`` that fall on each."""
     touched, kinds = distinct(features.ravel())
-    sums = np.zeros((_FAN, len(touched)), dtype=np.float32)
-    for total, column in zip(sums, np.tile(errors.T, len(features))):
-        np.add.at(total, kinds, column)
-    return touched, sums.T, np.bincount(kinds)
+    kinds = kinds.astype(np.intp)
+    # Seen as complex numbers, the columns are added two at a time.
+    sums = np.zeros((_FAN // 2, len(touched)), dtype=np.complex64)
+    for total, column in zip(sums, np.ascontiguousarray(errors.view(np.complex64).T)):
+        for feature in kinds.reshape(features.shape):
+            np.add.at(total, feature, column)
+    return touched.astype(np.intp), np.ascontiguousarray(sums.T).view(np.float32), np.bincount(kinds)
 
 
 def _score_head(model: Parameters, column: pa.Array) -> Arrays:
