@@ -34,6 +34,8 @@ _OWN_CONTEXTS = 1024
 _START_CONTEXT = _OWN_CONTEXTS + _CLASSES
 _BATCH_TOKENS = 8192
 _COUNT_SLICE_BYTES = 4 << 20
+#: A training task sends back up to a whole table, however little it read, so small partitions are merged to this size.
+_TASK_TOKENS = 4_000_000
 _WEIGHTS = [f"w{column}" for column in range(_FAN)]
 
 
@@ -130,7 +132,8 @@ def train_language_model(docs: DataFrame, spec: MaxEntSpec = MaxEntSpec(), text_
         parameters = _unigram_parameters(counts.where(in_head).toArrow(), total_mass, spec)
         for turn in range(spec.rounds):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(spec.rounds)) == turn)
-            parameters = _train_round(share, parameters, spec)
+            tasks = max(spark.sparkContext.defaultParallelism, n_tokens // (spec.rounds * _TASK_TOKENS))
+            parameters = _train_round(share.coalesce(tasks), parameters, spec)
     return LanguageModel(parameters, counts.where(~in_head).select("token", "count"), n_tokens, total_mass)
 
 

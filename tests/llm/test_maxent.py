@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from queuecast.llm import maxent
 from queuecast.llm.maxent import MaxEntSpec, score_texts, train_language_model
 from queuecast.llm.queries import UNIGRAM_SCORES_SQL, score_with_language_model
 from tests.llm.support import ODD_ROWS, documents, prose
@@ -40,6 +42,20 @@ def test_it_learns_word_order_and_its_probabilities_sum_to_one(spark):
     assert total == pytest.approx(1, abs=1e-5)
 
 
+def test_small_partitions_are_merged_for_training(spark, monkeypatch):
+    tasks, train_round = [], maxent._train_round
+
+    def noting(texts, parameters, spec):
+        tasks.append(texts.select(F.spark_partition_id()).distinct().count())
+        return train_round(texts, parameters, spec)
+
+    monkeypatch.setattr(maxent, "_train_round", noting)
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(100 * cores, numPartitions=2 * cores).select(F.format_string("word %d", "id").alias("text"))
+    assert train_language_model(docs, SMALL).train_tokens == 300 * cores
+    assert tasks == [cores] * SMALL.rounds
+
+
 def test_counts_outside_the_head_are_joined_exactly(spark):
     docs = documents(spark, [prose(seed, 80) for seed in range(20)])
     results = []
