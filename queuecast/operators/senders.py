@@ -53,7 +53,8 @@ def send_groups(
         order: The order in which each sender takes its rows.
         own_options: Columns, named like fields of ``QueueOptions``, that set that option per sender.
         where: Send only these rows. A sender without any still looks its queue up and hands in a receipt.
-        max_attempts: A failed sender starts again from its first row, up to this many times in all.
+        max_attempts: A failed sender starts again from its first row, up to this many times in all. The rows
+            of failed senders are stored, so further attempts do not read the source again.
     """
     if max_attempts < 1:
         raise ValueError("A sender needs at least one attempt")
@@ -61,19 +62,15 @@ def send_groups(
         raise WriteRefused("Senders keep their order only if requestsInFlight is 1")
     task = replace(SenderTask.plan(rows, options, senders, own_options), goes_on=not order)
     messages = task.select(rows, where, order)
-    if order:
-        send = partial(_send_leg_after_leg, OrderedGroups(messages, task.keys, order))
-    else:
-        send = partial(_send_legs_at_once, messages, LargeGroups.find(messages, task.keys))
-
-    receipts = send(_Attempt(task, messages))
+    receipts = _send_once(task, messages, order)
     succeeded: list[DataFrame] = []
     for attempt in range(1, max_attempts):
         failed = failures(receipts).select(task.keys)
         if failed.isEmpty():
             break
         succeeded.append(receipts.where(F.isnull("failure")))
-        receipts = send(_Attempt(replace(task, attempt=attempt), messages, only=failed))
+        messages = stage(lookup(messages, failed, task.keys, "left_semi"))
+        receipts = _send_once(replace(task, attempt=attempt), messages, order)
     return reduce(DataFrame.unionByName, succeeded, receipts)
 
 
@@ -115,11 +112,10 @@ def raise_on_failure(receipts: DataFrame) -> DataFrame:
 
 
 class _Attempt:
-    """One attempt of all senders, or of ``only`` some, as a series of Spark jobs that store their receipts."""
+    """One attempt of the senders of ``messages``, as a series of Spark jobs that store their receipts."""
 
-    def __init__(self, task: SenderTask, messages: DataFrame, only: DataFrame | None = None):
+    def __init__(self, task: SenderTask, messages: DataFrame):
         self._task = task
-        self._only = only
         self.tasks = sender_tasks(messages)
         self._no_messages = messages.limit(0)
         self._reader = messages.sparkSession.read.schema(task.schema).option("recursiveFileLookup", True)
@@ -138,8 +134,6 @@ class _Attempt:
         """
         keys = self._task.keys
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, self._no_messages)
-        if self._only is not None:
-            rows = lookup(rows, self._only, keys, "left_semi")
         handovers_first = [F.isnull(HANDOVER)] if HANDOVER in rows.columns else []
         gathered = legs_of.one_leg_per_task(rows) if legs_of else rows.repartition(tasks or self.tasks, *keys)
         arranged = gathered.sortWithinPartitions(*keys, *handovers_first, *order)
@@ -157,6 +151,13 @@ class _Attempt:
         return self._reader.parquet(self._folder).where(F.isnull(HANDOVER)).drop(HANDOVER)
 
 
+def _send_once(task: SenderTask, messages: DataFrame, order: Sequence[str]) -> DataFrame:
+    attempt = _Attempt(task, messages)
+    if order:
+        return _send_leg_after_leg(OrderedGroups(messages, task.keys, order), attempt)
+    return _send_legs_at_once(messages, LargeGroups.find(messages, task.keys), attempt)
+
+
 def _send_leg_after_leg(groups: OrderedGroups, attempt: _Attempt) -> DataFrame:
     handovers = attempt.send(groups.leg(0), order=groups.order)
     for leg in range(1, groups.leg_count):
