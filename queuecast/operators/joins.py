@@ -29,7 +29,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     """Like ``lookup``, but never forces a broadcast.
 
     Each row gets a salt from its other columns. A table row is copied once for each salt that asks for
-    it, so only hot keys are multiplied, and their rows spread over all shuffle partitions.
+    it, so only hot keys are multiplied, and their rows spread over all shuffle partitions. Identical rows
+    share a salt; both sides come straight from a shuffle, so that adaptive execution splits their partition.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     others = [f.name for f in rows.schema if f.name not in keys and "map<" not in f.dataType.simpleString()]

@@ -11,6 +11,7 @@ from queuecast.operators.chains import follow_links
 from queuecast.operators.groups import LAST_LEG, LEG, LargeGroups, OrderedGroups, rows_per_leg
 from queuecast.operators.joins import lookup
 from queuecast.session import settings
+from queuecast.storage.folders import stage
 from tests.support import as_if_huge, plan_of, rows_of
 
 DICE = random.Random(3)
@@ -98,6 +99,15 @@ def test_a_salted_lookup_spreads_a_hot_key(spark):
         assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1600
 
 
+def test_a_salted_lookup_spreads_identical_rows(spark):
+    copies = spark.range(40_000, numPartitions=8).select(F.lit("hot").alias("key"), (F.col("id") * 0).alias("same"))
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1}
+    with as_if_huge(spark, 1000), settings(spark, small):
+        joined = lookup(stage(copies), spark.sql("SELECT 'hot' AS key, 1 AS found"), ["key"])
+        tasks = Counter(row.task for row in joined.select("*", F.spark_partition_id().alias("task")).collect())
+    assert sum(tasks.values()) == 40_000 and max(tasks.values()) <= 10_000
+
+
 @pytest.mark.parametrize(("limit", "batch_rows"), [(10**7, 1), (-1, 7), (10**7, 10_000)])
 def test_links_are_followed_to_their_roots(spark, limit, batch_rows):
     parents = {n: n - 1 for n in range(1, 70)} | {n: 100 for n in range(101, 160)}
