@@ -161,7 +161,7 @@ def _alike_paragraphs(paragraphs: DataFrame, rows: DataFrame, spec: PassageSpec)
     bands = paragraphs.select("node", F.explode("bands").alias("band"))
     colliding = connected_components(edges_by_key(bands, "band"), contract=True).toDF("node", "region")
     example = F.min(F.struct("key", "start", "words")).alias("example")
-    places = paragraphs.join(colliding, "node").groupBy("region", "node").agg(example).select("*", "example.*")
+    places = paragraphs.groupBy("node").agg(example).join(colliding, "node").select("*", "example.*")
     wanted = places.groupBy("key").agg(F.collect_list(F.struct("region", "node", "start", "words")).alias("wanted"))
     schema = "region long, node long, shingles array<long>"
     sets = map_batches(rows.join(wanted, "key").select("text", "wanted"), partial(_paragraph_sets, spec), schema)
