@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
 from itertools import count, groupby
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,11 @@ _MAX_PIVOTS = 16
 _MATRIX_CELLS = 1 << 22
 _OUTPUT_SHINGLES = 1 << 19
 _ROUNDING = 1e-9
+_WINDOW_MARGIN = 1e-4
 _OUTPUT = "node long, partner long, links long, region long, side int, weight long, shingles array<long>"
 
+_Counts = TypeVar("_Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class JoinSpec:
@@ -58,7 +61,7 @@ class JoinSpec:
     def ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
 
-    def links(self, shared: np.ndarray, united: np.ndarray) -> np.ndarray:
+    def links(self, shared: _Counts, united: _Counts) -> _Counts:
         numerator, denominator = self.ratio
         return denominator * shared >= numerator * united
 
@@ -72,18 +75,21 @@ class _Member(NamedTuple):
     shingles: np.ndarray
 
 
-def join_regions(sets: DataFrame, spec: JoinSpec) -> tuple[DataFrame, DataFrame]:
+def join_regions(sets: DataFrame, spec: JoinSpec, screen: bool = False) -> tuple[DataFrame, DataFrame]:
     """Find the links within each region of ``sets``.
 
     Args:
         sets: A stored table of ``region``, a unique ``node``, ``weight`` and ``shingles``, an array of
             distinct longs that is not empty.
+        screen: First rule out pairs by the shingles that only one set has. That loses no link and costs a shuffle of
+            all shingles. It pays where many edited copies of one text are close together but not linked.
 
     Returns:
         Edges ``(a, b)`` that connect exactly what all links connect; and, if ``spec.count_links``, rows
         ``(node, links)`` that add up to the weights of each node's partners.
     """
-    members, found = sets.select("region", "node", F.lit(_BOTH).alias("side"), "weight", "shingles"), []
+    sided = stage(_screen(sets, spec)) if screen else sets.withColumn("side", F.lit(_BOTH))
+    members, found = sided.select("region", "node", "side", "weight", "shingles"), []
     for level in count():
         regions, n_large = stage_measuring(_measure(members, spec), F.count_if(F.col("chunks") > 1))
         work = _deal(members, regions, level) if n_large else _leaves(members, regions)
@@ -98,6 +104,21 @@ def join_regions(sets: DataFrame, spec: JoinSpec) -> tuple[DataFrame, DataFrame]
     return edges, results.where(F.col("links").isNotNull()).select("node", "links")
 
 
+def _screen(sets: DataFrame, spec: JoinSpec) -> DataFrame:
+    """The sets that can have a partner, each with its ``side``.
+
+    A set's *own* shingles, which no other has, count in every union and in no intersection. A set that they alone keep
+    below the threshold has no partner. If twice as many would, it links only to sets with fewer. So no two such sets
+    link, and one side is enough for them.
+    """
+    tokens = sets.select("node", F.explode("shingles").alias("token"))
+    owners = tokens.groupBy("token").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    owned = owners.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("own"))
+    size, own = F.size("shingles").cast("long"), F.coalesce("own", F.lit(0))
+    side = F.when(spec.links(size - own, size + own) | F.lit(spec.count_links), _BOTH).otherwise(_RIGHT)
+    return sets.join(owned, "node", "left").where(spec.links(size - own, size)).withColumn("side", side).drop("own")
+
+
 def _on(side: int | Column) -> Column:
     return F.col("side").bitwiseAND(side) > 0
 
@@ -178,39 +199,42 @@ def _divide(members: list[_Member], pivots: list[_Member], spec: JoinSpec, level
 
     A set may go to any pivot within ``slack`` of its nearest, by lot, and windows are that much wider. So sets that
     are all about equally far from the pivots are dealt evenly, and as the slack doubles with each level, the recursion
-    ends. Sets that link to their pivot form a cell of their own, where those connected to it already need not go.
+    ends.
+
+    Sets that link to a pivot form its *core*. Its window is two radii wide, and sets that are connected to it already
+    need not go there. The others form its *rim*. Linked pivots are a *family* and share one rim, as their windows would
+    hold the same sets.
     """
     if not members:
         return
     shared, united = _overlaps(members, pivots)
-    linked, distances = spec.links(shared, united), 1 - shared / united
+    linked, distances = spec.links(shared, united) & (not spec.count_links), 1 - shared / united
+    in_core = linked.any(axis=1)
     beyond_nearest = distances - distances.min(axis=1, keepdims=True)
     radius = 1 - spec.threshold
     slack = max(radius, 0.02) * 2.0 ** (level - 1)
     nodes, pivot_nodes = (np.array([member.node for member in group]) for group in (members, pivots))
     lots = combine(nodes[:, None] + level, pivot_nodes[None, :]) >> np.uint64(1)
-    homes = np.where(beyond_nearest <= slack, lots.astype(np.int64), -1).argmax(axis=1)
-    in_window = beyond_nearest <= 2 * radius + slack + 1e-4
+    eligible = (beyond_nearest <= slack) & (linked | ~in_core[:, None])
+    homes = np.where(eligible, lots.astype(np.int64), -1).argmax(axis=1)
+    in_window = beyond_nearest <= 2 * radius + slack + _WINDOW_MARGIN
 
-    linked &= not spec.count_links
-    families = _first_reached(spec.links(*_overlaps(pivots, pivots)))
-    same_family = families[:, None] == families
-    connected = linked @ same_family
+    families = _first_reached(spec.links(*_overlaps(pivots, pivots)) & (not spec.count_links))
+    connected = linked @ (families[:, None] == families)
+    visits_core = in_window & (distances <= 2 * radius + _WINDOW_MARGIN) & ~connected & (not spec.count_links)
     cells = combine(np.full(len(pivots), pivots[0].region), pivot_nodes)
-    rims, cores = combine(cells, 2 * level + np.arange(2)[:, None]).view(np.int64).tolist()
-    divided = pivots[0].weight
+    rims, cores = combine(cells, 2 * level + np.arange(2)[:, None]).view(np.int64)
+    rims, divided = rims[families], pivots[0].weight
 
     yield from (_edge(pivot, pivots[first]) for pivot, first in zip(pivots, families) if pivots[first] is not pivot)
     for place, (member, home) in enumerate(zip(members, homes)):
         yield from (_edge(member, pivots[first]) for first in set(families[linked[place]]))
         sides: dict[int, int] = {}
         if member.side & divided:
-            sides[cores[home] if linked[place, home] else rims[home]] = divided
+            sides[int((cores if in_core[place] else rims)[home])] = divided
         if member.side & ~divided:
-            for cell in np.flatnonzero(in_window[place]):
-                settled = connected[place, cell] or spec.count_links
-                for region in (rims[cell],) if settled else (rims[cell], cores[cell]):
-                    sides[region] = sides.get(region, 0) | _BOTH & ~divided
+            for region in [*rims[in_window[place]].tolist(), *cores[visits_core[place]].tolist()]:
+                sides[region] = sides.get(region, 0) | _BOTH & ~divided
         for region, side in sides.items():
             yield member.node, None, None, region, side, member.weight, member.shingles
 

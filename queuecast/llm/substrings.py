@@ -166,7 +166,7 @@ def _alike_paragraphs(paragraphs: DataFrame, rows: DataFrame, spec: PassageSpec)
     schema = "region long, node long, shingles array<long>"
     sets = map_batches(rows.join(wanted, "key").select("text", "wanted"), partial(_paragraph_sets, spec), schema)
     sets = stage(sets.dropDuplicates(["node"]).withColumn("weight", F.lit(1).cast("long")))
-    edges, _ = join_regions(sets, JoinSpec(spec.threshold))
+    edges, _ = join_regions(sets, JoinSpec(spec.threshold), screen=True)
     return connected_components(edges, contract=True)
 
 

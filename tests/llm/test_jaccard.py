@@ -48,6 +48,23 @@ def test_regions_lose_no_link_however_deep_they_are_divided(spark, count_links):
         assert dict(counts.groupBy("node").sum("links").collect()) == expected
 
 
+@pytest.mark.parametrize("count_links", [False, True])
+def test_screening_loses_no_link_among_edited_copies(spark, count_links):
+    draw = random.Random(3)
+    sets = {0: set(range(45))}
+    for node in range(1, 90):
+        kept = draw.sample(range(45), 45 - node % 9)
+        sets[node] = {*kept, *range(100 * node, 100 * node + node % 13)}
+    rows = [(0, node, 1, sorted(members)) for node, members in sets.items()]
+    table = stage(spark.createDataFrame(rows, "region long, node long, weight long, shingles array<long>"))
+    edges, counts = join_regions(table, JoinSpec(0.8, count_links, region_sets=24), screen=True)
+    links = links_of(sets, 80)
+    assert 1 < len(set(smallest_reached(sets, links).values())) < len(sets)
+    assert smallest_reached(sets, edges.collect()) == smallest_reached(sets, links)
+    if count_links:
+        assert dict(counts.groupBy("node").sum("links").collect()) == Counter(node for link in links for node in link)
+
+
 @pytest.mark.parametrize(("width", "percent"), [(5, 80), (1, 90)])
 def test_groups_and_links_around_the_threshold(spark, width, percent):
     bases = [prose(seed, size) for seed, size in enumerate([4, 9, 10, 14, 24, 50, 120, 300])]
