@@ -1,9 +1,10 @@
 """A hashed maximum-entropy language model with a class-factored softmax, trained on the whole corpus.
 
-``P(word | history) = P(class | history) * P(word | class)``. There are 256 classes of about equal mass, ranges of the
-vocabulary in spelling order, and a class is chosen by two softmaxes of 16. Their logits are the log of the unigram
-masses plus rows of one table, found by hashing the n-gram and skip features of the history. ``P(word | class)`` comes
-from smoothed counts. With a table of zeros the model is therefore the unigram model, which is returned as the base.
+``P(word | history) = P(class | history) * P(word | class, history)``. There are 256 classes of about equal mass, ranges
+of the vocabulary in spelling order. A word is a path through a tree of softmaxes of 16: two choose its class, and the
+others the digits of its hash. Their logits are the log of the unigram shares plus rows of one table, found by hashing
+the node with the n-gram and skip features of the history. Words whose hashes collide in a leaf divide it by their
+smoothed counts. With a table of zeros the model is therefore the unigram model, which is returned as the base.
 
 Tokens are the words, with A to Z in lower case, and one end token for each text.
 """
@@ -18,11 +19,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.llm.frames import Arrays, add_columns, map_batches, scratch_work, slices, unused_name
-from queuecast.llm.texts import Texts, distinct, list_array, offsets_of, ranges, run_sums
+from queuecast.llm.texts import Texts, combine, distinct, list_array, offsets_of, ranges, run_sums
 from queuecast.storage.folders import stage
 
 SMOOTHING = 0.1
@@ -30,8 +31,9 @@ SMOOTHING = 0.1
 _FAN = 16
 _CLASSES = _FAN * _FAN
 _END = 0
-_OWN_CONTEXTS = 1024
-_START_CONTEXT = _OWN_CONTEXTS + _CLASSES
+_START = 1
+_CLASS_LEVELS = 2
+_LEAST_TABLE_BITS = 17
 _BATCH_TOKENS = 8192
 _COUNT_SLICE_BYTES = 4 << 20
 #: A training task sends back up to a whole table, however little it read, so small partitions are merged to this size.
@@ -44,30 +46,65 @@ class MaxEntSpec:
     """Size and training of the model.
 
     Attributes:
-        table_bits: The feature table has two to the power of this many rows of 16 weights.
+        table_bits: The feature table has two to the power of this many rows of 16 weights. By default it has a weight
+            for every training token, as far as ``max_table_bits`` allows.
         head_words: Tokens that make up at least one in this many are broadcast, so there are never more than this.
-            The counts of all others stay in a table and are joined.
+            The counts of all others stay in a table and are joined. It does not change any score.
         rounds: Each round takes its share of the texts. Every task makes gradient steps on its own part, starting from
             the broadcast weights, and the changes are averaged by how often the task saw the row.
         learning_rate: A row's step is this, times its summed gradient, over ``prior`` plus the times it was seen.
+        max_table_bits: Every task holds the table and the tree, so neither grows by itself beyond about two to the
+            power of this many rows. More features and words then share a row or a leaf; none is left out.
     """
 
-    table_bits: int = 17
+    table_bits: int | None = None
     head_words: int = 1 << 22
     rounds: int = 2
     learning_rate: float = 4.0
     prior: float = 100.0
+    max_table_bits: int = 20
+
+
+@dataclass(frozen=True)
+class Tree:
+    """Gives every token a leaf, without a list of the vocabulary. ``boundaries`` are the spellings that end classes."""
+
+    boundaries: np.ndarray
+    levels: int
+
+    @property
+    def unseen(self) -> int:
+        """The leaf of unseen words, which have the last class to themselves."""
+        return _FAN**self.levels - 1
+
+    def classes(self, spellings: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.boundaries, spellings).astype(np.int32)
+
+    def leaves(self, tokens: np.ndarray, spellings: np.ndarray) -> np.ndarray:
+        per_class = _FAN ** (self.levels - _CLASS_LEVELS)
+        return self.classes(spellings) * per_class + (tokens & (per_class - 1)).astype(np.int32)
+
+    def path(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From the root down, the node above each leaf and the outcome that leads on. Nodes are numbered by level."""
+        node = np.zeros_like(leaves)
+        for below in reversed(range(self.levels)):
+            outcome = leaves // _FAN**below & (_FAN - 1)
+            yield node, outcome
+            node = node * _FAN + 1 + outcome
 
 
 @dataclass(frozen=True)
 class Parameters:
-    """What tasks need. Arrays by token follow ``head``, and end with an entry for all other tokens."""
+    """What tasks need. ``log_unigram`` follows ``head`` and ends with a 0.
+
+    ``forks`` has each node's row of ``bias``, the log shares of its outcomes, or 0 if the node leaves no choice.
+    """
 
     head: np.ndarray
     log_unigram: np.ndarray
-    classes: np.ndarray
-    contexts: np.ndarray
-    class_mass: np.ndarray
+    tree: Tree
+    forks: np.ndarray
+    bias: np.ndarray
     weights: np.ndarray
     seen: np.ndarray
 
@@ -75,33 +112,55 @@ class Parameters:
     def _index(self) -> pd.Index:
         return pd.Index(self.head)
 
-    @cached_property
-    def _bias(self) -> np.ndarray:
-        """Row 0 is for the first softmax, the others for the second after each of its outcomes."""
-        fine = self.class_mass.reshape(_FAN, _FAN)
-        return np.log(np.vstack([fine.sum(axis=1), fine]) + 1e-30).astype(np.float32)
-
     def places(self, tokens: np.ndarray) -> np.ndarray:
         """Each token's place in ``head``, or -1."""
         return self._index.get_indexer(tokens)
 
-    def decisions(self, places: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For both softmaxes of every token: its feature rows, the row of its bias and the right outcome."""
-        classes, contexts = self.classes[places], self.contexts[places]
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens of texts, the features of their histories, their leaves and the offsets of the texts."""
+        texts = Texts(column, lower=True)
+        words = texts.words
+        tokens = np.insert(texts.hashes(words).view(np.int64), words.offsets[1:], _END)
+        spellings = np.insert(_spellings(texts, words.starts, words.ends), words.offsets[1:], 0)
+        leaves, offsets = self.tree.leaves(tokens, spellings), words.offsets + np.arange(len(words.offsets))
+        classes = leaves // _FAN ** (self.tree.levels - _CLASS_LEVELS)
         position = ranges(np.zeros(len(offsets) - 1, dtype=np.int64), np.diff(offsets))
 
         def back(values: np.ndarray, steps: int, start: int) -> np.ndarray:
             return np.where(position >= steps, np.roll(values, steps), start)
 
-        bigram, *skips = (back(contexts, steps, _START_CONTEXT) for steps in (1, 2, 3))
-        trigram = back(classes, 1, _CLASSES) * (_FAN + 1) + back(classes // _FAN, 2, _FAN)
-        features = np.stack([bigram, trigram, *skips]).astype(np.uint32) * 4 + np.arange(4, dtype=np.uint32)[:, None]
+        bigram, *skips = (back(tokens, steps, _START) for steps in (1, 2, 3))
+        class_trigram = back(classes, 1, _CLASSES) * (_FAN + 1) + back(classes // _FAN, 2, _FAN)
+        histories = (bigram, combine(skips[0], bigram), *skips, class_trigram)
+        features = [combine(np.array([kind]), history).astype(np.uint32) for kind, history in enumerate(histories)]
+        return tokens, np.stack(features), leaves, offsets
+
+    def decisions(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each level, the tokens that have a choice there, with their feature rows, bias rows and right outcomes.
+
+        The last feature, the classes of the history, only helps to choose the class.
+        """
         shift = 33 - len(self.weights).bit_length()
-        for node, outcome in ((np.zeros_like(classes), classes // _FAN), (1 + classes // _FAN, classes % _FAN)):
-            yield (features * (_FAN + 1) + node.astype(np.uint32)) * np.uint32(0x9E3779B1) >> shift, node, outcome
+        for level, (node, outcome) in enumerate(self.tree.path(leaves)):
+            choosing = np.flatnonzero(self.forks.take(node))
+            node, outcome = node[choosing], outcome[choosing]
+            rows = (features if level < _CLASS_LEVELS else features[:-1]).take(choosing, axis=1)
+            rows ^= node.astype(np.uint32) * np.uint32(0x85EBCA6B)
+            yield choosing, rows * np.uint32(0x9E3779B1) >> shift, self.forks.take(node), outcome
+
+    def lifts(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """The log10 of each leaf's probability after its history, over its unigram probability."""
+        lifts = np.zeros(len(leaves))
+        for choosing, rows, node, outcome in self.decisions(features, leaves):
+            for start in range(0, len(choosing), _BATCH_TOKENS):
+                part = slice(start, start + _BATCH_TOKENS)
+                chances = self.softmax(self.weights, rows[:, part], node[part])
+                right = chances[np.arange(len(chances)), outcome[part]].clip(min=1e-30)
+                lifts[choosing[part]] += np.log(right) - self.bias[node[part], outcome[part]]
+        return lifts / np.log(10)
 
     def softmax(self, weights: np.ndarray, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
-        logits = self._bias.take(node, axis=0)
+        logits = self.bias.take(node, axis=0)
         for feature in rows:
             logits += weights.take(feature, axis=0)
         np.exp(logits.clip(-80, 60, out=logits), out=logits)
@@ -129,7 +188,8 @@ def train_language_model(docs: DataFrame, spec: MaxEntSpec = MaxEntSpec(), text_
         n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         total_mass = n_tokens + SMOOTHING * (n_distinct + 1)
         in_head = F.col("count") >= n_tokens / spec.head_words
-        parameters = _unigram_parameters(counts.where(in_head).toArrow(), total_mass, spec)
+        tree = _tree(counts, n_distinct, spec)
+        parameters = _unigram_parameters(counts, in_head, tree, total_mass, _table_bits(n_tokens, spec))
         for turn in range(spec.rounds):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(spec.rounds)) == turn)
             tasks = max(spark.sparkContext.defaultParallelism, n_tokens // (spec.rounds * _TASK_TOKENS))
@@ -145,22 +205,24 @@ def score_texts(docs: DataFrame, model: LanguageModel, keep: Sequence[str], text
     """
     row, rare = unused_name("row"), unused_name("rare")
     shared = docs.sparkSession.sparkContext.broadcast(model.parameters)
-    schema = f"n_tokens long, n_known long, base_score double, score double, {rare} array<long>"
+    schema = f"n_tokens long, n_known long, base_score double, score double, {rare} array<struct<token:long, gain:double>>"
     with scratch_work(docs.sparkSession):
         heads = add_columns(docs, text_column, lambda texts: _score_head(shared.value, texts), schema, keep)
         heads = stage(heads.withColumn(row, F.monotonically_increasing_id()))
-        tokens = heads.select(row, F.explode(rare).alias("token")).join(model.rare, "token", "left")
+        tokens = heads.select(row, F.inline(rare)).join(model.rare, "token", "left")
         log_unigram = F.log10((F.coalesce("count", F.lit(0)) + SMOOTHING) / model.total_mass)
-        sums = F.struct(F.count("count").alias("known"), F.sum(log_unigram).alias("score"))
+        gain = F.when(F.col("count").isNotNull(), F.col("gain")).otherwise(0)
+        parts = {"n_known": F.count("count"), "base_score": F.sum(log_unigram), "score": F.sum(log_unigram + gain)}
+        sums = F.struct(*(part.alias(name) for name, part in parts.items()))
         scored = heads.drop(rare).join(tokens.groupBy(row).agg(sums.alias(rare)), row, "left")
-        known, score = (F.coalesce(F.col(rare)[part], F.lit(0)) for part in ("known", "score"))
-        whole = {"n_known": F.col("n_known") + known} | {name: F.col(name) + score for name in ("base_score", "score")}
+        whole = {name: F.col(name) + F.coalesce(F.col(rare)[name], F.lit(0)) for name in parts}
         return stage(scored.withColumns(whole).drop(row, rare), lasting=True)
 
 
-def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    offsets = texts.words.offsets
-    return np.insert(texts.hashes(texts.words).view(np.int64), offsets[1:], _END), offsets + np.arange(len(offsets))
+def _spellings(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Numbers that sort as the first four bytes of the words do."""
+    beyond = (8 * np.maximum(4 - (ends - starts), 0)).astype(np.uint32)
+    return (texts.eights[starts].astype(np.uint32).byteswap() >> beyond << beyond >> 1).astype(np.int32)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
@@ -169,24 +231,53 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         tokens, kinds = distinct(texts.hashes(texts.words))
         example = np.zeros(len(tokens), dtype=np.int64)
         example[kinds] = np.arange(len(kinds))
-        starts, ends = texts.words.starts[example], texts.words.ends[example]
-        beyond = (8 * np.maximum(4 - (ends - starts), 0)).astype(np.uint32)
-        spelling = texts.eights[starts].astype(np.uint32).byteswap() >> beyond << beyond
-        yield tokens, (spelling >> 1).astype(np.int32), np.bincount(kinds)
+        yield tokens, _spellings(texts, texts.words.starts[example], texts.words.ends[example]), np.bincount(kinds)
         yield [_END], [0], [len(texts)]
 
 
-def _unigram_parameters(head: pa.Table, total_mass: float, spec: MaxEntSpec) -> Parameters:
-    head = head.sort_by([("spelling", "ascending"), ("token", "ascending")])
-    mass = (head["count"].to_numpy() + SMOOTHING) / total_mass
-    classes = np.append((np.cumsum(mass) - mass / 2) / (mass.sum() or 1) * (_CLASSES - 1), _CLASSES - 1).astype(np.int32)
-    contexts = _OWN_CONTEXTS + classes
-    frequent = np.argsort(-mass, kind="stable")[:_OWN_CONTEXTS]
-    contexts[frequent] = np.arange(len(frequent))
-    class_mass = np.bincount(classes, np.append(mass, max(1 - mass.sum(), SMOOTHING / total_mass)), _CLASSES)
-    weights, seen = np.zeros((1 << spec.table_bits, _FAN), np.float32), np.zeros(1 << spec.table_bits, np.float32)
-    log_unigram = np.append(np.log10(mass), 0)
-    return Parameters(head["token"].to_numpy(), log_unigram, classes, contexts, class_mass, weights, seen)
+def _table_bits(n_tokens: int, spec: MaxEntSpec) -> int:
+    if spec.table_bits is not None:
+        return spec.table_bits
+    return min(max((n_tokens // _FAN).bit_length(), _LEAST_TABLE_BITS), spec.max_table_bits)
+
+
+def _tree(counts: DataFrame, n_distinct: int, spec: MaxEntSpec) -> Tree:
+    """Classes from the counts of all tokens, and levels enough for even one class to have a leaf per token."""
+    shares = [step / (_CLASSES - 1) for step in range(1, _CLASSES - 1)]
+    boundaries = counts.agg(F.percentile("spelling", shares, F.col("count"))).first()[0] or []
+    levels = min(_CLASS_LEVELS + (n_distinct.bit_length() + 3) // 4, spec.max_table_bits // 4 + 1)
+    return Tree(np.sort(np.array(boundaries).round().astype(np.int32)), max(levels, _CLASS_LEVELS + 1))
+
+
+def _forks(counts: DataFrame, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
+    """Number the nodes that have several outcomes from 1, and give each outcome's log share of their smoothed counts."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+        for batch in batches:
+            yield tree.leaves(batch["token"].to_numpy(), batch["spelling"].to_numpy()), batch["count"]
+
+    filled = map_batches(counts, place, "leaf int, count long").groupBy("leaf")
+    filled = filled.agg((F.sum("count") + SMOOTHING * F.count("*")).alias("mass")).toArrow()
+    leaves, mass = np.append(filled["leaf"].to_numpy(), np.int32(tree.unseen)), np.append(filled["mass"], SMOOTHING)
+    forks, biases = np.zeros((_FAN**tree.levels - 1) // (_FAN - 1), dtype=np.int32), [np.zeros((1, _FAN), np.float32)]
+    for node, outcome in tree.path(leaves):
+        branches, kinds = distinct(node * _FAN + outcome)
+        nodes, outcomes = np.divmod(branches, _FAN)
+        shares = np.bincount(kinds, mass) / np.bincount(node, mass)[nodes]
+        forking, first = np.flatnonzero(np.bincount(nodes) > 1), sum(map(len, biases))
+        forks[forking] = first + np.arange(len(forking))
+        kept = forks[nodes] > 0
+        biases.append(np.full((len(forking), _FAN), np.log(1e-30), dtype=np.float32))
+        biases[-1][forks[nodes[kept]] - first, outcomes[kept]] = np.log(shares[kept])
+    return forks, np.concatenate(biases)
+
+
+def _unigram_parameters(counts: DataFrame, in_head: Column, tree: Tree, total_mass: float, bits: int) -> Parameters:
+    forks, bias = _forks(counts, tree)
+    head = counts.where(in_head).select("token", "count").toArrow()
+    log_unigram = np.append(np.log10((head["count"].to_numpy() + SMOOTHING) / total_mass), 0)
+    weights, seen = np.zeros((1 << bits, _FAN), np.float32), np.zeros(1 << bits, np.float32)
+    return Parameters(head["token"].to_numpy(), log_unigram, tree, forks, bias, weights, seen)
 
 
 def _train_round(texts: DataFrame, parameters: Parameters, spec: MaxEntSpec) -> Parameters:
@@ -195,9 +286,10 @@ def _train_round(texts: DataFrame, parameters: Parameters, spec: MaxEntSpec) ->
     changes = map_batches(texts, partial(_descend, shared, spec), schema)
     averages = ((F.sum(F.col(name) * F.col("seen")) / F.sum("seen")).cast("float").alias(name) for name in _WEIGHTS)
     mixed = changes.groupBy("row").agg(F.avg("seen").alias("seen"), *averages).toArrow()
-    shared.unpersist()
+    shared.destroy()
     rows, weights, seen = mixed["row"].to_numpy(), parameters.weights.copy(), parameters.seen.copy()
-    weights[rows] += np.stack([mixed[name].to_numpy() for name in _WEIGHTS], axis=1)
+    for column, name in enumerate(_WEIGHTS):
+        weights[rows, column] += mixed[name].to_numpy()
     seen[rows] += mixed["seen"].to_numpy()
     return replace(parameters, weights=weights, seen=seen)
 
@@ -207,9 +299,9 @@ def _descend(shared: Broadcast[Parameters], spec: MaxEntSpec, batches: Iterator[
     start = shared.value
     weights, seen = start.weights.copy(), np.zeros_like(start.seen)
     for batch in slices(batches, "text"):
-        tokens, offsets = _tokens(Texts(batch.column("text"), lower=True))
-        steps = -(-len(tokens) // _BATCH_TOKENS)
-        for rows, node, outcome in start.decisions(start.places(tokens), offsets):
+        _, histories, leaves, _ = start.encode(batch.column("text"))
+        for choosing, rows, node, outcome in start.decisions(histories, leaves):
+            steps = -(-len(choosing) // _BATCH_TOKENS)
             for step in range(steps):
                 features = np.ascontiguousarray(rows[:, step::steps])
                 errors = start.softmax(weights, features, node[step::steps])
@@ -219,8 +311,10 @@ def _descend(shared: Broadcast[Parameters], spec: MaxEntSpec, batches: Iterator[
                 rate = spec.learning_rate / (spec.prior + start.seen[touched] + seen[touched])
                 gradient *= rate[:, None]
                 weights[touched] = weights.take(touched, axis=0) - gradient
-    changed = np.flatnonzero(seen)
-    yield changed.astype(np.int32), seen[changed], *np.ascontiguousarray((weights - start.weights)[changed].T)
+    for first in range(0, len(seen), _BATCH_TOKENS):
+        changed = first + np.flatnonzero(seen[first : first + _BATCH_TOKENS])
+        changes = weights[changed] - start.weights[changed]
+        yield changed.astype(np.int32), seen[changed], *np.ascontiguousarray(changes.T)
 
 
 def _sum_by_row(features: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -236,15 +330,16 @@ def _sum_by_row(features: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _score_head(model: Parameters, column: pa.Array) -> Arrays:
-    """All of both scores but the unigram terms of the tokens outside the head, which are listed for the join."""
-    tokens, offsets = _tokens(Texts(column, lower=True))
+    """All of both scores but the unigram terms of the tokens outside the head, which are listed for the join.
+
+    Only the join tells whether such a token was seen. It is scored as unseen, and listed with what it gains otherwise.
+    """
+    tokens, features, leaves, offsets = model.encode(column)
     places = model.places(tokens)
-    lift = -np.log10(model.class_mass[model.classes[places]])
-    for rows, node, outcome in model.decisions(places, offsets):
-        for start in range(0, len(tokens), _BATCH_TOKENS):
-            part = slice(start, start + _BATCH_TOKENS)
-            chances = model.softmax(model.weights, rows[:, part], node[part])
-            lift[part] += np.log10(chances[np.arange(len(chances)), outcome[part]].clip(min=1e-30))
+    outside = np.flatnonzero(places < 0)
+    lifts = model.lifts(features, np.where(places < 0, model.tree.unseen, leaves))
+    gains = model.lifts(features[:, outside], leaves[outside]) - lifts[outside]
     n_known, base = run_sums(places >= 0, offsets), run_sums(model.log_unigram[places], offsets)
-    rare = list_array(tokens[places < 0], offsets_of(np.diff(offsets) - n_known))
-    return np.diff(offsets), n_known, base, base + run_sums(lift, offsets), rare
+    rare = pa.StructArray.from_arrays([tokens[outside], gains], ["token", "gain"])
+    rare = list_array(rare, offsets_of(np.diff(offsets) - n_known))
+    return np.diff(offsets), n_known, base, base + run_sums(lifts, offsets), rare

@@ -1,6 +1,9 @@
 """The maximum-entropy language model."""
 
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,14 +35,34 @@ def test_it_learns_word_order_and_its_probabilities_sum_to_one(spark):
     assert in_order.base_score == pytest.approx(reversed_order.base_score)
     assert in_order.score > in_order.base_score > reversed_order.score
 
-    parameters, total = model.parameters, 0
-    for place in range(-1, len(parameters.head)):
-        places = np.array([1, 2, place])
-        chance = 1 if place < 0 else 10 ** parameters.log_unigram[place] / parameters.class_mass[parameters.classes[place]]
-        for rows, node, outcome in parameters.decisions(places, np.array([0, 3])):
-            chance *= parameters.softmax(parameters.weights, rows, node)[2, outcome[2]]
-        total += chance
-    assert total == pytest.approx(1, abs=1e-5)
+    parameters = model.parameters
+    tokens, features, leaves, offsets = parameters.encode(pa.array([f"two three {word}" for word in ["", *cycle, "unseen"]]))
+    third = offsets[:-1] + 2
+    places = parameters.places(tokens[third])
+    assert sorted(places) == list(range(-1, len(parameters.head)))
+    unigram = np.where(places < 0, maxent.SMOOTHING / model.total_mass, 10 ** parameters.log_unigram[places])
+    lifts = parameters.lifts(features[:, third], np.where(places < 0, parameters.tree.unseen, leaves[third]))
+    assert (unigram * 10**lifts).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_it_learns_collocations_of_less_frequent_words_that_are_spelled_alike(spark):
+    common = [f"common{n}" for n in range(1100)] * 70
+    random.Random(1).shuffle(common)
+    pairs = [f"pair{n}a pair{n}b" for n in range(20)]
+    docs = documents(spark, [" ".join(common[n::100]) for n in range(100)] + pairs * 60)
+    # Tasks average their changes, so with several the size of the lift would depend on the number of cores.
+    model = train_language_model(docs.repartition(1))
+    crossed = [f"pair{first}a pair{second}b" for first in range(20) for second in range(20)]
+    scores = score_texts(documents(spark, crossed), model, ["doc_id"]).orderBy("doc_id").toPandas()
+    np.testing.assert_allclose(scores.base_score, scores.base_score[0])
+    by_pair = scores.score.to_numpy().reshape(20, 20)
+    best_other = np.where(np.eye(20), -np.inf, by_pair).max(axis=1)
+    assert (by_pair.diagonal() > best_other + 0.3).all()
+
+
+def test_the_table_grows_with_the_corpus():
+    assert [maxent._table_bits(tokens, MaxEntSpec()) for tokens in (0, 4_000_000, 16_000_000)] == [17, 18, 20]
+    assert maxent._table_bits(10**9, MaxEntSpec(max_table_bits=30)) == 26
 
 
 def test_small_partitions_are_merged_for_training(spark, monkeypatch):
