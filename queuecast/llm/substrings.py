@@ -6,6 +6,7 @@ similarity, and each component of verified links stays only in its first documen
 A passage that is pasted into the middle of a paragraph, or that spans short ones, makes no paragraph alike. So every
 run of ``passage_words`` words counts as a paragraph too, with a single band: the least hash of its windows of
 ``min_words`` words. Overlapping runs mostly share that minimum, and a collision in it is an equal window.
+Such a window is only a seed: all windows around it are then compared too, so that a repeat is cut to its very ends.
 """
 
 from __future__ import annotations
@@ -35,13 +36,12 @@ from queuecast.llm.frames import (
 )
 from queuecast.llm.jaccard import shingle_sets
 from queuecast.llm.regions import JoinSpec, join_regions
-from queuecast.llm.texts import Texts, combine, list_array, mix, offsets_of, ranges, run_sums, shingle_hashes
+from queuecast.llm.texts import Texts, combine, list_array, mix, offsets_of, owners_of, ranges, run_sums, shingle_hashes
 from queuecast.storage.folders import stage
 
 _LAST_ID = 2**63 - 1
-_INDEX_SCHEMA = """
-    paragraphs array<struct<node:long, start:int, words:int, bands:array<long>>>,
-    windows array<struct<node:long, start:int>>"""
+_WINDOWS_SCHEMA = "windows array<struct<node:long, start:int>>"
+_INDEX_SCHEMA = f"paragraphs array<struct<node:long, start:int, words:int, bands:array<long>>>, {_WINDOWS_SCHEMA}"
 _ADDED = StructType([StructField(name, LongType()) for name in ("n_removed_passages", "n_removed_words", "n_kept_words")])
 
 
@@ -53,8 +53,7 @@ class PassageSpec:
         threshold: Paragraphs are alike from this Jaccard similarity of their shingles.
         recall: The chance that two paragraphs at the threshold collide; it sets the number of bands.
         min_words: Nothing shorter is removed, so that stock phrases and notices stay.
-        passage_words: An exact repeat of this length is found wherever it lies. At most ``passage_words - min_words``
-            of its words stay at either end.
+        passage_words: An exact repeat of this length is found wherever it lies, and removed whole.
     """
 
     shingle_words: int = 5
@@ -73,7 +72,7 @@ class PassageSpec:
 def repeated_passages(
     docs: DataFrame, spec: PassageSpec = PassageSpec(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``document_key`` and ``spans`` of each document with repeats: ranges of word numbers, which may overlap.
+    """``document_key`` and ``spans`` of each document with repeats: ascending ranges of word numbers.
 
     The first document is the one with the smallest integer id. Rows with equal ids do not count as repeating each other,
     and null ids come last. A to Z are compared in lower case.
@@ -85,10 +84,10 @@ def repeated_passages(
         paragraphs = index.select("rank", "key", F.inline("paragraphs"))
         classes = paragraphs.join(_alike_paragraphs(paragraphs, rows, spec), "node", "left")
         classes = classes.select("rank", "key", "start", "words", F.coalesce("component", "node").alias("node"))
-        windows = index.select("rank", "key", F.inline("windows"))
+        windows = _around_shared_seeds(index.select("rank", "key", F.inline("windows")), rows, spec)
         later = _later(classes, F.col("words")).union(_later(windows, F.lit(spec.min_words)))
         spans = later.groupBy(F.col("key").alias("document_key")).agg(F.collect_set("span").alias("spans"))
-        return stage(spans, lasting=True)
+        return stage(add_columns(spans, "spans", _merged, "spans array<struct<start:int, end:int>>"), lasting=True)
 
 
 def remove_repeated_passages(
@@ -150,12 +149,40 @@ def _windows(texts: Texts, words: np.ndarray, spec: PassageSpec) -> pa.Array:
     chosen = np.zeros(len(hashes), dtype=bool)
     if len(runs):
         chosen[runs + np.lib.stride_tricks.sliding_window_view(hashes, per_run).argmin(axis=1)[runs]] = True
+    return _chosen_windows(hashes, offsets, chosen)
+
+
+def _chosen_windows(hashes: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> pa.Array:
     places = np.flatnonzero(chosen)
     per_text = np.searchsorted(places, offsets)
     starts = (places - np.repeat(offsets[:-1], np.diff(per_text))).astype(np.int32)
     return list_array(pa.StructArray.from_arrays([hashes[places].view(np.int64), starts], ["node", "start"]), per_text)
 
 
+def _around_shared_seeds(seeds: DataFrame, rows: DataFrame, spec: PassageSpec) -> DataFrame:
+    """Every window that lies in one run of ``passage_words`` words with a seed that another document has too.
+
+    Equal runs have the same seed, so all copies of a repeat list all its windows, whichever document had the seed first.
+    """
+    shared = join_summary(seeds, _shared(seeds), "node").groupBy("key").agg(F.collect_set("start").alias("seeds"))
+    holders = rows.join(stage(shared), "key")
+    windows = map_batches(holders, partial(_windows_around, spec), f"rank long, key long, {_WINDOWS_SCHEMA}")
+    return stage(windows).select("rank", "key", F.inline("windows"))
+
+
+def _windows_around(spec: PassageSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+    reach = spec.passage_words - spec.min_words
+    for batch in slices(batches, "text"):
+        texts, seeds = Texts(batch.column("text"), lower=True), batch.column("seeds")
+        hashes, offsets = shingle_hashes(texts.hashes(texts.words), texts.words.offsets, spec.min_words)
+        owners = owners_of(offsets_of(seeds.value_lengths().to_numpy()))
+        places = offsets[owners] + seeds.flatten().to_numpy()
+        starts, ends = np.maximum(places - reach, offsets[owners]), np.minimum(places + reach + 1, offsets[owners + 1])
+        chosen = np.zeros(len(hashes), dtype=bool)
+        chosen[ranges(starts, ends - starts)] = True
+        yield batch.column("rank"), batch.column("key"), _chosen_windows(hashes, offsets, chosen)
+
+
 def _alike_paragraphs(paragraphs: DataFrame, rows: DataFrame, spec: PassageSpec) -> DataFrame:
     """The components of verified links. Collisions only gather paragraphs into regions, which are joined exactly."""
     bands = paragraphs.select("node", F.explode("bands").alias("band"))
@@ -180,14 +207,30 @@ def _paragraph_sets(spec: PassageSpec, batches: Iterator[pa.RecordBatch]) -> Ite
         yield regions, nodes, list_array(np.concatenate(sets), offsets_of([len(part) for part in sets]))
 
 
+def _shared(places: DataFrame) -> DataFrame:
+    """Each ``node`` that occurs in documents of several ranks, with the ``first`` of them."""
+    extent = places.groupBy("node").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+    return extent.where(F.col("first") < F.col("last")).drop("last")
+
+
 def _later(places: DataFrame, words: Column) -> DataFrame:
     """The places whose ``node`` also occurs in a document of a smaller rank."""
-    extent = places.groupBy("node").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-    shared = extent.where(F.col("first") < F.col("last")).drop("last")
-    later = join_summary(places, shared, "node").where(F.col("rank") > F.col("first"))
+    later = join_summary(places, _shared(places), "node").where(F.col("rank") > F.col("first"))
     return later.select("key", F.struct("start", (F.col("start") + words).alias("end")).alias("span"))
 
 
+def _merged(spans: pa.ListArray) -> Arrays:
+    """Each list's ranges in order, with those that overlap or touch made one."""
+    starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
+    offsets = offsets_of(spans.value_lengths().to_numpy())
+    base = owners_of(offsets) << 32
+    order = np.argsort(base + starts)
+    starts, ends = starts[order], ends[order]
+    firsts = np.flatnonzero(base + starts > np.append(-1, np.maximum.accumulate(base + ends)[:-1]))
+    merged = pa.StructArray.from_arrays([starts[firsts], np.maximum.reduceat(ends, firsts)], ["start", "end"])
+    return [list_array(merged, np.searchsorted(firsts, offsets))]
+
+
 def _cut(column: pa.Array, spans: pa.ListArray) -> Arrays:
     texts = Texts(column)
     words = texts.words

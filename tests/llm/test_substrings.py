@@ -34,10 +34,23 @@ def test_alike_paragraphs_and_pasted_passages_stay_only_in_their_first_document(
     assert (first.text, unlike.text) == (texts[0], texts[2])
     assert (alike.text, alike.n_removed_passages, alike.n_removed_words, alike.n_kept_words) == ("Intro.\nEnd.\n", 1, 48, 2)
     assert embedded.text.startswith(prose(6, 30)) and embedded.text.endswith(prose(7, 30))
-    assert 35 <= embedded.n_removed_words <= 50
+    assert embedded.n_removed_words == 50
     assert (copy.text, copy.n_kept_words) == ("", 0)
 
 
+def test_a_pasted_passage_is_cut_to_its_ends_whichever_document_has_it_first(spark):
+    def framed(number, passage):
+        return f"{prose(100 + number, 60)} before{number} {passage} after{number} {prose(200 + number, 60)}"
+
+    passages = [prose(seed, words) for seed, words in enumerate((50, 50, 57, 59, 130))]
+    beginnings = [" ".join(passage.split()[:45]) for passage in passages]
+    texts = [framed(number, passage) for number, passage in enumerate([*beginnings, *passages, *passages])]
+    rows = remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in rows[:5]] == texts[:5]
+    assert {row.n_removed_words for row in rows[5:10]} <= {0, 45}
+    assert [row.text for row in rows[10:]] == [framed(number, "").replace("  ", " ") for number in range(10, 15)]
+
+
 def test_no_long_repeat_is_left_and_clean_documents_are_untouched(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
     cut = {row.doc_id: row.text for row in cut_repeated_passages(spark, data_dir).collect()}
