@@ -15,8 +15,6 @@ from queuecast.llm.texts import Spans, Texts, mix, offsets_of
 
 #: The block size is the smallest power of two that is expected to cut a text into this many chunks or fewer.
 TARGET_CHUNKS = 64
-#: A signature has at most this many characters; the last one then stands for all the rest of the text.
-MAX_CHUNKS = 2 * TARGET_CHUNKS
 
 _ALPHABET = np.frombuffer((string.ascii_letters + string.digits + "+/").encode(), dtype=np.uint8)
 _WINDOW = 7
@@ -28,8 +26,8 @@ def add_fingerprint(
     """Add the column ``name``: ``<block size>:<signature>:<signature at twice the block size>``, without a shuffle.
 
     A chunk ends wherever a hash of the last seven bytes is a multiple of the block size, and gives one character of
-    the signature. Every byte of the text is in a chunk. Equal texts have equal fingerprints; that of a null or empty
-    text is ``2::``.
+    the signature. Every byte of the text is in a chunk and every boundary is kept, so a text that repeats itself can
+    have a long signature. Equal texts have equal fingerprints; that of a null or empty text is ``2::``.
 
     Args:
         keep: The columns to pass on; by default all.
@@ -70,8 +68,10 @@ def _fingerprints(column: pa.Array) -> Arrays:
         block = max(2, 1 << (max(end - start - 1, 0) // TARGET_CHUNKS).bit_length())
         windows = rolling[start : max(start, end - _WINDOW)]
         fine = np.flatnonzero(windows & (block - 1) == 0)
+        # A run of NUL bytes hashes to 0, and would end a chunk at every byte whatever the block size.
+        fine = fine[windows[fine] != 0]
         for triggers in (fine, fine[windows[fine] & block == 0]):
-            inner = triggers[: MAX_CHUNKS - 1] + start + _WINDOW
+            inner = triggers + start + _WINDOW
             cuts.append(np.concatenate([[start], inner, [end]]) if end > start else np.array([start]))
         blocks.append(block)
     offsets = offsets_of([len(cut) - 1 for cut in cuts])

@@ -1,8 +1,9 @@
 """Context-triggered piecewise hashing."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from queuecast.llm.fingerprints import MAX_CHUNKS, add_fingerprint, likeness
+from queuecast.llm.fingerprints import TARGET_CHUNKS, add_fingerprint, likeness
 from tests.llm.support import ODD_ROWS, documents, prose
 
 
@@ -27,9 +28,26 @@ def test_a_fingerprint_depends_on_its_whole_text_and_on_no_neighbour(spark):
     assert prints[0].fingerprint == prints[-1].fingerprint
 
 
+def test_an_edit_at_the_end_of_a_repetitive_text_is_seen(spark):
+    # Made up for the test: one phrase over and over, and the same with other words for its last quarter.
+    texts = [((prose(seed, 4) + " ") * 1000)[:8000] for seed in range(20)]
+    pairs = spark.createDataFrame([(text, text[:6000] + prose(20, 600)[:2000]) for text in texts], "text string, edited string")
+    prints = add_fingerprint(add_fingerprint(pairs), "edited", "other")
+    rows = prints.select(F.length(F.split("fingerprint", ":")[1]), likeness("fingerprint", "other")).collect()
+    assert all(near < 0.9 for _, near in rows)
+    finely_cut = [near for chunks, near in rows if chunks > 2 * TARGET_CHUNKS]
+    assert finely_cut and finely_cut == pytest.approx([0.75] * len(finely_cut), abs=0.05)
+
+
+def test_a_run_of_nul_bytes_is_one_chunk(spark):
+    # Made up for the test: a text of nothing but padding.
+    _, fine, coarse = add_fingerprint(documents(spark, ["\x00" * 8000])).first().fingerprint.split(":")
+    assert len(fine) == len(coarse) == 1
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     rows = add_fingerprint(odd_docs).withColumn("own", likeness("fingerprint", "fingerprint")).collect()
     assert len(rows) == len(ODD_ROWS)
-    assert all(row.own == 1 and len(row.fingerprint) <= 2 * MAX_CHUNKS + 12 for row in rows)
+    assert all(row.own == 1 and len(row.fingerprint) <= 4 * TARGET_CHUNKS + 12 for row in rows)
     assert {row.fingerprint for row in rows if not row.text} == {"2::"}
     assert add_fingerprint(no_docs).count() == 0
