@@ -90,6 +90,16 @@ def test_counts_outside_the_head_are_joined_exactly(spark):
     np.testing.assert_allclose(results[0].score, results[0].base_score, rtol=1e-6)
 
 
+def test_the_size_of_the_head_changes_no_trained_score(spark):
+    docs = documents(spark, [prose(seed, 80) for seed in range(20)])
+    results = []
+    for head_words in (30, 10**6):
+        model = train_language_model(docs.where("doc_id > 2"), MaxEntSpec(12, head_words))
+        results.append(score_texts(docs, model, ["doc_id"]).orderBy("doc_id").toPandas())
+    np.testing.assert_allclose(*results, rtol=1e-6)
+    assert (results[0].score > results[0].base_score + 1)[3:].all()
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     model = train_language_model(odd_docs, SMALL)
     rows = score_texts(odd_docs, model, odd_docs.columns).collect()
