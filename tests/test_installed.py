@@ -16,7 +16,7 @@ class Session:
     def __init__(self, profile_name):
         pass
 
-    def client(self, service, region_name, endpoint_url):
+    def client(self, service, region_name, endpoint_url, config):
         self.region = region_name
         return self
 
@@ -47,6 +47,8 @@ queuecast.publish(spark.sql("SELECT 'registered too' AS value"), queuecast.Queue
 
 def test_spark_finds_the_format_by_itself(tmp_path):
     (tmp_path / "boto3.py").write_text(SDK)
+    (tmp_path / "botocore").mkdir()
+    (tmp_path / "botocore" / "config.py").write_text("Config = dict")
     (tmp_path / "lines.txt").write_text("a\nb\nc\nd\n")
     installed = os.pathsep.join(map(str, [tmp_path, Path(queuecast.__file__).parent.parent]))
     command = [sys.executable, "-c", SCRIPT, str(tmp_path / "lines.txt")]
