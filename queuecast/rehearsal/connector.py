@@ -15,13 +15,16 @@ from urllib.parse import quote, unquote
 
 import pyarrow.parquet as pq
 
-from queuecast.rehearsal.journal import Journal, open_folder
+from queuecast.rehearsal.journal import Journal
 from queuecast.sink.connector import Caller
-from queuecast.sink.messages import Entry, entry_bytes, text_bytes
+from queuecast.sink.messages import LABEL_SEPARATOR, Entry, entry_bytes, text_bytes
+from queuecast.storage.folders import open_folder
 
 OWN_ACCOUNT = "000000000001"
 
 _URL_PREFIX = "rehearsal://"
+_BEFORE_TAKING, _AFTER_TAKING = 0, 1
+_THROTTLED = ("Throttled", "slow down", False)
 _BAD_CHARACTER = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
 
 
@@ -32,26 +35,34 @@ class Behaviour:
     Attributes:
         queues: The only queues that exist, as (name, region, owner account, queue id).
         catalogue: In place of ``queues``, the URI of a Parquet table of them, which each task reads.
+        unreachable: The names of queues whose lookup gets no connection.
         max_body_bytes: Reject longer bodies, one by one.
         checks_content: Reject empty bodies and control characters other than tab, LF and CR.
         max_request_bytes: Refuse a larger request as a whole.
         outage_request_no: Refuse this request of each sender's first attempt.
         lost_reply_request_no: Accept this request of each sender, then drop the connection.
+        dropped_connection_modulus: Drop the connection by the bytes of a request's bodies modulo this number: at 0
+            before the queue takes the request, at 1 after.
         throttled_request_every: Throttle every entry of each n-th request.
         throttled_attempts_modulus: Throttle a message in its first k attempts, k being its body's
             bytes modulo this number.
+        throttled_once_modulus: Throttle the first offer of a message whose body's bytes modulo this number are 1.
+            Messages are told apart by their labels.
         reply_ms: Take this long to answer each request.
     """
 
     queues: tuple[tuple[str, str, str, int], ...] | None = None
     catalogue: str | None = None
+    unreachable: tuple[str, ...] = ()
     max_body_bytes: int | None = None
     checks_content: bool = False
     max_request_bytes: int | None = None
     outage_request_no: int | None = None
     lost_reply_request_no: int | None = None
+    dropped_connection_modulus: int | None = None
     throttled_request_every: int | None = None
     throttled_attempts_modulus: int | None = None
+    throttled_once_modulus: int | None = None
     reply_ms: float = 0
 
     def queue_ids(self) -> dict[tuple[str, str, str], int] | None:
@@ -62,6 +73,15 @@ class Behaviour:
             queues = zip(*pq.read_table(folder, filesystem=files).to_pydict().values())
         return None if queues is None else {tuple(queue[:3]): queue[3] for queue in queues}
 
+    def connection_loss(self, entries: list[Entry], request_no: int) -> int | None:
+        """When the connection drops during this request, if it does."""
+        if request_no == self.lost_reply_request_no:
+            return _AFTER_TAKING
+        if self.dropped_connection_modulus:
+            remainder = sum(text_bytes(entry["MessageBody"]) for entry in entries) % self.dropped_connection_modulus
+            return remainder if remainder in (_BEFORE_TAKING, _AFTER_TAKING) else None
+        return None
+
     def refusal(self, entries: list[Entry], request_no: int, attempt: int) -> tuple[str, str, int] | None:
         """Error code, reason and HTTP status if the request is refused as a whole."""
         if self.max_request_bytes and sum(map(entry_bytes, entries)) > self.max_request_bytes:
@@ -79,9 +99,9 @@ class Behaviour:
         if self.checks_content and _BAD_CHARACTER.search(body):
             return "BadCharacter", "bad character", True
         if self.throttled_request_every and (request_no + 1) % self.throttled_request_every == 0:
-            return "Throttled", "slow down", False
+            return _THROTTLED
         if self.throttled_attempts_modulus and attempt < text_bytes(body) % self.throttled_attempts_modulus:
-            return "Throttled", "slow down", False
+            return _THROTTLED
         return None
 
 
@@ -130,6 +150,7 @@ class RecordingClient:
             "client_endpoint": endpoint,
         }
         self._addresses: dict[str, dict[str, Any]] = {}
+        self._throttled_labels: set[str] = set()
 
     def get_queue_url(self, QueueName: str, QueueOwnerAWSAccountId: str | None = None) -> dict[str, Any]:
         queue = (QueueName, self._connection["client_region"], QueueOwnerAWSAccountId or OWN_ACCOUNT)
@@ -137,6 +158,8 @@ class RecordingClient:
         call = self._address(url) | {"lookup_owner": QueueOwnerAWSAccountId}
         with self._connector.lock:
             self._connector.journal.add_lookup(call, self._connector.now())
+        if QueueName in self._connector.behaviour.unreachable:
+            raise ConnectionRefusedError(f"queue {QueueName!r} cannot be reached")
         if self._connector.queue_ids is not None and queue not in self._connector.queue_ids:
             raise ServiceAnswer("QueueDoesNotExist", f"there is no queue {QueueName!r}")
         return {"QueueUrl": url}
@@ -145,15 +168,20 @@ class RecordingClient:
         behaviour, attempt = self._connector.behaviour, self._caller.attempt
         with self._connector.lock:
             request_no, self._next_request_no = self._next_request_no, self._next_request_no + 1
+            loss = behaviour.connection_loss(Entries, request_no)
+            if loss == _BEFORE_TAKING:
+                raise ConnectionResetError("the connection was lost before the request arrived")
             refusal = behaviour.refusal(Entries, request_no, attempt)
             errors = [refusal or behaviour.rejection(entry["MessageBody"], request_no, attempt) for entry in Entries]
+            if behaviour.throttled_once_modulus:
+                errors = [error or self._throttling(entry) for entry, error in zip(Entries, errors)]
             codes = [error and error[0] for error in errors]
             self._connector.journal.add_request(self._address(QueueUrl), self._connector.now(), request_no, Entries, codes)
         if behaviour.reply_ms:
             time.sleep(behaviour.reply_ms / 1000)
         if refusal:
             raise ServiceAnswer(*refusal)
-        if request_no == behaviour.lost_reply_request_no:
+        if loss == _AFTER_TAKING:
             raise ConnectionResetError("the connection was lost before the reply came")
         failed = [
             {"Id": entry["Id"], "Code": error[0], "Message": error[1], "SenderFault": error[2]}
@@ -162,6 +190,13 @@ class RecordingClient:
         ]
         return {"Failed": failed}
 
+    def _throttling(self, entry: Entry) -> tuple[str, str, bool] | None:
+        if text_bytes(entry["MessageBody"]) % self._connector.behaviour.throttled_once_modulus != 1:
+            return None
+        label = entry["Id"].rpartition(LABEL_SEPARATOR)[2]
+        self._throttled_labels ^= {label}
+        return _THROTTLED if label in self._throttled_labels else None
+
     def _address(self, url: str) -> dict[str, Any]:
         if url not in self._addresses:
             queue = tuple(map(unquote, url.removeprefix(_URL_PREFIX).split("/")))

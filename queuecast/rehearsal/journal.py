@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 
 from queuecast.sink.messages import Entry
+from queuecast.storage.folders import open_folder
 
 _CALLER = pa.schema(
     {
@@ -63,11 +62,6 @@ _LOOKUP_ROW: Entry = {}
 _NO_REQUEST = -1
 
 
-def open_folder(uri: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path of a folder that Spark has named."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
 class Journal:
     """Buffers the calls of one task and makes them visible, as one file, when the task ends.
 

@@ -89,6 +89,11 @@ def attribute_values() -> Column:
     return F.transform_values("attributes", lambda _, typed: typed["string_value"])
 
 
+def arrival() -> Column:
+    """A value that sorts recorded entries in the order in which they reached the queue."""
+    return F.struct(*_ARRIVAL_ORDER)
+
+
 def with_send_rank(messages: DataFrame, *columns: str) -> DataFrame:
     """Queue, group and ``columns`` of recorded messages, with each one's place of arrival in its group, from 1."""
     group = ["queue_name", "group_id"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,12 +10,15 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _passing_stages: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("passing_stages", default=None)
 
 
@@ -36,7 +40,9 @@ def stage(rows: DataFrame, partition_by: str | None = None, lasting: bool = Fals
     if not lasting and (passing := _passing_stages.get()) is not None:
         passing.append((spark, folder))
     rows.write.parquet(folder, mode="append", partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _stage_folders[stored] = folder
+    return stored
 
 
 def stage_measuring(rows: DataFrame, *aggregates: Column, keep: Column | None = None) -> tuple[Any, ...]:
@@ -51,6 +57,13 @@ def stage_measuring(rows: DataFrame, *aggregates: Column, keep: Column | None =
     return stored, *(seen.get[str(place)] for place in range(len(aggregates)))
 
 
+def discard(*stored: DataFrame) -> None:
+    """Remove copies that ``stage`` has returned, once their last reader is done. Other DataFrames are left alone."""
+    for rows in stored:
+        if folder := _stage_folders.pop(rows, None):
+            remove_own_folder(rows.sparkSession, folder)
+
+
 @contextmanager
 def passing_stages() -> Iterator[None]:
     """Remove what ``stage`` stores inside this block when it ends, so that a long-running job piles nothing up.
@@ -80,6 +93,11 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a folder that Spark has named."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a small new file; fails if ``path`` exists."""
     file_system, location = _resolve(spark, path)
@@ -90,6 +108,16 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _resolve(spark, pattern)

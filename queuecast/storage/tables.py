@@ -9,18 +9,20 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from queuecast.storage.folders import create_file, make_folder, matching_paths, remove_own_folder
+from queuecast.storage.folders import create_file, make_folder, matching_paths, read_file, remove_own_folder
 
 COMMIT_NO = "commit_no"
 DELETED = "deleted"
 BUCKET = "key_bucket"
 
 _MARKER = "_COMMITTED"
+_NOTE = "_NOTE"
 _COMMIT_PATH = re.compile(rf"(?P<folder>.*/{COMMIT_NO}=(?P<number>\d+)/write_id=\w+)/{_MARKER}")
 
 
@@ -42,16 +44,26 @@ class CommitTable:
         """Whether this commit exists. It takes no longer as the table grows."""
         return bool(self._markers(number))
 
-    def commit(self, rows: DataFrame, number: int | None = None) -> int:
-        """Add ``rows`` as commit ``number``, by default the next. Does nothing if that commit exists."""
+    def commit(self, rows: DataFrame, number: int | None = None, note: str | None = None) -> int:
+        """Add ``rows`` as commit ``number``, by default the next. Does nothing if that commit exists.
+
+        Args:
+            note: A short text to keep with the commit.
+        """
         number = max(self.commits(), default=-1) + 1 if number is None else number
         if not self.has_commit(number):
             folder = f"{self.path}/{COMMIT_NO}={number}/write_id={uuid.uuid4().hex}"
             rows.select(self.schema.names).write.parquet(folder, partitionBy=self._partition_by)
+            if note is not None:
+                create_file(self.spark, f"{folder}/{_NOTE}", note.encode())
             create_file(self.spark, f"{folder}/{_MARKER}")
             self._written[number] = folder
         return number
 
+    def note(self, number: int) -> str:
+        """The note of a commit that was made with one."""
+        return read_file(self.spark, self._markers(number)[0].removesuffix(_MARKER) + _NOTE).decode()
+
     def drop_own_commits(self, up_to: int) -> None:
         """Remove the commits up to this number that this very object wrote. Those of earlier runs stay."""
         for number in [number for number in self._written if number <= up_to]:
@@ -71,6 +83,54 @@ class CommitTable:
         return matching_paths(self.spark, f"{self.path}/{COMMIT_NO}={number}/write_id=*/{_MARKER}")
 
 
+class Snapshot(NamedTuple):
+    """The rows of a ``RewritableTable`` at one moment, and the number of the last append among them."""
+
+    rows: DataFrame
+    last_append: int
+
+
+class RewritableTable:
+    """A table without a key, to which one job appends rows while another takes rows out. Repeated rows stay as they are.
+
+    Rows are taken out by storing what is left of a snapshot. That rewrite stands for all that the snapshot held, so
+    rows appended in the meantime are not touched, and a rewrite that stops midway changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self._appends = CommitTable(spark, f"{path}/appends", schema)
+        self._rewrites = CommitTable(spark, f"{path}/rewrites", schema)
+        self.spark, self.schema = spark, self._appends.schema
+
+    def append(self, rows: DataFrame) -> None:
+        _, covered = self._last_rewrite()
+        self._appends.commit(rows, max([covered, *self._appends.commits()]) + 1)
+
+    def snapshot(self) -> Snapshot:
+        rewrite, covered = self._last_rewrite()
+        appends = [number for number in self._appends.commits() if number > covered]
+        rows = self._rewrites.read(rewrite).unionByName(self._appends.read(appends))
+        return Snapshot(rows.drop(COMMIT_NO), max(appends, default=covered))
+
+    def read(self) -> DataFrame:
+        return self.snapshot().rows
+
+    def rewrite(self, snapshot: Snapshot, remaining: DataFrame) -> None:
+        """Put ``remaining`` in the place of the rows of ``snapshot``."""
+        self._rewrites.commit(remaining, note=str(snapshot.last_append))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new snapshot reads. Their owner may remove them once older readers are done."""
+        rewrite, covered = self._last_rewrite()
+        appends = [folder for number, folder in self._appends.commits().items() if number <= covered]
+        return appends + [folder for number, folder in self._rewrites.commits().items() if number not in rewrite]
+
+    def _last_rewrite(self) -> tuple[list[int], int]:
+        """Its number, if there is one, and the last append that it stands for."""
+        last = sorted(self._rewrites.commits())[-1:]
+        return last, int(self._rewrites.note(*last)) if last else -1
+
+
 class KeyedTable:
     """A table with one row per key, kept up to date by upserts.
 
