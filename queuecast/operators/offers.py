@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from queuecast.operators.runs import key_runs
 from queuecast.session import register
-from queuecast.sink.channel import Channel, Rejection
+from queuecast.sink.channel import Channel, Outcome, Rejection, outcomes_of
 from queuecast.sink.connector import Caller, Connector, connect
 from queuecast.sink.errors import LookupFailed, NoReply, ServiceError, WriteRefused
 from queuecast.sink.messages import BODY, Entry, MessageColumns
@@ -43,8 +43,6 @@ NO_REPLY = NoReply.code
 
 _OF_THE_REQUEST = pa.struct(map(REPLY.field, ["task_id", "attempt", "request_no", "sent_at", "duration_ms", "splits"]))
 _OUTCOME = pa.struct(map(REPLY.field, ["accepted", "error_code", "sender_fault"]))
-_ACCEPTED = (True, None, None)
-_IN_DOUBT = (None, NO_REPLY, None)
 
 
 def offer(
@@ -148,21 +146,15 @@ class _ReplyLog:
         self._requests: list[tuple] = []
         self._sizes: list[int] = []
         self._entry_ids: list[str] = []
-        self._entry_outcomes: list[tuple] = []
+        self._entry_outcomes: list[Outcome] = []
 
-    def _outcomes(self, entries: list[Entry]) -> list[tuple] | None:
-        """Accepted, error code and sender fault for each entry; None if the request is to be halved."""
+    def _outcomes(self, entries: list[Entry]) -> list[Outcome] | None:
+        """The outcome of each entry; None if the request is to be halved."""
         if isinstance(self._channel, LookupFailed):
-            return [(False, self._channel.code, self._channel.sender_fault)] * len(entries)
+            return outcomes_of(entries, self._channel)
         try:
-            rejections = self._channel.send(entries)
-        except ServiceError as refusal:
-            if self._halve_refused and len(entries) > 1 and refusal.code.endswith("RequestTooLong"):
+            return outcomes_of(entries, self._channel.send(entries))
+        except (ServiceError, NoReply) as failure:
+            if self._halve_refused and len(entries) > 1 and failure.code.endswith("RequestTooLong"):
                 return None
-            return [(False, refusal.code, refusal.sender_fault)] * len(entries)
-        except NoReply:
-            return [_IN_DOUBT] * len(entries)
-        if not rejections:
-            return [_ACCEPTED] * len(entries)
-        found = (rejections.get(entry["Id"]) for entry in entries)
-        return [(False, why.code, why.sender_fault) if why else _ACCEPTED for why in found]
+            return outcomes_of(entries, failure)

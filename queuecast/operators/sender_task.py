@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Executor, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,9 +23,11 @@ from queuecast.session import register
 from queuecast.sink.channel import Channel
 from queuecast.sink.connector import Caller, Connector, connect
 from queuecast.sink.errors import NullInMessage, SendFailure
+from queuecast.sink.logged import LoggedChannel, task_id
 from queuecast.sink.messages import Entry, MessageColumns, texts
 from queuecast.sink.options import QueueOptions
 from queuecast.sink.sender import OverlappingSender, Progress, Sender
+from queuecast.sources.tables import SCHEMAS
 
 RECEIPT = """
     attempt int, queue_url string, rows long, requests long, delivered long, dropped int,
@@ -34,6 +37,8 @@ RECEIPT = """
 WANTED = "_wanted"
 # What a sender that is not on its last leg yields in place of a receipt, and what leads its next leg.
 HANDOVER = "_handover"
+# Rows of the send log, which a sender that keeps one yields beside its receipt.
+LOGGED = "_logged"
 
 
 @dataclass(frozen=True)
@@ -43,6 +48,7 @@ class SenderTask:
     Attributes:
         goes_on: A sender notes its first failure and still offers all its other rows. Else it stops there.
         interleaved: The rows of senders are mixed, so all senders of a task stay open until it ends.
+        logged_run: If set, senders log every entry that they offer, under task ids that derive from this text.
     """
 
     options: QueueOptions
@@ -53,6 +59,7 @@ class SenderTask:
     attempt: int = 0
     goes_on: bool = False
     interleaved: bool = False
+    logged_run: str | None = None
 
     @classmethod
     def plan(
@@ -68,6 +75,11 @@ class SenderTask:
         schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(f"{RECEIPT}, {HANDOVER} string")])
         return cls(options, MessageColumns.bind(rows.schema, options), keys, list(own_options), schema)
 
+    def with_log(self) -> SenderTask:
+        """The same task, with senders that yield ``LOGGED`` and name their ``task_id`` in their receipt."""
+        added = StructType.fromDDL(f"task_id long, {LOGGED} array<struct<{SCHEMAS['send_log']}>>")
+        return replace(self, schema=StructType([*self.schema, *added]), logged_run=uuid.uuid4().hex)
+
     def select(self, rows: DataFrame, where: Column | None, order: Sequence[str] = ()) -> DataFrame:
         """The columns that senders need, so that no others are read or shuffled."""
         wanted = F.lit(True) if where is None else where
@@ -100,21 +112,21 @@ class SenderTask:
                 earlier = [_Receipt(**json.loads(text)) for text in handovers[start:stop] if text]
                 if key not in senders:
                     if senders and not self.interleaved:
-                        receipts.append(senders.popitem()[1].finish())
+                        receipts += senders.popitem()[1].finish()
                     senders[key] = self._start(connector, threads, key, earlier[0] if earlier else _Receipt())
                 current = senders[key]
                 for receipt in earlier:
                     current.take_over(receipt)
                 current.send(list(compress(entries[start:stop], wanted[start:stop])))
                 current.on_last_leg = batch[LAST_LEG][stop - 1].as_py()
-            yield receipts
-        yield [sender.finish() for sender in senders.values()]
+            yield receipts + [row for sender in senders.values() for row in sender.logged()]
+        yield [row for sender in senders.values() for row in sender.finish()]
 
     def _start(self, connector: Connector, threads: Executor, key: Key, earlier: _Receipt) -> _KeyedSender:
         own = {name: value for name, value in key if name in self.own_options}
         options = replace(self.options, **own) if own else self.options
         caller = Caller(key, self.attempt, earlier.requests)
-        return _KeyedSender(connector, threads, options, caller, earlier, self.goes_on)
+        return _KeyedSender(connector, threads, options, caller, earlier, self.goes_on, self.logged_run)
 
 
 def counting_handover() -> Column:
@@ -151,6 +163,7 @@ class _KeyedSender:
         caller: Caller,
         earlier: _Receipt,
         goes_on: bool,
+        logged_run: str | None,
     ):
         self.key = caller.sender
         self.on_last_leg = True
@@ -158,9 +171,14 @@ class _KeyedSender:
         self._goes_on = goes_on
         self._receipt = receipt = _Receipt(queue_url=earlier.queue_url)
         self._sender: Sender | None = None
+        self._task_id = logged_run and task_id(logged_run, caller)
+        self._log: list[tuple] = []
         if not earlier.failure or goes_on and earlier.queue_url:
             with self._noting_failure():
-                channel = Channel(connector, options, caller, earlier.queue_url)
+                if logged_run:
+                    channel = LoggedChannel(connector, options, caller, earlier.queue_url, self._task_id, self._log)
+                else:
+                    channel = Channel(connector, options, caller, earlier.queue_url)
                 receipt.queue_url = channel.url
                 if options.requests_in_flight > 1:
                     self._sender = OverlappingSender(channel, options, threads, receipt)
@@ -183,7 +201,13 @@ class _KeyedSender:
         self._receipt.rows += len(entries)
         self._add(entries)
 
-    def finish(self) -> dict[str, Any]:
+    def logged(self) -> list[dict[str, Any]]:
+        """A row with the entries that were offered since the last call, if there are any."""
+        entries, self._log[:] = self._log[:], []
+        return [dict(self.key) | {LOGGED: entries}] if entries else []
+
+    def finish(self) -> list[dict[str, Any]]:
+        """The rest of the log, and the receipt or handover. A handover names a failure only if that ended the sender."""
         receipt = self._receipt
         if self._sender:
             self._sender.on_failure = self._note
@@ -193,8 +217,10 @@ class _KeyedSender:
         if self._has_stopped:
             receipt.dropped, receipt.waiting = receipt.dropped + len(receipt.waiting), []
         if not self.on_last_leg:
-            return dict(self.key) | {HANDOVER: json.dumps(vars(receipt)), "failure": receipt.failure}
-        return dict(self.key) | vars(receipt) | {"attempt": self._attempt}
+            last = {HANDOVER: json.dumps(vars(receipt)), "failure": receipt.failure if self._has_stopped else None}
+        else:
+            last = vars(receipt) | {"attempt": self._attempt, "task_id": self._task_id}
+        return [*self.logged(), dict(self.key) | last]
 
     @property
     def _has_stopped(self) -> bool:

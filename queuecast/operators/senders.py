@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from queuecast.operators.groups import LAST_LEG, LEG, LEGS, LargeGroups, OrderedGroups
 from queuecast.operators.joins import lookup
-from queuecast.operators.sender_task import HANDOVER, SenderTask, counting_handover
+from queuecast.operators.sender_task import HANDOVER, LOGGED, SenderTask, counting_handover
 from queuecast.operators.sizes import sender_tasks
 from queuecast.sink.errors import SendFailure, WriteRefused
 from queuecast.sink.messages import BODY
@@ -39,6 +39,7 @@ def send_groups(
     own_options: Sequence[str] = (),
     where: Column | None = None,
     max_attempts: int = 1,
+    log_path: str | None = None,
 ) -> DataFrame:
     """Send ``rows`` with one sender per value of the ``senders`` columns, and return their receipts.
 
@@ -55,14 +56,19 @@ def send_groups(
         where: Send only these rows. A sender without any still looks its queue up and hands in a receipt.
         max_attempts: A failed sender starts again from its first row, up to this many times in all. The rows
             of failed senders are stored, so further attempts do not read the source again.
+        log_path: Append every entry offered, with its reply, to the send log there, leg by leg. As the log tells what
+            is still owed, senders then go on after a failure even if they have an ``order``. Receipts gain the
+            ``task_id`` under which the sender is logged.
     """
     if max_attempts < 1:
         raise ValueError("A sender needs at least one attempt")
-    if order and options.requests_in_flight > 1:
+    if (order or log_path) and options.requests_in_flight > 1:
         raise WriteRefused("Senders keep their order only if requestsInFlight is 1")
     task = replace(SenderTask.plan(rows, options, senders, own_options), goes_on=not order)
+    if log_path:
+        task = replace(task.with_log(), goes_on=True)
     messages = task.select(rows, where, order)
-    receipts = _send_once(task, messages, order)
+    receipts = _send_once(task, messages, order, log_path)
     succeeded: list[DataFrame] = []
     for attempt in range(1, max_attempts):
         failed = failures(receipts).select(task.keys)
@@ -70,7 +76,7 @@ def send_groups(
             break
         succeeded.append(receipts.where(F.isnull("failure")))
         messages = stage(lookup(messages, failed, task.keys, "left_semi"))
-        receipts = _send_once(replace(task, attempt=attempt), messages, order)
+        receipts = _send_once(replace(task, attempt=attempt), messages, order, log_path)
     return reduce(DataFrame.unionByName, succeeded, receipts)
 
 
@@ -114,8 +120,9 @@ def raise_on_failure(receipts: DataFrame) -> DataFrame:
 class _Attempt:
     """One attempt of the senders of ``messages``, as a series of Spark jobs that store their receipts."""
 
-    def __init__(self, task: SenderTask, messages: DataFrame):
+    def __init__(self, task: SenderTask, messages: DataFrame, log_path: str | None):
         self._task = task
+        self._log_path = log_path
         self.tasks = sender_tasks(messages)
         self._no_messages = messages.limit(0)
         self._reader = messages.sparkSession.read.schema(task.schema).option("recursiveFileLookup", True)
@@ -141,18 +148,21 @@ class _Attempt:
         self._last_step = Observation()
         can_go_on = F.count_if(F.isnotnull(HANDOVER) & F.isnull("failure")).alias("can_go_on")
         self._task.run(arranged).observe(self._last_step, can_go_on).write.parquet(f"{self._folder}/{self._steps}")
-        return self._reader.parquet(f"{self._folder}/{self._steps}").where(F.isnotnull(HANDOVER)).select(*keys, HANDOVER)
+        yielded = self._reader.parquet(f"{self._folder}/{self._steps}")
+        if self._log_path:
+            yielded.select(F.inline(LOGGED)).write.parquet(self._log_path, mode="append")
+        return yielded.where(F.isnotnull(HANDOVER)).select(*keys, HANDOVER)
 
     def has_given_up(self) -> bool:
-        """Whether all senders that the last step left unfinished have failed."""
+        """Whether all senders that the last step left unfinished have stopped."""
         return not self._last_step.get["can_go_on"]
 
     def receipts(self) -> DataFrame:
-        return self._reader.parquet(self._folder).where(F.isnull(HANDOVER)).drop(HANDOVER)
+        return self._reader.parquet(self._folder).where(F.isnotnull("attempt")).drop(HANDOVER, LOGGED)
 
 
-def _send_once(task: SenderTask, messages: DataFrame, order: Sequence[str]) -> DataFrame:
-    attempt = _Attempt(task, messages)
+def _send_once(task: SenderTask, messages: DataFrame, order: Sequence[str], log_path: str | None) -> DataFrame:
+    attempt = _Attempt(task, messages, log_path)
     if order:
         return _send_leg_after_leg(OrderedGroups(messages, task.keys, order), attempt)
     return _send_legs_at_once(messages, LargeGroups.find(messages, task.keys), attempt)

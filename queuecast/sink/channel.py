@@ -29,6 +29,17 @@ class Rejection(NamedTuple):
     sender_fault: bool
 
 
+class Outcome(NamedTuple):
+    """What became of one entry, as a send log states it. ``accepted`` is None if no reply came."""
+
+    accepted: bool | None
+    error_code: str | None = None
+    sender_fault: bool | None = None
+
+
+ACCEPTED = Outcome(True)
+
+
 class Channel:
     """Sends requests to one queue. Several threads may share it, and then share its pace.
 
@@ -95,6 +106,18 @@ class Channel:
                 self._last_sent = time.monotonic()
 
 
+def outcomes_of(entries: list[Entry], reply: dict[str, Rejection] | ServiceError | NoReply) -> list[Outcome]:
+    """The outcome of each entry of a request, from its rejections or from the failure of the whole call."""
+    if isinstance(reply, NoReply):
+        return [Outcome(None, reply.code)] * len(entries)
+    if isinstance(reply, ServiceError):
+        return [Outcome(False, reply.code, reply.sender_fault)] * len(entries)
+    if not reply:
+        return [ACCEPTED] * len(entries)
+    found = (reply.get(entry["Id"]) for entry in entries)
+    return [Outcome(False, why.code, why.sender_fault) if why else ACCEPTED for why in found]
+
+
 def is_throttling(code: str) -> bool:
     """Whether an error code asks the caller to slow down."""
     return THROTTLING_MARK in code

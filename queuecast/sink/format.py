@@ -7,7 +7,7 @@ nothing is taken back, so delivery is at least once.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
@@ -22,7 +22,7 @@ from pyspark.sql.datasource import (
 from pyspark.sql.types import StructType
 
 from queuecast.sink.channel import Channel
-from queuecast.sink.connector import Caller, connect
+from queuecast.sink.connector import Caller, Connector, connect
 from queuecast.sink.errors import NullInMessage
 from queuecast.sink.messages import MessageColumns, texts
 from queuecast.sink.options import DEFAULT_SERVICE, QueueOptions, require_append
@@ -93,7 +93,11 @@ class QueueStreamWriter(_PartitionWriter, DataSourceStreamArrowWriter):
 
 
 def send_partition(
-    batches: Iterable[pa.RecordBatch], options: QueueOptions, columns: MessageColumns, caller: Caller
+    batches: Iterable[pa.RecordBatch],
+    options: QueueOptions,
+    columns: MessageColumns,
+    caller: Caller,
+    open_channel: Callable[[Connector, QueueOptions, Caller], Channel] = Channel,
 ) -> list[Sender]:
     """Send the rows of one partition in order, with one sender for each queue that they go to.
 
@@ -104,7 +108,7 @@ def send_partition(
 
         def open_sender(queue_name: str) -> Sender:
             own = replace(options, queue_name=queue_name)
-            channel = Channel(connector, own, caller)
+            channel = open_channel(connector, own, caller)
             overlaps = options.requests_in_flight > 1
             senders[queue_name] = OverlappingSender(channel, own, threads) if overlaps else Sender(channel, own)
             return senders[queue_name]
