@@ -2,7 +2,7 @@
 
 import pytest
 
-from queuecast.jobs import audits, basics, batching, failures, limits, outbox, planning, records, recovery, routes
+from queuecast.jobs import audits, basics, batching, failures, guarantees, limits, outbox, planning, records, recovery, routes
 from tests.support import as_if_huge, assert_matches_sql
 
 # These handle a large group or a large join in a way of their own.
@@ -15,6 +15,9 @@ SCALE_DEPENDENT_JOBS = {
     failures.summarise_rejections: failures.REJECTION_REASONS_SQL,
     failures.stop_at_null: failures.FIRST_NULLS_SQL,
     failures.retry_after_outage: failures.COPIES_AFTER_RETRY_SQL,
+    guarantees.publish_over_failing_connections: guarantees.SENDER_ACCOUNTS_SQL,
+    guarantees.archive_delivered: guarantees.ARCHIVED_MESSAGES_SQL,
+    guarantees.publish_holding_back: guarantees.HELD_MESSAGES_SQL,
     routes.publish_all_routes: routes.ROUTE_OUTCOMES_SQL,
     records.publish_orders_with_lines: records.ORDER_MESSAGES_SQL,
     limits.halve_refused_requests: limits.HALVED_REQUESTS_SQL,
