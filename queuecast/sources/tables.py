@@ -48,14 +48,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def watch_table(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read the Parquet files that land in ``folder`` as a stream."""
-    return watch_files(spark, files_per_batch).schema(schema).parquet(folder)
-
-
-def watch_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader that takes every new file below a folder.
+    """Read the Parquet files that land below ``folder`` as a stream.
 
     By default Spark would skip files whose time stamp is a week older than the newest one's.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Sequence
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuecast.sources.tables import watch_files
+from queuecast.session import settings
+from queuecast.sources.listing import WRITER_MARKERS
 from queuecast.storage.folders import as_uri, has_match, matching_paths
 
-# The hidden files and folders that Spark's own writers leave next to their data.
-_MARKERS = ("_SUCCESS", "_temporary", "_spark_metadata")
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 log = logging.getLogger(__name__)
 
@@ -26,14 +28,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True)
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the lines (``value``, ``file_path``) of the files that land below ``folder``.
+def read_files(spark: SparkSession, folder: str, file_paths: Sequence[str]) -> DataFrame:
+    """The lines (``value``, ``file_path``) of the files with these paths below ``folder``.
 
-    Hidden files are left out as in ``read_lines``, and those that are there at the start are reported.
+    The files are looked up by one task per core; by default Spark starts one per file.
     """
-    _report_hidden(spark, folder)
-    file_path = relative_path(spark, F.col("_metadata.file_path"), folder)
-    return watch_files(spark, files_per_batch).text(folder).select("value", file_path.alias("file_path"))
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{path}") for path in file_paths]
+    with settings(spark, {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism}):
+        lines = spark.read.text(literal_paths, recursiveFileLookup=True)
+    return lines.select("value", relative_path(spark, F.col("_metadata.file_path"), folder).alias("file_path"))
 
 
 def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
@@ -42,7 +45,7 @@ def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
     while has_match(spark, f"{level}/*"):
         found += matching_paths(spark, f"{level}/[_.]*")
         level += "/[^_.]*"
-    return sorted(path for path in found if not path.endswith(_MARKERS))
+    return sorted(path for path in found if not path.endswith(WRITER_MARKERS))
 
 
 def _report_hidden(spark: SparkSession, folder: str) -> None:

@@ -2,59 +2,80 @@
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from queuecast.functions.messages import attributes_of
+from queuecast.operators.publish import publish
 from queuecast.sink.messages import ATTRIBUTES
 from queuecast.sink.options import QueueOptions
-from queuecast.sources.text import relative_path, watch_lines
-from queuecast.storage.folders import matching_paths
-from queuecast.streaming.publish import stream_writer
-from queuecast.streaming.runs import catch_up
+from queuecast.sources.listing import list_folder, watch_folder
+from queuecast.sources.text import read_files
+from queuecast.storage.folders import passing_stages, stage, stage_measuring
+from queuecast.storage.tables import KeyedTable
 
 FILES_PER_BATCH = 100_000
+POLL_INTERVAL = "10 seconds"
 
-
-def folder_writer(
-    spark: SparkSession, folder: str, options: QueueOptions, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataStreamWriter:
-    """Send every line of every file below ``folder`` with the attribute ``file_path``.
-
-    Files are known by their path: each is taken once, whatever its age or content.
-    """
-    lines = watch_lines(spark, folder, files_per_batch)
-    return stream_writer(lines.withColumn(ATTRIBUTES, attributes_of(file_path="file_path")), options, checkpoint)
+log = logging.getLogger(__name__)
 
 
 class FolderJob:
-    """A scheduled job that publishes the files of a folder that no earlier run has committed.
+    """Sends every line of every new file below a folder, with the attribute ``file_path``.
 
-    Its bookmark is a streaming checkpoint at ``<bookmarks>/<name>``, which moves only after a batch of
-    files is sent. Runs share nothing else.
+    Files are known by their path: each is taken once, whatever its age or content. The bookmark at
+    ``<bookmarks>/<name>`` is a table of the paths taken, which is anti-joined with a listing that the executors make. The
+    driver only ever holds the paths of one batch of about ``files_per_batch`` new files; Spark's own file source would
+    keep every path that it has seen. A batch enters the bookmark only after it is sent, and runs share nothing else.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str, bookmarks: str):
+    def __init__(self, spark: SparkSession, name: str, folder: str, bookmarks: str, files_per_batch: int = FILES_PER_BATCH):
         self._spark = spark
         self._folder = folder
         self._bookmark = f"{bookmarks}/{name}"
+        self._files_per_batch = files_per_batch
+        self._taken = KeyedTable(spark, f"{self._bookmark}/taken", "file_path string, batch_no long", ["file_path"])
 
     def run(self, options: QueueOptions) -> int:
         """Publish the new files, and return the number of the last committed batch; -1 if there is none."""
-        catch_up(self._spark, folder_writer(self._spark, self._folder, options, self._bookmark))
+        options.require_queue()
+        self._publish_new(list_folder(self._spark, self._folder), options)
         return self._last_batch()
 
+    def writer(self, options: QueueOptions) -> DataStreamWriter:
+        """A stream that watches the folder, and does in each of its batches what ``run`` does."""
+        options.require_queue()
+        listings = watch_folder(self._spark, self._folder).writeStream.trigger(processingTime=POLL_INTERVAL)
+        handled = listings.foreachBatch(lambda listing, _: self._publish_new(listing, options))
+        return handled.option("checkpointLocation", f"{self._bookmark}/stream")
+
     def committed_files(self) -> DataFrame:
         """The ``file_path`` and ``batch_no`` of every file that the bookmark holds, empty files included."""
-        last_batch = self._last_batch()
-        if last_batch < 0:
-            return self._spark.createDataFrame([], "file_path string, batch_no long")
-        taken = self._spark.read.schema("path string, batchId long").json(f"{self._bookmark}/sources/0")
-        file_path = relative_path(self._spark, F.col("path"), self._folder)
-        committed = taken.where(F.col("batchId") <= last_batch)
-        return committed.select(file_path.alias("file_path"), F.col("batchId").alias("batch_no")).distinct()
+        return self._taken.read()
+
+    @passing_stages()
+    def _publish_new(self, listing: DataFrame, options: QueueOptions) -> None:
+        unknown = listing.join(self.committed_files(), "file_path", "left_anti")
+        hidden = F.when(F.col("hidden"), F.col("file_path"))
+        new, n_unknown, n_hidden, example = stage_measuring(
+            unknown, F.count("*"), F.count(hidden), F.min(hidden), keep=~F.col("hidden")
+        )
+        if n_hidden:
+            log.warning("%d hidden file(s) or folder(s), such as %s, are not read; rename them to send them", n_hidden, example)
+        first, batches = self._last_batch() + 1, math.ceil((n_unknown - n_hidden) / self._files_per_batch)
+        dealt = new.select("file_path", (first + F.pmod(F.xxhash64("file_path"), F.lit(batches))).alias("batch_no"))
+        if batches > 1:
+            dealt = stage(dealt.repartition("batch_no"), partition_by="batch_no")
+        for batch_no in range(first, first + batches):
+            batch = dealt.where(F.col("batch_no") == batch_no)
+            if paths := [row.file_path for row in batch.collect()]:
+                lines = read_files(self._spark, self._folder, paths)
+                publish(lines.withColumn(ATTRIBUTES, attributes_of(file_path="file_path")), options)
+            self._taken.upsert(batch, batch_no)
 
     def _last_batch(self) -> int:
-        commits = matching_paths(self._spark, f"{self._bookmark}/commits/[0-9]*")
-        return max((int(path.rsplit("/", 1)[1]) for path in commits), default=-1)
+        return max(self._taken.changes.commits(), default=-1)

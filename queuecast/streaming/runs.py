@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from queuecast.session import settings
+from queuecast.sources.text import LISTING_TASKS_SETTING
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
@@ -15,7 +16,6 @@ _STATE_ON_DISK = {
     STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
@@ -29,6 +29,6 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
 
     The files of a batch are looked up by one task per core; by default Spark starts one per file.
     """
-    listing_tasks = min(int(spark.conf.get(_LISTING_TASKS_SETTING)), spark.sparkContext.defaultParallelism)
-    with settings(spark, {_LISTING_TASKS_SETTING: listing_tasks}):
+    listing_tasks = min(int(spark.conf.get(LISTING_TASKS_SETTING)), spark.sparkContext.defaultParallelism)
+    with settings(spark, {LISTING_TASKS_SETTING: listing_tasks}):
         start(spark, writer.trigger(availableNow=True)).awaitTermination()
