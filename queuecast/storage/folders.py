@@ -45,7 +45,9 @@ def stage(rows: DataFrame, partition_by: str | None = None, lasting: bool = Fals
     return stored
 
 
-def stage_measuring(rows: DataFrame, *aggregates: Column, keep: Column | None = None) -> tuple[Any, ...]:
+def stage_measuring(
+    rows: DataFrame, *aggregates: Column, keep: Column | None = None, lasting: bool = False
+) -> tuple[Any, ...]:
     """Like ``stage``, followed by the values of ``aggregates`` over all ``rows``, which take no other pass.
 
     Args:
@@ -53,7 +55,7 @@ def stage_measuring(rows: DataFrame, *aggregates: Column, keep: Column | None =
     """
     seen = Observation()
     observed = rows.observe(seen, *(aggregate.alias(str(place)) for place, aggregate in enumerate(aggregates)))
-    stored = stage(observed if keep is None else observed.where(keep))
+    stored = stage(observed if keep is None else observed.where(keep), lasting=lasting)
     return stored, *(seen.get[str(place)] for place in range(len(aggregates)))
 
 

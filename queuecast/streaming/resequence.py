@@ -1,105 +1,113 @@
 """Publish an unordered change stream to a FIFO queue in revision order, holding back what comes early.
 
-The state lives in two tables rather than in Spark's state store, which would hand all held revisions of a
-record to one task. Here they are ordinary rows, and every step is a join or an aggregation.
+Each record's cursor and held revisions live in Spark's RocksDB state store. A batch looks up only the records that it
+touches, and of each only the pages that it changes or releases, so its cost does not grow with what is stored.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import replace
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from queuecast.functions.bodies import row_body
 from queuecast.functions.messages import stable_dedup_id
-from queuecast.operators.joins import lookup
 from queuecast.operators.publish import publish_in_order
 from queuecast.session import register
 from queuecast.sink.messages import BODY, GROUP
 from queuecast.sink.options import QueueOptions
-from queuecast.storage.folders import passing_stages, stage
-from queuecast.storage.tables import DELETED, KeyedTable
+from queuecast.storage.folders import has_match, passing_stages, stage
 
-_RECORD = ["record_id"]
 _CHANGE = ["record_id", "revision"]
+_RENDERED = f"record_id long, revision int, {BODY} string"
+#: Held revisions are stored in pages of so many consecutive numbers, which bounds the size of a state value.
+_PAGE_REVISIONS = 64
+#: A task takes so many changes of one record at a time.
+_CHUNK_ROWS = 10_000
 
 
 class Resequencer:
     """Releases each record's revisions as 1, 2, 3 and so on, once each, with the record as the group.
 
-    A revision waits, across batches and restarts, until all before it are out. Revisions below 1 never go.
-    The state at ``state_path`` is numbered by batch, so it belongs to one checkpoint.
+    A revision waits, across batches and restarts, until all before it are out. Revisions below 1 never go. A replayed
+    batch sends the same messages again, under the same deduplication ids. Start the stream with ``streaming.runs``,
+    which chooses the state store; Spark needs the package protobuf to reach it from Python.
     """
 
-    def __init__(self, spark: SparkSession, state_path: str):
-        self._cursors = KeyedTable(spark, f"{state_path}/cursors", "record_id long, next_revision long", _RECORD)
-        self._held = KeyedTable(spark, f"{state_path}/held", f"record_id long, revision int, {BODY} string", _CHANGE)
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self._spark = spark
+        self._checkpoint = checkpoint
 
-    def writer(self, changes: DataFrame, options: QueueOptions, checkpoint: str) -> DataStreamWriter:
+    def writer(self, changes: DataFrame, options: QueueOptions) -> DataStreamWriter:
         """Send ``changes`` as JSON bodies."""
         register(changes.sparkSession)
-        rendered = changes.select(*_CHANGE, row_body(changes).alias(BODY))
-        handled = rendered.writeStream.foreachBatch(lambda batch, batch_no: self._release(batch, batch_no, options))
-        return handled.option("checkpointLocation", checkpoint)
+        by_record = changes.select(*_CHANGE, row_body(changes).alias(BODY)).groupBy("record_id")
+        released = by_record.transformWithState(_RecordSequence(), _RENDERED, outputMode="Append", timeMode="None")
+        handled = released.writeStream.foreachBatch(lambda batch, _: _send(batch, options))
+        return handled.option("checkpointLocation", self._checkpoint)
 
     def held(self) -> DataFrame:
-        """The revisions that have arrived but not been sent."""
-        return self._held.read()
-
-    @passing_stages()
-    def _release(self, arrived: DataFrame, batch_no: int, options: QueueOptions) -> None:
-        """Move each record's cursor up to its first gap, and send the revisions that it passes.
-
-        The state is read as it was before the batch. A replay thus sends the same messages again, under the
-        same deduplication ids, wherever the first try stopped.
-        """
-        unsent = stage(self._unsent(arrived, batch_no))
-        self._cursors.upsert(_first_gaps(unsent), batch_no)
-        moved = self._cursors.changes.read([batch_no]).select(*_RECORD, F.col("next_revision").alias("first_gap"))
-        is_ready = (F.col("revision") >= 1) & (F.col("revision") < F.coalesce("first_gap", F.lit(1)))
-        decided = lookup(unsent, moved, _RECORD)
-
-        addressing = {GROUP: F.col("record_id").cast("string"), "dedup_id": stable_dedup_id(*_CHANGE)}
-        ready = decided.where(is_ready).withColumns(addressing)
-        publish_in_order(ready, replace(options, dedup_id_column="dedup_id"), ["revision"])
-
-        newly_held_or_released = decided.where(is_ready == F.col("was_held"))
-        self._held.upsert(newly_held_or_released.withColumn(DELETED, is_ready), batch_no)
-
-    def _unsent(self, arrived: DataFrame, batch_no: int) -> DataFrame:
-        """The unsent revisions of the records in ``arrived``, once each, with ``was_held`` and the record's cursor."""
-        touched = arrived.select(_RECORD).distinct()
-        held = self._held.read(matching=touched, before=batch_no).withColumn("was_held", F.lit(True))
-        candidates = (
-            arrived.unionByName(held, allowMissingColumns=True)
-            .groupBy(*_CHANGE, BODY)
-            .agg((F.count("was_held") > 0).alias("was_held"))
-        )
-        return (
-            lookup(candidates, self._cursors.read(matching=touched, before=batch_no), _RECORD)
-            .fillna({"next_revision": 1})
-            .where((F.col("revision") >= F.col("next_revision")) | (F.col("revision") < 1))
-        )
-
-
-def _first_gaps(unsent: DataFrame) -> DataFrame:
-    """The new ``next_revision`` of each record whose cursor can move: the first one that has not arrived.
-
-    That is the first revision that follows one at hand without being at hand itself, so no sort is needed.
-    """
-    revision = F.col("revision").cast("long")
-    marks = F.array(
-        F.struct(revision.alias("number"), F.lit(True).alias("at_hand")),
-        F.struct((revision + 1).alias("number"), F.lit(False).alias("at_hand")),
-    )
-    return (
-        unsent.where(revision >= 1)
-        .select(*_RECORD, F.col("next_revision").alias("cursor"), F.inline(marks))
-        .groupBy(*_RECORD, "cursor", "number")
-        .agg(F.bool_or("at_hand").alias("at_hand"))
-        .groupBy(*_RECORD, "cursor")
-        .agg(F.min("number").alias("lowest"), F.min(F.when(~F.col("at_hand"), F.col("number"))).alias("next_revision"))
-        .where(F.col("lowest") == F.col("cursor"))
-    )
+        """The revisions that had arrived but not been sent when the last batch ended."""
+        if not has_match(self._spark, f"{self._checkpoint}/commits/[0-9]*"):
+            return self._spark.createDataFrame([], _RENDERED)
+        pages = self._spark.read.format("statestore").option("stateVarName", "held").load(self._checkpoint)
+        return pages.select("key.*", "user_map_value.*").select("record_id", F.inline(F.arrays_zip("revision", BODY)))
+
+
+@passing_stages()
+def _send(released: DataFrame, options: QueueOptions) -> None:
+    addressing = {GROUP: F.col("record_id").cast("string"), "dedup_id": stable_dedup_id(*_CHANGE)}
+    publish_in_order(stage(released).withColumns(addressing), replace(options, dedup_id_column="dedup_id"), ["revision"])
+
+
+class _RecordSequence(StatefulProcessor):
+    """The state of one record. It never holds more than a chunk of changes and a page, however busy the record is."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._progress = handle.getValueState("progress", "next_revision long, pages long")
+        self._held = handle.getMapState("held", "page int", f"revision array<int>, {BODY} array<string>")
+
+    def handleInputRows(self, key: tuple[int], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        self._next_revision, self._pages = before = tuple(self._progress.get() or (1, 0))
+        while chunk := list(islice(rows, _CHUNK_ROWS)):
+            arrived: dict[int, dict[int, str]] = defaultdict(dict)
+            for _, revision, body in chunk:
+                if revision is not None and not 1 <= revision < self._next_revision:
+                    arrived[revision // _PAGE_REVISIONS][revision] = body
+            if self._next_revision in arrived.get(self._next_revision // _PAGE_REVISIONS, ()):
+                for revision, body in self._release(arrived):
+                    yield Row(record_id=key[0], revision=revision, **{BODY: body})
+            for number, bodies in arrived.items():
+                stored = self._load(number)
+                self._store(number, stored, bodies | stored)
+        if (self._next_revision, self._pages) != before:
+            self._progress.update((self._next_revision, self._pages))
+
+    def _release(self, arrived: dict[int, dict[int, str]]) -> Iterator[tuple[int, str]]:
+        """Move the cursor page by page up to the first gap, taking these pages out of ``arrived``."""
+        number = self._next_revision // _PAGE_REVISIONS
+        while self._next_revision // _PAGE_REVISIONS == number:
+            stored = self._load(number)
+            page = arrived.pop(number, {}) | stored
+            while self._next_revision in page:
+                yield self._next_revision, page.pop(self._next_revision)
+                self._next_revision += 1
+            self._store(number, stored, page)
+            number += 1
+
+    def _load(self, number: int) -> dict[int, str]:
+        found = self._pages and self._held.getValue((number,))
+        return dict(zip(*found)) if found else {}
+
+    def _store(self, number: int, before: dict[int, str], page: dict[int, str]) -> None:
+        self._pages += bool(page) - bool(before)
+        if page and page != before:
+            self._held.updateValue((number,), (list(page), list(page.values())))
+        elif before and not page:
+            self._held.removeKey((number,))

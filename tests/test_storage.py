@@ -33,6 +33,16 @@ def test_only_the_stages_of_a_passing_step_are_removed(spark):
     assert table.is_dir() and kept.count() == folders.stage(kept).count() == 3
 
 
+def test_only_a_stage_itself_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "mine"))
+    mine = spark.read.parquet(str(tmp_path / "mine"))
+    stored = folders.stage(mine)
+    folders.discard(mine, stored.where("id > 0"))
+    assert mine.count() == stored.count() == 3
+    folders.discard(stored)
+    assert not any(Path(urlparse(uri).path).exists() for uri in stored.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", applicationId="application", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,11 +3,12 @@
 import json
 import os
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,13 +18,14 @@ from queuecast.operators.publish import GROUPED_MESSAGE
 from queuecast.rehearsal.connector import OWN_ACCOUNT, Behaviour
 from queuecast.rehearsal.queue import RecordingQueue, attribute
 from queuecast.sources.tables import read_table, watch_table
+from queuecast.sources.text import read_files
 from queuecast.storage.tables import CommitTable
 from queuecast.streaming.confirmations import ConfirmationWatch
 from queuecast.streaming.digests import digest_writer
 from queuecast.streaming.folders import FolderJob
 from queuecast.streaming.publish import conforming_stream_writer, routing_stream_writer, stream_writer
 from queuecast.streaming.resequence import Resequencer
-from queuecast.streaming.runs import STATE_STORE_SETTING, catch_up
+from queuecast.streaming.runs import STATE_STORE_SETTING, catch_up, start
 from tests.support import as_if_huge, bodies_of, rows_of
 
 NOON = datetime(2025, 3, 9, 12)
@@ -114,7 +116,7 @@ def test_a_folder_job_takes_each_file_once_and_only_commits_what_it_sent(spark,
 
     (folder / "ancient.txt").write_text("one")
     os.utime(folder / "ancient.txt", (1000, 1000))
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(PythonException, match="connection was lost"):
         job().run(RecordingQueue(spark, CRASH).options())
     assert job().committed_files().count() == 2
     assert job().run(queue.options()) == job().run(queue.options()) == 1
@@ -125,6 +127,29 @@ def test_a_folder_job_takes_each_file_once_and_only_commits_what_it_sent(spark,
     }
 
 
+def test_the_driver_gets_only_new_paths_batch_by_batch_whether_the_job_is_scheduled_or_a_stream(spark, queue, tmp_path, caplog):
+    folder = tmp_path / "drop"
+    old = [f"{n % 3}/{n % 2}/deep/day={n % 5}/{n}.txt" for n in range(60)]
+    new = ["a[1]*{x,y}?.txt", "0/back\\slash.txt", "later.txt"]
+
+    def paths_read(landing, run):
+        for name in landing:
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_text(name)
+        with mock.patch("queuecast.streaming.folders.read_files", wraps=read_files) as reading:
+            run(FolderJob(spark, "watch", str(folder), str(tmp_path / "bookmarks"), files_per_batch=20))
+        return [sorted(call.args[2]) for call in reading.call_args_list]
+
+    def as_stream(job):
+        catch_up(spark, job.writer(queue.options()))
+
+    batches = paths_read([*old, "_SUCCESS", "1/.part/x.txt"], lambda job: job.run(queue.options()))
+    assert len(batches) == 3 and max(map(len, batches)) < 30
+    assert "1 hidden file(s) or folder(s), such as 1/.part," in caplog.text
+    assert [paths_read(landing, as_stream) for landing in (new[:2], [], new[2:])] == [[sorted(new[:2])], [], [new[2:]]]
+    assert rows_of(queue.messages().select(attribute("file_path"), "body")) == {(name, name): 1 for name in old + new}
+
+
 def test_a_late_event_revises_only_its_own_digest(spark, queue, tmp_path, checkpoint):
     inbox = Inbox(spark, tmp_path / "in", "ts timestamp_ntz, event_type string")
     skipped_hour = datetime(2025, 3, 9, 2, 30)
@@ -143,11 +168,11 @@ def test_a_late_event_revises_only_its_own_digest(spark, queue, tmp_path, checkp
 
 
 def test_revisions_wait_for_their_turn_across_restarts_and_replays(spark, queue, tmp_path, checkpoint):
-    inbox, state = Inbox(spark, tmp_path / "in", "record_id long, revision int"), str(tmp_path / "state")
+    inbox = Inbox(spark, tmp_path / "in", "record_id long, revision int")
 
     def run(*changes):
         inbox.land(*changes) if changes else forget_last_commit(checkpoint)
-        catch_up(spark, Resequencer(spark, state).writer(inbox.stream, queue.options(), str(checkpoint)))
+        catch_up(spark, Resequencer(spark, str(checkpoint)).writer(inbox.stream, queue.options()))
 
     def sent(record):
         return [json.loads(body)["revision"] for body in bodies_of(queue.messages().where(F.col("group_id") == str(record)))]
@@ -161,7 +186,26 @@ def test_revisions_wait_for_their_turn_across_restarts_and_replays(spark, queue,
     with as_if_huge(spark, leg_rows=15):
         run(*((2, revision) for revision in range(40, 0, -1)), (1, 3))
     assert sent(2) == list(range(1, 41))
-    assert set(rows_of(Resequencer(spark, state).held().drop("value"))) == {(1, 5), (2, 0)}
+    assert set(rows_of(Resequencer(spark, str(checkpoint)).held().drop("value"))) == {(1, 5), (2, 0)}
+
+
+def test_a_batch_reads_as_little_state_beside_many_stored_keys_as_beside_none(spark, queue, tmp_path, checkpoint):
+    inbox, resequencer = Inbox(spark, tmp_path / "in", "record_id long, revision int"), Resequencer(spark, str(checkpoint))
+
+    def state_read_by(*changes):
+        inbox.land(*changes)
+        query = start(spark, resequencer.writer(inbox.stream, queue.options()).trigger(availableNow=True))
+        query.awaitTermination()
+        counters = query.recentProgress[0].stateOperators[0].customMetrics
+        return counters["rocksdbGetCount"], counters["rocksdbTotalBytesReadThroughIterator"]
+
+    assert resequencer.held().count() == 0
+    at_first = state_read_by((-1, 1), (-1, 3))
+    state_read_by(*((record, revision) for record in range(1, 1000) for revision in (1, 3)), *((0, n) for n in range(2, 3000)))
+    assert state_read_by((-2, 1), (-2, 3)) == at_first and at_first[0] > 0
+    state_read_by((0, 1))
+    assert [json.loads(body)["revision"] for body in bodies_of(queue.messages().where("group_id = '0'"))] == list(range(1, 3000))
+    assert rows_of(resequencer.held().select("revision")) == {(3,): 1001}
 
 
 def test_late_confirmations_correct_the_flags(spark, tmp_path, checkpoint):
