@@ -70,6 +70,11 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """An Arrow byte string for each run of ``data``."""
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets.astype(np.int32), data))])
+
+
 @dataclass(frozen=True)
 class Spans:
     """Ranges of bytes. Those of text ``i`` are numbers ``offsets[i]`` up to ``offsets[i + 1]``."""
