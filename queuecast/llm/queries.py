@@ -1,7 +1,7 @@
 """Each corpus operator applied to its whole table with production parameters.
 
-Every function takes a session and the folder that holds the tables ``documents`` (doc_id, text, lang, source,
-n_chars), ``labels`` (doc_id, quality, toxic) and ``pages`` (page_id, url, html).
+A query takes a session and the folder that holds the tables ``documents`` (doc_id, text, lang, source,
+n_chars), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from queuecast.llm.frames import in_fold
 from queuecast.llm.jaccard import similar_groups
 from queuecast.llm.language import identify_language, learn_profiles
+from queuecast.llm.manifest import build_manifest, proof_digest, prove, verify
 from queuecast.llm.maxent import score_texts, train_language_model
 from queuecast.llm.mixing import MixSpec, plan_mix
+from queuecast.llm.packing import PackingSpec, cut_into_pieces, place_pieces
 from queuecast.llm.pieces import encode_texts
 from queuecast.llm.quality import clean_lines
 from queuecast.llm.regions import JoinSpec
+from queuecast.llm.resampling import ResamplingSpec, rank_by_importance
 from queuecast.llm.substrings import remove_repeated_passages
 from queuecast.llm.toxicity import score_toxicity, train_toxicity_model
 from queuecast.llm.urls import ALLOW, BLOCK, filter_urls, page_links, rule_table
@@ -31,6 +34,9 @@ URL_RULES = (
 )
 SOURCE_MIX = MixSpec(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 TOXICITY_THRESHOLD = 0.3
+RESAMPLING = ResamplingSpec(max_words=1, buckets=10_000, percent=10, min_words=20, seed=2024)
+PACKING = PackingSpec(capacity=2048, end_id=1)
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 URL_RULES_SQL = """
     WITH rules(verdict, host, path) AS (VALUES
@@ -82,6 +88,39 @@ UNIGRAM_SCORES_SQL = r"""
     FROM tokens LEFT JOIN counts USING (token), totals GROUP BY row_no, doc_id, n
 """
 
+IMPORTANCE_RANKS_SQL = r"""
+    WITH split AS (
+        SELECT row_number() OVER () AS row_no, doc_id, is_target, regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+        FROM (SELECT doc_id, text, false AS is_target FROM documents UNION ALL SELECT NULL, text, true FROM benchmark)),
+    features AS (SELECT row_no, is_target, unnest(words) AS word FROM split),
+    spelled AS (SELECT DISTINCT word, encode(word)::BIT AS bits FROM features),
+    buckets AS (
+        SELECT word, xor(4294967295, list_reduce(
+            list_transform(range(bit_length(bits)), lambda n: get_bit(bits, xor(n, 7)::INTEGER)::BIGINT),
+            lambda crc, b: xor(crc >> 1, (xor(crc, b) & 1) * 3988292384), 4294967295)) % 10000 AS bucket
+        FROM spelled),
+    counts AS (
+        SELECT bucket, count_if(NOT is_target)::DOUBLE AS s, count_if(is_target)::DOUBLE AS t
+        FROM features JOIN buckets USING (word) GROUP BY bucket),
+    gains AS (
+        SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+        FROM counts),
+    weights AS (
+        SELECT row_no, floor(sum(gain) / count(*))::BIGINT AS mean
+        FROM features JOIN buckets USING (word) JOIN gains USING (bucket) GROUP BY row_no),
+    scored AS (
+        SELECT doc_id, len(words) AS n_features, coalesce(mean, 0) AS weight, coalesce(mean, 0) + floor(-1000 * ln(-ln(
+            (('0x' || sha256(concat('2024:', doc_id))[:8])::BIGINT + 0.5::DOUBLE) / 4294967296)))::BIGINT AS score
+        FROM split LEFT JOIN weights USING (row_no) WHERE NOT is_target),
+    placed AS (
+        SELECT *, row_number() OVER (ORDER BY n_features < 20, score DESC, doc_id NULLS LAST) AS place,
+            count_if(n_features >= 20) OVER () // 10 AS n_drawn
+        FROM scored)
+    SELECT doc_id, n_features, weight, score, if(place <= n_drawn, place, NULL) AS rank FROM placed
+"""
+
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by profiles learned from three quarters of them; the rest is ``held_out``."""
@@ -144,3 +183,24 @@ def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_toxicity(docs, model, keep=["doc_id"])
     predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance for the words of ``benchmark``, and the ``rank`` of the tenth that is drawn."""
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return rank_by_importance(docs, target, RESAMPLING).drop("document_key")
+
+
+def place_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with the CRC-32 of its ids."""
+    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), PACKING)
+    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return place_pieces(digested, PACKING, order=["doc_id", "start", "ids_crc32"])
+
+
+def audit_documents(docs: DataFrame) -> DataFrame:
+    """Build the manifest of ``docs`` by language, and fold each proof from ``found_leaf``: the row's leaf in some copy."""
+    manifest = build_manifest(docs, MANIFEST_FIELDS, keep=["found_leaf"])
+    return verify(prove(manifest), manifest.root, "found_leaf").select(
+        "doc_id", "leaf", "subroot", "root", proof_digest().alias("proof_sha256"), "folded_root", "verified"
+    )

@@ -24,6 +24,7 @@ def odd_corpus_dir(tmp_path_factory):
     urls += ["http://xcom/de/", "https://a.example.org/en/12", "http://a.com/fr/#/de/", "http://É.com/de/\n", "x://a.com?/de/"]
     tables = {
         "documents": dict(zip(("doc_id", "text", "lang", "source", "n_chars"), map(list, zip(*rows)))),
+        "benchmark": {"item_id": [0, 1, 2, 2], "text": [prose(1, 40), None, "É-é 日本語", ""]},
         "labels": {"doc_id": [1, 1, 2, None, 9001, *range(3, 30)], "toxic": [0, 1, None, 1, *[0] * 28]},
         "pages": {"page_id": [*range(len(urls)), 4], "url": [*urls, urls[4]], "html": [None, *["<p>"] * len(urls)]},
     }

@@ -2,6 +2,8 @@
 
 import random
 import re
+from hashlib import sha256
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -71,3 +73,34 @@ def smallest_reached(nodes, edges):
         low, high = sorted(map(root, edge))
         parent[high] = low
     return {node: root(node) for node in nodes}
+
+
+def sha(*texts):
+    return sha256("".join(texts).encode()).hexdigest()
+
+
+def plain_leaf(row):
+    fields = (row[name] for name in ("doc_id", "source", "lang", "n_chars", "text"))
+    return sha(*("-" if field is None else f"{len(str(field).encode())}:{field}" for field in fields))
+
+
+def plain_proofs(rows, arity=2):
+    """Each document with its leaf, subroot and root, and the siblings before and after it on every level."""
+
+    def tree(nodes):
+        places, proofs = list(range(len(nodes))), [[] for _ in nodes]
+        while len(nodes) > 1:
+            for proof, place in zip(proofs, places):
+                first = place - place % arity
+                proof.append(("".join(nodes[first:place]), "".join(nodes[place + 1 : first + arity])))
+            nodes, places = [sha(*nodes[at : at + arity]) for at in range(0, len(nodes), arity)], [n // arity for n in places]
+        return nodes[0], proofs
+
+    def order(row):
+        return row["lang"] is not None, (row["lang"] or "").encode(), row["doc_id"] is None, row["doc_id"], plain_leaf(row)
+
+    groups = [list(group) for _, group in groupby(sorted(rows, key=order), key=lambda row: row["lang"])]
+    subtrees = [tree([plain_leaf(row) for row in group]) for group in groups]
+    root, upper = tree([subroot for subroot, _ in subtrees])
+    for group, (subroot, lower), rest in zip(groups, subtrees, upper):
+        yield from ((row, plain_leaf(row), subroot, root, steps + rest) for row, steps in zip(group, lower))
