@@ -44,13 +44,6 @@ def connected_components(edges: DataFrame, contract: bool = False) -> DataFrame:
         links = stage(_small_star(raised))
 
 
-def edges_by_key(holders: DataFrame, key: str) -> DataFrame:
-    """Edges ``(a, b)`` that connect each ``node`` to all with the same ``key``: one for a row, not one for a pair."""
-    hubs = holders.groupBy(key).agg(F.min("node").alias("b"), F.max("node").alias("last"))
-    shared = hubs.where(F.col("b") < F.col("last")).drop("last")
-    return join_summary(holders, shared, key).select(F.col("node").alias("a"), "b")
-
-
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
     held, size = [], 0
     for batch in batches:

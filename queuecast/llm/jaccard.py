@@ -1,9 +1,8 @@
 """Group documents whose sets of word shingles are similar, exactly.
 
-Unrelated texts are all at a Jaccard distance of nearly 1 from any pivot, so windows alone would copy every document to
-every region. The first regions are therefore cut by shingles, with a bound that loses no link: a set that links to
-another has at most the share ``1 - threshold`` of *spare* shingles, which the other lacks. From there on pivots
-divide the regions, and all links are found in them; see ``regions``.
+A set that links to another has at most the share ``1 - threshold`` of *spare* shingles, which the other lacks. So a few
+shingles of each set show that most have no partner at all, and their texts are never moved. The others are joined in
+recursive Voronoi regions, where every link is found by a pivot; see ``regions``.
 """
 
 from __future__ import annotations
@@ -12,14 +11,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuecast.llm.components import connected_components, edges_by_key
+from queuecast.llm.components import connected_components
 from queuecast.llm.frames import Arrays, add_columns, document_key, join_summary, scratch_work, unused_name
-from queuecast.llm.regions import JoinSpec, join_regions
+from queuecast.llm.pivots import JoinSpec
+from queuecast.llm.regions import first_regions, join_regions
+from queuecast.llm.sieves import Sieve, once_each
 from queuecast.llm.texts import Texts, list_array, mix, offsets_of, run_sums, shingle_hashes, sorted_set
-from queuecast.storage.folders import stage
+from queuecast.storage.folders import discard, stage
 
 #: A set is probed by its spare shingles, one more for every ``_SURPLUS_STEP`` of these, and ``_SURPLUS`` more.
 _SURPLUS_STEP, _SURPLUS = 4, 3
@@ -37,21 +38,16 @@ def similar_groups(
     A document's set is its distinct shingles, with A to Z in lower case; a text with fewer words is one shingle. A null
     text, or one without words, has an empty set and links to nothing. Rows are documents of their own even if their
     ids are equal or null; a null id names a group only if it has no other. With ``spec.count_links``, ``n_links`` is the
-    number of other rows that a row links to.
+    number of other rows that a row links to. Texts are read whole, and an empty table gives no rows.
 
     ``document_key`` identifies the row's id and text, and ``keeper_key`` is that of the first row of its group.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = rows.withColumn("key", document_key("id", "text"))
+    rows = docs.select(id_column, document_key(id_column, text_column), text_column).toDF("id", "key", "text")
     with scratch_work(docs.sparkSession):
-        schema = "digest binary, n_shingles long, probes array<long>"
-        summaries = stage(add_columns(rows, "text", partial(_summarise, shingle_words, spec), schema, ["id", "key"]))
-        sets = stage(_distinct_sets(summaries))
-        unsettled = stage(_may_have_partner(sets, summaries, spec))
-        candidates = stage(_with_shingles(unsettled, rows, shingle_words))
-        first_regions = connected_components(_share_rare_shingle(candidates, spec), contract=True)
-        regions = candidates.join(first_regions.withColumnRenamed("component", "region"), "node")
-        edges, links = join_regions(stage(regions), spec)
+        summaries, sets, unsettled = _probe(rows, spec, shingle_words)
+        candidates = stage(_with_shingles(unsettled.join(rows), shingle_words))
+        edges, links = join_regions(candidates, first_regions(candidates, spec), spec)
+        discard(candidates)
         components = connected_components(edges, contract=True)
         groups = _describe(summaries, sets, components, links if spec.count_links else None)
         return stage(groups.withColumnRenamed("id", id_column), lasting=True)
@@ -64,17 +60,16 @@ def drop_similar(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep one row of each group of ``similar_groups``: that with the smallest id. Of repeated rows one stays."""
-    key = unused_name("key")
-    groups = similar_groups(docs, spec, shingle_words, id_column, text_column)
-    keepers = groups.where(F.col("document_key") == F.col("keeper_key")).select(F.col("document_key").alias(key))
-    keyed = docs.withColumn(key, document_key(id_column, text_column))
-    return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
-
+    """Keep one row of each group of ``similar_groups``: that with the smallest id. Of repeated rows one stays.
 
-def shingle_sets(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """The distinct hashes of each run, ascending."""
-    return [sorted_set(hashes[start:end]) for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+    Rows that are alone in their group pass without a shuffle.
+    """
+    key = unused_name("key")
+    groups = similar_groups(docs, spec, shingle_words, id_column, text_column).withColumnRenamed("document_key", key)
+    stays = F.col(key) == F.col("keeper_key")
+    dropped = Sieve(groups.where(~stays).select(key), key, lasting=True)
+    kept = dropped.join(docs.withColumn(key, document_key(id_column, text_column)), "left_anti")
+    return once_each(kept, groups.where(stays), key).drop(key)
 
 
 def _shingles(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -86,7 +81,7 @@ def _shingles(column: pa.Array, width: int) -> list[np.ndarray]:
     firsts = np.arange(len(hashes)) + np.repeat((words.offsets - offsets)[:-1], np.diff(offsets))
     lasts = np.minimum(firsts + width, np.repeat(words.offsets[1:], np.diff(offsets)))
     lengths = np.minimum(reach[lasts] - reach[firsts], 255).astype(np.uint64)
-    return shingle_sets(lengths << np.uint64(56) | hashes >> np.uint64(8), offsets)
+    return [sorted_set(part) for part in np.split(lengths << np.uint64(56) | hashes >> np.uint64(8), offsets[1:-1])]
 
 
 def _summarise(width: int, spec: JoinSpec, column: pa.Array) -> Arrays:
@@ -94,61 +89,52 @@ def _summarise(width: int, spec: JoinSpec, column: pa.Array) -> Arrays:
     sizes = np.array([len(shingles) for shingles in sets])
     mixed = mix(np.concatenate(sets))
     digests = np.stack([run_sums(part, offsets_of(sizes)) for part in (mixed, mix(mixed))], axis=1)
-    numerator, denominator = spec.ratio
-    spare = sizes * (denominator - numerator) // denominator
+    spare = spec.spare(sizes)
     counts = np.minimum(sizes, spare + spare // _SURPLUS_STEP + _SURPLUS)
     probes = np.concatenate([shingles[len(shingles) - count :] for shingles, count in zip(sets, counts)])
     return [digest.tobytes() for digest in digests], sizes, list_array(probes, offsets_of(counts))
 
 
-def _distinct_sets(summaries: DataFrame) -> DataFrame:
-    """One numbered ``node`` for each set, with its first row and its number of rows."""
-    sets = summaries.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles")
-    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first")
-    return sets.agg(first, F.count("*").alias("weight")).withColumn("node", F.monotonically_increasing_id())
-
+def _probe(rows: DataFrame, spec: JoinSpec, width: int) -> tuple[DataFrame, DataFrame, Sieve]:
+    """Read all texts once. The probes are gone when it returns.
 
-def _spare(size: Column, spec: JoinSpec) -> Column:
-    numerator, denominator = spec.ratio
-    return F.call_function("div", size * (denominator - numerator), F.lit(denominator))
+    Returns:
+        Each row's ``digest``; one numbered ``node`` for each set, with its first row and its number of rows; and by the
+        key of that row, the sets that may have a partner.
+    """
+    schema = "digest binary, n_shingles long, probes array<long>"
+    probed_rows = stage(add_columns(rows, "text", partial(_summarise, width, spec), schema, ["id", "key"]))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first")
+    by_set = probed_rows.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles")
+    probed_sets = by_set.agg(first, F.count("*").alias("weight"), F.any_value("probes").alias("probes"))
+    probed_sets = stage(probed_sets.withColumn("node", F.monotonically_increasing_id()))
+    summaries = stage(probed_rows.drop("probes"))
+    discard(probed_rows)
+    sets, unsettled = stage(probed_sets.drop("probes")), Sieve(_may_have_partner(probed_sets, spec), "key")
+    discard(probed_sets)
+    return summaries, sets, unsettled
 
 
-def _may_have_partner(sets: DataFrame, summaries: DataFrame, spec: JoinSpec) -> DataFrame:
+def _may_have_partner(sets: DataFrame, spec: JoinSpec) -> DataFrame:
     """Rule out most sets by their probes alone, which are their last shingles in an order that all sets share.
 
     Of two linked sets, take the one whose probes reach less far back. All its probes but the spare ones are probes of
     the other too. So a set needs as many probes in common with others as its smallest possible partner has surplus.
     """
-    probes = summaries.select("digest", "probes").dropDuplicates(["digest"]).join(sets, "digest")
-    tokens = probes.select("node", F.explode("probes").alias("token"))
-    owners = tokens.groupBy("token").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-    alone = owners.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("alone"))
-    size = F.col("n_shingles")
-    smallest = size - _spare(size, spec)
-    surplus, least_surplus = (F.floor(_spare(n, spec) / _SURPLUS_STEP) + _SURPLUS for n in (size, smallest))
-    in_common = F.least(size, _spare(size, spec) + surplus) - F.coalesce("alone", F.lit(0))
-    return sets.join(alone, "node", "left").where(in_common >= F.least(least_surplus, smallest))
-
-
-def _with_shingles(sets: DataFrame, rows: DataFrame, width: int) -> DataFrame:
-    def whole_sets(texts: pa.Array) -> Arrays:
-        shingles = _shingles(texts, width)
-        return [list_array(np.concatenate(shingles), offsets_of([len(part) for part in shingles]))]
+    tokens = sets.select("node", "first.key", "weight", "n_shingles", F.explode("probes").alias("token"))
+    shared = Sieve(tokens.groupBy("token").count().where(F.col("count") > 1).select("token"), "token")
+    in_common = shared.join(tokens, "left_semi").groupBy("node", "key", "weight", "n_shingles").count()
+    smallest = F.col("n_shingles") - spec.spare(F.col("n_shingles"))
+    least_surplus = F.floor(spec.spare(smallest) / _SURPLUS_STEP) + _SURPLUS
+    return in_common.where(F.col("count") >= F.least(least_surplus, smallest)).select("key", "node", "weight")
 
-    texts = rows.join(sets.select("first.key", "node", "weight"), "key")
-    return add_columns(texts, "text", whole_sets, "shingles array<long>", ["node", "weight"]).dropDuplicates(["node"])
 
+def _with_shingles(texts: DataFrame, width: int) -> DataFrame:
+    def whole_sets(column: pa.Array) -> Arrays:
+        shingles = _shingles(column, width)
+        return [list_array(np.concatenate(shingles), offsets_of([len(part) for part in shingles]))]
 
-def _share_rare_shingle(candidates: DataFrame, spec: JoinSpec) -> DataFrame:
-    """Edges that connect the sets with a common shingle among their ``spare + 1`` rarest, as linked ones have."""
-    size = F.size("shingles").cast("long").alias("size")
-    tokens = candidates.select("node", size, F.explode("shingles").alias("token"))
-    common = tokens.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "token")))
-    held = join_summary(tokens, common, "token").groupBy("node", "size").agg(by_rarity.alias("held"))
-    wanted = _spare(F.col("size"), spec) + 1 - (F.col("size") - F.size("held"))
-    rarest = held.select("node", F.explode(F.slice("held.token", 1, F.greatest(wanted, F.lit(0)))).alias("token"))
-    return edges_by_key(stage(rarest), "token")
+    return add_columns(texts.dropDuplicates(["key"]), "text", whole_sets, "shingles array<long>", ["node", "weight"])
 
 
 def _describe(summaries: DataFrame, sets: DataFrame, components: DataFrame, links: DataFrame | None) -> DataFrame:

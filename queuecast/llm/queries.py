@@ -17,8 +17,8 @@ from queuecast.llm.maxent import score_texts, train_language_model
 from queuecast.llm.mixing import MixSpec, plan_mix
 from queuecast.llm.packing import PackingSpec, cut_into_pieces, place_pieces
 from queuecast.llm.pieces import encode_texts
+from queuecast.llm.pivots import JoinSpec
 from queuecast.llm.quality import clean_lines
-from queuecast.llm.regions import JoinSpec
 from queuecast.llm.resampling import ResamplingSpec, rank_by_importance
 from queuecast.llm.substrings import remove_repeated_passages
 from queuecast.llm.toxicity import score_toxicity, train_toxicity_model

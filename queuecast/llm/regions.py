@@ -1,175 +1,140 @@
-"""An exact similarity join of sets in Jaccard space, by recursive Voronoi regions (after Jacox and Samet, 2008).
+"""An exact similarity join of sets in Jaccard space, by recursive Voronoi regions; ``pivots`` describes one step.
 
-A region holds sets on a left and a right side, often on both, and stands for all pairs of a left and a right set. A
-small region is joined in one task. In a large one, pivots are drawn from the larger side, and each set of that side
-goes to the cell of a nearest pivot. A set of the other side is copied to every cell whose window it lies in: by the
-triangle inequality, no other cell can hold a partner. Each cell is a region of the next level, so every pair is
-examined once, and no task ever holds more than a small region.
+A region that one task can hold is divided there to the end. A larger one is dealt into chunks that all get the same
+pivots, and its cells are the regions of the next Spark job. Between jobs a region is only a list of ids.
+
+Unrelated sets are all at a distance of nearly 1 from any pivot, so windows alone would copy each to every cell. The
+first regions are therefore cut by rare shingles, with a bound that loses no link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
+from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count, groupby
-from typing import NamedTuple, TypeVar
+from itertools import count, groupby, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from queuecast.llm.components import connected_components
 from queuecast.llm.frames import Arrays, map_batches
-from queuecast.llm.texts import combine, distinct, offsets_of, owners_of
-from queuecast.storage.folders import stage, stage_measuring
+from queuecast.llm.pivots import BOTH, LEFT, MAX_PIVOTS, RIGHT, Chunk, JoinSpec
+from queuecast.llm.sieves import Sieve
+from queuecast.llm.texts import combine
+from queuecast.storage.folders import discard, stage, stage_measuring
 
-_LEFT, _RIGHT, _BOTH, _PIVOT = 1, 2, 3, 0
-_MAX_PIVOTS = 16
-_MATRIX_CELLS = 1 << 22
-_OUTPUT_SHINGLES = 1 << 19
+_OUTPUT_ROWS = 10_000
 _ROUNDING = 1e-9
-_WINDOW_MARGIN = 1e-4
-_OUTPUT = "node long, partner long, links long, region long, side int, weight long, shingles array<long>"
-
-_Counts = TypeVar("_Counts", np.ndarray, Column)
-
-
-@dataclass(frozen=True)
-class JoinSpec:
-    """What links, and how much one task may hold.
-
-    Attributes:
-        threshold: Sets link if their Jaccard similarity is at least this. The test is made in whole numbers.
-        count_links: Examine every pair, to count each set's partners. Without it, pairs that are already connected
-            through a pivot are skipped, which keeps a huge group of near copies from costing its square.
-        region_sets: The most sets that one task joins.
-        region_shingles: About the most shingles that one task joins.
-    """
-
-    threshold: float = 0.8
-    count_links: bool = False
-    region_sets: int = 512
-    region_shingles: int = 2_000_000
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.region_sets < 2:
-            raise ValueError("The threshold must be above 0 and at most 1, and a region must take two sets")
-
-    @property
-    def ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
-
-    def links(self, shared: _Counts, united: _Counts) -> _Counts:
-        numerator, denominator = self.ratio
-        return denominator * shared >= numerator * united
+#: A row is an edge, a count of links, or a member of a region of the next level.
+_OUTPUT = "node long, partner long, depth int, links long, region long, side int, size long"
 
 
 class _Member(NamedTuple):
+    """``divided`` is the side to divide in the rows of the pivots, and 0 in all others."""
+
     region: int
     chunk: int
     node: int
     side: int
+    divided: int
     weight: int
     shingles: np.ndarray
 
 
-def join_regions(sets: DataFrame, spec: JoinSpec, screen: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Find the links within each region of ``sets``.
+def first_regions(sets: DataFrame, spec: JoinSpec) -> DataFrame:
+    """The ``region``, ``node``, ``side`` and ``size`` of the sets that can have a partner. Linked sets get one region.
+
+    A partner lacks at most a set's spare shingles, so the two share one of the ``spare + 1`` rarest of each. Shingles with
+    the same holders are of one *kind*, and regions are the components of the sets and the kinds of their rarest shingles.
+
+    The rarest of all are a set's *own* shingles, which count in every union and in no intersection. If twice as many would
+    keep it below the threshold, it links only to sets with fewer. So no two such sets link, and one side is enough for them.
+    """
+    size = F.col("size")
+    tokens = sets.select("node", "shingles", F.size("shingles").cast("long").alias("size"))
+    tokens = tokens.select("node", "size", F.explode("shingles").alias("token"))
+    kinds = tokens.groupBy("token").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("kind"))
+    kinds = stage(kinds.where(F.col("holders") > 1))
+    held = tokens.join(kinds, "token").groupBy("node", "size", "holders", "kind").count()
+    of_set = Window.partitionBy("node")
+    own = size - F.sum("count").over(of_set)
+    rarer = own + F.sum("count").over(of_set.orderBy("holders", "kind")) - F.col("count")
+    side = F.when(spec.links(size - own, size + own) | F.lit(spec.count_links), BOTH).otherwise(RIGHT)
+    ranked = held.select("node", "size", "kind", side.alias("side"), rarer.alias("rarer"), own.alias("own"))
+    rarest = stage(ranked.where(F.col("rarer") <= spec.spare(size)))
+    discard(kinds)
+    regions = connected_components(rarest.select("node", "kind").toDF("a", "b"), contract=True).toDF("node", "region")
+    return stage(rarest.where(F.col("rarer") == F.col("own")).join(regions, "node").select("region", "node", "side", "size"))
+
+
+def join_regions(sets: DataFrame, members: DataFrame, spec: JoinSpec) -> tuple[DataFrame, DataFrame]:
+    """Find the links within each region.
 
     Args:
-        sets: A stored table of ``region``, a unique ``node``, ``weight`` and ``shingles``, an array of
-            distinct longs that is not empty.
-        screen: First rule out pairs by the shingles that only one set has. That loses no link and costs a shuffle of
-            all shingles. It pays where many edited copies of one text are close together but not linked.
+        sets: A stored table of a unique ``node``, ``weight`` and ``shingles``, distinct longs and at least one.
+        members: A stored table like that of ``first_regions``.
 
     Returns:
-        Edges ``(a, b)`` that connect exactly what all links connect; and, if ``spec.count_links``, rows
-        ``(node, links)`` that add up to the weights of each node's partners.
+        Edges ``(a, b, depth)`` that connect exactly what all links connect, each with the number of divisions above the
+        region in which it was found; and, if ``spec.count_links``, rows ``(node, links)`` that add up to the weights of
+        each node's partners.
     """
-    sided = stage(_screen(sets, spec)) if screen else sets.withColumn("side", F.lit(_BOTH))
-    members, found = sided.select("region", "node", "side", "weight", "shingles"), []
+    found = []
     for level in count():
         regions, n_large = stage_measuring(_measure(members, spec), F.count_if(F.col("chunks") > 1))
-        work = _deal(members, regions, level) if n_large else _leaves(members, regions)
-        arranged = work.repartition("region", "chunk").sortWithinPartitions("region", "chunk", "node")
-        results = stage(map_batches(arranged.select(*_Member._fields), partial(_work, spec, level), _OUTPUT))
-        found.append(results.where(F.col("region").isNull()))
+        work = _deal(members.join(regions, "region"), level, with_pivots=n_large > 0)
+        # The first level needs nearly all sets, and later ones only those of the large regions.
+        fetched = Sieve(work, "node").join(sets) if level else sets.join(work, "node")
+        arranged = fetched.repartition("region", "chunk").sortWithinPartitions("region", "chunk", "node", "divided")
+        found.append(stage(map_batches(arranged.select(*_Member._fields), partial(_work, spec, level), _OUTPUT)))
         if not n_large:
             break
-        members = results.where(F.col("region").isNotNull()).drop("partner", "links")
+        members = found[-1].where(F.col("region").isNotNull())
     results = reduce(DataFrame.union, found)
-    edges = results.where(F.col("partner").isNotNull()).select(F.col("node").alias("a"), F.col("partner").alias("b"))
+    edges = results.where(F.col("partner").isNotNull()).select("node", "partner", "depth").toDF("a", "b", "depth")
     return edges, results.where(F.col("links").isNotNull()).select("node", "links")
 
 
-def _screen(sets: DataFrame, spec: JoinSpec) -> DataFrame:
-    """The sets that can have a partner, each with its ``side``.
-
-    A set's *own* shingles, which no other has, count in every union and in no intersection. A set that they alone keep
-    below the threshold has no partner. If twice as many would, it links only to sets with fewer. So no two such sets
-    link, and one side is enough for them.
-    """
-    tokens = sets.select("node", F.explode("shingles").alias("token"))
-    owners = tokens.groupBy("token").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-    owned = owners.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("own"))
-    size, own = F.size("shingles").cast("long"), F.coalesce("own", F.lit(0))
-    side = F.when(spec.links(size - own, size + own) | F.lit(spec.count_links), _BOTH).otherwise(_RIGHT)
-    return sets.join(owned, "node", "left").where(spec.links(size - own, size)).withColumn("side", side).drop("own")
-
-
 def _on(side: int | Column) -> Column:
     return F.col("side").bitwiseAND(side) > 0
 
 
 def _measure(members: DataFrame, spec: JoinSpec) -> DataFrame:
     """The regions that hold a pair, with the number of tasks that each would fill and its larger side."""
-    load = F.greatest(F.lit(1 / spec.region_sets), F.least(F.size("shingles") / spec.region_shingles, F.lit(0.5)))
+    load = F.greatest(F.lit(1 / spec.region_sets), F.least(F.col("size") / spec.region_shingles, F.lit(0.5)))
     sizes = members.groupBy("region").agg(
         F.count("*").alias("sets"),
         F.sum(load).alias("load"),
-        *(F.sum(F.when(_on(side), load)).alias(name) for side, name in ((_LEFT, "left"), (_RIGHT, "right"))),
+        *(F.sum(F.when(_on(side), load)).alias(name) for side, name in ((LEFT, "left"), (RIGHT, "right"))),
     )
     return sizes.where((F.col("sets") > 1) & F.col("left").isNotNull() & F.col("right").isNotNull()).select(
         "region",
         F.ceil(F.col("load") - _ROUNDING).alias("chunks"),
-        F.when(F.col("left") >= F.col("right"), _LEFT).otherwise(_RIGHT).alias("larger"),
+        F.when(F.col("left") >= F.col("right"), LEFT).otherwise(RIGHT).alias("larger"),
     )
 
 
-def _leaves(members: DataFrame, regions: DataFrame) -> DataFrame:
-    return members.join(regions, "region", "left_semi").withColumn("chunk", F.lit(0).cast("long"))
-
-
-def _deal(members: DataFrame, regions: DataFrame, level: int) -> DataFrame:
-    """Deal each large region into chunks that all get its pivots. A pivot's ``weight`` names the side to divide."""
-    placed = members.join(regions, "region")
+def _deal(placed: DataFrame, level: int, with_pivots: bool) -> DataFrame:
+    """Deal each region into its chunks. Those of a large one all get its pivots, which are drawn from its larger side."""
     lot = F.xxhash64("node", F.lit(level))
-    drawn = F.row_number().over(Window.partitionBy("region").orderBy(lot, "node"))
-    pivots = (
+    dealt = placed.select("region", "node", "side", F.pmod(lot, "chunks").alias("chunk"), F.lit(0).alias("divided"))
+    if not with_pivots:
+        return dealt
+    return dealt.union(
         placed.where((F.col("chunks") > 1) & _on(F.col("larger")))
-        .withColumn("drawn", drawn)
-        .where((F.col("drawn") <= _MAX_PIVOTS) & (F.col("drawn") <= 2 * F.col("chunks")))
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .withColumns({"side": F.lit(_PIVOT), "weight": F.col("larger").cast("long")})
+        .withColumn("drawn", F.row_number().over(Window.partitionBy("region").orderBy(lot, "node")))
+        .where((F.col("drawn") <= MAX_PIVOTS) & (F.col("drawn") <= 2 * F.col("chunks")))
+        .select("region", "node", "side", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)), "larger")
     )
-    return placed.withColumn("chunk", F.pmod(lot, "chunks")).unionByName(pivots.drop("drawn"))
 
 
 def _work(spec: JoinSpec, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-    output, held = [], 0
-    for _, group in groupby(_read(batches), key=lambda member: (member.region, member.chunk)):
-        members, pivots = [], []
-        for member in group:
-            (pivots if member.side == _PIVOT else members).append(member)
-        for row in _divide(members, pivots, spec, level) if pivots else _join(members, spec):
-            output.append(row)
-            held += 20 + (0 if row[-1] is None else len(row[-1]))
-            if held > _OUTPUT_SHINGLES:
-                yield [list(column) for column in zip(*output)]
-                output, held = [], 0
-    if output:
+    chunks = groupby(_read(batches), key=lambda member: (member.region, member.chunk))
+    rows = (row for _, members in chunks for row in _work_on_chunk(members, spec, level))
+    while output := list(islice(rows, _OUTPUT_ROWS)):
         yield [list(column) for column in zip(*output)]
 
 
@@ -180,93 +145,22 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
         yield from map(_Member, *(field.to_pylist() for field in fields), shingles)
 
 
-def _join(members: list[_Member], spec: JoinSpec) -> Iterator[tuple]:
-    """Compare all pairs of a small region, and tie each set to the first of its component."""
-    sides = np.array([member.side for member in members])
-    linked = spec.links(*_overlaps(members, members)) & (sides & _LEFT > 0)[:, None] & (sides & _RIGHT > 0)
-    np.fill_diagonal(linked, False)
-    if spec.count_links:
-        totals = linked @ np.array([member.weight for member in members])
-        for place in np.flatnonzero(totals):
-            yield members[place].node, None, int(totals[place]), None, None, None, None
-    for member, first in zip(members, _first_reached(linked | linked.T)):
-        if members[first] is not member:
-            yield _edge(member, members[first])
+def _work_on_chunk(members: Iterator[_Member], spec: JoinSpec, level: int) -> Iterator[tuple]:
+    """Join a whole region, or send the sets of one chunk of a large one to the cells of the next level.
 
-
-def _divide(members: list[_Member], pivots: list[_Member], spec: JoinSpec, level: int) -> Iterator[tuple]:
-    """Send the members of one chunk to the cells of the next level.
-
-    A set may go to any pivot within ``slack`` of its nearest, by lot, and windows are that much wider. So sets that
-    are all about equally far from the pivots are dealt evenly, and as the slack doubles with each level, the recursion
-    ends.
-
-    Sets that link to a pivot form its *core*. Its window is two radii wide, and sets that are connected to it already
-    need not go there. The others form its *rim*. Linked pivots are a *family* and share one rim, as their windows would
-    hold the same sets.
+    The slack deals sets evenly that are all about equally far from the pivots. As it doubles with each level, any region
+    soon fits a task.
     """
-    if not members:
-        return
-    shared, united = _overlaps(members, pivots)
-    linked, distances = spec.links(shared, united) & (not spec.count_links), 1 - shared / united
-    in_core = linked.any(axis=1)
-    beyond_nearest = distances - distances.min(axis=1, keepdims=True)
-    radius = 1 - spec.threshold
-    slack = max(radius, 0.02) * 2.0 ** (level - 1)
-    nodes, pivot_nodes = (np.array([member.node for member in group]) for group in (members, pivots))
-    lots = combine(nodes[:, None] + level, pivot_nodes[None, :]) >> np.uint64(1)
-    eligible = (beyond_nearest <= slack) & (linked | ~in_core[:, None])
-    homes = np.where(eligible, lots.astype(np.int64), -1).argmax(axis=1)
-    in_window = beyond_nearest <= 2 * radius + slack + _WINDOW_MARGIN
-
-    families = _first_reached(spec.links(*_overlaps(pivots, pivots)) & (not spec.count_links))
-    connected = linked @ (families[:, None] == families)
-    visits_core = in_window & (distances <= 2 * radius + _WINDOW_MARGIN) & ~connected & (not spec.count_links)
-    cells = combine(np.full(len(pivots), pivots[0].region), pivot_nodes)
-    rims, cores = combine(cells, 2 * level + np.arange(2)[:, None]).view(np.int64)
-    rims, divided = rims[families], pivots[0].weight
-
-    yield from (_edge(pivot, pivots[first]) for pivot, first in zip(pivots, families) if pivots[first] is not pivot)
-    for place, (member, home) in enumerate(zip(members, homes)):
-        yield from (_edge(member, pivots[first]) for first in set(families[linked[place]]))
-        sides: dict[int, int] = {}
-        if member.side & divided:
-            sides[int((cores if in_core[place] else rims)[home])] = divided
-        if member.side & ~divided:
-            for region in [*rims[in_window[place]].tolist(), *cores[visits_core[place]].tolist()]:
-                sides[region] = sides.get(region, 0) | _BOTH & ~divided
-        for region, side in sides.items():
-            yield member.node, None, None, region, side, member.weight, member.shingles
-
-
-def _edge(member: _Member, partner: _Member) -> tuple:
-    return member.node, partner.node, None, None, None, None, None
-
-
-def _overlaps(rows: Sequence[_Member], columns: Sequence[_Member]) -> tuple[np.ndarray, np.ndarray]:
-    """The sizes of all intersections and unions, by products of 0/1 matrices over the shingles that occur twice."""
-    members = rows if rows is columns else [*rows, *columns]
-    sizes = np.array([len(member.shingles) for member in members])
-    _, kinds = distinct(np.concatenate([member.shingles for member in members]))
-    twice = np.bincount(kinds) > 1
-    useful = twice[kinds]
-    owners, places = owners_of(offsets_of(sizes))[useful], (np.cumsum(twice) - 1)[kinds[useful]]
-    shared = np.zeros((len(rows), len(columns)), dtype=np.int64)
-    total, width = int(twice.sum()), max(1, _MATRIX_CELLS // len(members))
-    for start in range(0, total, width):
-        block = np.zeros((len(members), min(width, total - start)), dtype=np.float32)
-        inside = (places >= start) & (places < start + width)
-        block[owners[inside], places[inside] - start] = 1
-        shared += (block[: len(rows)] @ block[-len(columns) :].T).astype(np.int64)
-    return shared, sizes[: len(rows), None] + sizes[-len(columns) :] - shared
-
-
-def _first_reached(linked: np.ndarray) -> np.ndarray:
-    """For each vertex of a symmetric matrix, the first vertex of its component."""
-    labels = np.arange(len(linked))
-    while True:
-        lowered = np.minimum(labels, np.where(linked, labels, len(labels)).min(axis=1))
-        lowered = lowered[lowered]
-        if (lowered == labels).all():
-            return labels
-        labels = lowered
+    # A pivot that is also a member of this chunk comes twice, as a pivot last.
+    *fields, sets = zip(*{member.node: member for member in members}.values())
+    regions, numbers, nodes, sides, divided, weights = map(np.array, fields)
+    chunk = Chunk(nodes, weights, sets, spec)
+    if divided.any():
+        slack = max(1 - spec.threshold, 0.02) * 2.0 ** (level - 1)
+        for number, cell in chunk.divide(sides, np.flatnonzero(divided), divided.max(), level, slack, numbers[0] == 0):
+            region = combine(regions[:1], np.array([number + 1])).view(np.int64)[0]
+            yield from ((nodes[n], None, None, None, region, cell[n], len(sets[n])) for n in np.flatnonzero(cell))
+    else:
+        chunk.join(sides, level)
+    yield from ((*edge, None, None, None, None) for edge in chunk.edges)
+    yield from ((nodes[n], None, None, chunk.links[n], None, None, None) for n in np.flatnonzero(chunk.links))

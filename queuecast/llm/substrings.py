@@ -1,12 +1,12 @@
 """Remove passages that an earlier document has too, by MinHash banding over paragraphs.
 
-Paragraphs are the parts between line feeds. Those that collide in a band are verified by their exact Jaccard
-similarity, and each component of verified links stays only in its first document.
+Paragraphs are the parts between line feeds. All are banded, however short. Those that collide in a band are joined by
+their exact Jaccard similarity, and each component of links stays only in its first document. One rule decides: repeated
+text goes if it is ``min_words`` long or more, be it one paragraph or several in a row.
 
-A passage that is pasted into the middle of a paragraph, or that spans short ones, makes no paragraph alike. So every
-run of ``passage_words`` words counts as a paragraph too, with a single band: the least hash of its windows of
-``min_words`` words. Overlapping runs mostly share that minimum, and a collision in it is an equal window.
-Such a window is only a seed: all windows around it are then compared too, so that a repeat is cut to its very ends.
+A passage that is pasted into the middle of a paragraph makes no paragraph alike. So a second step treats every run of
+``min_words`` words as a paragraph with a single band, and verifies collisions by equality. The copy of a run that stays is
+the first that the first step leaves whole, so the two steps never remove all copies between them.
 """
 
 from __future__ import annotations
@@ -22,26 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from queuecast.llm.components import connected_components, edges_by_key
-from queuecast.llm.frames import (
-    Arrays,
-    add_columns,
-    document_key,
-    join_summary,
-    map_batches,
-    quoted,
-    scratch_work,
-    slices,
-    unused_name,
-)
-from queuecast.llm.jaccard import shingle_sets
-from queuecast.llm.regions import JoinSpec, join_regions
+from queuecast.llm.components import connected_components
+from queuecast.llm.frames import Arrays, add_columns, document_key, map_batches, quoted, scratch_work, slices, unused_name
+from queuecast.llm.pivots import JoinSpec
+from queuecast.llm.regions import first_regions, join_regions
+from queuecast.llm.sieves import Sieve
 from queuecast.llm.texts import Texts, combine, list_array, mix, offsets_of, owners_of, ranges, run_sums, shingle_hashes
-from queuecast.storage.folders import stage
+from queuecast.llm.word_ranges import RANGES, WordRanges, cut_out
+from queuecast.storage.folders import discard, stage
 
 _LAST_ID = 2**63 - 1
-_WINDOWS_SCHEMA = "windows array<struct<node:long, start:int>>"
-_INDEX_SCHEMA = f"paragraphs array<struct<node:long, start:int, words:int, bands:array<long>>>, {_WINDOWS_SCHEMA}"
+_PARAGRAPHS = "paragraphs array<struct<start:int, end:int, node:long, bands:array<long>>>"
+_STRETCHES = "stretches array<struct<start:int, end:int, band:long>>"
+_RUNS = "runs array<struct<start:int, end:int, run:long, intact:boolean>>"
 _ADDED = StructType([StructField(name, LongType()) for name in ("n_removed_passages", "n_removed_words", "n_kept_words")])
 
 
@@ -52,16 +45,20 @@ class PassageSpec:
     Attributes:
         threshold: Paragraphs are alike from this Jaccard similarity of their shingles.
         recall: The chance that two paragraphs at the threshold collide; it sets the number of bands.
-        min_words: Nothing shorter is removed, so that stock phrases and notices stay.
-        passage_words: An exact repeat of this length is found wherever it lies, and removed whole.
+        min_words: A repeat of this length is removed whole, and none that is shorter, so that stock phrases stay.
+        new_words: Where a later paragraph has so many words in a row without a shingle of the paragraph that stays,
+            these are new text, and only the rest of it goes.
+        exact_runs: Also look for repeats within paragraphs. Without it, a ``min_words`` of 1 removes every repeated
+            paragraph, such as a short notice.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     recall: float = 0.99
     band_rows: int = 4
-    min_words: int = 35
-    passage_words: int = 50
+    min_words: int = 50
+    new_words: int = 50
+    exact_runs: bool = True
 
     @property
     def bands(self) -> int:
@@ -77,180 +74,204 @@ def repeated_passages(
     The first document is the one with the smallest integer id. Rows with equal ids do not count as repeating each other,
     and null ids come last. A to Z are compared in lower case.
     """
-    rank = F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID))
-    rows = docs.select(rank, document_key(id_column, text_column), text_column).toDF("rank", "key", "text")
-    with scratch_work(docs.sparkSession):
-        index = stage(add_columns(rows, "text", partial(_index, spec), _INDEX_SCHEMA, ["rank", "key"]))
-        paragraphs = index.select("rank", "key", F.inline("paragraphs"))
-        classes = paragraphs.join(_alike_paragraphs(paragraphs, rows, spec), "node", "left")
-        classes = classes.select("rank", "key", "start", "words", F.coalesce("component", "node").alias("node"))
-        windows = _around_shared_seeds(index.select("rank", "key", F.inline("windows")), rows, spec)
-        later = _later(classes, F.col("words")).union(_later(windows, F.lit(spec.min_words)))
-        spans = later.groupBy(F.col("key").alias("document_key")).agg(F.collect_set("span").alias("spans"))
-        return stage(add_columns(spans, "spans", _merged, "spans array<struct<start:int, end:int>>"), lasting=True)
+    return _repeats(docs, spec, id_column, text_column, "document_key", "spans").table
 
 
 def remove_repeated_passages(
     docs: DataFrame, spec: PassageSpec = PassageSpec(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Cut the ``repeated_passages`` out of the texts, and count what was removed and what is left.
+    """Cut the ``repeated_passages`` out of the whole texts, and count what was removed and what is left.
 
-    Every row is returned. A text without repeats is unchanged, and so is a null one; one that is all repeats becomes
-    empty. The words around a cut are joined by the white space that was there, a line feed if either side had one.
+    Every row is returned, so an empty table gives none. A text without repeats is unchanged and is not shuffled, and so
+    is a null one; one that is all repeats becomes empty. The words around a cut are joined by the white space that was
+    there, a line feed if either side had one.
     """
     key, spans = unused_name("key"), unused_name("spans")
-    repeats = repeated_passages(docs, spec, id_column, text_column).toDF(key, spans)
     kept = [name for name in docs.columns if name.lower() not in _ADDED.names]
-    marked = docs.withColumn(key, document_key(id_column, text_column)).join(repeats, key, "left")
+    keyed = docs.select(*map(quoted, kept), document_key(id_column, text_column).alias(key))
+    marked = _repeats(docs, spec, id_column, text_column, key, spans).join(keyed, "left").drop(key)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for batch in slices(batches, text_column):
-            texts, *counts = _cut(batch.column(text_column), batch.column(spans))
+            texts, *counts = cut_out(batch.column(text_column), WordRanges.of(batch.column(spans)))
             yield [*(texts if name == text_column else batch.column(name) for name in kept), *counts]
 
-    schema = StructType([*(docs.schema[name] for name in kept), *_ADDED])
-    return map_batches(marked.select(*map(quoted, kept), spans), cut, schema)
+    return map_batches(marked, cut, StructType([*(docs.schema[name] for name in kept), *_ADDED]))
 
 
-def _index(spec: PassageSpec, column: pa.Array) -> Arrays:
-    texts = Texts(column, lower=True)
-    words = texts.hashes(texts.words)
-    return _paragraphs(texts, words, spec), _windows(texts, words, spec)
+def _repeats(docs: DataFrame, spec: PassageSpec, id_column: str, text_column: str, key: str, spans: str) -> Sieve:
+    rank = F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID))
+    rows = docs.select(rank, document_key(id_column, text_column), text_column).toDF("rank", "key", "text")
+    with scratch_work(docs.sparkSession):
+        cuts = _later_paragraphs(rows, spec)
+        if spec.exact_runs:
+            paragraph_cuts = Sieve(cuts, "key")
+            cuts = _merged(_later_runs(rows, paragraph_cuts, spec).union(paragraph_cuts.table.select("key", F.inline("cuts"))))
+        return Sieve(cuts.toDF(key, spans), key, lasting=True)
+
+
+def _later_paragraphs(rows: DataFrame, spec: PassageSpec) -> DataFrame:
+    """The ``cuts`` of each ``key``: its rows of paragraphs that an earlier document has too, equal or alike."""
+    paragraphs, colliding = _band(rows, spec)
+    equal = _shared(paragraphs, "node", F.col("rank"))
+    firsts = equal.unionByName(_alike(colliding, rows, spec), allowMissingColumns=True).groupBy("node")
+    firsts = Sieve(firsts.agg(F.min("first").alias("first"), F.max("parts").alias("parts")), "node")
+    later = firsts.join(paragraphs).where(F.col("rank") > F.col("first"))
+    whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("end") - F.col("start")).alias("end")))
+    parts = later.select("key", "start", F.explode(F.coalesce("parts", whole)).alias("part"))
+    spans = parts.select("key", *((F.col("start") + F.col("part")[edge]).alias(edge) for edge in ("start", "end")))
+    return _merged(spans, spec.min_words)
+
+
+def _band(rows: DataFrame, spec: PassageSpec) -> tuple[DataFrame, Sieve]:
+    """All paragraphs; and by document, the first place of each that collides with another. Equal ones are one ``node``."""
+    index = stage(add_columns(rows, "text", partial(_paragraphs, spec), _PARAGRAPHS, ["rank", "key"]))
+    paragraphs = index.select("rank", "key", F.inline("paragraphs"))
+    bands = paragraphs.withColumn("band", F.explode("bands")).drop("bands")
+    buckets = bands.groupBy("band").agg((F.min("node") < F.max("node")).alias("mixed"))
+    collisions = Sieve(buckets.where("mixed").select("band"), "band")
+    places = collisions.join(bands, "left_semi").groupBy("node").agg(F.min(F.struct("rank", "key", "start", "end")).alias("at"))
+    wanted = places.groupBy("at.key").agg(F.collect_list(F.struct("at.start", "at.end", "node")).alias("wanted"))
+    result = stage(paragraphs.drop("bands")), Sieve(wanted, "key")
+    discard(index, collisions.table)
+    return result
+
+
+def _alike(colliding: Sieve, rows: DataFrame, spec: PassageSpec) -> DataFrame:
+    """For each ``node`` that is linked to an earlier one, the ``first`` rank in its component and the ``parts`` that repeat.
+
+    No bucket is expanded into pairs: the paragraphs that collide go through the exact join of ``regions``.
+    """
+    fetched = map_batches(colliding.join(rows), partial(_paragraph_shingles, spec), "node long, rank long, shingles array<long>")
+    in_order = stage(fetched.dropDuplicates(["node"]))
+    sets = in_order.select("node", F.lit(1).alias("weight"), F.array_distinct("shingles").alias("shingles"))
+    join = JoinSpec(spec.threshold)
+    edges, _ = join_regions(sets, first_regions(sets, join), join)
+    linked = in_order.join(connected_components(edges, contract=True), "node")
+    keepers = stage(linked.groupBy("component").agg(F.min(F.struct("rank", "node", "shingles")).alias("keeper")))
+    pairs = linked.join(keepers, "component").where(F.col("node") != F.col("keeper.node"))
+    pairs = pairs.select("node", "keeper.rank", "shingles", F.col("keeper.shingles").alias("kept"))
+    alike = stage(map_batches(pairs, partial(_repeated_parts, spec), f"node long, first long, parts {RANGES}"))
+    discard(in_order, keepers)
+    return alike
+
+
+def _later_runs(rows: DataFrame, paragraph_cuts: Sieve, spec: PassageSpec) -> DataFrame:
+    """``key``, ``start`` and ``end`` of each run of which an earlier document keeps a copy through the paragraph cuts.
+
+    Overlapping runs mostly have the same band, so they are indexed as one *stretch*. Only where stretches of different
+    documents collide are their runs hashed one by one.
+    """
+    schema = f"rank long, key long, {_STRETCHES}"
+    index = stage(map_batches(paragraph_cuts.join(rows, "left"), partial(_stretches, spec), schema))
+    stretches = index.select("rank", "key", F.inline("stretches"))
+    colliding = Sieve(_shared(stretches, "band", F.col("rank")).select("band"), "band").join(stretches, "left_semi")
+    marked = colliding.select("key", F.struct("start", "end").alias("wanted")).unionByName(paragraph_cuts.table, True)
+    wanted = marked.groupBy("key").agg(F.collect_set("wanted").alias("wanted"), F.max("cuts").alias("cuts"))
+    holders = Sieve(wanted.where(F.size("wanted") > 0), "key").join(rows)
+    discard(index)
+
+    runs = stage(map_batches(holders, partial(_runs, spec), f"rank long, key long, {_RUNS}"))
+    runs = runs.select("rank", "key", F.inline("runs"))
+    firsts = stage(_shared(runs, "run", F.when(F.col("intact"), F.col("rank"))))
+    return runs.join(firsts, "run").where(F.col("rank") > F.col("first")).select("key", "start", "end")
+
+
+def _shared(places: DataFrame, content: str, keeping_rank: Column) -> DataFrame:
+    """Each ``content`` that occurs after the ``first`` rank that keeps it."""
+    extent = places.groupBy(content).agg(F.min(keeping_rank).alias("first"), F.max("rank").alias("last"))
+    return extent.where(F.col("first") < F.col("last")).drop("last")
+
+
+def _merged(spans: DataFrame, min_words: int = 1) -> DataFrame:
+    """The ``cuts`` of each ``key``: its ranges, made one where they overlap or touch, if they then have so many words."""
 
+    def merge(lists: pa.ListArray) -> Arrays:
+        merged = WordRanges.of(lists).merged()
+        return [merged.where(merged.sizes >= min_words).as_lists()]
 
-def _paragraphs(texts: Texts, words: np.ndarray, spec: PassageSpec) -> pa.Array:
+    gathered = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    return add_columns(gathered, "cuts", merge, f"cuts {RANGES}").where(F.size("cuts") > 0)
+
+
+def _paragraphs(spec: PassageSpec, column: pa.Array) -> Arrays:
+    texts = Texts(column, lower=True)
     line_words = np.searchsorted(texts.words.starts, np.append(texts.lines.starts, len(texts.data)))
-    long_enough = np.flatnonzero(np.diff(line_words) >= spec.min_words)
-    firsts, sizes = line_words[long_enough], np.diff(line_words)[long_enough]
-    shingles, offsets = shingle_hashes(words[ranges(firsts, sizes)], offsets_of(sizes), spec.shingle_words)
+    filled = np.flatnonzero(np.diff(line_words))
+    bounds, owners = np.append(line_words[filled], line_words[-1]), owners_of(texts.lines.offsets)[filled]
+    shingles, offsets = shingle_hashes(texts.hashes(texts.words), bounds, spec.shingle_words)
     factors = mix(np.arange(1, spec.bands * spec.band_rows + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     short = shingles.astype(np.uint32)
-    bands = np.tile(np.arange(spec.bands, dtype=np.uint64), (len(sizes), 1))
+    bands = np.tile(np.arange(spec.bands, dtype=np.uint64), (len(filled), 1))
     for number, factor in enumerate(factors):
         band = number % spec.bands
         bands[:, band] = combine(bands[:, band], np.minimum.reduceat(short * factor, offsets[:-1]))
-    per_text = np.searchsorted(long_enough, texts.lines.offsets)
-    fields = {
-        "node": run_sums(shingles, offsets).view(np.int64),
-        "start": (firsts - np.repeat(texts.words.offsets[:-1], np.diff(per_text))).astype(np.int32),
-        "words": sizes.astype(np.int32),
-        "bands": list_array(bands.ravel(), np.arange(len(sizes) + 1) * spec.bands),
-    }
-    return list_array(pa.StructArray.from_arrays(list(fields.values()), list(fields)), per_text)
-
-
-def _windows(texts: Texts, words: np.ndarray, spec: PassageSpec) -> pa.Array:
-    """The windows that have the least hash in some run of ``passage_words`` words (winnowing)."""
-    sizes = np.diff(texts.words.offsets)
-    sizes = np.where(sizes >= spec.passage_words, sizes, 0)
-    hashes, offsets = shingle_hashes(words[ranges(texts.words.offsets[:-1], sizes)], offsets_of(sizes), spec.min_words)
-    per_run = spec.passage_words - spec.min_words + 1
-    runs = ranges(offsets[:-1], np.maximum(np.diff(offsets) - per_run + 1, 0))
-    chosen = np.zeros(len(hashes), dtype=bool)
-    if len(runs):
-        chosen[runs + np.lib.stride_tricks.sliding_window_view(hashes, per_run).argmin(axis=1)[runs]] = True
-    return _chosen_windows(hashes, offsets, chosen)
-
-
-def _chosen_windows(hashes: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> pa.Array:
-    places = np.flatnonzero(chosen)
-    per_text = np.searchsorted(places, offsets)
-    starts = (places - np.repeat(offsets[:-1], np.diff(per_text))).astype(np.int32)
-    return list_array(pa.StructArray.from_arrays([hashes[places].view(np.int64), starts], ["node", "start"]), per_text)
-
-
-def _around_shared_seeds(seeds: DataFrame, rows: DataFrame, spec: PassageSpec) -> DataFrame:
-    """Every window that lies in one run of ``passage_words`` words with a seed that another document has too.
-
-    Equal runs have the same seed, so all copies of a repeat list all its windows, whichever document had the seed first.
-    """
-    shared = join_summary(seeds, _shared(seeds), "node").groupBy("key").agg(F.collect_set("start").alias("seeds"))
-    holders = rows.join(stage(shared), "key")
-    windows = map_batches(holders, partial(_windows_around, spec), f"rank long, key long, {_WINDOWS_SCHEMA}")
-    return stage(windows).select("rank", "key", F.inline("windows"))
+    nodes = run_sums(combine(ranges(np.zeros_like(filled), np.diff(offsets)), shingles), offsets)
+    firsts = texts.words.offsets[owners]
+    places = WordRanges(len(texts), owners, bounds[:-1] - firsts, bounds[1:] - firsts)
+    return [places.as_lists(node=nodes, bands=list_array(bands.ravel(), np.arange(len(filled) + 1) * spec.bands))]
 
 
-def _windows_around(spec: PassageSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-    reach = spec.passage_words - spec.min_words
-    for batch in slices(batches, "text"):
-        texts, seeds = Texts(batch.column("text"), lower=True), batch.column("seeds")
-        hashes, offsets = shingle_hashes(texts.hashes(texts.words), texts.words.offsets, spec.min_words)
-        owners = owners_of(offsets_of(seeds.value_lengths().to_numpy()))
-        places = offsets[owners] + seeds.flatten().to_numpy()
-        starts, ends = np.maximum(places - reach, offsets[owners]), np.minimum(places + reach + 1, offsets[owners + 1])
-        chosen = np.zeros(len(hashes), dtype=bool)
-        chosen[ranges(starts, ends - starts)] = True
-        yield batch.column("rank"), batch.column("key"), _chosen_windows(hashes, offsets, chosen)
-
-
-def _alike_paragraphs(paragraphs: DataFrame, rows: DataFrame, spec: PassageSpec) -> DataFrame:
-    """The components of verified links. Collisions only gather paragraphs into regions, which are joined exactly."""
-    bands = paragraphs.select("node", F.explode("bands").alias("band"))
-    colliding = connected_components(edges_by_key(bands, "band"), contract=True).toDF("node", "region")
-    example = F.min(F.struct("key", "start", "words")).alias("example")
-    places = paragraphs.groupBy("node").agg(example).join(colliding, "node").select("*", "example.*")
-    wanted = places.groupBy("key").agg(F.collect_list(F.struct("region", "node", "start", "words")).alias("wanted"))
-    schema = "region long, node long, shingles array<long>"
-    sets = map_batches(rows.join(wanted, "key").select("text", "wanted"), partial(_paragraph_sets, spec), schema)
-    sets = stage(sets.dropDuplicates(["node"]).withColumn("weight", F.lit(1).cast("long")))
-    edges, _ = join_regions(sets, JoinSpec(spec.threshold), screen=True)
-    return connected_components(edges, contract=True)
-
-
-def _paragraph_sets(spec: PassageSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+def _paragraph_shingles(spec: PassageSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
     for batch in slices(batches, "text"):
-        texts, wanted = Texts(batch.column("text"), lower=True), batch.column("wanted")
-        regions, nodes, starts, sizes = wanted.flatten().flatten()
-        firsts = starts.to_numpy() + texts.words.offsets[wanted.value_parent_indices().to_numpy()]
-        words = texts.hashes(texts.words)[ranges(firsts, sizes.to_numpy())]
-        sets = shingle_sets(*shingle_hashes(words, offsets_of(sizes.to_numpy()), spec.shingle_words))
-        yield regions, nodes, list_array(np.concatenate(sets), offsets_of([len(part) for part in sets]))
+        texts, wanted = Texts(batch.column("text"), lower=True), WordRanges.of(batch.column("wanted"))
+        words = texts.hashes(texts.words)[ranges(texts.words.offsets[wanted.owners] + wanted.starts, wanted.sizes)]
+        shingles = list_array(*shingle_hashes(words, offsets_of(wanted.sizes), spec.shingle_words))
+        yield batch.column("wanted").flatten().field("node"), batch.column("rank").take(wanted.owners), shingles
 
 
-def _shared(places: DataFrame) -> DataFrame:
-    """Each ``node`` that occurs in documents of several ranks, with the ``first`` of them."""
-    extent = places.groupBy("node").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-    return extent.where(F.col("first") < F.col("last")).drop("last")
+def _repeated_parts(spec: PassageSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+    """The ranges of a paragraph that lie around its new text; None if it has none, as most have."""
+
+    def parts(shingles: np.ndarray, kept: np.ndarray) -> list[tuple[int, int]] | None:
+        if (n_words := len(shingles) + spec.shingle_words - 1) < spec.new_words:
+            return None
+        is_new = np.convolve(np.isin(shingles, kept), np.ones(spec.shingle_words)) == 0
+        new = np.flatnonzero(np.diff(is_new, prepend=False, append=False)).reshape(-1, 2)
+        edges = [0, *new[new[:, 1] - new[:, 0] >= spec.new_words].ravel().tolist(), n_words]
+        return [(start, end) for start, end in zip(edges[::2], edges[1::2]) if start < end] if len(edges) > 2 else None
+
+    for batch in batches:
+        nodes, firsts, *lists = batch.columns
+        yield nodes, firsts, [parts(own.values.to_numpy(), kept.values.to_numpy()) for own, kept in zip(*lists)]
 
 
-def _later(places: DataFrame, words: Column) -> DataFrame:
-    """The places whose ``node`` also occurs in a document of a smaller rank."""
-    later = join_summary(places, _shared(places), "node").where(F.col("rank") > F.col("first"))
-    return later.select("key", F.struct("start", (F.col("start") + words).alias("end")).alias("span"))
-
-
-def _merged(spans: pa.ListArray) -> Arrays:
-    """Each list's ranges in order, with those that overlap or touch made one."""
-    starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
-    offsets = offsets_of(spans.value_lengths().to_numpy())
-    base = owners_of(offsets) << 32
-    order = np.argsort(base + starts)
-    starts, ends = starts[order], ends[order]
-    firsts = np.flatnonzero(base + starts > np.append(-1, np.maximum.accumulate(base + ends)[:-1]))
-    merged = pa.StructArray.from_arrays([starts[firsts], np.maximum.reduceat(ends, firsts)], ["start", "end"])
-    return [list_array(merged, np.searchsorted(firsts, offsets))]
-
-
-def _cut(column: pa.Array, spans: pa.ListArray) -> Arrays:
-    texts = Texts(column)
-    words = texts.words
-    starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
-    base = np.repeat(words.offsets[:-1], spans.value_lengths().fill_null(0).to_numpy())
-    removed = np.zeros(len(words.starts), dtype=bool)
-    removed[ranges(base + starts, ends - starts)] = True
-    n_removed, n_passages = run_sums(removed, words.offsets), np.zeros(len(texts), dtype=np.int64)
-    results = column.to_pylist()
-    for row in np.flatnonzero(n_removed):
-        first, last = words.offsets[row : row + 2]
-        edges = first + np.flatnonzero(np.diff(removed[first:last], prepend=False, append=False))
-        parts, position = [], texts.bounds[row]
-        for start, end in zip(edges[::2], edges[1::2]):
-            if start > first:
-                parts.append(texts.cut(position, words.ends[start - 1]))
-            if start > first and end < last:
-                gaps = [texts.cut(words.ends[word - 1], words.starts[word]) for word in (start, end)]
-                parts.append(max(gaps, key=lambda gap: "\n" in gap))
-            position = words.starts[end] if end < last else texts.bounds[row + 1] - 1
-        results[row] = "".join([*parts, texts.cut(position, texts.bounds[row + 1] - 1)])
-        n_passages[row] = len(edges) // 2
-    return results, n_passages, n_removed, np.diff(words.offsets) - n_removed
+def _stretches(spec: PassageSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+    """A run's band is the least hash of its shingles of half its length. Stretches that are cut already are left out."""
+    width = (spec.min_words + 1) // 2
+    per_run = spec.min_words - width + 1
+    for batch in slices(batches, "text"):
+        texts = Texts(batch.column("text"), lower=True)
+        hashes, offsets = shingle_hashes(texts.hashes(texts.words), texts.words.offsets, width)
+        counts = np.maximum(np.diff(texts.words.offsets) - spec.min_words + 1, 0)
+        bands, bounds = _sliding_minimum(hashes, per_run)[ranges(offsets[:-1], counts)], offsets_of(counts)
+        opens = np.ones(len(bands) + 1, dtype=bool)
+        opens[1:-1] = bands[1:] != bands[:-1]
+        opens[bounds] = True
+        edges = np.flatnonzero(opens)
+        owners = np.searchsorted(bounds, edges[:-1], side="right") - 1
+        found = WordRanges(len(texts), owners, edges[:-1] - bounds[owners], edges[1:] - bounds[owners] + spec.min_words - 1)
+        uncut = WordRanges.of(batch.column("cuts")).overlaps(found) < found.sizes
+        yield batch.column("rank"), batch.column("key"), found.where(uncut).as_lists(band=bands[edges[:-1][uncut]])
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _runs(spec: PassageSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+    for batch in slices(batches, "text"):
+        texts, wanted = Texts(batch.column("text"), lower=True), WordRanges.of(batch.column("wanted"))
+        hashes, offsets = shingle_hashes(texts.hashes(texts.words), texts.words.offsets, spec.min_words)
+        counts = wanted.sizes - spec.min_words + 1
+        starts = ranges(wanted.starts, counts)
+        runs = WordRanges(len(texts), np.repeat(wanted.owners, counts), starts, starts + spec.min_words)
+        cut_words = WordRanges.of(batch.column("cuts")).overlaps(runs)
+        uncut = cut_words < spec.min_words
+        runs = runs.where(uncut)
+        lists = runs.as_lists(run=hashes[offsets[runs.owners] + runs.starts], intact=cut_words[uncut] == 0)
+        yield batch.column("rank"), batch.column("key"), lists

@@ -149,10 +149,12 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[
     """
     sizes = np.diff(offsets)
     counts = np.where(sizes > 0, np.maximum(sizes - width + 1, 1), 0)
-    rolled = words.copy()
-    for step in range(1, width):
-        rolled[:-step] *= _ODD
-        rolled[:-step] += words[step:]
+    # The polynomial hash of the words from each one on, by doubling the number that it covers.
+    rolled, covered = words.copy(), 1
+    for digit in bin(width)[3:]:
+        for following, count in ((rolled, covered), (words, 1))[: 1 + int(digit)]:
+            rolled[:-covered] = rolled[:-covered] * np.uint64(pow(int(_ODD), count, 2**64)) + following[covered:]
+            covered += count
     hashes, bounds = rolled[ranges(offsets[:-1], counts)], offsets_of(counts)
     short = np.flatnonzero((sizes > 0) & (sizes < width))
     places = ranges(offsets[short], sizes[short])

@@ -4,12 +4,17 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from queuecast.llm import jaccard
 from queuecast.llm.components import connected_components
 from queuecast.llm.jaccard import drop_similar, similar_groups
+from queuecast.llm.pivots import BOTH, Chunk, JoinSpec
 from queuecast.llm.queries import group_similar_documents
-from queuecast.llm.regions import JoinSpec, join_regions
+from queuecast.llm.regions import first_regions, join_regions
 from queuecast.storage.folders import stage
 from tests.llm.support import ODD_ROWS, documents, edited, prose, shingles_of, smallest_reached
 from tests.support import table_rows
@@ -31,6 +36,37 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark, contract):
     assert dict(connected_components(table, contract).collect()) == smallest_reached(nodes, edges)
 
 
+@settings(deadline=None, max_examples=60)
+@given(st.integers(0, 10**6), st.sampled_from([50, 80, 90]), st.booleans())
+def test_cells_and_windows_within_a_task_lose_no_link(seed, percent, count_links):
+    draw = random.Random(seed)
+    starts = [draw.randrange(60) for _ in range(draw.randint(1, 70))]
+    sets = {node: set(draw.sample(range(start, start + 30), draw.randint(27, 30))) for node, start in enumerate(starts)}
+    arrays = [np.array(list(members)) for members in sets.values()]
+    chunk = Chunk(np.array(list(sets)), np.ones(len(sets), dtype=int), arrays, JoinSpec(percent / 100, count_links))
+    chunk.join(np.full(len(sets), BOTH), 0)
+    links = links_of(sets, percent)
+    assert smallest_reached(sets, [edge[:2] for edge in chunk.edges]) == smallest_reached(sets, links)
+    if count_links:
+        assert Counter(dict(enumerate(chunk.links))) == Counter(node for link in links for node in link)
+
+
+def test_documents_are_grouped_through_several_levels_of_cells(spark, monkeypatch):
+    words, depths = prose(1, 700).split(), Counter()
+    texts = [" ".join(words[start : start + 100]) for start in range(0, 600, 6) if start % 150]
+
+    def noting_depths(*arguments):
+        edges, links = join_regions(*arguments)
+        depths.update(row.depth for row in edges.collect())
+        return edges, links
+
+    monkeypatch.setattr(jaccard, "join_regions", noting_depths)
+    groups = similar_groups(documents(spark, texts), JoinSpec(region_sets=40))
+    sets = {doc_id: shingles_of(text, 5) for doc_id, text in enumerate(texts)}
+    assert dict(groups.select("doc_id", "component_id").collect()) == smallest_reached(sets, links_of(sets, 80))
+    assert {0, 1, 2} <= set(depths) and depths[0] < depths.total() / 2
+
+
 @pytest.mark.parametrize("count_links", [False, True])
 def test_regions_lose_no_link_however_deep_they_are_divided(spark, count_links):
     draw = random.Random(2)
@@ -40,8 +76,9 @@ def test_regions_lose_no_link_however_deep_they_are_divided(spark, count_links):
     sets = dict(enumerate(chain + cloud + apart))
     rows = [(0, node, node % 3 + 1, sorted(members)) for node, members in sets.items()]
     table = stage(spark.createDataFrame(rows, "region long, node long, weight long, shingles array<long>"))
-    edges, counts = join_regions(table, JoinSpec(0.8, count_links, region_sets=24))
-    links, found = links_of(sets, 80), edges.collect()
+    members = table.selectExpr("region", "node", f"{BOTH} AS side", "size(shingles) AS size")
+    edges, counts = join_regions(table.drop("region"), members, JoinSpec(0.8, count_links, region_sets=24))
+    links, found = links_of(sets, 80), edges.drop("depth").collect()
     assert smallest_reached(sets, found) == smallest_reached(sets, links)
     if count_links:
         expected = Counter(node for a, b in links for node, other in ((a, b), (b, a)) for _ in range(other % 3 + 1))
@@ -55,12 +92,13 @@ def test_screening_loses_no_link_among_edited_copies(spark, count_links):
     for node in range(1, 90):
         kept = draw.sample(range(45), 45 - node % 9)
         sets[node] = {*kept, *range(100 * node, 100 * node + node % 13)}
-    rows = [(0, node, 1, sorted(members)) for node, members in sets.items()]
-    table = stage(spark.createDataFrame(rows, "region long, node long, weight long, shingles array<long>"))
-    edges, counts = join_regions(table, JoinSpec(0.8, count_links, region_sets=24), screen=True)
+    rows = [(node, 1, sorted(members)) for node, members in sets.items()]
+    table = stage(spark.createDataFrame(rows, "node long, weight long, shingles array<long>"))
+    spec = JoinSpec(0.8, count_links, region_sets=24)
+    edges, counts = join_regions(table, first_regions(table, spec), spec)
     links = links_of(sets, 80)
     assert 1 < len(set(smallest_reached(sets, links).values())) < len(sets)
-    assert smallest_reached(sets, edges.collect()) == smallest_reached(sets, links)
+    assert smallest_reached(sets, edges.drop("depth").collect()) == smallest_reached(sets, links)
     if count_links:
         assert dict(counts.groupBy("node").sum("links").collect()) == Counter(node for link in links for node in link)
 

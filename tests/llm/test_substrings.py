@@ -1,10 +1,11 @@
 """Removal of repeated passages."""
 
 from collections import Counter
+from itertools import combinations
 
 from queuecast.llm.queries import cut_repeated_passages
 from queuecast.llm.substrings import PassageSpec, remove_repeated_passages
-from tests.llm.support import documents, edited, prose, words_of
+from tests.llm.support import documents, edited, prose, shingles_of, smallest_reached, words_of
 from tests.support import table_rows
 
 
@@ -15,9 +16,46 @@ def with_earlier_run(rows, length):
     return {doc_id for doc_id, run in runs if first.setdefault(run, doc_id) != doc_id}
 
 
-def test_bands_reach_the_recall():
-    spec = PassageSpec()
-    assert 1 - (1 - 0.8**4) ** spec.bands >= 0.99 > 1 - (1 - 0.8**4) ** (spec.bands - 1)
+def test_recall_against_the_jaccard_similarity_of_all_pairs_of_paragraphs(spark):
+    # Edits at the end of a text cost one shingle each, which puts most pairs just above or below the threshold.
+    bases = [prose(seed, 14 + seed % 90) for seed in range(150)]
+    kept_words = [len(base.split()) - (len(base.split()) - 4) // 9 - (seed % 5 == 0) for seed, base in enumerate(bases)]
+    ends = [" ".join(f"new{seed}x{n}" for n in range(len(base.split()) - kept_words[seed])) for seed, base in enumerate(bases)]
+    texts = [*bases, *(" ".join([*base.split()[:n], end]) for base, n, end in zip(bases, kept_words, ends)), "Short.", "short."]
+    sets = {doc_id: shingles_of(text, 5) for doc_id, text in enumerate(texts)}
+    links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    later = {doc_id for doc_id, first in smallest_reached(sets, links).items() if first < doc_id}
+    cut = remove_repeated_passages(documents(spark, texts), PassageSpec(min_words=1, exact_runs=False))
+    removed = {row.doc_id for row in cut.collect() if not row.text}
+    assert len(texts) - 1 in removed <= later and 100 < len(later) < 130 and len(removed) >= 0.95 * len(later)
+
+
+def test_one_copy_of_every_passage_survives_and_one_length_decides(spark):
+    body, tail, stub, other = prose(1, 400), prose(2, 60), prose(3, 30), prose(4, 400)
+    straddling, lines = " ".join([*other.split()[-30:], stub]), [prose(seed, 20) for seed in (5, 6, 7)]
+
+    def framed(number, passage):
+        return f"{prose(100 + number, 60)} before{number} {passage} after{number} {prose(200 + number, 60)}".replace("  ", " ")
+
+    texts_and_results = [
+        (body, body),
+        (f"{body} {tail}", tail),
+        (f"{body} {tail}", ""),
+        (framed(0, tail), framed(0, "")),
+        (other, other),
+        (f"{other} {stub}", ""),
+        (framed(1, straddling), framed(1, straddling)),
+        (framed(2, straddling), framed(2, "")),
+        ("\n".join(lines), "\n".join(lines)),
+        ("\n".join(f"{line} more" for line in lines[::-1]), ""),
+        ("\n".join(lines[:2]), "\n".join(lines[:2])),
+    ]
+    for number, length in enumerate([35, 42, 42, 49, 49, 49, 50, 50, 51], start=3):
+        passage = prose(300 + number, length)
+        texts_and_results.append((framed(number, passage),) * 2)
+        texts_and_results.append((framed(number + 20, passage), framed(number + 20, passage if length < 50 else "")))
+    texts, results = map(list, zip(*texts_and_results))
+    assert [row.text for row in remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()] == results
 
 
 def test_alike_paragraphs_and_pasted_passages_stay_only_in_their_first_document(spark):
@@ -30,7 +68,8 @@ def test_alike_paragraphs_and_pasted_passages_stay_only_in_their_first_document(
         f"{prose(6, 30)} {pasted.replace(' ', chr(10), 20)} {prose(7, 30)}",
         paragraph,
     ]
-    first, alike, unlike, embedded, copy = remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    cut = remove_repeated_passages(documents(spark, texts), PassageSpec(min_words=35))
+    first, alike, unlike, embedded, copy = cut.orderBy("doc_id").collect()
     assert (first.text, unlike.text) == (texts[0], texts[2])
     assert (alike.text, alike.n_removed_passages, alike.n_removed_words, alike.n_kept_words) == ("Intro.\nEnd.\n", 1, 48, 2)
     assert embedded.text.startswith(prose(6, 30)) and embedded.text.endswith(prose(7, 30))
@@ -47,7 +86,7 @@ def test_a_pasted_passage_is_cut_to_its_ends_whichever_document_has_it_first(spa
     texts = [framed(number, passage) for number, passage in enumerate([*beginnings, *passages, *passages])]
     rows = remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
     assert [row.text for row in rows[:5]] == texts[:5]
-    assert {row.n_removed_words for row in rows[5:10]} <= {0, 45}
+    assert {row.n_removed_words for row in rows[5:10]} == {0}
     assert [row.text for row in rows[10:]] == [framed(number, "").replace("  ", " ") for number in range(10, 15)]
 
 
