@@ -1,10 +1,12 @@
 """A hashed maximum-entropy language model with a class-factored softmax, trained on the whole corpus.
 
-``P(word | history) = P(class | history) * P(word | class, history)``. There are 256 classes of about equal mass, ranges
-of the vocabulary in spelling order. A word is a path through a tree of softmaxes of 16: two choose its class, and the
-others the digits of its hash. Their logits are the log of the unigram shares plus rows of one table, found by hashing
-the node with the n-gram and skip features of the history. Words whose hashes collide in a leaf divide it by their
-smoothed counts. With a table of zeros the model is therefore the unigram model, which is returned as the base.
+``P(word | history) = P(class | history) * P(word | class, history)``, where both factors have hashed n-gram and skip
+features; ``softmax_tree`` has the details. Words whose hashes collide in a leaf divide it by their smoothed counts. With
+weights of zero the model is therefore the unigram model, which is returned as the base.
+
+Training is synchronous. A hash of its id and text puts each document into one round. In a round all tasks compute
+gradients at the same weights, Spark adds them up, and the weights take one step. Gradients are whole numbers, so the
+model does not depend on files, partitions, cores or retried tasks.
 
 Tokens are the words, with A to Z in lower case, and one end token for each text.
 """
@@ -12,8 +14,9 @@ Tokens are the words, with A to Z in lower case, and one end token for each text
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -22,91 +25,54 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queuecast.llm.frames import Arrays, add_columns, map_batches, scratch_work, slices, unused_name
-from queuecast.llm.texts import Texts, combine, distinct, list_array, offsets_of, ranges, run_sums
-from queuecast.storage.folders import stage
+from queuecast.llm.frames import Arrays, add_columns, document_key, map_batches, scratch_work, slices, unused_name
+from queuecast.llm.softmax_tree import END, FAN, GRADIENT_UNIT, MAX_WEIGHT, SPELLINGS, WEIGHT_UNIT, Paths, Tree, spellings_of
+from queuecast.llm.texts import Texts, distinct, list_array, offsets_of, run_sums
+from queuecast.storage.folders import stage, stage_measuring
 
 SMOOTHING = 0.1
 
-_FAN = 16
-_CLASSES = _FAN * _FAN
-_END = 0
-_START = 1
-_CLASS_LEVELS = 2
-_LEAST_TABLE_BITS = 17
-_BATCH_TOKENS = 8192
 _COUNT_SLICE_BYTES = 4 << 20
-#: A training task sends back up to a whole table, however little it read, so small partitions are merged to this size.
-_TASK_TOKENS = 4_000_000
-_WEIGHTS = [f"w{column}" for column in range(_FAN)]
+#: A task's gradient can fill the table however little it reads, so it gets at least so many tokens for each row.
+_TASK_TOKENS_PER_ROW = 10
+_MOST_TASKS_PER_CORE = 4
+#: Gradients are shuffled and added in blocks of so many sums.
+_BLOCK_CELLS = 1 << 15
+_BLOCK = "block int, touched binary, planes binary"
 
 
 @dataclass(frozen=True)
 class MaxEntSpec:
-    """Size and training of the model.
+    """Size and training of the model. None of it changes with the size of the corpus.
 
     Attributes:
-        table_bits: The feature table has two to the power of this many rows of 16 weights. By default it has a weight
-            for every training token, as far as ``max_table_bits`` allows.
-        head_words: Tokens that make up at least one in this many are broadcast, so there are never more than this.
-            The counts of all others stay in a table and are joined. It does not change any score.
-        rounds: Each round takes its share of the texts. Every task makes gradient steps on its own part, starting from
-            the broadcast weights, and the changes are averaged by how often the task saw the row.
-        learning_rate: A row's step is this, times its summed gradient, over ``prior`` plus the times it was seen.
-        max_table_bits: Every task holds the table and the tree, so neither grows by itself beyond about two to the
-            power of this many rows. More features and words then share a row or a leaf; none is left out.
+        table_bits: The feature table has two to the power of this many rows of 16 weights. A training task holds 288
+            bytes for each row.
+        head_words: The counts of at most so many frequent tokens are broadcast. Those of all others stay in a table and
+            are joined. It does not change any score.
+        rounds: The number of steps. Together they pass once over all texts.
+        learning_rate: A weight's step is this, times its gradient, over ``prior`` plus its curvature so far.
+        memory: The share of that curvature that lasts from one round to the next.
+        word_levels: Each class has 16 to the power of this many leaves.
     """
 
-    table_bits: int | None = None
-    head_words: int = 1 << 22
-    rounds: int = 2
-    learning_rate: float = 4.0
-    prior: float = 100.0
-    max_table_bits: int = 20
-
-
-@dataclass(frozen=True)
-class Tree:
-    """Gives every token a leaf, without a list of the vocabulary. ``boundaries`` are the spellings that end classes."""
-
-    boundaries: np.ndarray
-    levels: int
-
-    @property
-    def unseen(self) -> int:
-        """The leaf of unseen words, which have the last class to themselves."""
-        return _FAN**self.levels - 1
-
-    def classes(self, spellings: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.boundaries, spellings).astype(np.int32)
-
-    def leaves(self, tokens: np.ndarray, spellings: np.ndarray) -> np.ndarray:
-        per_class = _FAN ** (self.levels - _CLASS_LEVELS)
-        return self.classes(spellings) * per_class + (tokens & (per_class - 1)).astype(np.int32)
-
-    def path(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From the root down, the node above each leaf and the outcome that leads on. Nodes are numbered by level."""
-        node = np.zeros_like(leaves)
-        for below in reversed(range(self.levels)):
-            outcome = leaves // _FAN**below & (_FAN - 1)
-            yield node, outcome
-            node = node * _FAN + 1 + outcome
+    table_bits: int = 18
+    head_words: int = 1 << 21
+    rounds: int = 6
+    learning_rate: float = 0.5
+    prior: float = 4.0
+    memory: float = 0.8
+    word_levels: int = 3
 
 
 @dataclass(frozen=True)
 class Parameters:
-    """What tasks need. ``log_unigram`` follows ``head`` and ends with a 0.
-
-    ``forks`` has each node's row of ``bias``, the log shares of its outcomes, or 0 if the node leaves no choice.
-    """
+    """What scoring tasks need. ``log_unigram`` follows ``head`` and ends with a 0."""
 
     head: np.ndarray
     log_unigram: np.ndarray
     tree: Tree
-    forks: np.ndarray
-    bias: np.ndarray
     weights: np.ndarray
-    seen: np.ndarray
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -116,57 +82,6 @@ class Parameters:
         """Each token's place in ``head``, or -1."""
         return self._index.get_indexer(tokens)
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens of texts, the features of their histories, their leaves and the offsets of the texts."""
-        texts = Texts(column, lower=True)
-        words = texts.words
-        tokens = np.insert(texts.hashes(words).view(np.int64), words.offsets[1:], _END)
-        spellings = np.insert(_spellings(texts, words.starts, words.ends), words.offsets[1:], 0)
-        leaves, offsets = self.tree.leaves(tokens, spellings), words.offsets + np.arange(len(words.offsets))
-        classes = leaves // _FAN ** (self.tree.levels - _CLASS_LEVELS)
-        position = ranges(np.zeros(len(offsets) - 1, dtype=np.int64), np.diff(offsets))
-
-        def back(values: np.ndarray, steps: int, start: int) -> np.ndarray:
-            return np.where(position >= steps, np.roll(values, steps), start)
-
-        bigram, *skips = (back(tokens, steps, _START) for steps in (1, 2, 3))
-        class_trigram = back(classes, 1, _CLASSES) * (_FAN + 1) + back(classes // _FAN, 2, _FAN)
-        histories = (bigram, combine(skips[0], bigram), *skips, class_trigram)
-        features = [combine(np.array([kind]), history).astype(np.uint32) for kind, history in enumerate(histories)]
-        return tokens, np.stack(features), leaves, offsets
-
-    def decisions(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each level, the tokens that have a choice there, with their feature rows, bias rows and right outcomes.
-
-        The last feature, the classes of the history, only helps to choose the class.
-        """
-        shift = 33 - len(self.weights).bit_length()
-        for level, (node, outcome) in enumerate(self.tree.path(leaves)):
-            choosing = np.flatnonzero(self.forks.take(node))
-            node, outcome = node[choosing], outcome[choosing]
-            rows = (features if level < _CLASS_LEVELS else features[:-1]).take(choosing, axis=1)
-            rows ^= node.astype(np.uint32) * np.uint32(0x85EBCA6B)
-            yield choosing, rows * np.uint32(0x9E3779B1) >> shift, self.forks.take(node), outcome
-
-    def lifts(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        """The log10 of each leaf's probability after its history, over its unigram probability."""
-        lifts = np.zeros(len(leaves))
-        for choosing, rows, node, outcome in self.decisions(features, leaves):
-            for start in range(0, len(choosing), _BATCH_TOKENS):
-                part = slice(start, start + _BATCH_TOKENS)
-                chances = self.softmax(self.weights, rows[:, part], node[part])
-                right = chances[np.arange(len(chances)), outcome[part]].clip(min=1e-30)
-                lifts[choosing[part]] += np.log(right) - self.bias[node[part], outcome[part]]
-        return lifts / np.log(10)
-
-    def softmax(self, weights: np.ndarray, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
-        logits = self.bias.take(node, axis=0)
-        for feature in rows:
-            logits += weights.take(feature, axis=0)
-        np.exp(logits.clip(-80, 60, out=logits), out=logits)
-        logits /= (logits @ np.ones(_FAN, dtype=np.float32))[:, None]
-        return logits
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -178,22 +93,26 @@ class LanguageModel:
     total_mass: float
 
 
-def train_language_model(docs: DataFrame, spec: MaxEntSpec = MaxEntSpec(), text_column: str = "text") -> LanguageModel:
-    """Count all tokens, then pass once over all texts with gradient updates. Repeated rows count again."""
-    spark, texts = docs.sparkSession, docs.select(F.col(text_column).alias("text"))
+def train_language_model(
+    docs: DataFrame, spec: MaxEntSpec = MaxEntSpec(), id_column: str = "doc_id", text_column: str = "text"
+) -> LanguageModel:
+    """Count all tokens, then pass once over all whole texts with gradient updates. Repeated rows count again.
+
+    The id only shuffles the texts, so that the copies of one do not all fall into the same round.
+    """
+    spark, texts = docs.sparkSession, docs.select(text_column, document_key(id_column, text_column)).toDF("text", "lot")
     with scratch_work(spark):
-        counts = map_batches(texts, _count_tokens, "token long, spelling int, count long")
+        counts = map_batches(texts.drop("lot"), _count_tokens, "token long, spelling int, count long")
         counts = counts.groupBy("token").agg(F.min("spelling").alias("spelling"), F.sum("count").alias("count"))
-        counts = stage(counts, lasting=True)
-        n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        total_mass = n_tokens + SMOOTHING * (n_distinct + 1)
-        in_head = F.col("count") >= n_tokens / spec.head_words
-        tree = _tree(counts, n_distinct, spec)
-        parameters = _unigram_parameters(counts, in_head, tree, total_mass, _table_bits(n_tokens, spec))
-        for turn in range(spec.rounds):
-            share = texts.where(F.pmod(F.xxhash64("text"), F.lit(spec.rounds)) == turn)
-            tasks = max(spark.sparkContext.defaultParallelism, n_tokens // (spec.rounds * _TASK_TOKENS))
-            parameters = _train_round(share.coalesce(tasks), parameters, spec)
+        counts, n_tokens, n_distinct = stage_measuring(counts, F.sum("count"), F.count("*"), lasting=True)
+        n_tokens = n_tokens or 0
+        tree = _unigram_tree(counts, spec)
+        weights = _train(texts, n_tokens, tree, spec)
+        in_head = _in_head(counts, spec)
+        head = counts.where(in_head).select("token", "count").toArrow()
+    total_mass = n_tokens + SMOOTHING * (n_distinct + 1)
+    log_unigram = np.append(np.log10((head["count"].to_numpy() + SMOOTHING) / total_mass), 0)
+    parameters = Parameters(head["token"].to_numpy(), log_unigram, tree, weights)
     return LanguageModel(parameters, counts.where(~in_head).select("token", "count"), n_tokens, total_mass)
 
 
@@ -201,7 +120,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, keep: Sequence[str], text
     """For every row the columns ``keep``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
     Both scores are log10 probabilities of the whole text. A null or empty text is just the end token. All unseen words
-    count as one word with a count of 0; a model trained on nothing gives every text the score 0.
+    count as one word with a count of 0; a model trained on nothing gives every text the score 0. An empty table gives
+    no rows.
     """
     row, rare = unused_name("row"), unused_name("rare")
     shared = docs.sparkSession.sparkContext.broadcast(model.parameters)
@@ -219,114 +139,113 @@ def score_texts(docs: DataFrame, model: LanguageModel, keep: Sequence[str], text
         return stage(scored.withColumns(whole).drop(row, rare), lasting=True)
 
 
-def _spellings(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Numbers that sort as the first four bytes of the words do."""
-    beyond = (8 * np.maximum(4 - (ends - starts), 0)).astype(np.uint32)
-    return (texts.eights[starts].astype(np.uint32).byteswap() >> beyond << beyond >> 1).astype(np.int32)
-
-
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
     for batch in slices(batches, "text", _COUNT_SLICE_BYTES):
         texts = Texts(batch.column("text"), lower=True)
         tokens, kinds = distinct(texts.hashes(texts.words))
         example = np.zeros(len(tokens), dtype=np.int64)
         example[kinds] = np.arange(len(kinds))
-        yield tokens, _spellings(texts, texts.words.starts[example], texts.words.ends[example]), np.bincount(kinds)
-        yield [_END], [0], [len(texts)]
+        yield tokens, spellings_of(texts, texts.words.starts[example], texts.words.ends[example]), np.bincount(kinds)
+        yield [END], [0], [len(texts)]
 
 
-def _table_bits(n_tokens: int, spec: MaxEntSpec) -> int:
-    if spec.table_bits is not None:
-        return spec.table_bits
-    return min(max((n_tokens // _FAN).bit_length(), _LEAST_TABLE_BITS), spec.max_table_bits)
+def _histogram(rows: DataFrame, bin_no: Column | str, bins: int, total: Column) -> np.ndarray:
+    filled, values = rows.groupBy(bin_no).agg(total).toArrow().columns
+    return np.bincount(filled.to_numpy(), values.to_numpy(), minlength=bins).astype(np.float64)
 
 
-def _tree(counts: DataFrame, n_distinct: int, spec: MaxEntSpec) -> Tree:
-    """Classes from the counts of all tokens, and levels enough for even one class to have a leaf per token."""
-    shares = [step / (_CLASSES - 1) for step in range(1, _CLASSES - 1)]
-    boundaries = counts.agg(F.percentile("spelling", shares, F.col("count"))).first()[0] or []
-    levels = min(_CLASS_LEVELS + (n_distinct.bit_length() + 3) // 4, spec.max_table_bits // 4 + 1)
-    return Tree(np.sort(np.array(boundaries).round().astype(np.int32)), max(levels, _CLASS_LEVELS + 1))
-
-
-def _forks(counts: DataFrame, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
-    """Number the nodes that have several outcomes from 1, and give each outcome's log share of their smoothed counts."""
+def _unigram_tree(counts: DataFrame, spec: MaxEntSpec) -> Tree:
+    """Classes and shares from the counts of all tokens, by way of two histograms of fixed size."""
+    paths = Paths.balanced(_histogram(counts, "spelling", SPELLINGS, F.sum("count")), spec.word_levels)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for batch in batches:
-            yield tree.leaves(batch["token"].to_numpy(), batch["spelling"].to_numpy()), batch["count"]
-
-    filled = map_batches(counts, place, "leaf int, count long").groupBy("leaf")
-    filled = filled.agg((F.sum("count") + SMOOTHING * F.count("*")).alias("mass")).toArrow()
-    leaves, mass = np.append(filled["leaf"].to_numpy(), np.int32(tree.unseen)), np.append(filled["mass"], SMOOTHING)
-    forks, biases = np.zeros((_FAN**tree.levels - 1) // (_FAN - 1), dtype=np.int32), [np.zeros((1, _FAN), np.float32)]
-    for node, outcome in tree.path(leaves):
-        branches, kinds = distinct(node * _FAN + outcome)
-        nodes, outcomes = np.divmod(branches, _FAN)
-        shares = np.bincount(kinds, mass) / np.bincount(node, mass)[nodes]
-        forking, first = np.flatnonzero(np.bincount(nodes) > 1), sum(map(len, biases))
-        forks[forking] = first + np.arange(len(forking))
-        kept = forks[nodes] > 0
-        biases.append(np.full((len(forking), _FAN), np.log(1e-30), dtype=np.float32))
-        biases[-1][forks[nodes[kept]] - first, outcomes[kept]] = np.log(shares[kept])
-    return forks, np.concatenate(biases)
-
-
-def _unigram_parameters(counts: DataFrame, in_head: Column, tree: Tree, total_mass: float, bits: int) -> Parameters:
-    forks, bias = _forks(counts, tree)
-    head = counts.where(in_head).select("token", "count").toArrow()
-    log_unigram = np.append(np.log10((head["count"].to_numpy() + SMOOTHING) / total_mass), 0)
-    weights, seen = np.zeros((1 << bits, _FAN), np.float32), np.zeros(1 << bits, np.float32)
-    return Parameters(head["token"].to_numpy(), log_unigram, tree, forks, bias, weights, seen)
-
-
-def _train_round(texts: DataFrame, parameters: Parameters, spec: MaxEntSpec) -> Parameters:
-    shared = texts.sparkSession.sparkContext.broadcast(parameters)
-    schema = ", ".join(["row int", "seen float", *(f"{name} float" for name in _WEIGHTS)])
-    changes = map_batches(texts, partial(_descend, shared, spec), schema)
-    averages = ((F.sum(F.col(name) * F.col("seen")) / F.sum("seen")).cast("float").alias(name) for name in _WEIGHTS)
-    mixed = changes.groupBy("row").agg(F.avg("seen").alias("seen"), *averages).toArrow()
-    shared.destroy()
-    rows, weights, seen = mixed["row"].to_numpy(), parameters.weights.copy(), parameters.seen.copy()
-    for column, name in enumerate(_WEIGHTS):
-        weights[rows, column] += mixed[name].to_numpy()
-    seen[rows] += mixed["seen"].to_numpy()
-    return replace(parameters, weights=weights, seen=seen)
-
-
-def _descend(shared: Broadcast[Parameters], spec: MaxEntSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-    """Step through a task's texts in mini-batches that each draw on many of them, and return the changed rows."""
-    start = shared.value
-    weights, seen = start.weights.copy(), np.zeros_like(start.seen)
+            yield paths.leaves(batch["token"].to_numpy(), batch["spelling"].to_numpy()), batch["count"]
+
+    placed = map_batches(counts, place, "leaf int, count long")
+    masses = _histogram(placed, "leaf", paths.unseen + 1, F.sum("count") + SMOOTHING * F.count("*"))
+    masses[paths.unseen] = SMOOTHING
+    return Tree.of_leaves(paths, masses)
+
+
+def _in_head(counts: DataFrame, spec: MaxEntSpec) -> Column:
+    """Whether a count reaches the lowest power of two that at most ``head_words`` tokens reach."""
+    magnitude = F.length(F.bin("count"))
+    reaching = np.cumsum(_histogram(counts, magnitude, 65, F.count("*"))[::-1])[::-1]
+    return magnitude >= int(np.argmax(reaching <= spec.head_words))
+
+
+def _train(texts: DataFrame, n_tokens: int, tree: Tree, spec: MaxEntSpec) -> np.ndarray:
+    """The texts are stored by round, so that all rounds together read them once."""
+    context, stepper = texts.sparkSession.sparkContext, _Stepper(spec)
+    if not spec.rounds or not n_tokens:
+        return stepper.weights()
+    by_round = stage(texts.withColumn("round", F.pmod("lot", F.lit(spec.rounds))), partition_by="round")
+    task_tokens = _TASK_TOKENS_PER_ROW << spec.table_bits
+    tasks = min(-(-n_tokens // (spec.rounds * task_tokens)), _MOST_TASKS_PER_CORE * context.defaultParallelism)
+    shared_tree = context.broadcast(tree)
+    for number in range(spec.rounds):
+        weights = context.broadcast(stepper.weights())
+        share = by_round.where(F.col("round") == number).drop("round").coalesce(tasks)
+        blocks = map_batches(share, partial(_gradient, shared_tree, weights), _BLOCK)
+        summed = map_batches(blocks.repartition(tasks, "block").sortWithinPartitions("block"), _add_blocks, _BLOCK)
+        stepper.step(_unpacked(summed.toArrow().to_batches()))
+        weights.destroy()
+    shared_tree.destroy()
+    return stepper.weights()
+
+
+class _Stepper:
+    """Damped Newton steps for each weight alone. The mean of its upward and downward pulls estimates its curvature."""
+
+    def __init__(self, spec: MaxEntSpec):
+        self._spec = spec
+        self._weights, self._curvature = np.zeros((2, FAN << spec.table_bits), dtype=np.float32)
+
+    def weights(self) -> np.ndarray:
+        return np.rint(self._weights * WEIGHT_UNIT).astype(np.int16).reshape(-1, FAN)
+
+    def step(self, blocks: Iterator[tuple[int, np.ndarray]]) -> None:
+        self._curvature *= self._spec.memory
+        for block, pulls in blocks:
+            up, down = pulls.reshape(-1, 2).T / GRADIENT_UNIT
+            part = slice(block * _BLOCK_CELLS // 2, (block + 1) * _BLOCK_CELLS // 2)
+            self._curvature[part] += (up + down) / 2
+            change = self._spec.learning_rate * (up - down) / (self._spec.prior + self._curvature[part])
+            self._weights[part] = np.clip(self._weights[part] + change, -MAX_WEIGHT, MAX_WEIGHT)
+
+
+def _gradient(tree: Broadcast[Tree], weights: Broadcast[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+    pulls = np.zeros(2 * weights.value.size, dtype=np.int64)
     for batch in slices(batches, "text"):
-        _, histories, leaves, _ = start.encode(batch.column("text"))
-        for choosing, rows, node, outcome in start.decisions(histories, leaves):
-            steps = -(-len(choosing) // _BATCH_TOKENS)
-            for step in range(steps):
-                features = np.ascontiguousarray(rows[:, step::steps])
-                errors = start.softmax(weights, features, node[step::steps])
-                errors[np.arange(len(errors)), outcome[step::steps]] -= 1
-                touched, gradient, times = _sum_by_row(features, errors)
-                seen[touched] += times
-                rate = spec.learning_rate / (spec.prior + start.seen[touched] + seen[touched])
-                gradient *= rate[:, None]
-                weights[touched] = weights.take(touched, axis=0) - gradient
-    for first in range(0, len(seen), _BATCH_TOKENS):
-        changed = first + np.flatnonzero(seen[first : first + _BATCH_TOKENS])
-        changes = weights[changed] - start.weights[changed]
-        yield changed.astype(np.int32), seen[changed], *np.ascontiguousarray(changes.T)
-
-
-def _sum_by_row(features: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows that ``features`` name, with the sum and the number of the ``errors`` that fall on each."""
-    touched, kinds = distinct(features.ravel())
-    kinds = kinds.astype(np.intp)
-    # Seen as complex numbers, the columns are added two at a time.
-    sums = np.zeros((_FAN // 2, len(touched)), dtype=np.complex64)
-    for total, column in zip(sums, np.ascontiguousarray(errors.view(np.complex64).T)):
-        for feature in kinds.reshape(features.shape):
-            np.add.at(total, feature, column)
-    return touched.astype(np.intp), np.ascontiguousarray(sums.T).view(np.float32), np.bincount(kinds)
+        tokens = tree.value.paths.encode(batch.column("text"))
+        tree.value.add_gradient(weights.value, tokens, batch.column("lot").to_numpy(), pulls)
+    for block, start in enumerate(range(0, len(pulls), _BLOCK_CELLS)):
+        yield from _packed(block, pulls[start : start + _BLOCK_CELLS])
+
+
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+    for block, parts in groupby(_unpacked(batches), key=lambda part: part[0]):
+        yield from _packed(block, sum(pulls for _, pulls in parts))
+
+
+def _packed(block: int, pulls: np.ndarray) -> Iterator[Arrays]:
+    """A bit for each sum that is not 0, and those sums byte by byte, lowest first, so that the high bytes compress."""
+    touched = pulls != 0
+    if touched.any():
+        values = pulls[touched].astype("<i8")
+        planes = values.view(np.uint8).reshape(-1, 8).T[: (int(values.max()).bit_length() + 7) // 8]
+        yield [block], [np.packbits(touched).tobytes()], [planes.tobytes()]
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for block, bits, planes in zip(*batch.columns):
+            touched = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8)).view(bool)
+            by_byte = np.frombuffer(planes.as_buffer(), np.uint8).reshape(-1, np.count_nonzero(touched))
+            pulls = np.zeros(len(touched), dtype=np.int64)
+            pulls[touched] = sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(by_byte))
+            yield block.as_py(), pulls
 
 
 def _score_head(model: Parameters, column: pa.Array) -> Arrays:
@@ -334,11 +253,11 @@ def _score_head(model: Parameters, column: pa.Array) -> Arrays:
 
     Only the join tells whether such a token was seen. It is scored as unseen, and listed with what it gains otherwise.
     """
-    tokens, features, leaves, offsets = model.encode(column)
+    tokens, leaves, _, features, offsets = model.tree.paths.encode(column)
     places = model.places(tokens)
     outside = np.flatnonzero(places < 0)
-    lifts = model.lifts(features, np.where(places < 0, model.tree.unseen, leaves))
-    gains = model.lifts(features[:, outside], leaves[outside]) - lifts[outside]
+    lifts = model.tree.lifts(model.weights, features, np.where(places < 0, model.tree.paths.unseen, leaves))
+    gains = model.tree.lifts(model.weights, features[:, outside], leaves[outside]) - lifts[outside]
     n_known, base = run_sums(places >= 0, offsets), run_sums(model.log_unigram[places], offsets)
     rare = pa.StructArray.from_arrays([tokens[outside], gains], ["token", "gain"])
     rare = list_array(rare, offsets_of(np.diff(offsets) - n_known))

@@ -75,6 +75,23 @@ def smallest_reached(nodes, edges):
     return {node: root(node) for node in nodes}
 
 
+def plain_mix(value):
+    """The SplitMix64 finaliser on a Python integer."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def plain_combine(first, second):
+    return plain_mix((first * 0x9E3779B97F4A7C15 + second) % 2**64)
+
+
+def plain_hash(data):
+    """The hash by which the operators know some bytes."""
+    first, *others = (int.from_bytes(data[at : at + 8], "little") for at in range(0, len(data) or 1, 8))
+    return plain_combine(len(data), plain_mix(first) + sum(plain_combine(*part) for part in enumerate(others, start=1)))
+
+
 def sha(*texts):
     return sha256("".join(texts).encode()).hexdigest()
 

@@ -1,24 +1,95 @@
 """The maximum-entropy language model."""
 
+import math
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from queuecast.llm import maxent
 from queuecast.llm.maxent import MaxEntSpec, score_texts, train_language_model
 from queuecast.llm.queries import UNIGRAM_SCORES_SQL, score_with_language_model
-from tests.llm.support import ODD_ROWS, documents, prose
+from queuecast.llm.softmax_tree import GRADIENT_UNIT, WEIGHT_UNIT
+from tests.llm.support import ODD_ROWS, documents, plain_combine, plain_hash, prose, words_of
 from tests.support import run_sql
 
 SMALL = MaxEntSpec(table_bits=12)
 
 
+class PlainModel:
+    """The model one token at a time, from counts of its own. It borrows only the trained weights and the classes."""
+
+    def __init__(self, texts, parameters):
+        self.counts = Counter(token for text in texts for token in [*words_of(text), ""])
+        self.weights, self.classes = parameters.weights / WEIGHT_UNIT, parameters.tree.paths.class_of_spelling
+        self.masses = Counter()
+        for token in [*self.counts, None]:
+            self.masses.update({self.path(token)[:depth]: self.counts[token] + 0.1 for depth in range(6)})
+
+    def class_of(self, token):
+        first, second, third = token.encode().ljust(3, b"\0")[:3]
+        return int(self.classes[first << 10 | second % 32 << 5 | third % 32])
+
+    def path(self, token):
+        if token not in self.counts:
+            return "fffff"
+        return f"{self.class_of(token):02x}{plain_hash(token.encode()) % 4096 if token else 0:03x}"
+
+    def decisions(self, text):
+        """For each softmax of each token: the rows of its features, its probabilities and the right outcome."""
+        ids, classes = [1, 1, 1], [256, 256]
+        for token in [*words_of(text), ""]:
+            histories = [ids[-1], plain_combine(ids[-2], ids[-1]), ids[-2], ids[-3], classes[-1] * 17 + classes[-2] // 16]
+            features, path = [plain_combine(kind, history) for kind, history in enumerate(histories)], self.path(token)
+            for level in range(5):
+                salt, used = int("1" + path[:level], 16) * 0x85EBCA6B, features if level < 2 else features[:4]
+                rows = [(feature ^ salt) * 0x9E3779B1 % 2**32 * len(self.weights) >> 32 for feature in used]
+                odds = np.exp(self.weights[rows].sum(axis=0)) * [self.masses[f"{path[:level]}{n:x}"] for n in range(16)]
+                yield rows, odds / odds.sum(), int(path[level], 16)
+            ids.append(plain_hash(token.encode()))
+            classes.append(self.class_of(token))
+
+    def score(self, text):
+        in_leaves = ((self.counts[token] + 0.1) / self.masses[self.path(token)] for token in [*words_of(text), ""])
+        return sum(map(math.log10, [*in_leaves, *(chances[right] for _, chances, right in self.decisions(text))]))
+
+
+def test_scores_and_gradients_match_the_plain_model(spark):
+    texts = [prose(seed, 40, ("a", "É", "bo")) for seed in range(30)]
+    model = train_language_model(documents(spark, texts), MaxEntSpec(table_bits=4, head_words=40, rounds=2))
+    plain, asked = PlainModel(texts, model.parameters), [*texts[:3], "", "never seen a", prose(99, 50, ("a", "É", "bo"))]
+    scores = [row.score for row in score_texts(documents(spark, asked), model, ["doc_id"]).orderBy("doc_id").collect()]
+    assert scores == pytest.approx([plain.score(text) for text in asked], rel=1e-5)
+
+    # Each decision draws one rival, so the gradient is that of the plain model on average.
+    unlike = [" ".join(random.Random(seed).choices(texts[0].split(), k=40)) for seed in range(200)]
+    exact = np.zeros((16, 16))
+    for rows, chances, right in (decision for text in unlike for decision in plain.decisions(text)):
+        np.add.at(exact, rows, np.eye(16)[right] - chances)
+    pulls, tree = np.zeros((16, 16, 2), dtype=np.int64), model.parameters.tree
+    tree.add_gradient(model.parameters.weights, tree.paths.encode(pa.array(unlike)), np.arange(len(unlike)), pulls)
+    assert np.linalg.norm((pulls[..., 0] - pulls[..., 1]) / GRADIENT_UNIT - exact) < 0.1 * np.linalg.norm(exact)
+
+
+def test_one_file_and_eight_give_the_same_model(spark, tmp_path):
+    models = []
+    for files in (1, 8):
+        documents(spark, [prose(seed, 60) for seed in range(200)]).repartition(files).write.parquet(f"{tmp_path}/{files}")
+        models.append(train_language_model(spark.read.parquet(f"{tmp_path}/{files}"), MaxEntSpec(table_bits=6, rounds=2)))
+    one, eight = (model.parameters for model in models)
+    assert one.weights.any() and (one.weights == eight.weights).all()
+    asked = documents(spark, [prose(seed, 60) for seed in range(190, 210)])
+    np.testing.assert_allclose(*(score_texts(asked, model, ["doc_id"]).orderBy("doc_id").toPandas() for model in models), 1e-12)
+
+
 def test_the_base_matches_its_sql_and_the_model_beats_it_on_held_out_texts(spark, corpus_dir, data_dir):
     scores = score_with_language_model(spark, corpus_dir).toPandas()
-    held_out = ", ".join(str(int(doc_id)) for doc_id in scores.doc_id[scores.held_out])
+    held_out = {int(doc_id) for doc_id in scores.doc_id.dropna() if zlib.crc32(b"%d" % doc_id) % 10 == 0}
+    assert set(scores.doc_id[scores.held_out]) == held_out
+    held_out = ", ".join(map(str, held_out))
     marked = f"(SELECT *, coalesce(doc_id IN ({held_out}), false) AS held_out FROM documents)"
     expected = run_sql(corpus_dir, UNIGRAM_SCORES_SQL.replace("FROM documents", f"FROM {marked}")).to_pandas()
     order = ["doc_id", "n_tokens"]
@@ -36,12 +107,13 @@ def test_it_learns_word_order_and_its_probabilities_sum_to_one(spark):
     assert in_order.score > in_order.base_score > reversed_order.score
 
     parameters = model.parameters
-    tokens, features, leaves, offsets = parameters.encode(pa.array([f"two three {word}" for word in ["", *cycle, "unseen"]]))
+    tree, texts = parameters.tree, pa.array([f"two three {word}" for word in ["", *cycle, "unseen"]])
+    tokens, leaves, _, features, offsets = tree.paths.encode(texts)
     third = offsets[:-1] + 2
     places = parameters.places(tokens[third])
     assert sorted(places) == list(range(-1, len(parameters.head)))
     unigram = np.where(places < 0, maxent.SMOOTHING / model.total_mass, 10 ** parameters.log_unigram[places])
-    lifts = parameters.lifts(features[:, third], np.where(places < 0, parameters.tree.unseen, leaves[third]))
+    lifts = tree.lifts(parameters.weights, features[:, third], np.where(places < 0, tree.paths.unseen, leaves[third]))
     assert (unigram * 10**lifts).sum() == pytest.approx(1, abs=1e-5)
 
 
@@ -50,8 +122,7 @@ def test_it_learns_collocations_of_less_frequent_words_that_are_spelled_alike(sp
     random.Random(1).shuffle(common)
     pairs = [f"pair{n}a pair{n}b" for n in range(20)]
     docs = documents(spark, [" ".join(common[n::100]) for n in range(100)] + pairs * 60)
-    # Tasks average their changes, so with several the size of the lift would depend on the number of cores.
-    model = train_language_model(docs.repartition(1))
+    model = train_language_model(docs)
     crossed = [f"pair{first}a pair{second}b" for first in range(20) for second in range(20)]
     scores = score_texts(documents(spark, crossed), model, ["doc_id"]).orderBy("doc_id").toPandas()
     np.testing.assert_allclose(scores.base_score, scores.base_score[0])
@@ -60,25 +131,6 @@ def test_it_learns_collocations_of_less_frequent_words_that_are_spelled_alike(sp
     assert (by_pair.diagonal() > best_other + 0.3).all()
 
 
-def test_the_table_grows_with_the_corpus():
-    assert [maxent._table_bits(tokens, MaxEntSpec()) for tokens in (0, 4_000_000, 16_000_000)] == [17, 18, 20]
-    assert maxent._table_bits(10**9, MaxEntSpec(max_table_bits=30)) == 26
-
-
-def test_small_partitions_are_merged_for_training(spark, monkeypatch):
-    tasks, train_round = [], maxent._train_round
-
-    def noting(texts, parameters, spec):
-        tasks.append(texts.select(F.spark_partition_id()).distinct().count())
-        return train_round(texts, parameters, spec)
-
-    monkeypatch.setattr(maxent, "_train_round", noting)
-    cores = spark.sparkContext.defaultParallelism
-    docs = spark.range(100 * cores, numPartitions=2 * cores).select(F.format_string("word %d", "id").alias("text"))
-    assert train_language_model(docs, SMALL).train_tokens == 300 * cores
-    assert tasks == [cores] * SMALL.rounds
-
-
 def test_counts_outside_the_head_are_joined_exactly(spark):
     docs = documents(spark, [prose(seed, 80) for seed in range(20)])
     results = []
