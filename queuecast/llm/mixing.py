@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.llm.frames import WORD_PATTERN, document_key, quoted, scratch_work, unused_name
+from queuecast.llm.sieves import once_each
 from queuecast.operators.joins import lookup
 from queuecast.storage.folders import stage, stage_measuring
 
@@ -50,7 +51,8 @@ def plan_mix(
 
     ``positions`` holds, for each time that the row is taken, the number of words before it in the stream. Only whole
     documents are taken, so a source misses its target by about one document. A text that is null or has no words is
-    never taken. Null is a source like any other, and repeated rows are documents of their own. Reruns agree.
+    never taken. Null is a source like any other, and repeated rows are documents of their own. Reruns agree, and an
+    empty table gives no rows.
     """
     source = F.col(source_column)
     size = F.coalesce(F.regexp_count(text_column, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
@@ -87,12 +89,13 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of ``docs`` as ``plan_mix`` takes them, repeats included, sorted into the order of the stream.
 
-    Of rows with the same id, text and source, any one stands for all.
+    Of rows with the same id, text and source, any one stands for all. A reader of the stored result gets the order back
+    with ``positions.with_stored_position``.
     """
     key, position = unused_name("key"), unused_name("position")
-    plan = plan_mix(docs, spec, id_column, text_column, source_column)
-    takes = plan.select(F.col("row_key").alias(key), F.explode("positions").alias(position))
-    keyed = docs.withColumn(key, _row_key(id_column, text_column, source_column)).dropDuplicates([key])
+    plan = plan_mix(docs, spec, id_column, text_column, source_column).withColumnRenamed("row_key", key)
+    takes = plan.select(key, F.explode("positions").alias(position))
+    keyed = once_each(docs.withColumn(key, _row_key(id_column, text_column, source_column)), plan, key)
     return keyed.join(takes, key).orderBy(position).select(*map(quoted, docs.columns))
 
 
