@@ -1,7 +1,8 @@
 """From raw documents to piece ids: drop the toxic, deduplicate, mix the sources and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. All but the
-last return the columns that they were given.
+last return the columns that they were given. All read texts whole, however long, pass other columns on whatever their
+names, and turn an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -13,25 +14,36 @@ from queuecast.llm.frames import unused_name
 from queuecast.llm.jaccard import drop_similar
 from queuecast.llm.mixing import mix_sources
 from queuecast.llm.pieces import encode_texts
+from queuecast.llm.positions import with_stored_position
 from queuecast.llm.queries import SOURCE_MIX, TOXICITY_THRESHOLD
 from queuecast.llm.substrings import remove_repeated_passages
 from queuecast.llm.toxicity import drop_toxic, train_toxicity_model
 from queuecast.sources.tables import read_table
-from queuecast.storage.folders import stage
+from queuecast.storage.folders import discard, stage
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model, fitted on the table ``labels``, scores as toxic. Null texts are scored as empty ones."""
+    """Drop what a model, fitted on the table ``labels``, scores as toxic.
+
+    Null texts are scored as empty ones. A score at the threshold is toxic, and equal texts share their fate.
+    """
     return drop_toxic(docs, train_toxicity_model(docs, read_table(spark, sf_dir, "labels")), TOXICITY_THRESHOLD)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group that shares 80% of its five-word shingles. Texts without words are in no group."""
+    """Keep the first of each group that shares 80% of its five-word shingles.
+
+    The first has the smallest id; null ids come last, and a hash of the text decides among equal ones. Of repeated rows
+    one stays. Texts that are null or have no word are in no group.
+    """
     return drop_similar(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, bring ``n_chars`` up to date, and drop what is cut to nothing."""
+    """Cut passages that an earlier document has, bring ``n_chars`` up to date, and drop what is cut to nothing.
+
+    Earlier means a smaller id, so rows with equal ids are cut alike and not for each other. Null and empty texts stay.
+    """
     names = [name if name in ("doc_id", "text") else unused_name("column") for name in docs.columns]
     cut = remove_repeated_passages(docs.toDF(*names))
     changed = F.col("n_removed_words") > 0
@@ -43,15 +55,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training stream in order: a document is there once for each time it is taken, and never if it has no word."""
+    """The training stream, sorted: a document is there once for each time it is taken, and never if it has no word.
+
+    Null is a source of its own, repeated rows are documents of their own, and ties in finish time go by the shuffle.
+    """
     return mix_sources(docs, SOURCE_MIX)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its piece ``ids`` and their number, ``n_tokens``. A null text has none."""
-    return encode_texts(docs, keep=[name for name in docs.columns if name != "text"]).withColumn(
-        "n_tokens", F.size("ids").cast("long")
-    )
+    """Replace each text by its piece ``ids`` and their number, ``n_tokens``. A null or empty text has none.
+
+    ``stream_position`` numbers the rows from 0 in the order in which they were stored, so the order of the mix survives
+    however the result is read. These three replace columns of the same names. Every row is returned.
+    """
+    placed = with_stored_position(docs, "stream_position")
+    encoded = encode_texts(placed, keep=[name for name in placed.columns if name != "text"])
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
@@ -64,8 +83,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each one's result is stored in the shared folder and read again."""
+    """Apply all stages to the table ``documents``.
+
+    Each one's result is stored in the shared folder and read again, and is removed once the next one's is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        result = stage(apply(spark, docs, sf_dir))
+        discard(docs)
+        docs = result
     return docs
