@@ -19,7 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from queuecast.llm.frames import Arrays, add_columns
-from queuecast.llm.texts import list_array, offsets_of, ranges
+from queuecast.llm.texts import Spans, Texts, list_array, offsets_of, ranges
+from queuecast.llm.word_cache import WordCache
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -51,15 +52,17 @@ def encode_texts(
 ) -> DataFrame:
     """Add ``ids``, the pieces of the whole text without begin or end ids, without a shuffle.
 
-    A null or empty text has no ids. Of pairs with equal scores the leftmost is merged first.
+    A null or empty text has no ids, and an empty table no rows. Of pairs with equal scores the leftmost is merged first.
+
+    Every word of every text is checked: when a worker first meets it, the sentencepiece library encodes and decodes it
+    too, and ``EncodingMismatch`` fails the job if that disagrees.
 
     Args:
         model_path: A local vocabulary file; it is sent to the executors.
         keep: The columns to pass on; by default all.
         round_trip: Also add ``decoded``, the text that the ids give back.
-        check_every: In every Arrow batch, the first text and each so many after it are also encoded and decoded by the
-            sentencepiece library, and ``EncodingMismatch`` fails the job if it disagrees. 1 checks all texts, at the
-            library's much lower speed.
+        check_every: In every Arrow batch, the first text and each so many after it are also checked whole, which
+            covers the cutting into words.
     """
     model = _share(docs, model_path)
 
@@ -121,11 +124,12 @@ class Vocabulary:
             surface_bytes[piece] = bytes([byte])
         self._surfaces = pa.array(surface_bytes, pa.binary())
         self._is_silent = np.array([not surface for surface in surface_bytes])
-        has_prefix = library.normalize("a").startswith(_SPACE_MARK)
-        self._opens_word = np.array([has_prefix and name.startswith(_SPACE_MARK) for name in names])
+        self._has_prefix = library.normalize("a").startswith(_SPACE_MARK)
+        self._opens_word = np.array([self._has_prefix and name.startswith(_SPACE_MARK) for name in names])
+        self._checked_words = WordCache()
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        """No piece spans words, so every distinct word is merged once and its ids are copied to all its places."""
+        """No piece spans words, so a word is merged and checked once, and its ids are copied to all its places."""
         normal = [self.library.normalize(text).encode() for text in texts]
         bounds = offsets_of([len(text) for text in normal])
         data = np.frombuffer(b"".join(normal), dtype=np.uint8)
@@ -135,9 +139,10 @@ class Vocabulary:
         is_cut[marks[np.diff(marks, prepend=-4) != 3]] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
-        words = segments.dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return list_array(ids.flatten(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
+        words = Texts(segments)
+        hashes = words.hashes(Spans(words.bounds[:-1], words.bounds[1:] - 1, np.arange(len(cuts))))
+        ids, offsets = self._checked_words.ids_of(hashes, lambda places: self._encode_and_check(segments.take(places)))
+        return list_array(ids, offsets[np.searchsorted(cuts, bounds)])
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         offsets = offsets_of(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
@@ -156,6 +161,18 @@ class Vocabulary:
         if ids.to_pylist() != expected or self.decode(ids) != [self.library.decode(row) for row in expected]:
             raise EncodingMismatch("The result differs from that of the sentencepiece library")
 
+    def _encode_and_check(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The library puts the first space mark back itself. A lone mark is one symbol, and has no merge to check."""
+        ids = self._encode_words(words)
+        bare = pc.utf8_slice_codeunits(words, int(self._has_prefix))
+        own = ids.filter(pc.not_equal(bare, ""))
+        expected = self.library.encode(bare.filter(pc.not_equal(bare, "")).to_pylist(), num_threads=1)
+        flat = own.flatten().to_numpy()
+        decodes_alike = self.decode(list_array(flat, np.array([0, len(flat)]))) == [self.library.decode(flat.tolist())]
+        if not (own.equals(pa.array(expected, own.type)) and decodes_alike):
+            raise EncodingMismatch("The ids of a word differ from those of the sentencepiece library")
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
+
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         sizes = pc.utf8_length(words).to_numpy().astype(np.int64)
         starts = offsets_of(sizes)[:-1]

@@ -38,6 +38,14 @@ def test_a_wrong_encoding_is_noticed(vocabulary):
         vocabulary.check(["one"], vocabulary.encode(["other"]))
 
 
+def test_a_wrong_merge_is_noticed_in_any_text():
+    broken = Vocabulary(Path(default_model_path()).read_bytes())
+    broken._merged[broken._merged == broken.library.piece_to_id("▁other")] += 1
+    broken.encode(["one and one"] * 40)
+    with pytest.raises(EncodingMismatch):
+        broken.encode(["one"] * 17 + ["one and the other"] + ["one"] * 5)
+
+
 def test_digests(spark, corpus_dir, vocabulary):
     def expected(row):
         ids = vocabulary.library.encode(row["text"] or "")
