@@ -18,6 +18,8 @@ TARGET_CHUNKS = 64
 
 _ALPHABET = np.frombuffer((string.ascii_letters + string.digits + "+/").encode(), dtype=np.uint8)
 _WINDOW = 7
+#: Only a text that repeats itself has a longer signature. That is compared in sections of this length.
+_SECTION = 4 * TARGET_CHUNKS
 
 
 def add_fingerprint(
@@ -27,7 +29,8 @@ def add_fingerprint(
 
     A chunk ends wherever a hash of the last seven bytes is a multiple of the block size, and gives one character of
     the signature. Every byte of the text is in a chunk and every boundary is kept, so a text that repeats itself can
-    have a long signature. Equal texts have equal fingerprints; that of a null or empty text is ``2::``.
+    have a long signature. Equal texts have equal fingerprints; that of a null or empty text is ``2::``. Every
+    row is returned, so an empty table gives none.
 
     Args:
         keep: The columns to pass on; by default all.
@@ -40,6 +43,9 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
     Signatures are compared at the block sizes that both have, and the better result counts. Fingerprints with no block
     size in common have a likeness of 0, equal ones of 1. It is null if either is null.
+
+    Signatures of over 256 characters are aligned section by section, which can only overstate their distance. So a
+    comparison takes time in proportion to their length, not to its square.
     """
     (size_a, fine_a, coarse_a), (size_b, fine_b, coarse_b) = _parts(first), _parts(second)
     return (
@@ -56,7 +62,12 @@ def _parts(fingerprint: Column | str) -> tuple[Column, Column, Column]:
 
 
 def _agreement(first: Column, second: Column) -> Column:
-    return 1 - F.levenshtein(first, second) / F.greatest(F.length(first), F.length(second), F.lit(1))
+    def distance(one: Column, other: Column) -> Column:
+        return F.when(one == other, 0).otherwise(F.coalesce(F.levenshtein(one, other), F.length(one), F.length(other)))
+
+    sections = (F.regexp_extract_all(signature, F.lit(f".{{1,{_SECTION}}}"), 0) for signature in (first, second))
+    edits = F.aggregate(F.zip_with(*sections, distance), F.lit(0), lambda total, part: total + part)
+    return 1 - edits / F.greatest(F.length(first), F.length(second), F.lit(1))
 
 
 def _fingerprints(column: pa.Array) -> Arrays:

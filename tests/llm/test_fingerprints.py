@@ -1,10 +1,13 @@
 """Context-triggered piecewise hashing."""
 
+import string
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from queuecast.llm.fingerprints import TARGET_CHUNKS, add_fingerprint, likeness
-from tests.llm.support import ODD_ROWS, documents, prose
+from tests.llm.support import ODD_ROWS, documents, edited, plain_hash, plain_mix, prose
 
 
 def likeness_to_first(spark, texts):
@@ -13,6 +16,54 @@ def likeness_to_first(spark, texts):
     return [row[0] for row in prints.select(likeness(first, "fingerprint")).collect()]
 
 
+def plain_signatures(text):
+    """By block size, from a window that rolls over the bytes one at a time."""
+    data, block, window, hashes = text.encode(), 2, 0, {}
+    while block * TARGET_CHUNKS < len(data):
+        block *= 2
+    for end, byte in enumerate(data[:-1], start=1):
+        window = window >> 8 | byte << 48
+        hashes[end] = plain_mix(window << 8) >> 32 if end >= 7 else 0
+
+    def signature(size):
+        cuts = sorted({0, len(data), *(end for end, value in hashes.items() if value and value % size == 0)})
+        return "".join((string.ascii_letters + string.digits + "+/")[plain_hash(data[a:b]) % 64] for a, b in zip(cuts, cuts[1:]))
+
+    return {size: signature(size) for size in (block, 2 * block)}
+
+
+def plain_agreement(first, second):
+    row = list(range(len(second) + 1))
+    for letter in first:
+        above, row = row, [row[0] + 1]
+        for place, other in enumerate(second):
+            row.append(min(above[place] + (letter != other), above[place + 1] + 1, row[place] + 1))
+    return 1 - row[-1] / max(len(first), len(second), 1)
+
+
+def test_fingerprints_and_likeness_match_the_plain_versions(spark):
+    text = prose(5, 500, ("é", "th", "🙂", "an"))
+    texts = [text, edited(text, 1, 9), text[:900], text + prose(6, 500), text[:128], prose(7, 700), "1234567", ""]
+    signatures = [plain_signatures(text) for text in texts]
+    prints = [row.fingerprint for row in add_fingerprint(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert prints == [":".join([str(min(own)), *own.values()]) for own in signatures]
+    agreements = [[plain_agreement(signatures[0][size], own[size]) for size in own if size in signatures[0]] for own in signatures]
+    assert likeness_to_first(spark, texts) == pytest.approx([max(found, default=0) for found in agreements])
+
+
+def test_a_repetitive_megabyte_takes_about_as_long_as_prose(spark):
+    # Made up for the test: seven bytes that end a chunk at the block size of a megabyte, over and over.
+    phrase = next(word for n in range(10**7) if plain_mix(int.from_bytes(word := b"%07d" % n, "little") << 8) >> 32 & 32767 == 0)
+    seconds = []
+    for text in (prose(8, 140_000)[:10**6], (phrase.decode() + " ") * 125_000):
+        started = time.perf_counter()
+        pair = spark.createDataFrame([(text, text[:750_000] + "x" * 250_000)], "text string, edited string")
+        prints = add_fingerprint(add_fingerprint(pair), "edited", "other")
+        length, near = prints.select(F.length("fingerprint"), likeness("fingerprint", "other")).collect()[0]
+        seconds.append(time.perf_counter() - started)
+    assert length > 250_000 and near == pytest.approx(0.75, abs=0.01) and seconds[1] < 2 * seconds[0] + 5
+
+
 def test_likeness_follows_the_share_of_text_in_common(spark):
     text = prose(1, 600)
     variants = [text, "new start " + text, text[:1500] + " inserted " + text[1500:], text + " " + prose(2, 600)]
