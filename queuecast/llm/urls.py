@@ -19,6 +19,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _TRACKING_PARAMETER = r"(?<=[?&])(?:utm_[a-z]+|gclid|fbclid)=[^&]*&?"
 _CANONICAL_TAG = r"""(?i)<link\s[^<>]*?\brel\s*=\s*["']?canonical\b[^<>]*>"""
 _REFRESH_TAG = r"""(?i)<meta\s[^<>]*?\bhttp-equiv\s*=\s*["']?refresh\b[^<>]*>"""
+#: Comments, and the elements whose content is no markup. One that is never closed runs to the end of the page.
+_INERT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|textarea|template)\b.*?(?:</\1|\z)"
 _HREF = r"""(?i)\bhref\s*=\s*["']?\s*([^"'\s>]+)"""
 _REFRESH_TARGET = r"""(?i)[;,]\s*url\s*=\s*["']?\s*([^"'\s>]+)"""
 _ADDED = ("host", "path", "rule", "verdict", "blocked_by")
@@ -32,14 +34,20 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> DataFra
 
 
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """``(source, target)`` for each page's canonical link and refresh redirect. Relative targets are resolved."""
+    """``(source, target)`` for each page's canonical link and refresh redirect.
+
+    Relative targets are resolved as in RFC 3986. Tags within comments and scripts do not count. Pages are searched whole,
+    and a null one has no links.
+    """
+    pages = pages.select(F.col(url_column).alias("source"), F.regexp_replace(html_column, _INERT, "").alias("markup"))
     targets = [
-        F.regexp_extract(F.regexp_extract(html_column, tag, 0), target, 1)
+        F.regexp_extract(F.regexp_extract("markup", tag, 0), target, 1)
         for tag, target in ((_CANONICAL_TAG, _HREF), (_REFRESH_TAG, _REFRESH_TARGET))
     ]
-    links = pages.select(F.col(url_column).alias("source"), F.explode(F.array(*targets)).alias("target"))
+    links = pages.select("source", F.explode(F.array(*targets)).alias("target"))
     target = F.replace(F.col("target"), F.lit("&amp;"), F.lit("&"))
-    return links.where(F.col("target") != "").withColumn("target", _resolve(F.col("source"), target))
+    resolved = links.where(F.col("target") != "").withColumn("target", _resolve(F.col("source"), target))
+    return resolved.withColumn("target", _without_dot_segments(F.col("target")))
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_column: str = "url") -> DataFrame:
@@ -48,7 +56,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_column
     A rule fits its host and all subdomains if the path starts with its own. The longest wins, and allow wins a tie. A
     URL without a rule is blocked if any of its aliases is blocked by one, and else allowed. An explicit allow always
     stands, but does not shield the aliases. A URL that is null or has no ``://`` has an empty host and path, no rule and
-    no aliases. Every row is returned, repeated ones too.
+    no aliases. Every row is returned, repeated ones too, so an empty table gives none. A URL may have any length: no
+    more of its host's suffixes are looked up than the deepest rule has labels.
 
     Args:
         rules: ``verdict``, ``host`` and ``path``, as from ``rule_table``.
@@ -78,11 +87,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_column
 
 
 def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct ``url`` with its best rule, found by looking up every suffix of its host."""
-    labels = F.split(_host(F.col("url")), r"\.")
-    suffixes = F.transform(labels, lambda _, place: F.array_join(F.slice(labels, place + 1, F.size(labels)), "."))
-    candidates = urls.select("url", _path(F.col("url")).alias("url_path"), F.explode(suffixes).alias("host"))
+    """Each distinct ``url`` with its best rule, found by looking up the suffixes of its host."""
     table = rules.select(_lower(F.col("host")).alias("host"), "path", "verdict").dropna()
+    deepest = table.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    parted = urls.select("url", _path(F.col("url")).alias("url_path"), _host(F.col("url")).alias("host"))
+    suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, deepest + 1))))
+    candidates = parted.withColumn("host", F.explode(suffixes))
     rule = F.concat("host", "path")
     fitting = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict")
     best = F.max(F.when(F.col("url_path").startswith(F.col("path")), fitting)).alias("best")
@@ -120,5 +130,18 @@ def _resolve(base: Column, target: Column) -> Column:
         .when(target.startswith("/"), F.concat(origin, target))
         .when(target.startswith("?"), F.concat(up_to("^[^?#]*"), target))
         .when(target.startswith("#"), base)
-        .otherwise(F.concat(origin, folder, F.lit("/"), F.regexp_replace(target, r"^\./", "")))
+        .otherwise(F.concat(origin, folder, F.lit("/"), target))
     )
+
+
+def _without_dot_segments(url: Column) -> Column:
+    """Drop each ``.`` from the path, and each ``..`` with the segment before it. A path that ends in one is a folder."""
+
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+
+    origin, path, rest = (F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)([^?#]*)(.*)", part) for part in (1, 2, 3))
+    segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/")
+    followed = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+    return F.when(path.contains("/."), F.concat(origin, followed, rest)).otherwise(url)

@@ -1,9 +1,13 @@
 """URL rules and their spread to aliases. All addresses are made up."""
 
+import random
+from urllib.parse import urljoin, urlsplit
+
 from pyspark.sql import functions as F
 
 from queuecast.llm.queries import URL_RULES_SQL, judge_urls
 from queuecast.llm.urls import filter_urls, page_links, rule_table
+from tests.llm.support import smallest_reached
 from tests.support import as_if_huge, assert_matches_sql, plan_of, rows_of
 
 RULES = [("block", "bad.test/"), ("allow", "bad.test/fine/"), ("allow", "tie.test/"), ("block", "tie.test/")]
@@ -51,6 +55,43 @@ def test_a_block_reaches_all_aliases_but_those_that_are_allowed(spark):
     assert judged.where("url = 'http://short.test/1'").first().blocked_by == "http://m.bad.test/not-crawled"
 
 
+def test_random_link_graphs_match_urljoin_and_union_find(spark):
+    draw, hosts = random.Random(1), ["a.test", "b.test", "c.test", "d.test", "e.test", "bad.test"]
+
+    def path(segments):
+        return "/".join(draw.choices(segments, k=draw.randint(1, 3)))
+
+    pages, links = [], []
+    for url in sorted({f"http://{draw.choice(hosts)}/{path(['fine', 'x', 'y', '.z'])}" for _ in range(400)}):
+        start = draw.choice(["", "", "", "/", f"//{draw.choice(hosts)}/", f"https://{draw.choice(hosts)}/"])
+        target, decoy = start + path(["fine", "x", "y", ".z", ".", "..", ".."]), canonical("http://bad.test/")
+        inert = draw.choice([f"<!--\n{decoy}\n-->", f"<SCRIPT>s = '{decoy}'</script>"])
+        pages.append((url, f"{inert}{draw.choice([canonical, refresh])(target)}<!-- {decoy}"))
+        # urljoin leaves the dots in a target that names a host, so it gets that in two steps.
+        links.append((url, urljoin(urljoin(url, start), target.removeprefix(start))))
+    table = spark.createDataFrame(pages, "url string, html string").coalesce(2)
+    assert sorted(page_links(table).collect()) == links
+
+    def address(url):
+        return "".join(urlsplit(url)[1:3]).removesuffix("/")
+
+    def rule(url):
+        return "allow" if "//bad.test/fine/" in url else "block" if "//bad.test/" in url else None
+
+    urls = {url for link in links for url in link}
+    component = smallest_reached(set(map(address, urls)), [map(address, link) for link in links])
+    blocked = {component[address(url)] for url in urls if rule(url) == "block"}
+    expected = {url: rule(url) or ("block" if component[address(url)] in blocked else "allow") for url, _ in pages}
+    assert dict(filter_urls(table, rule_table(spark, RULES), page_links(table)).select("url", "verdict").collect()) == expected
+    assert {verdict for url, verdict in expected.items() if not rule(url)} == {"allow", "block"}
+
+
+def test_a_very_long_host_and_page(spark):
+    long_host, long_page = f"http://{'a.' * 200_000}bad.test/", "<p><!-- -->" * 200_000 + canonical("//bad.test/" + "x/../" * 9000)
+    pages = spark.createDataFrame([(long_host, None), ("http://a.test/", long_page)], "url string, html string")
+    assert rows_of(filter_urls(pages, rule_table(spark, RULES), page_links(pages)).select("verdict")) == {("block",): 2}
+
+
 def test_empty_tables(spark):
     pages = spark.createDataFrame([("http://bad.test/", "")], "url string, html string")
     assert filter_urls(pages.limit(0), rule_table(spark, RULES), page_links(pages.limit(0))).count() == 0
