@@ -2,5 +2,6 @@
 
 A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return, unless an
 operator says otherwise. A null text counts as an empty one. Operators that add columns replace columns of the same
-name and pass all others on. Words, shingles and paragraphs are compared by 64-bit hashes.
+name and pass all others on. Every operator turns an empty table into an empty one with its usual columns.
+Words, shingles and paragraphs are compared by 64-bit hashes.
 """

@@ -2,8 +2,12 @@
 
 from collections import Counter
 
+import corpus_pipeline
 from corpus_pipeline import STAGES, run
+from queuecast.llm.mixing import plan_mix
 from queuecast.llm.pieces import decode_ids
+from queuecast.llm.queries import SOURCE_MIX
+from queuecast.session import settings
 from queuecast.sources.tables import read_table
 from queuecast.storage.folders import stage
 from tests.llm.support import with_clashing_columns
@@ -30,6 +34,15 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert Counter(decode_ids(encoded).select("doc_id", "decoded").collect()) == Counter(row[:2] for row in mixed)
 
 
+def test_the_final_rows_carry_the_order_of_the_mix(spark, data_dir, monkeypatch):
+    plan = plan_mix(read_table(spark, data_dir, "documents"), SOURCE_MIX).collect()
+    stream = [doc_id for _, doc_id in sorted((position, row.doc_id) for row in plan for position in row.positions)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", STAGES[-2:])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.files.maxRecordsPerFile": 100}):
+        final = run(spark, data_dir)
+    assert sorted(final.select("stream_position", "doc_id").collect()) == list(enumerate(stream))
+
+
 def test_odd_rows_and_clashing_columns_pass_through(spark, odd_corpus_dir):
     docs = with_clashing_columns(read_table(spark, odd_corpus_dir, "documents"))
     rows = outputs_of(spark, docs, odd_corpus_dir)[-1].collect()

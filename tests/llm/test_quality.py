@@ -1,13 +1,37 @@
 """Line-first cleaning."""
 
-from queuecast.llm.quality import clean_lines
+import re
+
+from queuecast.llm.quality import BOILERPLATE_PHRASES, clean_lines
 from queuecast.llm.queries import BASE_QUALITY_SQL, judge_quality
-from tests.llm.support import ODD_ROWS, documents, prose
+from tests.llm.support import ODD_ROWS, documents, prose, words_of
 from tests.support import assert_matches_sql, table_rows
 
 BASE_COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
+def plain_removed_words(text):
+    seen, removed = set(), 0
+    for line in text.split("\n"):
+        n_words, separators = len(words_of(line)), len(re.findall(r"[ \t][|>»•·/][ \t\n]", line + "\n"))
+        fails = (
+            sum(character in "#*$%&|<>!" for character in line) > max(n_words / 2, 1),
+            n_words < 20 and not line.rstrip().rstrip("\"'”’»)]").endswith(tuple(".!?:;…。！？؟।")),
+            separators >= 2 and separators > 0.15 * n_words,
+            line in seen or n_words <= 30 and any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES),
+        )
+        seen.add(line)
+        removed += n_words * any(fails)
+    return removed
+
+
+def test_verdicts_match_the_rules_applied_line_by_line(spark, data_dir):
+    removed = {row["doc_id"]: plain_removed_words(row["text"]) for row in table_rows(data_dir, "documents")}
+    for row in judge_quality(spark, data_dir).collect():
+        assert row.n_removed_words == removed[row.doc_id]
+        assert row.kept == (not row.base_failed and removed[row.doc_id] <= 0.4 * row.n_words)
+
+
 def test_base_counts_match_their_sql(spark, corpus_dir):
     assert_matches_sql(judge_quality(spark, corpus_dir).select(BASE_COLUMNS), corpus_dir, BASE_QUALITY_SQL)
 

@@ -1,5 +1,7 @@
 """The recurrent network and the toxicity scores."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,12 +9,48 @@ import pytest
 from queuecast.llm.queries import predict_toxicity
 from queuecast.llm.recurrent import initial_weights, logits_and_backward, window_logits
 from queuecast.llm.toxicity import ToxicitySpec, drop_toxic, fit, score_toxicity, train_toxicity_model
-from tests.llm.support import ODD_ROWS, prose
+from tests.llm.support import ODD_ROWS, plain_combine, plain_hash, prose
 from tests.support import table_rows
 
 QUICK = ToxicitySpec(rounds=2, steps=40, batch=32)
 
 
+def plain_score(model, text):
+    """One word, one direction and one window at a time."""
+    evidence, weights, spec = dict(zip(model.features.tolist(), model.evidence)), model.weights, model.spec
+
+    def inputs_of(word):
+        prefixes = [plain_combine(plain_hash(word[:size]), len(word) < size) for size in (3, 4, 5, 6)]
+        ngrams = [plain_combine(int.from_bytes(word[at : at + 5], "little") << 16, 0) for at in range(len(word) - 4)]
+        features = [plain_hash(word), *prefixes, *ngrams]
+        vectors, found = model.embeddings[[f % len(model.embeddings) for f in features]], [evidence.get(f, 0) for f in features]
+        return np.array([*vectors[0], *vectors[1:].mean(axis=0), found[0], max(found)])
+
+    def states_of(window, direction):
+        state = np.zeros(spec.hidden)
+        for inputs in window:
+            driven = np.split(weights["input"][direction] @ inputs + weights["gate_bias"][direction, :, 0], 3)
+            carried = np.split(weights["state"][direction] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-driven[gate] - carried[gate])) for gate in (0, 1))
+            state = update * state + (1 - update) * np.tanh(driven[2] + reset * carried[2])
+            yield state
+
+    words, logits = [inputs_of(word) for word in re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower())], []
+    for start in range(0, max(len(words) - spec.window, 0) + spec.stride, spec.stride):
+        window = [*words[start:], *np.zeros((spec.window, 8))][: spec.window]
+        states = np.hstack([list(states_of(window, 0)), list(states_of(window[::-1], 1))[::-1]])
+        logits.append(np.average(states @ weights["output"], weights=np.exp(states @ weights["attention"])) + weights["bias"][0])
+    return 1 / (1 + np.exp(-max(logits)))
+
+
+def test_scores_match_a_plain_network_over_all_windows():
+    # The insult is made up.
+    toxic = np.arange(60) % 3 == 0
+    model = fit(pa.array([f"{prose(n, 30)} {'zorglix' * int(bad)}" for n, bad in enumerate(toxic)]), toxic, QUICK)
+    texts = ["", "É, zorglix!", *(f"{prose(900 + n, n)} Zorglix" for n in (31, 32, 55, 56, 130)), prose(999, 100)]
+    assert model.score(pa.array(texts)).tolist() == pytest.approx([plain_score(model, text) for text in texts], rel=1e-4)
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = {name: random.normal(size=values.shape) for name, values in initial_weights(3, 2, 0, random).items()}
