@@ -143,11 +143,12 @@ def _alike(colliding: Sieve, rows: DataFrame, spec: PassageSpec) -> DataFrame:
     No bucket is expanded into pairs: the paragraphs that collide go through the exact join of ``regions``.
     """
     fetched = map_batches(colliding.join(rows), partial(_paragraph_shingles, spec), "node long, rank long, shingles array<long>")
-    in_order = stage(fetched.dropDuplicates(["node"]))
-    sets = in_order.select("node", F.lit(1).alias("weight"), F.array_distinct("shingles").alias("shingles"))
+    # Every shingle is shuffled with its set's name, so that is a short number and not the hash.
+    in_order = stage(fetched.dropDuplicates(["node"]).withColumn("number", F.monotonically_increasing_id()))
+    sets = in_order.select("number", F.lit(1), F.array_distinct("shingles")).toDF("node", "weight", "shingles")
     join = JoinSpec(spec.threshold)
     edges, _ = join_regions(sets, first_regions(sets, join), join)
-    linked = in_order.join(connected_components(edges, contract=True), "node")
+    linked = in_order.join(connected_components(edges, contract=True).toDF("number", "component"), "number")
     keepers = stage(linked.groupBy("component").agg(F.min(F.struct("rank", "node", "shingles")).alias("keeper")))
     pairs = linked.join(keepers, "component").where(F.col("node") != F.col("keeper.node"))
     pairs = pairs.select("node", "keeper.rank", "shingles", F.col("keeper.shingles").alias("kept"))
