@@ -48,8 +48,8 @@ class MaxEntSpec:
     Attributes:
         table_bits: The feature table has two to the power of this many rows of 16 weights. A training task holds 288
             bytes for each row.
-        head_words: The counts of at most so many frequent tokens are broadcast. Those of all others stay in a table and
-            are joined. It does not change any score.
+        head_words: Tokens that make up at least one in this many are broadcast, so there are never more than this.
+            The counts of all others stay in a table and are joined. It does not change any score.
         rounds: The number of steps. Together they pass once over all texts.
         learning_rate: A weight's step is this, times its gradient, over ``prior`` plus its curvature so far.
         memory: The share of that curvature that lasts from one round to the next.
@@ -57,7 +57,7 @@ class MaxEntSpec:
     """
 
     table_bits: int = 18
-    head_words: int = 1 << 21
+    head_words: int = 1 << 22
     rounds: int = 6
     learning_rate: float = 0.5
     prior: float = 4.0
@@ -108,7 +108,7 @@ def train_language_model(
         n_tokens = n_tokens or 0
         tree = _unigram_tree(counts, spec)
         weights = _train(texts, n_tokens, tree, spec)
-        in_head = _in_head(counts, spec)
+        in_head = F.col("count") >= n_tokens / spec.head_words
         head = counts.where(in_head).select("token", "count").toArrow()
     total_mass = n_tokens + SMOOTHING * (n_distinct + 1)
     log_unigram = np.append(np.log10((head["count"].to_numpy() + SMOOTHING) / total_mass), 0)
@@ -149,7 +149,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         yield [END], [0], [len(texts)]
 
 
-def _histogram(rows: DataFrame, bin_no: Column | str, bins: int, total: Column) -> np.ndarray:
+def _histogram(rows: DataFrame, bin_no: str, bins: int, total: Column) -> np.ndarray:
     filled, values = rows.groupBy(bin_no).agg(total).toArrow().columns
     return np.bincount(filled.to_numpy(), values.to_numpy(), minlength=bins).astype(np.float64)
 
@@ -168,13 +168,6 @@ def _unigram_tree(counts: DataFrame, spec: MaxEntSpec) -> Tree:
     return Tree.of_leaves(paths, masses)
 
 
-def _in_head(counts: DataFrame, spec: MaxEntSpec) -> Column:
-    """Whether a count reaches the lowest power of two that at most ``head_words`` tokens reach."""
-    magnitude = F.length(F.bin("count"))
-    reaching = np.cumsum(_histogram(counts, magnitude, 65, F.count("*"))[::-1])[::-1]
-    return magnitude >= int(np.argmax(reaching <= spec.head_words))
-
-
 def _train(texts: DataFrame, n_tokens: int, tree: Tree, spec: MaxEntSpec) -> np.ndarray:
     """The texts are stored by round, so that all rounds together read them once."""
     context, stepper = texts.sparkSession.sparkContext, _Stepper(spec)
