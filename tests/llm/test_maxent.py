@@ -70,8 +70,8 @@ def test_scores_and_gradients_match_the_plain_model(spark):
     for rows, chances, right in (decision for text in unlike for decision in plain.decisions(text)):
         np.add.at(exact, rows, np.eye(16)[right] - chances)
     pulls, tree = np.zeros((16, 16, 2), dtype=np.int64), model.parameters.tree
-    tree.add_gradient(model.parameters.weights, tree.paths.encode(pa.array(unlike)), np.arange(len(unlike)), pulls)
-    assert np.linalg.norm((pulls[..., 0] - pulls[..., 1]) / GRADIENT_UNIT - exact) < 0.1 * np.linalg.norm(exact)
+    tree.add_gradient(model.parameters.weights, tree.paths.encode(pa.array(unlike * 50)), np.arange(len(unlike) * 50), pulls)
+    assert np.linalg.norm((pulls[..., 0] - pulls[..., 1]) / GRADIENT_UNIT / 50 - exact) < 0.03 * np.linalg.norm(exact)
 
 
 def test_one_file_and_eight_give_the_same_model(spark, tmp_path):
