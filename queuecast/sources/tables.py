@@ -7,7 +7,6 @@ rows that agree in ``msg_id``, in ``entry_id``, or in ``record_id`` and ``revisi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 SCHEMAS = {
