@@ -7,6 +7,7 @@ that every prefix of the stream has the target proportions, and the stream is cu
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -91,18 +92,39 @@ def mix_sources(
 
     Of rows with the same id, text and source, any one stands for all. A reader of the stored result gets the order back
     with ``positions.with_stored_position``.
+
+    Each shuffle partition holds one range of the stream, and all ranges have about as many words. A row tells from its
+    source and lot which ranges take it and meets its positions there, so a text is shuffled once for each time it is
+    taken. Only if sources times ranges are too many to broadcast does that lookup cost another shuffle.
     """
-    key, position = unused_name("key"), unused_name("position")
+    key, position, epoch, part, cell, low, high = map(unused_name, ("key", "position", "epoch", "range", "cell", "low", "high"))
     plan = plan_mix(docs, spec, id_column, text_column, source_column).withColumnRenamed("row_key", key)
-    takes = plan.select(key, F.explode("positions").alias(position))
+    ranges, length = _partitions(docs), plan.agg(F.sum("taken")).first()[0] or 1
+    lot = _lot(key, spec)
+    in_cell = F.xxhash64(F.col(source_column), F.floor(lot * ranges))
+    takes = plan.select(key, in_cell.alias(cell), F.posexplode("positions").alias(epoch, position))
+    takes = takes.withColumn(part, F.floor(F.col(position) / math.ceil(length / ranges)).cast("int"))
+    # Within one epoch of a source, positions rise with the lot, so a range takes an interval of lots.
+    intervals = stage(takes.groupBy(cell, epoch, part).agg(F.min(lot).alias(low), F.max(lot).alias(high)), lasting=True)
     keyed = once_each(docs.withColumn(key, _row_key(id_column, text_column, source_column)), plan, key)
-    return keyed.join(takes, key).orderBy(position).select(*map(quoted, docs.columns))
+    routed = lookup(keyed.withColumn(cell, in_cell), intervals, [cell], "inner").where(lot.between(F.col(low), F.col(high)))
+    placed = routed.repartitionById(ranges, part).join(takes.repartitionById(ranges, part), [part, key, epoch])
+    return placed.sortWithinPartitions(position).select(*map(quoted, docs.columns))
 
 
 def _row_key(id_column: str, text_column: str, source_column: str) -> Column:
     return F.xxhash64(document_key(id_column, text_column), source_column)
 
 
+def _lot(key: str, spec: MixSpec) -> Column:
+    """A row's place in the shuffle of its source, from 0 up to 1."""
+    return F.shiftrightunsigned(F.xxhash64(key, F.lit(spec.seed)), 11) / 2**53
+
+
+def _partitions(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _targets(rows: DataFrame, spec: MixSpec, budget: float) -> DataFrame:
     """Fill the budget like water: each source gets ``level * weight``, or its cap. The windows see one row a source.
 
@@ -124,7 +146,7 @@ def _targets(rows: DataFrame, spec: MixSpec, budget: float) -> DataFrame:
 
 def _queue(rows: DataFrame, spec: MixSpec) -> DataFrame:
     """Add ``before``: the words ahead of each row in its source's shuffled order."""
-    lot = F.shiftrightunsigned(F.xxhash64("key", F.lit(spec.seed)), 11) / 2**53
+    lot = _lot("key", spec)
     ranges = _range_count(F.col("source_rows"), rows)
     placed = rows.withColumns({"lot": lot, "range": F.floor(lot * ranges)})
     return _running_total(placed, ["source"], ["lot", "row"], "before").drop("range", "source_rows")
@@ -142,8 +164,7 @@ def _stream(queued: DataFrame, spec: MixSpec, ranges: Column) -> DataFrame:
 
 def _range_count(rows: Column | int, table: DataFrame) -> Column:
     """Enough ranges to fill every shuffle partition many times over, and few enough for one task to add them up."""
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.least(F.ceil(F.lit(rows) / _RANGE_ROWS), F.lit(16 * partitions))
+    return F.least(F.ceil(F.lit(rows) / _RANGE_ROWS), F.lit(16 * _partitions(table)))
 
 
 def _running_total(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
