@@ -16,8 +16,9 @@ from queuecast.llm.texts import Texts, combine, distinct, list_array, offsets_of
 
 SYMBOLS = b"#*$%&|<>"
 
-#: Phrases of site furniture and legal notices.
+#: Phrases of site furniture and legal notices. All apply to every text, as a site's notices need not be in its language.
 BOILERPLATE_PHRASES = (
+    # English
     "all rights reserved",
     "click here",
     "cookie policy",
@@ -31,6 +32,35 @@ BOILERPLATE_PHRASES = (
     "terms of use",
     "use of cookies",
     "uses cookies",
+    # French
+    "abonnez-vous à notre",
+    "activer javascript",
+    "cliquez ici",
+    "conditions d'utilisation",
+    "conditions d’utilisation",
+    "mentions légales",
+    "politique de confidentialité",
+    "tous droits réservés",
+    "utilise des cookies",
+    # German
+    "abonnieren sie unseren",
+    "alle rechte vorbehalten",
+    "datenschutzerklärung",
+    "hier klicken",
+    "javascript aktivieren",
+    "klicken sie hier",
+    "nutzungsbedingungen",
+    "verwendet cookies",
+    # Spanish
+    "aviso legal",
+    "haga clic aquí",
+    "haz clic aquí",
+    "política de cookies",
+    "política de privacidad",
+    "suscríbete a nuestro",
+    "términos de uso",
+    "todos los derechos reservados",
+    "utiliza cookies",
 )
 
 _SENTENCE_END = r"""[.!?:;…。！？؟।]["'”’»)\]]*\s*$"""
@@ -76,7 +106,8 @@ def clean_lines(
     Also added are the counts behind the verdict: lines that fail each rule, ``n_removed_words``, and, over the
     original text, ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines with a word
     that equal an earlier one), ``n_repeat_words`` and ``base_failed``. Lines without a word always stay. A null or
-    empty text has counts of 0, an empty ``clean_text`` and too few words. Each row is judged on its own.
+    empty text has counts of 0, an empty ``clean_text`` and too few words. Each row is judged on its own, and an empty
+    table gives no rows.
 
     Args:
         keep: The columns to pass on; by default all.

@@ -46,6 +46,13 @@ def test_failing_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
     assert not rejected.kept and rejected.clean_text == first and rejected.n_removed_words == 77
 
 
+def test_notices_go_in_every_language_and_case_but_prose_that_names_one_stays(spark):
+    notices = ["© 2025. TOUS DROITS RÉSERVÉS.", "Diese Seite verwendet Cookies.", "Lea nuestra Política de Privacidad."]
+    about = f"{prose(1, 30)} Datenschutzerklärung {prose(2, 30)}."
+    (row,) = clean_lines(documents(spark, ["\n".join([*notices, about])])).collect()
+    assert (row.kept, row.clean_text, row.n_boilerplate_lines) == (True, about, 3)
+
+
 def test_verdicts_agree_with_the_labels(spark, data_dir):
     quality = {row["doc_id"]: row["quality"] for row in table_rows(data_dir, "labels")}
     judged = [row for row in judge_quality(spark, data_dir).collect() if row.doc_id in quality and not row.base_failed]
