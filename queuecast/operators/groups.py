@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from types import EllipsisType
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -76,6 +77,12 @@ class LargeGroups:
         large = suspects.where(size > leg_rows).select(*keys, F.ceil(size / leg_rows).alias(LEGS))
         return cls(list(keys), large, *large.agg(F.sum(LEGS), F.count("*")).first())
 
+    def among(self, groups: DataFrame) -> LargeGroups | None:
+        """Those whose keys are in ``groups``, without another look at their rows; None if there are none."""
+        kept = lookup(self.table, groups, self.keys, "left_semi")
+        table, total_legs, count = stage_measuring(kept, F.sum(LEGS), F.count("*"))
+        return LargeGroups(self.keys, table, total_legs, count) if count else None
+
     @property
     def tasks(self) -> int:
         """Enough shuffle partitions for legs to seldom share one."""
@@ -100,7 +107,8 @@ class LargeGroups:
 class OrderedGroups:
     """``rows`` grouped by ``keys`` and ordered by ``order`` within each group.
 
-    Building one runs a job that sizes up the groups, so store ``rows`` first if they are costly to compute.
+    Building one runs a job that sizes up the groups, so store ``rows`` first if they are costly to compute,
+    or pass the ``large`` ones if they are known, as ``LargeGroups.find`` returns them.
     With ``drop_copies``, rows that agree in keys and order are cut as one, so that none is in two legs.
 
     Attributes:
@@ -112,12 +120,19 @@ class OrderedGroups:
     ``whole`` and ``cut`` have the columns ``LEG`` (from 0) and ``LAST_LEG``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        drop_copies: bool = False,
+        large: LargeGroups | None | EllipsisType = ...,
+    ):
         self.keys = list(keys)
         self.order = list(order)
         self.cut: DataFrame | None = None
         self.leg_count = 1
-        self.large = large = LargeGroups.find(rows, keys)
+        self.large = large = LargeGroups.find(rows, keys) if large is ... else large
         if large:
             inside = large.rows_inside(rows).drop(LEGS)
             self._cut_into_legs(inside.dropDuplicates([*keys, *order]) if drop_copies else inside, large.total_legs)

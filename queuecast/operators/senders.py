@@ -55,7 +55,7 @@ def send_groups(
         own_options: Columns, named like fields of ``QueueOptions``, that set that option per sender.
         where: Send only these rows. A sender without any still looks its queue up and hands in a receipt.
         max_attempts: A failed sender starts again from its first row, up to this many times in all. The rows
-            of failed senders are stored, so further attempts do not read the source again.
+            of failed senders are stored, so further attempts neither read the source nor size up the senders again.
         log_path: Append every entry offered, with its reply, to the send log there, leg by leg. As the log tells what
             is still owed, senders then go on after a failure even if they have an ``order``. Receipts gain the
             ``task_id`` under which the sender is logged.
@@ -68,7 +68,8 @@ def send_groups(
     if log_path:
         task = replace(task.with_log(), goes_on=True)
     messages = task.select(rows, where, order)
-    receipts = _send_once(task, messages, order, log_path)
+    large = LargeGroups.find(messages, task.keys)
+    receipts = _send_once(task, messages, large, order, log_path)
     succeeded: list[DataFrame] = []
     for attempt in range(1, max_attempts):
         failed = failures(receipts).select(task.keys)
@@ -76,7 +77,8 @@ def send_groups(
             break
         succeeded.append(receipts.where(F.isnull("failure")))
         messages = stage(lookup(messages, failed, task.keys, "left_semi"))
-        receipts = _send_once(replace(task, attempt=attempt), messages, order, log_path)
+        large = large and large.among(failed)
+        receipts = _send_once(replace(task, attempt=attempt), messages, large, order, log_path)
     return reduce(DataFrame.unionByName, succeeded, receipts)
 
 
@@ -161,11 +163,13 @@ class _Attempt:
         return self._reader.parquet(self._folder).where(F.isnotnull("attempt")).drop(HANDOVER, LOGGED)
 
 
-def _send_once(task: SenderTask, messages: DataFrame, order: Sequence[str], log_path: str | None) -> DataFrame:
+def _send_once(
+    task: SenderTask, messages: DataFrame, large: LargeGroups | None, order: Sequence[str], log_path: str | None
+) -> DataFrame:
     attempt = _Attempt(task, messages, log_path)
     if order:
-        return _send_leg_after_leg(OrderedGroups(messages, task.keys, order), attempt)
-    return _send_legs_at_once(messages, LargeGroups.find(messages, task.keys), attempt)
+        return _send_leg_after_leg(OrderedGroups(messages, task.keys, order, large=large), attempt)
+    return _send_legs_at_once(messages, large, attempt)
 
 
 def _send_leg_after_leg(groups: OrderedGroups, attempt: _Attempt) -> DataFrame:

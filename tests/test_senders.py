@@ -1,12 +1,14 @@
 """Keyed senders with receipts, and offers with replies."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from queuecast import SendFailure, WriteRefused
 from queuecast.jobs.common import sendable_outbox
+from queuecast.operators.groups import LargeGroups
 from queuecast.operators.offers import offer
 from queuecast.operators.senders import failures, raise_on_failure, send_groups, send_runs
 from queuecast.rehearsal.connector import OWN_ACCOUNT, Behaviour
@@ -60,6 +62,17 @@ def test_a_failure_in_one_leg_stops_the_later_ones_and_no_other_sender(spark, qu
         raise_on_failure(receipts)
 
 
+@pytest.mark.parametrize("null_id, repeated_ids, is_cut", [(95, range(94), True), (116, (100, 104, 108, 112), False)])
+def test_senders_are_sized_up_once_and_a_large_one_is_still_cut_when_retried(spark, queue, null_id, repeated_ids, is_cut):
+    rows = shards(spark, body=f"nullif(string(id), '{null_id}')")
+    with as_if_huge(spark, leg_rows=60), patch.object(LargeGroups, "find", wraps=LargeGroups.find) as find:
+        send_groups(rows, queue.options(batch_size=2), ["shard"], ["id"], max_attempts=2)
+    assert find.call_count == 1
+    repeated = queue.calls().where("accepted AND attempt = 1")
+    assert rows_of(repeated.select("body")) == {(str(n),): 1 for n in repeated_ids}
+    assert (repeated.select("stage_id").distinct().count() > 1) == is_cut
+
+
 def test_the_legs_after_a_failure_are_counted_in_one_step(spark, queue):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
     with as_if_huge(spark, leg_rows=25):
