@@ -84,7 +84,8 @@ def identify_language(
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged from the whole text, without a shuffle.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
-    Among equally close languages the first by name wins.
+    Among equally close languages the first by name wins. Each row is judged on its own, so an empty table gives none.
+    Columns that are named like the new ones are replaced.
 
     Args:
         keep: The columns to pass on; by default all.

@@ -143,6 +143,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add the column ``name``, from 0 to 1, without a shuffle. A null or empty text is scored as one empty window.
 
+    Texts are scored whole and each row on its own, so an empty table gives none. A column of that name is replaced.
+
     Args:
         keep: The columns to pass on; by default all.
     """
