@@ -83,7 +83,7 @@ class HoldBackPublisher:
         A ``rejected`` one has its ``error_code``, and is rejected ``for_good`` if it would only fail again. A ``held``
         one was never offered, and is ``blocked_by`` the id of a rejected one.
         """
-        return self._table.read(sorted(self._table.commits())[-1:]).drop(COMMIT_NO)
+        return self._table.read([self._table.last_commit()]).drop(COMMIT_NO)
 
     @passing_stages()
     def publish(

@@ -6,7 +6,6 @@ stay invisible, and a replayed step must not write twice. Nothing here overwrite
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -23,11 +22,13 @@ BUCKET = "key_bucket"
 
 _MARKER = "_COMMITTED"
 _NOTE = "_NOTE"
-_COMMIT_PATH = re.compile(rf"(?P<folder>.*/{COMMIT_NO}=(?P<number>\d+)/write_id=\w+)/{_MARKER}")
 
 
 class CommitTable:
-    """An append-only table with one writer. A commit counts once its marker file exists."""
+    """An append-only table with one writer. A commit counts once its marker file exists.
+
+    Finding a marker takes requests to the store, so only those of the commits that a call is about are looked up.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None):
         self.spark = spark
@@ -36,13 +37,17 @@ class CommitTable:
         self.path = make_folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def commits(self) -> dict[int, str]:
-        """Commit number -> its folder."""
-        return {int(match["number"]): match["folder"] for match in map(_COMMIT_PATH.fullmatch, self._markers("*"))}
+    def commits(self, after: int = -1, before: int | None = None) -> dict[int, str]:
+        """Commit number -> its folder, for the commits between these numbers, in rising order."""
+        return {number: folder for number in self._begun(before) if number > after and (folder := self._folder(number))}
+
+    def last_commit(self, before: int | None = None) -> int:
+        """The number of the newest commit, or of the newest before that one; -1 if there is none."""
+        return next(filter(self.has_commit, reversed(self._begun(before))), -1)
 
     def has_commit(self, number: int) -> bool:
         """Whether this commit exists. It takes no longer as the table grows."""
-        return bool(self._markers(number))
+        return self._folder(number) is not None
 
     def commit(self, rows: DataFrame, number: int | None = None, note: str | None = None) -> int:
         """Add ``rows`` as commit ``number``, by default the next. Does nothing if that commit exists.
@@ -50,7 +55,7 @@ class CommitTable:
         Args:
             note: A short text to keep with the commit.
         """
-        number = max(self.commits(), default=-1) + 1 if number is None else number
+        number = self.last_commit() + 1 if number is None else number
         if not self.has_commit(number):
             folder = f"{self.path}/{COMMIT_NO}={number}/write_id={uuid.uuid4().hex}"
             rows.select(self.schema.names).write.parquet(folder, partitionBy=self._partition_by)
@@ -62,7 +67,7 @@ class CommitTable:
 
     def note(self, number: int) -> str:
         """The note of a commit that was made with one."""
-        return read_file(self.spark, self._markers(number)[0].removesuffix(_MARKER) + _NOTE).decode()
+        return read_file(self.spark, f"{self._folder(number)}/{_NOTE}").decode()
 
     def drop_own_commits(self, up_to: int) -> None:
         """Remove the commits up to this number that this very object wrote. Those of earlier runs stay."""
@@ -70,17 +75,25 @@ class CommitTable:
             remove_own_folder(self.spark, self._written.pop(number))
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given commits, by default of all, each with its ``commit_no``."""
-        commits = self.commits()
-        folders = [commits[number] for number in (commits if numbers is None else numbers)]
+        """The rows of the given commits, by default of all, each with its ``commit_no``. Commit -1 has no rows."""
+        commits = self.commits() if numbers is None else {number: self._folder(number) for number in numbers if number >= 0}
+        if lacking := [number for number, folder in commits.items() if folder is None]:
+            raise KeyError(f"{self.path} has no commit {lacking[0]}")
+        folders = list(commits.values())
         schema = StructType(list(self.schema)).add(COMMIT_NO, "long").add("write_id", "string")
         if not folders:
             no_rows = self.spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).limit(0)
             return no_rows.select("row.*").drop("write_id")
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("write_id")
 
-    def _markers(self, number: int | str) -> list[str]:
-        return matching_paths(self.spark, f"{self.path}/{COMMIT_NO}={number}/write_id=*/{_MARKER}")
+    def _begun(self, before: int | None) -> list[int]:
+        """The numbers under which a write has started, from one listing of the table's own folder."""
+        numbers = (int(path.rpartition("=")[2]) for path in matching_paths(self.spark, f"{self.path}/{COMMIT_NO}=*"))
+        return sorted(number for number in numbers if before is None or number < before)
+
+    def _folder(self, number: int) -> str | None:
+        markers = matching_paths(self.spark, f"{self.path}/{COMMIT_NO}={number}/write_id=*/{_MARKER}")
+        return markers[0].removesuffix(f"/{_MARKER}") if markers else None
 
 
 class Snapshot(NamedTuple):
@@ -104,12 +117,12 @@ class RewritableTable:
 
     def append(self, rows: DataFrame) -> None:
         _, covered = self._last_rewrite()
-        self._appends.commit(rows, max([covered, *self._appends.commits()]) + 1)
+        self._appends.commit(rows, max(covered, self._appends.last_commit()) + 1)
 
     def snapshot(self) -> Snapshot:
         rewrite, covered = self._last_rewrite()
-        appends = [number for number in self._appends.commits() if number > covered]
-        rows = self._rewrites.read(rewrite).unionByName(self._appends.read(appends))
+        appends = self._appends.commits(after=covered)
+        rows = self._rewrites.read([rewrite]).unionByName(self._appends.read(appends))
         return Snapshot(rows.drop(COMMIT_NO), max(appends, default=covered))
 
     def read(self) -> DataFrame:
@@ -122,13 +135,12 @@ class RewritableTable:
     def superseded_folders(self) -> list[str]:
         """The folders that no new snapshot reads. Their owner may remove them once older readers are done."""
         rewrite, covered = self._last_rewrite()
-        appends = [folder for number, folder in self._appends.commits().items() if number <= covered]
-        return appends + [folder for number, folder in self._rewrites.commits().items() if number not in rewrite]
+        return [*self._appends.commits(before=covered + 1).values(), *self._rewrites.commits(before=rewrite).values()]
 
-    def _last_rewrite(self) -> tuple[list[int], int]:
-        """Its number, if there is one, and the last append that it stands for."""
-        last = sorted(self._rewrites.commits())[-1:]
-        return last, int(self._rewrites.note(*last)) if last else -1
+    def _last_rewrite(self) -> tuple[int, int]:
+        """Its number and that of the last append that it stands for; both -1 if there is none."""
+        last = self._rewrites.last_commit()
+        return last, int(self._rewrites.note(last)) if last >= 0 else -1
 
 
 class KeyedTable:
@@ -167,7 +179,7 @@ class KeyedTable:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         number = self.changes.commit(rows, number)
-        last_snapshot = max(self._snapshots.commits(), default=-1)
+        last_snapshot = self._snapshots.last_commit()
         if number - last_snapshot >= self._snapshot_every:
             whole = self.read(before=number + 1).withColumns({DELETED: F.lit(False), BUCKET: self._bucket()})
             self._snapshots.commit(whole.repartition(BUCKET), number)
@@ -182,20 +194,16 @@ class KeyedTable:
             matching: Read only rows that agree with one of these on its columns, all of them key columns.
             before: Read the table as it was before this commit, which must not lie before the last but one snapshot.
         """
-
-        def visible(table: CommitTable) -> list[int]:
-            return sorted(number for number in table.commits() if before is None or number < before)
-
-        snapshot = visible(self._snapshots)[-1:]
-        changes = [number for number in visible(self.changes) if number > max(snapshot, default=-1)]
-        stored = self._snapshots.read(snapshot)
-        if snapshot and matching is not None and self._keys[0] in matching.columns:
+        snapshot = self._snapshots.last_commit(before)
+        changes = self.changes.commits(snapshot, before)
+        stored = self._snapshots.read([snapshot])
+        if snapshot >= 0 and matching is not None and self._keys[0] in matching.columns:
             touched = matching.select(self._bucket()).distinct().collect()
             stored = stored.where(F.col(BUCKET).isin([bucket for (bucket,) in touched]))
         versions = stored.drop(BUCKET).unionByName(self.changes.read(changes))
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")
-        if len(snapshot) + len(changes) > 1:
+        if (snapshot >= 0) + len(changes) > 1:
             others = [name for name in versions.columns if name not in (*self._keys, COMMIT_NO)]
             newest = F.max_by(F.struct(*others), COMMIT_NO).alias("newest")
             versions = versions.groupBy(self._keys).agg(newest).select(*self._keys, "newest.*")

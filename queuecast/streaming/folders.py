@@ -78,4 +78,4 @@ class FolderJob:
             self._taken.upsert(batch, batch_no)
 
     def _last_batch(self) -> int:
-        return max(self._taken.changes.commits(), default=-1)
+        return self._taken.changes.last_commit()

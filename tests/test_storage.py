@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -55,6 +56,9 @@ def test_a_commit_is_all_or_nothing_and_happens_once(spark, tmp_path):
     assert table.commit(spark.range(2)) == 0
     with pytest.raises(Exception, match="midway"):
         table.commit(spark.range(8, numPartitions=4).where("id < 7 OR raise_error('midway') IS NULL"))
+    assert table.last_commit() == 0
+    with pytest.raises(KeyError, match="no commit 1"):
+        table.read([0, 1])
     assert table.commit(spark.range(5, 6)) == 1
     assert table.commit(spark.range(100), number=1) == 1
     assert rows_of(table.read()) == {(0, 0): 1, (1, 0): 1, (5, 1): 1}
@@ -85,3 +89,21 @@ def test_a_read_of_few_keys_opens_their_buckets_and_superseded_files_go(spark, t
     assert sorted(path.parent.parent.name for path in tmp_path.glob("snapshots/*/*/_COMMITTED")) == ["commit_no=3", "commit_no=5"]
     assert sorted(table.changes.commits()) == [4, 5]
     assert table.read(before=5).where("id = 50").collect() == [(50, 4)]
+
+
+def test_a_batch_makes_as_many_requests_to_the_store_after_a_long_history_as_after_a_short_one(spark, tmp_path):
+    def requests_after(batches):
+        folder = tmp_path / str(batches)
+        for name in ("changes", "snapshots"):
+            for number in range(batches):
+                old = folder / name / f"commit_no={number}" / "write_id=0"
+                old.mkdir(parents=True)
+                (old / "_COMMITTED").touch()
+        table = KeyedTable(spark, str(folder), "id long", ["id"])
+        with mock.patch("queuecast.storage.tables.matching_paths", wraps=folders.matching_paths) as listing:
+            assert table.upsert(spark.range(3)) == batches
+            assert table.read().count() == 3
+        assert not any("*/write_id" in call.args[1] for call in listing.call_args_list)
+        return listing.call_count
+
+    assert requests_after(300) == requests_after(2)
