@@ -81,16 +81,23 @@ class MessageColumns:
         return entries
 
     def _null_parts(self, batch: pa.RecordBatch) -> dict[int, str]:
-        """Row number -> the first of its parts that is null."""
-        parts: dict[int, str] = {}
-        for part in (self.attributes, self.body, ATTRIBUTE_VALUE, self.group, self.dedup_id, self.queue_name):
-            if part == ATTRIBUTE_VALUE:
-                rows = _rows_with_null_value(batch.column(self.attributes)) if self.attributes else []
-            else:
-                rows = _null_positions(batch.column(part)).tolist() if part else []
-            for row in rows:
-                parts.setdefault(row, part)
-        return parts
+        """Row number -> the first of its parts that is null.
+
+        A message without its optional group is for a standard queue, and so needs no deduplication id either.
+        """
+
+        def nulls(column: str | None) -> np.ndarray:
+            return _null_positions(batch.column(column)) if column else np.empty(0, np.int64)
+
+        found = (
+            (self.attributes, nulls(self.attributes)),
+            (self.body, nulls(self.body)),
+            (ATTRIBUTE_VALUE, _rows_with_null_value(batch.column(self.attributes)) if self.attributes else []),
+            (self.group, nulls(self.group)),
+            (self.dedup_id, np.setdiff1d(nulls(self.dedup_id), nulls(self.optional_group), assume_unique=True)),
+            (self.queue_name, nulls(self.queue_name)),
+        )
+        return {int(row): part for part, rows in reversed(found) for row in rows}
 
 
 def texts(strings: pa.Array) -> list[str | None]:

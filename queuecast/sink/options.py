@@ -61,7 +61,8 @@ class QueueOptions:
         task_messages_per_second: Pace of each task.
         throttle_retries: How often to back off and offer throttled messages again before failing.
         queue_name_column: String column that names each row's queue, in place of ``queue_name``.
-        dedup_id_column: String column with each message's FIFO deduplication id.
+        dedup_id_column: String column with each message's FIFO deduplication id. It may be null where
+            the optional group is, so that one write can serve FIFO and standard queues.
         optional_group_column: String column that replaces ``group_id`` and may be null for "no group".
         label_column: Integer column appended to each entry's random id, so that replies and client
             logs can be traced to a row. Entry ids do not reach consumers.
