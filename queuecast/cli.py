@@ -6,12 +6,14 @@ Options that a command has no argument for can be set in the session, as ``spark
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
 from queuecast.functions.messages import MAX_BATCH_SIZE
 from queuecast.operators.publish import ATTRIBUTED_MESSAGE, FULL_MESSAGE, GROUPED_MESSAGE, publish_conforming
+from queuecast.operators.relay import MAX_FAULTS, OutboxRelay
 from queuecast.operators.text_files import publish_line_events, publish_lines
 from queuecast.session import configured_options
 from queuecast.sink.options import OPTION_NAMES, QueueOptions
@@ -40,17 +42,21 @@ def main(
         publish_line_events(spark, args.path, options, tasks=args.tasks)
     elif args.command == "folder":
         FolderJob(spark, args.job_name, args.folder, args.bookmarks).run(options)
+    elif args.command == "relay":
+        print(json.dumps(OutboxRelay(spark, args.path, args.max_faults).run(options)._asdict()))
     else:
         publish_conforming(spark.read.parquet(args.path), _TABLE_SHAPES[args.shape], options, args.set_aside, args.tasks)
 
 
 def _parser() -> argparse.ArgumentParser:
-    queue = argparse.ArgumentParser(add_help=False)
+    service = argparse.ArgumentParser(add_help=False)
+    service.add_argument("--region")
+    service.add_argument("--endpoint", help="service address in place of the region's own")
+    service.add_argument("--owner-account", help="account that owns the queue")
+    service.add_argument("--batch-size", help=f"messages per request (default {MAX_BATCH_SIZE})")
+
+    queue = argparse.ArgumentParser(add_help=False, parents=[service])
     queue.add_argument("--queue-name", help="queue to look up")
-    queue.add_argument("--region")
-    queue.add_argument("--endpoint", help="service address in place of the region's own")
-    queue.add_argument("--owner-account", help="account that owns the queue")
-    queue.add_argument("--batch-size", help=f"messages per request (default {MAX_BATCH_SIZE})")
 
     dealt = argparse.ArgumentParser(add_help=False)
     dealt.add_argument("--tasks", type=int, help="shuffle the rows to so many tasks, which gives up their order")
@@ -74,4 +80,8 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("path")
     table.add_argument("--shape", choices=_TABLE_SHAPES, default="full", help="parts to send besides the body")
     table.add_argument("--set-aside", required=True, help="table for the rows with a null in one of these parts")
+
+    relay = commands.add_parser("relay", parents=[service], help="send what a stored outbox owes, and clear what is settled")
+    relay.add_argument("path", help="shared folder of the outbox, its send log, archive and dead letters")
+    relay.add_argument("--max-faults", type=int, default=MAX_FAULTS, help="rejections after which a message is given up")
     return parser

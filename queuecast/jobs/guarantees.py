@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuecast.audits.loads import check_loads
 from queuecast.functions.messages import MAX_REQUEST_BYTES, body_bytes, is_fifo, is_filled
 from queuecast.functions.times import wall_time
-from queuecast.jobs.common import sendable_outbox
+from queuecast.jobs.common import HAS_BAD_CHARACTER_SQL, HAS_NULL_ATTRIBUTE_SQL, MESSAGE_BYTES_SQL, sendable_outbox
 from queuecast.operators.archive import OutboxArchive
 from queuecast.operators.hold_back import DELIVERED, HoldBackPublisher
 from queuecast.operators.joins import lookup
-from queuecast.operators.markers import MARKER, MARKER_ATTRIBUTE, publish_with_marker
+from queuecast.operators.markers import MARKER, MARKER_ATTRIBUTE, in_load, publish_with_marker
+from queuecast.operators.publish import publish
+from queuecast.operators.relay import OutboxRelay
 from queuecast.operators.send_log import account_for_rows, is_unreachable, publish_with_log, read_log
 from queuecast.rehearsal.connector import Behaviour
 from queuecast.rehearsal.queue import RecordingQueue, arrival, attribute, sender_key, with_send_rank
@@ -20,6 +23,7 @@ from queuecast.storage.folders import new_folder, stage
 from queuecast.storage.tables import RewritableTable
 
 FIRST_ARCHIVE_RUN_AT = "2025-03-08"
+SECOND_LOAD_FROM = "2025-03-08"
 
 
 def publish_over_failing_connections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +102,48 @@ ARCHIVED_MESSAGES_SQL = f"""
     FROM outbox LEFT JOIN confirmed USING (msg_id, queue_name) GROUP BY msg_id, first_accepted_at"""
 
 
+def relay_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the outbox and relay it in two runs, to queues that reject bodies of over 1,024 bytes.
+
+    In the first run one queue is down and a tenth of the replies is lost. Returns each row of the stored tables
+    afterwards: its ``place``, the ``reason`` if it was given up, and whether its queue has ``received`` it.
+    """
+    queue = RecordingQueue(spark, Behaviour(max_body_bytes=1024))
+    failing = Behaviour(max_body_bytes=1024, unreachable=("mail-out",), dropped_connection_modulus=20)
+    relay = OutboxRelay(spark, new_folder(spark, "relay"), max_faults=1)
+    relay.outbox.append(read_table(spark, data_dir, "outbox"))
+    relay.run(queue.options(behaviour=failing))
+    relay.run(queue.options())
+
+    def stored(place: str, rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.select("msg_id", "queue_name", F.lit(place).alias("place"), *columns)
+
+    arrivals = queue.messages().select(F.col("label").alias("msg_id"), "queue_name", F.lit(True).alias("received"))
+    return (
+        stored("dead_letters", relay.dead_letters(), "reason")
+        .unionByName(stored("archive", relay.archive.read()), allowMissingColumns=True)
+        .unionByName(stored("outbox", relay.outbox.read()), allowMissingColumns=True)
+        .join(arrivals.distinct(), ["msg_id", "queue_name"], "left")
+        .fillna({"received": False})
+    )
+
+
+RELAYED_MESSAGES_SQL = f"""
+    WITH judged AS (
+        SELECT DISTINCT msg_id, queue_name,
+               CASE WHEN coalesce(queue_name, '') = '' THEN 'no_queue' WHEN value IS NULL THEN 'null_body'
+                    WHEN value = '' THEN 'empty_body' WHEN {HAS_BAD_CHARACTER_SQL} THEN 'bad_character'
+                    WHEN {HAS_NULL_ATTRIBUTE_SQL} THEN 'null_attribute'
+                    WHEN cardinality(msg_attributes) > 10 THEN 'too_many_attributes'
+                    WHEN ends_with(queue_name, '.fifo') AND coalesce(group_id, '') = '' THEN 'missing_group'
+                    WHEN {MESSAGE_BYTES_SQL} > 262144 THEN 'too_large' WHEN strlen(value) > 1024 THEN 'BodyTooLong'
+               END AS reason
+        FROM outbox
+    )
+    SELECT msg_id, queue_name, if(reason IS NULL, 'archive', 'dead_letters') AS place, reason, reason IS NULL AS received
+    FROM judged"""
+
+
 def publish_holding_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the FIFO messages in creation order to queues that throttle some and reject bodies of over 1,024 bytes.
 
@@ -155,3 +201,28 @@ CLOSING_COUNTS_SQL = """
     SELECT queue_name, count_if(strlen(value) <= 262144)::BIGINT AS accepted,
            count_if(strlen(value) > 262144)::BIGINT AS rejected, accepted + 1 AS arrival_rank
     FROM outbox WHERE value IS NOT NULL AND queue_name IS NOT NULL GROUP BY queue_name"""
+
+
+def verify_closed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the outbox as two weekly loads, and check each queue's share of them as its consumer would.
+
+    The first load is run twice, as by a scheduler that missed its end. The second stops just before its marker.
+    """
+    queue = RecordingQueue(spark)
+    options = queue.options(queue_name_column="queue_name")
+    rows = sendable_outbox(spark, data_dir, "queue_name", "msg_id", "created_at").where(F.isnotnull("queue_name"))
+    messages, is_early = stage(rows.dropDuplicates(["msg_id"])), F.col("created_at") < wall_time(SECOND_LOAD_FROM)
+    for _ in range(2):
+        publish_with_marker(in_load(messages.where(is_early), "week-1", "msg_id"), options, "week-1")
+    publish(in_load(messages.where(~is_early), "week-2", "msg_id"), options)
+    return check_loads(queue.received())
+
+
+LOAD_VERDICTS_SQL = f"""
+    WITH loads AS (
+        SELECT queue_name, created_at < TIMESTAMP '{SECOND_LOAD_FROM}' AS closed, count(DISTINCT msg_id) AS messages
+        FROM outbox WHERE value IS NOT NULL AND queue_name IS NOT NULL GROUP BY ALL
+    )
+    SELECT queue_name, if(closed, 'week-1', 'week-2') AS load_id, if(closed, messages, NULL) AS stated, messages AS received,
+           if(closed, messages, 0) AS repeats, if(closed, 'complete', 'open') AS verdict
+    FROM loads"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,20 +51,19 @@ class OutboxArchive:
         leaving, *counts = stage_measuring(self._leaving(snapshot.rows, send_log), F.count_if(is_new), F.count("*"))
         moved = Moved(*counts)
         if moved.archived:
-            new = leaving.where(is_new).select("msg_id", "first_accepted_at")
-            messages = thinned(snapshot.rows, new, ["msg_id"]).dropDuplicates(["msg_id"]).join(new, "msg_id")
-            self._archive.commit(messages.withColumn("archived_run", F.lit(run_no)))
+            self.add(snapshot.rows, leaving.where(is_new), run_no)
         if moved.removed:
             self._outbox.rewrite(snapshot, snapshot.rows.join(leaving, "msg_id", "left_anti"))
         return moved
 
-    def _leaving(self, rows: DataFrame, send_log: DataFrame) -> DataFrame:
-        """The messages that are confirmed or archived already.
+    def add(self, rows: DataFrame, confirmed: DataFrame, run_no: int) -> None:
+        """The first half of a move: store the messages whose ``msg_id`` and ``first_accepted_at`` are in ``confirmed``."""
+        messages = one_row_each(rows, confirmed.select("msg_id", "first_accepted_at"))
+        self._archive.commit(messages.withColumn("archived_run", F.lit(run_no)))
 
-        Ids rise with time, so their range lets the scans skip most of the log and the archive, which only ever grow.
-        """
-        lowest, highest = rows.agg(F.min("msg_id"), F.max("msg_id")).first()
-        in_range = F.col("msg_id").between(lowest or 0, highest or 0)
+    def _leaving(self, rows: DataFrame, send_log: DataFrame) -> DataFrame:
+        """The messages that are confirmed or archived already."""
+        in_range = id_range(rows)
         accepted = send_log.where(F.col("accepted") & in_range).select("msg_id", "queue_name", "sent_at")
         archived = self._archive.read().where(in_range).select("msg_id", "queue_name", "archived_run")
         waiting = rows.where(in_range & F.isnotnull("queue_name")).select("msg_id", "queue_name")
@@ -81,3 +80,17 @@ class OutboxArchive:
         )
         leaving = messages.where(F.col("waits") & (F.col("is_confirmed") | F.col("is_archived")))
         return leaving.select("msg_id", "is_archived", "first_accepted_at")
+
+
+def id_range(rows: DataFrame) -> Column:
+    """Whether a ``msg_id`` lies within those of ``rows``.
+
+    Ids rise with time, so this lets scans skip most of a log or an archive, which only ever grow.
+    """
+    lowest, highest = rows.agg(F.min("msg_id"), F.max("msg_id")).first()
+    return F.col("msg_id").between(lowest or 0, highest or 0)
+
+
+def one_row_each(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """``messages``, which have one row for each ``msg_id``, joined to one of their copies among ``rows``."""
+    return thinned(rows, messages, ["msg_id"]).dropDuplicates(["msg_id"]).join(messages, "msg_id")

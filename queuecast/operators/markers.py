@@ -26,6 +26,8 @@ from queuecast.storage.folders import passing_stages, stage
 
 #: The attribute that only markers have. Its value is the id of the load.
 MARKER_ATTRIBUTE = "closesLoad"
+#: The attributes by which a consumer assigns a message to its load, and knows it when it comes again.
+LOAD_ATTRIBUTE, ROW_ATTRIBUTE = "load", "loadRow"
 #: The fields of a marker's JSON body.
 MARKER = "accepted long, rejected long, checksum long"
 CHECKSUM_MODULUS = 2**32
@@ -33,6 +35,14 @@ CHECKSUM_MODULUS = 2**32
 _TALLY = pa.schema({"queue_name": pa.string(), "accepted": pa.int64(), "rejected": pa.int64(), "checksum": pa.int64()})
 
 
+def in_load(rows: DataFrame, load_id: str, id_column: str) -> DataFrame:
+    """Add the two attributes that ``audits.loads`` needs to those of ``rows``. No two rows may have the same id."""
+    tags = attributes_of(**{LOAD_ATTRIBUTE: F.lit(load_id), ROW_ATTRIBUTE: id_column})
+    if ATTRIBUTES in rows.columns:
+        tags = F.map_concat(F.map_filter(ATTRIBUTES, lambda name, _: ~name.isin(LOAD_ATTRIBUTE, ROW_ATTRIBUTE)), tags)
+    return rows.withColumn(ATTRIBUTES, tags)
+
+
 @passing_stages()
 def publish_with_marker(rows: DataFrame, options: QueueOptions, load_id: str | None = None) -> DataFrame:
     """Publish ``rows`` from all partitions in parallel, then send one marker to each queue, and return what they state.

@@ -15,7 +15,7 @@ from queuecast.operators.groups import OrderedGroups
 from queuecast.rehearsal import journal
 from queuecast.rehearsal.connector import Behaviour, RecordingConnector
 from queuecast.session import register
-from queuecast.sink.messages import LABEL_SEPARATOR
+from queuecast.sink.messages import ATTRIBUTES, BODY, LABEL_SEPARATOR
 from queuecast.sink.options import QueueOptions
 from queuecast.storage.folders import as_uri, new_folder
 
@@ -73,6 +73,10 @@ class RecordingQueue:
         """One row per message that the queue accepted."""
         return self.calls().where("accepted")
 
+    def received(self) -> DataFrame:
+        """The accepted messages as a consumer sees them: ``queue_name``, ``value``, ``msg_attributes`` and ``group_id``."""
+        return self.messages().select("queue_name", F.col("body").alias(BODY), attribute_values().alias(ATTRIBUTES), "group_id")
+
 
 def sender_key(name: str) -> Column:
     """An integer key of the sender that made a recorded call, such as its ``shard_id``."""

@@ -17,6 +17,7 @@ SCALE_DEPENDENT_JOBS = {
     failures.retry_after_outage: failures.COPIES_AFTER_RETRY_SQL,
     guarantees.publish_over_failing_connections: guarantees.SENDER_ACCOUNTS_SQL,
     guarantees.archive_delivered: guarantees.ARCHIVED_MESSAGES_SQL,
+    guarantees.relay_outbox: guarantees.RELAYED_MESSAGES_SQL,
     guarantees.publish_holding_back: guarantees.HELD_MESSAGES_SQL,
     routes.publish_all_routes: routes.ROUTE_OUTCOMES_SQL,
     records.publish_orders_with_lines: records.ORDER_MESSAGES_SQL,
@@ -41,6 +42,7 @@ JOBS = SCALE_DEPENDENT_JOBS | {
     failures.stop_at_rejected_message: failures.OFFERS_UNTIL_REJECTION_SQL,
     failures.stop_at_refused_request: failures.REFUSED_REQUESTS_SQL,
     failures.exhaust_retries: failures.EXHAUSTED_RETRIES_SQL,
+    guarantees.verify_closed_loads: guarantees.LOAD_VERDICTS_SQL,
     routes.route_by_queue_name: routes.NAMED_QUEUES_SQL,
     routes.route_across_accounts: routes.ACCOUNT_ROUTES_SQL,
     routes.route_by_region: routes.REGION_ROUTES_SQL,
