@@ -139,10 +139,14 @@ class Tree:
                 np.add.at(pulls.ravel(), first_cells + (2 * rivals + 1), lacking)
 
     def _decisions(self, weights: np.ndarray, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple]:
-        """In batches: a level, the tokens that have a choice there, their rows, logits, odds and right outcomes."""
+        """In batches: a level, the tokens that have a choice there, their rows, logits, odds and right outcomes.
+
+        A path ends where it leaves the branches that training has seen, as there is no distribution below.
+        """
         for level, shares in enumerate(self.shares):
             branches = leaves // FAN ** (len(self.shares) - 1 - level)
-            choosing = np.flatnonzero(shares.ravel().take(branches) < 1)
+            taken = shares.ravel().take(branches)
+            choosing = np.flatnonzero((taken > 0) & (taken < 1))
             used = features if level < CLASS_LEVELS else features[:_WORD_FEATURES]
             for start in range(0, len(choosing), _BATCH_TOKENS):
                 tokens = choosing[start : start + _BATCH_TOKENS]

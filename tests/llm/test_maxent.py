@@ -115,6 +115,8 @@ def test_it_learns_word_order_and_its_probabilities_sum_to_one(spark):
     unigram = np.where(places < 0, maxent.SMOOTHING / model.total_mass, 10 ** parameters.log_unigram[places])
     lifts = tree.lifts(parameters.weights, features[:, third], np.where(places < 0, tree.paths.unseen, leaves[third]))
     assert (unigram * 10**lifts).sum() == pytest.approx(1, abs=1e-5)
+    with np.errstate(divide="raise"):
+        assert np.isfinite(tree.lifts(parameters.weights, features, leaves)).all()
 
 
 def test_it_learns_collocations_of_less_frequent_words_that_are_spelled_alike(spark):
