@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType, TimestampType
 
 from queuecast.llm.frames import quoted, scratch_work
 from queuecast.llm.positions import with_position
@@ -48,6 +48,7 @@ class Manifest:
     """The stored trees of a dataset. ``root`` is None if it has no rows.
 
     Attributes:
+        fields: The columns that make a row's leaf, in this order.
         leaves: For each row the struct ``row`` of its kept columns, its ``leaf``, and where that lies.
         nodes: The ``digest`` at each ``tree``, ``level`` and ``index``. Leaves are level 0.
     """
@@ -55,6 +56,8 @@ class Manifest:
     root: str | None
     trees: int
     arity: int
+    id_column: str
+    fields: list[str]
     leaves: DataFrame
     nodes: DataFrame
 
@@ -62,9 +65,9 @@ class Manifest:
         """Store the manifest in a new folder. Its summary is written last, so a half-written one cannot be loaded."""
         self.leaves.write.parquet(f"{path}/leaves")
         self.nodes.write.parquet(f"{path}/nodes")
-        summary = [F.lit(self.root).cast("string"), F.lit(self.trees), F.lit(self.arity)]
+        summary = [F.lit(self.root).cast("string"), *map(F.lit, (self.trees, self.arity, self.id_column, self.fields))]
         one_row = self.leaves.sparkSession.range(1, numPartitions=1)
-        one_row.select(summary).toDF("root", "trees", "arity").write.parquet(f"{path}/summary")
+        one_row.select(summary).toDF("root", "trees", "arity", "id_column", "fields").write.parquet(f"{path}/summary")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Manifest:
@@ -92,9 +95,16 @@ def build_manifest(
 
     Every row is a leaf, repeated ones too. Null is the first group and the last id, and equal ids go by their leaves. A
     group of any size is sorted and hashed by all tasks, and there may be any number of groups.
+
+    Raises:
+        ValueError: If a field is nested or a zoned timestamp. Its text would be ambiguous or depend on the session's
+            time zone, so render it first, with ``to_json`` or ``unix_micros``.
     """
     if not 2 <= arity <= part_leaves:
         raise ValueError("A node needs at least two children, and a part must hold all children of one")
+    for field in rows.select(*map(quoted, fields)).schema:
+        if isinstance(field.dataType, (ArrayType, MapType, StructType, TimestampType)):
+            raise ValueError(f"Field {field.name} of type {field.dataType.simpleString()} has no one text to hash")
     ship_package(rows.sparkSession)
     kept = F.struct(*map(quoted, dict.fromkeys([id_column, *keep])))
     hashed = rows.select(kept, quoted(group_column), quoted(id_column), leaf_digest(*fields)).toDF("row", "group", "id", "leaf")
@@ -113,7 +123,7 @@ def build_manifest(
         subroots = nodes.where(F.col("size") == 1).select(F.lit(TOP_TREE), F.lit(0), "tree", F.lit(trees), "digest")
         top = _with_ancestors(subroots, trees, arity, part_leaves)
         root = top.where(F.col("size") == 1).agg(F.max("digest")).first()[0]
-    return Manifest(root, trees, arity, leaves, nodes.union(top))
+    return Manifest(root, trees, arity, id_column, list(fields), leaves, nodes.union(top))
 
 
 def multiproofs(manifest: Manifest, leaves: DataFrame | None = None, part_leaves: int = PART_LEAVES) -> DataFrame:
@@ -170,6 +180,24 @@ def verify(proved: DataFrame, root: str | None, leaf: Column | str = "leaf") ->
     return proved.withColumn("folded_root", folded).withColumn("verified", verified)
 
 
+def differences(manifest: Manifest, rows: DataFrame) -> DataFrame:
+    """Where a copy of the dataset departs from its manifest. Proofs alone cannot show that a row is gone or doubled.
+
+    Returns each id that differs, with ``n_lost`` (its recorded rows that the copy lacks), ``n_new`` (the other way round)
+    and the ``difference``: ``missing``, ``added`` or, with both, ``changed``. Repeated rows count once each, null is an
+    id like any other, and a true copy gives no rows. Only ids and digests are shuffled.
+    """
+    recorded = manifest.leaves.select(F.col("row")[manifest.id_column], "leaf", F.lit(1))
+    found = rows.select(quoted(manifest.id_column), leaf_digest(*manifest.fields), F.lit(-1))
+    balances = recorded.union(found).toDF("id", "leaf", "lost").groupBy("id", "leaf").agg(F.sum("lost").alias("lost"))
+    lost, none = F.col("lost"), F.lit(0)
+    ids = balances.where(lost != 0).groupBy("id").agg(
+        F.sum(F.greatest(lost, none)).alias("n_lost"), F.sum(F.greatest(-lost, none)).alias("n_new")
+    )
+    difference = F.when(F.col("n_new") == 0, "missing").when(F.col("n_lost") == 0, "added").otherwise("changed")
+    return ids.select(F.col("id").alias(manifest.id_column), "n_lost", "n_new", difference.alias("difference"))
+
+
 def proof_digest(proof: Column | str = "proof") -> Column:
     """The SHA-256 of all siblings of a proof, level by level and left to right."""
     return F.sha2(F.array_join(F.transform(proof, lambda step: F.concat(step["before"], step["after"])), ""), 256)

@@ -5,10 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from queuecast.llm.manifest import Manifest, build_manifest, leaf_digest, multiproofs, proof_digest, prove, verify
+from queuecast.llm.manifest import Manifest, build_manifest, differences, leaf_digest, multiproofs, proof_digest, prove, verify
 from queuecast.llm.queries import MANIFEST_FIELDS, audit_documents
 from queuecast.sources.tables import read_table
-from tests.llm.support import documents, plain_proofs, sha
+from tests.llm.support import ODD_ROWS, documents, plain_proofs, sha
 from tests.support import as_if_huge, rows_of, table_rows
 
 
@@ -57,3 +57,20 @@ def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark, no_docs):
     assert proved_rows(prove(lone)) == {(-3, lone.root, lone.root, lone.root, sha()): 1}
     empty = build_manifest(no_docs, MANIFEST_FIELDS)
     assert empty.root is None and verify(prove(empty), empty.root).count() == 0
+
+
+def test_a_saved_manifest_finds_the_rows_that_a_copy_lost_gained_or_changed(spark, odd_docs, no_docs, tmp_path):
+    build_manifest(odd_docs, MANIFEST_FIELDS).save(str(tmp_path))
+    manifest = Manifest.load(spark, str(tmp_path))
+    assert differences(manifest, odd_docs).count() == 0
+    # Corrupted on purpose: a null text is now empty, one of two equal rows is gone, a row is doubled and one is new.
+    copy = [(9001, "", None, None, None), *ODD_ROWS[1:8], *ODD_ROWS[9:], ODD_ROWS[7], (1, "new", "en", "a", 3)]
+    found = [(9001, 1, 1, "changed"), (9008, 1, 0, "missing"), (None, 0, 1, "added"), (1, 0, 1, "added")]
+    assert rows_of(differences(manifest, documents(spark, copy))) == Counter(found)
+    assert dict(differences(manifest, no_docs).select("doc_id", "n_lost").collect()) == Counter(row[0] for row in ODD_ROWS)
+
+
+@pytest.mark.parametrize("value", ["array('a, b')", "map(1, 2)", "struct(1)", "timestamp'2025-03-09 12:00:00'"])
+def test_a_field_whose_text_is_ambiguous_or_depends_on_the_session_is_refused(spark, value):
+    with pytest.raises(ValueError, match="Field extra"):
+        build_manifest(spark.sql(f"SELECT 1 AS doc_id, 'en' AS lang, {value} AS extra"), ["doc_id", "extra"])
