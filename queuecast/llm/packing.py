@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,9 +66,9 @@ def pack_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """All three steps: from documents to the rows of ``build_sequences``."""
+    """All three steps: from documents to the rows of ``build_sequences``. Reruns agree, even where ids are null or repeat."""
     pieces = cut_into_pieces(docs, spec, vocabulary_path, text_column, keep=[id_column])
-    return build_sequences(place_pieces(pieces, spec, [id_column, "start"]), spec, id_column)
+    return build_sequences(place_pieces(pieces, spec, [id_column, "start", "ids"]), spec, id_column)
 
 
 def cut_into_pieces(
@@ -134,12 +134,13 @@ def place_pieces(pieces: DataFrame, spec: PackingSpec = PackingSpec(), order: Se
 def build_sequences(placed: DataFrame, spec: PackingSpec = PackingSpec(), id_column: str = "doc_id") -> DataFrame:
     """One row for each ``sequence_id``: its ``n_tokens``, its padded ``ids``, and its ``pieces`` for attention masks.
 
-    A sequence is padded to the capacity, unless its length is a power of two: those are batched as they are.
+    A sequence is padded to the capacity, unless its length is a power of two: those are batched as they are. A piece that
+    fills its sequence is not shuffled.
     """
-    fields = ("offset", "length", id_column, "start")
-    gathered = placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct(*fields, "ids"))).alias("pieces")
-    )
+    whole, is_full = F.struct("offset", "length", quoted(id_column), "start", "ids"), F.col("length") == spec.capacity
+    shared = placed.where(~is_full).groupBy("sequence_id").agg(F.sum("length"), F.sort_array(F.collect_list(whole)))
+    alone = placed.where(is_full).select("sequence_id", "length", F.array(whole))
+    gathered = shared.union(alone).toDF("sequence_id", "n_tokens", "pieces")
     n_tokens = F.col("n_tokens")
     padded = F.when(n_tokens.bitwiseAND(n_tokens - 1) == 0, n_tokens).otherwise(spec.capacity)
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
@@ -148,6 +149,18 @@ def build_sequences(placed: DataFrame, spec: PackingSpec = PackingSpec(), id_col
     return gathered.select("sequence_id", "n_tokens", ids.alias("ids"), pieces.alias("pieces"))
 
 
+def unpack_sequences(sequences: DataFrame) -> DataFrame:
+    """The inverse of ``build_sequences``: one row for each piece, with its place and its ``ids``, and no padding."""
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
+    first_byte, n_bytes = ((F.col(name) * ID_BYTES).cast("int") for name in ("offset", "length"))
+    return pieces.withColumn("ids", F.col("ids").substr(first_byte + 1, n_bytes))
+
+
+def position_ids(pieces: Column | str = "pieces") -> Column:
+    """For each id of a sequence its place in its own piece, so that a model sees every piece begin at 0. Padding has none."""
+    return F.flatten(F.transform(pieces, lambda piece: F.sequence(F.lit(0), piece["length"].cast("int") - 1)))
+
+
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Place the lengths longest first, each piece in the emptiest sequence, or in a new one if it does not fit there.
 

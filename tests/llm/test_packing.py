@@ -14,11 +14,19 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from queuecast.llm.byte_pairs import BytePairEncoder, default_vocabulary_path
-from queuecast.llm.packing import PackingSpec, cut_into_pieces, pack_documents, place_pieces, shortest_pack_first
+from queuecast.llm.packing import (
+    PackingSpec,
+    cut_into_pieces,
+    pack_documents,
+    place_pieces,
+    position_ids,
+    shortest_pack_first,
+    unpack_sequences,
+)
 from queuecast.llm.queries import place_packed_pieces
 from queuecast.llm.word_cache import WordCache
-from tests.llm.support import ODD_ROWS
-from tests.support import table_rows
+from tests.llm.support import ODD_ROWS, documents, prose
+from tests.support import rows_of, table_rows
 
 WHITE_SPACE = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", " ", " ", " ", " ", "　"]
 FRAGMENTS = st.sampled_from([*WHITE_SPACE, " the", "'s", "'", "12", "...", "é", "à", "🙂", "<|endoftext|>"])
@@ -105,3 +113,20 @@ def test_a_power_of_two_is_not_padded_and_an_empty_table_gives_nothing(spark, no
     assert pack_documents(no_docs).count() == 0
     with pytest.raises(ValueError, match="2 piece"):
         place_pieces(spark.range(6).toDF("length"), PackingSpec(capacity=4))
+
+
+def test_unpacking_gives_the_pieces_back_and_positions_restart_with_each(spark):
+    docs = documents(spark, [prose(seed, seed) for seed in range(30)]).withColumnRenamed("doc_id", "doc.id")
+    spec = PackingSpec(capacity=24, pad_id=7)
+    sequences = pack_documents(docs, spec, id_column="doc.id")
+    columns = ["`doc.id`", "start", "length", "ids"]
+    pieces = cut_into_pieces(docs, spec, keep=["doc.id"])
+    assert rows_of(unpack_sequences(sequences).select(columns)) == rows_of(pieces.select(columns))
+    for lengths, positions in sequences.select("pieces.length", position_ids()).collect():
+        assert positions == [place for length in lengths for place in range(length)]
+
+
+def test_texts_under_one_id_are_packed_alike_in_whatever_order_they_come(spark):
+    rows = [(None, word, "en", "a", 3) for word in "one two three four five six seven eight".split()]
+    forward, backward = (pack_documents(documents(spark, order), PackingSpec(capacity=6)) for order in (rows, rows[::-1]))
+    assert rows_of(forward.drop("pieces")) == rows_of(backward.drop("pieces"))
