@@ -96,6 +96,17 @@ def resample(
     return drawn.withColumn("rank", F.col(rank)).drop(key, rank)
 
 
+def divergence(docs: DataFrame, target: DataFrame, spec: ResamplingSpec = ResamplingSpec(), text_column: str = "text") -> float:
+    """How unlike the target ``docs`` are: the Kullback-Leibler divergence, in nats, of the buckets' shares in the two.
+
+    By how much it falls from a corpus to its draw tells whether a ``spec`` works, before any model is trained on the
+    draw. One is added to every count, so it is finite for any tables, and 0 for two equal or two empty ones.
+    """
+    counts = (bucket_counts(table, spec, text_column) + 1.0 for table in (docs, target))
+    found, wanted = (smoothed / smoothed.sum() for smoothed in counts)
+    return float(wanted @ np.log(wanted / found))
+
+
 def bucket_counts(docs: DataFrame, spec: ResamplingSpec, text_column: str = "text") -> np.ndarray:
     """How many features of all texts fall into each bucket. Every task sends one row for each bucket that it fills."""
 

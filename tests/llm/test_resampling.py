@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from queuecast.llm.checksums import crc32
 from queuecast.llm.queries import IMPORTANCE_RANKS_SQL, resample_towards_benchmark
-from queuecast.llm.resampling import ResamplingSpec, rank_by_importance, resample
+from queuecast.llm.resampling import ResamplingSpec, divergence, rank_by_importance, resample
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import as_if_huge, assert_matches_sql, rows_of
 
@@ -66,7 +66,10 @@ def test_what_is_drawn_looks_like_the_target(spark):
         return prose(seed, 40, ("zu", "ki", "mo"))
 
     docs = documents(spark, [foreign(seed) if seed % 5 == 0 else prose(seed, 40) for seed in range(300)])
-    drawn = resample(docs, documents(spark, [foreign(-seed) for seed in range(1000, 1400)]), ResamplingSpec(1)).collect()
+    target, spec = documents(spark, [foreign(-seed) for seed in range(1000, 1400)]), ResamplingSpec(1)
+    draw = resample(docs, target, spec)
+    assert divergence(draw, target, ResamplingSpec(1, buckets=500)) < divergence(docs, target, ResamplingSpec(1, buckets=500))
+    drawn = draw.collect()
     assert sorted(row.rank for row in drawn) == list(range(1, 31))
     assert sum(row.doc_id % 5 == 0 for row in drawn) >= 24
 
@@ -78,3 +81,14 @@ def test_empty_tables_and_bad_settings(spark, no_docs):
     assert rows_of(ranked) == plain_ranks(rows, [], ResamplingSpec())
     with pytest.raises(ValueError):
         ResamplingSpec(percent=101)
+
+
+def test_the_divergence_matches_its_formula_and_is_zero_for_empty_tables(spark, no_docs):
+    def shares(text):
+        counts = Counter(zlib.crc32(word.encode()) % 5 for word in text.split())
+        return [(counts[bucket] + 1) / (counts.total() + 5) for bucket in range(5)]
+
+    raw, target = "a b c d e f a", "a a a g"
+    expected = sum(wanted * math.log(wanted / found) for found, wanted in zip(shares(raw), shares(target)))
+    assert divergence(documents(spark, [raw]), documents(spark, [target]), ResamplingSpec(1, buckets=5)) == pytest.approx(expected)
+    assert divergence(no_docs, no_docs) == 0
