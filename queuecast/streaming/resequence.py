Resequencer: keep a record's few held revisions with its cursor

Symptom: stream_fifo_resequence took 48.2 CPU seconds for 120,000 changes, 37.3 of them in Python workers.
Evidence: The three stateful stages took 56 of 69 task seconds but only 3 s of JVM CPU. A profile put most of the workers' time in round trips to the state store: holding or releasing one revision cost a page read and a page write on top of the cursor's.
Fix: Store up to 64 held revisions in the cursor's own state value and use pages only for longer backlogs, so such a record takes one read and one write a batch. The state layout changes, and Spark refuses checkpoints written before it.
Effect: at 1 GB of input CPU 1138 -> 988 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.40 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4643 -> 3564 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.31 GB, longest task 168 -> 130 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1101 -> 866 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.40 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -26,7 +26,8 @@ from queuecast.storage.folders import has_match, passing_stages, stage
 
 _CHANGE = ["record_id", "revision"]
 _RENDERED = f"record_id long, revision int, {BODY} string"
-#: Held revisions are stored in pages of so many consecutive numbers, which bounds the size of a state value.
+_PAGE = f"revision array<int>, {BODY} array<string>"
+#: A state value holds at most so many revisions. A record with more stores them in pages of so many consecutive numbers.
 _PAGE_REVISIONS = 64
 #: A task takes so many changes of one record at a time.
 _CHUNK_ROWS = 10_000
@@ -56,8 +57,12 @@ class Resequencer:
         """The revisions that had arrived but not been sent when the last batch ended."""
         if not has_match(self._spark, f"{self._checkpoint}/commits/[0-9]*"):
             return self._spark.createDataFrame([], _RENDERED)
-        pages = self._spark.read.format("statestore").option("stateVarName", "held").load(self._checkpoint)
-        return pages.select("key.*", "user_map_value.*").select("record_id", F.inline(F.arrays_zip("revision", BODY)))
+        beside_cursors = self._state("progress").select("key.*", "value.revision", f"value.{BODY}")
+        pages = self._state("held").select("key.*", "user_map_value.*")
+        return beside_cursors.unionByName(pages).select("record_id", F.inline(F.arrays_zip("revision", BODY)))
+
+    def _state(self, name: str) -> DataFrame:
+        return self._spark.read.format("statestore").option("stateVarName", name).load(self._checkpoint)
 
 
 @passing_stages()
@@ -67,39 +72,56 @@ def _send(released: DataFrame, options: QueueOptions) -> None:
 
 
 class _RecordSequence(StatefulProcessor):
-    """The state of one record. It never holds more than a chunk of changes and a page, however busy the record is."""
+    """The state of one record. It never holds more than a chunk of changes and a page, however busy the record is.
+
+    Every state call is a round trip to the JVM, which costs more than all other work on a record. So the revisions that
+    wait are stored in one value with the cursor. If they outgrow it, they all move to pages, until those are empty again.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._progress = handle.getValueState("progress", "next_revision long, pages long")
-        self._held = handle.getMapState("held", "page int", f"revision array<int>, {BODY} array<string>")
+        self._progress = handle.getValueState("progress", f"next_revision long, pages long, {_PAGE}")
+        self._held = handle.getMapState("held", "page int", _PAGE)
 
     def handleInputRows(self, key: tuple[int], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        self._next_revision, self._pages = before = tuple(self._progress.get() or (1, 0))
+        self._next_revision, self._pages, revisions, bodies = self._progress.get() or (1, 0, [], [])
+        waiting = dict(zip(revisions, bodies))
+        before = self._next_revision, self._pages, waiting
         while chunk := list(islice(rows, _CHUNK_ROWS)):
-            arrived: dict[int, dict[int, str]] = defaultdict(dict)
-            for _, revision, body in chunk:
-                if revision is not None and not 1 <= revision < self._next_revision:
-                    arrived[revision // _PAGE_REVISIONS][revision] = body
-            if self._next_revision in arrived.get(self._next_revision // _PAGE_REVISIONS, ()):
-                for revision, body in self._release(arrived):
-                    yield Row(record_id=key[0], revision=revision, **{BODY: body})
-            for number, bodies in arrived.items():
+            waiting = {revision: body for _, revision, body in chunk if self._is_unsent(revision)} | waiting
+            if self._pages or len(waiting) > _PAGE_REVISIONS:
+                released, waiting = self._release_paged(waiting), {}
+            else:
+                released = self._release(waiting)
+            for revision, body in released:
+                yield Row(record_id=key[0], revision=revision, **{BODY: body})
+        if (self._next_revision, self._pages, waiting) != before:
+            self._progress.update((self._next_revision, self._pages, list(waiting), list(waiting.values())))
+
+    def _is_unsent(self, revision: int | None) -> bool:
+        return revision is not None and not 1 <= revision < self._next_revision
+
+    def _release(self, bodies: dict[int, str]) -> Iterator[tuple[int, str]]:
+        """Move the cursor up to the first gap, taking these revisions out of ``bodies``."""
+        while self._next_revision in bodies:
+            yield self._next_revision, bodies.pop(self._next_revision)
+            self._next_revision += 1
+
+    def _release_paged(self, bodies: dict[int, str]) -> Iterator[tuple[int, str]]:
+        """Move the cursor page by page up to the first gap, and add what is left of ``bodies`` to the pages."""
+        arrived: dict[int, dict[int, str]] = defaultdict(dict)
+        for revision, body in bodies.items():
+            arrived[revision // _PAGE_REVISIONS][revision] = body
+        if self._next_revision in bodies:
+            number = self._next_revision // _PAGE_REVISIONS
+            while self._next_revision // _PAGE_REVISIONS == number:
                 stored = self._load(number)
-                self._store(number, stored, bodies | stored)
-        if (self._next_revision, self._pages) != before:
-            self._progress.update((self._next_revision, self._pages))
-
-    def _release(self, arrived: dict[int, dict[int, str]]) -> Iterator[tuple[int, str]]:
-        """Move the cursor page by page up to the first gap, taking these pages out of ``arrived``."""
-        number = self._next_revision // _PAGE_REVISIONS
-        while self._next_revision // _PAGE_REVISIONS == number:
+                page = arrived.pop(number, {}) | stored
+                yield from self._release(page)
+                self._store(number, stored, page)
+                number += 1
+        for number, page in arrived.items():
             stored = self._load(number)
-            page = arrived.pop(number, {}) | stored
-            while self._next_revision in page:
-                yield self._next_revision, page.pop(self._next_revision)
-                self._next_revision += 1
-            self._store(number, stored, page)
-            number += 1
+            self._store(number, stored, page | stored)
 
     def _load(self, number: int) -> dict[int, str]:
         found = self._pages and self._held.getValue((number,))

@@ -208,6 +208,40 @@ def test_a_batch_reads_as_little_state_beside_many_stored_keys_as_beside_none(sp
     assert rows_of(resequencer.held().select("revision")) == {(3,): 1001}
 
 
+def test_a_record_with_few_held_revisions_takes_one_state_write_in_a_batch(spark, queue, tmp_path, checkpoint):
+    inbox, resequencer = Inbox(spark, tmp_path / "in", "record_id long, revision int"), Resequencer(spark, str(checkpoint))
+
+    def state_writes_for(*revisions):
+        inbox.land(*((record, revision) for record in range(50) for revision in revisions))
+        query = start(spark, resequencer.writer(inbox.stream, queue.options()).trigger(availableNow=True))
+        query.awaitTermination()
+        return query.recentProgress[0].stateOperators[0].customMetrics["rocksdbPutCount"]
+
+    assert state_writes_for(1, 3, 500) == 50
+    assert state_writes_for(2, 5) == 50
+    assert rows_of(resequencer.held().select("revision")) == {(5,): 50, (500,): 50}
+
+
+def test_odd_and_repeated_changes_are_held_once_as_a_backlog_grows_and_drains(spark, queue, tmp_path, checkpoint):
+    inbox = Inbox(spark, tmp_path / "in", "record_id long, revision int, batch int")
+    resequencer, batch_no = Resequencer(spark, str(checkpoint)), F.get_json_object("value", "$.batch").cast("int")
+
+    def held_after(batch, *changes):
+        inbox.land(*((*change, batch) for change in changes))
+        catch_up(spark, resequencer.writer(inbox.stream, queue.options()))
+        return rows_of(resequencer.held().select("record_id", "revision", batch_no))
+
+    stuck = [(None, 2), (2, 0), (2, -70), (2, 2**31 - 1)]
+    for_ever = {(*change, 1): 1 for change in stuck}
+    assert held_after(1, (1, 3), (1, 3), (1, None), (3, None), *stuck) == for_ever | {(1, 3, 1): 1}
+    backlog = [(record, revision) for record in (1, 2) for revision in range(2, 150)]
+    assert held_after(2, *backlog, *stuck) == for_ever | {(*change, 1 if change == (1, 3) else 2): 1 for change in backlog}
+    assert held_after(3, (1, 1), (2, 1), (1, 70)) == for_ever
+    assert held_after(4, (1, 3), (1, 150), (1, 152), *stuck) == for_ever | {(1, 152, 4): 1}
+    sent = [json.loads(body) for body in bodies_of(queue.messages().where("group_id = '1'"))]
+    assert [(change["revision"], change["batch"]) for change in sent] == list(enumerate([3, 2, 1, *[2] * 146, 4], start=1))
+
+
 def test_late_confirmations_correct_the_flags(spark, tmp_path, checkpoint):
     outbox = Inbox(spark, tmp_path / "outbox", "msg_id long, queue_name string, value string, created_at timestamp_ntz")
     log = Inbox(spark, tmp_path / "log", "msg_id long, queue_name string, accepted boolean, sent_at timestamp_ntz")
