@@ -49,6 +49,7 @@ def first_regions(sets: DataFrame, spec: JoinSpec) -> DataFrame:
 
     A partner lacks at most a set's spare shingles, so the two share one of the ``spare + 1`` rarest of each. Shingles with
     the same holders are of one *kind*, and regions are the components of the sets and the kinds of their rarest shingles.
+    A set holds all shingles of a kind or none, so one of each kind is enough to find its holders.
 
     The rarest of all are a set's *own* shingles, which count in every union and in no intersection. If twice as many would
     keep it below the threshold, it links only to sets with fewer. So no two such sets link, and one side is enough for them.
@@ -57,15 +58,16 @@ def first_regions(sets: DataFrame, spec: JoinSpec) -> DataFrame:
     tokens = sets.select("node", "shingles", F.size("shingles").cast("long").alias("size"))
     tokens = tokens.select("node", "size", F.explode("shingles").alias("token"))
     kinds = tokens.groupBy("token").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("kind"))
-    kinds = stage(kinds.where(F.col("holders") > 1))
-    held = tokens.join(kinds, "token").groupBy("node", "size", "holders", "kind").count()
+    kinds = kinds.where(F.col("holders") > 1).groupBy("holders", "kind")
+    examples = Sieve(kinds.agg(F.min("token").alias("token"), F.count("*").alias("count")), "token")
+    held = examples.join(tokens)
     of_set = Window.partitionBy("node")
     own = size - F.sum("count").over(of_set)
     rarer = own + F.sum("count").over(of_set.orderBy("holders", "kind")) - F.col("count")
     side = F.when(spec.links(size - own, size + own) | F.lit(spec.count_links), BOTH).otherwise(RIGHT)
     ranked = held.select("node", "size", "kind", side.alias("side"), rarer.alias("rarer"), own.alias("own"))
     rarest = stage(ranked.where(F.col("rarer") <= spec.spare(size)))
-    discard(kinds)
+    discard(examples.table)
     regions = connected_components(rarest.select("node", "kind").toDF("a", "b"), contract=True).toDF("node", "region")
     return stage(rarest.where(F.col("rarer") == F.col("own")).join(regions, "node").select("region", "node", "side", "size"))
 

@@ -148,12 +148,13 @@ def _alike(colliding: Sieve, rows: DataFrame, spec: PassageSpec) -> DataFrame:
     sets = in_order.select("number", F.lit(1), F.array_distinct("shingles")).toDF("node", "weight", "shingles")
     join = JoinSpec(spec.threshold)
     edges, _ = join_regions(sets, first_regions(sets, join), join)
-    linked = in_order.join(connected_components(edges, contract=True).toDF("number", "component"), "number")
+    components = Sieve(connected_components(edges, contract=True).toDF("number", "component"), "number")
+    linked = stage(components.join(in_order))
     keepers = stage(linked.groupBy("component").agg(F.min(F.struct("rank", "node", "shingles")).alias("keeper")))
     pairs = linked.join(keepers, "component").where(F.col("node") != F.col("keeper.node"))
     pairs = pairs.select("node", "keeper.rank", "shingles", F.col("keeper.shingles").alias("kept"))
     alike = stage(map_batches(pairs, partial(_repeated_parts, spec), f"node long, first long, parts {RANGES}"))
-    discard(in_order, keepers)
+    discard(in_order, linked, keepers)
     return alike
 
 
@@ -161,15 +162,16 @@ def _later_runs(rows: DataFrame, paragraph_cuts: Sieve, spec: PassageSpec) -> Da
     """``key``, ``start`` and ``end`` of each run of which an earlier document keeps a copy through the paragraph cuts.
 
     Overlapping runs mostly have the same band, so they are indexed as one *stretch*. Only where stretches of different
-    documents collide are their runs hashed one by one.
+    documents collide are their runs hashed one by one. Stretches that are cut already take no part. The cuts are joined
+    to the index for that, so that no text is shuffled.
     """
-    schema = f"rank long, key long, {_STRETCHES}"
-    index = stage(map_batches(paragraph_cuts.join(rows, "left"), partial(_stretches, spec), schema))
-    stretches = index.select("rank", "key", F.inline("stretches"))
-    colliding = Sieve(_shared(stretches, "band", F.col("rank")).select("band"), "band").join(stretches, "left_semi")
+    index = stage(add_columns(rows, "text", partial(_stretches, spec), _STRETCHES, ["rank", "key"]))
+    uncut = paragraph_cuts.join(index, "left").select("rank", F.inline(_not_cut("stretches")))
+    shared = Sieve(_shared(uncut, "band", F.col("rank")).select("band"), "band")
+    colliding = shared.join(index.select("key", F.inline("stretches")), "left_semi")
     marked = colliding.select("key", F.struct("start", "end").alias("wanted")).unionByName(paragraph_cuts.table, True)
     wanted = marked.groupBy("key").agg(F.collect_set("wanted").alias("wanted"), F.max("cuts").alias("cuts"))
-    holders = Sieve(wanted.where(F.size("wanted") > 0), "key").join(rows)
+    holders = Sieve(wanted.withColumn("wanted", _not_cut("wanted")).where(F.size("wanted") > 0), "key").join(rows)
     discard(index)
 
     runs = stage(map_batches(holders, partial(_runs, spec), f"rank long, key long, {_RUNS}"))
@@ -178,6 +180,15 @@ def _later_runs(rows: DataFrame, paragraph_cuts: Sieve, spec: PassageSpec) -> Da
     return runs.join(firsts, "run").where(F.col("rank") > F.col("first")).select("key", "start", "end")
 
 
+def _not_cut(spans: str) -> Column:
+    """Those of a row's ``spans`` that have a word outside its ``cuts``, which are merged or null."""
+
+    def is_cut(span: Column) -> Column:
+        return F.exists("cuts", lambda cut: (cut["start"] <= span["start"]) & (span["end"] <= cut["end"]))
+
+    return F.when(F.isnull("cuts"), F.col(spans)).otherwise(F.filter(spans, lambda span: ~is_cut(span)))
+
+
 def _shared(places: DataFrame, content: str, keeping_rank: Column) -> DataFrame:
     """Each ``content`` that occurs after the ``first`` rank that keeps it."""
     extent = places.groupBy(content).agg(F.min(keeping_rank).alias("first"), F.max("rank").alias("last"))
@@ -237,23 +248,21 @@ def _repeated_parts(spec: PassageSpec, batches: Iterator[pa.RecordBatch]) -> Ite
         yield nodes, firsts, [parts(own.values.to_numpy(), kept.values.to_numpy()) for own, kept in zip(*lists)]
 
 
-def _stretches(spec: PassageSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-    """A run's band is the least hash of its shingles of half its length. Stretches that are cut already are left out."""
+def _stretches(spec: PassageSpec, column: pa.Array) -> Arrays:
+    """A run's band is the least hash of its shingles of half its length."""
     width = (spec.min_words + 1) // 2
     per_run = spec.min_words - width + 1
-    for batch in slices(batches, "text"):
-        texts = Texts(batch.column("text"), lower=True)
-        hashes, offsets = shingle_hashes(texts.hashes(texts.words), texts.words.offsets, width)
-        counts = np.maximum(np.diff(texts.words.offsets) - spec.min_words + 1, 0)
-        bands, bounds = _sliding_minimum(hashes, per_run)[ranges(offsets[:-1], counts)], offsets_of(counts)
-        opens = np.ones(len(bands) + 1, dtype=bool)
-        opens[1:-1] = bands[1:] != bands[:-1]
-        opens[bounds] = True
-        edges = np.flatnonzero(opens)
-        owners = np.searchsorted(bounds, edges[:-1], side="right") - 1
-        found = WordRanges(len(texts), owners, edges[:-1] - bounds[owners], edges[1:] - bounds[owners] + spec.min_words - 1)
-        uncut = WordRanges.of(batch.column("cuts")).overlaps(found) < found.sizes
-        yield batch.column("rank"), batch.column("key"), found.where(uncut).as_lists(band=bands[edges[:-1][uncut]])
+    texts = Texts(column, lower=True)
+    hashes, offsets = shingle_hashes(texts.hashes(texts.words), texts.words.offsets, width)
+    counts = np.maximum(np.diff(texts.words.offsets) - spec.min_words + 1, 0)
+    bands, bounds = _sliding_minimum(hashes, per_run)[ranges(offsets[:-1], counts)], offsets_of(counts)
+    opens = np.ones(len(bands) + 1, dtype=bool)
+    opens[1:-1] = bands[1:] != bands[:-1]
+    opens[bounds] = True
+    edges = np.flatnonzero(opens)
+    owners = np.searchsorted(bounds, edges[:-1], side="right") - 1
+    found = WordRanges(len(texts), owners, edges[:-1] - bounds[owners], edges[1:] - bounds[owners] + spec.min_words - 1)
+    return [found.as_lists(band=bands[edges[:-1]])]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -3,10 +3,16 @@
 from collections import Counter
 from itertools import combinations
 
+from queuecast.llm import regions, sieves, substrings
+from queuecast.llm.pivots import JoinSpec
 from queuecast.llm.queries import cut_repeated_passages
 from queuecast.llm.substrings import PassageSpec, remove_repeated_passages
+from queuecast.session import settings
 from tests.llm.support import documents, edited, prose, shingles_of, smallest_reached, words_of
 from tests.support import table_rows
+from tests.test_scans import shuffled_columns, watch
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def with_earlier_run(rows, length):
@@ -99,6 +105,39 @@ def test_no_long_repeat_is_left_and_clean_documents_are_untouched(spark, data_di
     assert not with_earlier_run(after, 50)
 
 
+def test_cuts_too_large_to_broadcast_shuffle_no_texts_for_the_index_of_runs(spark, monkeypatch):
+    body, tail, intro = prose(1, 400), prose(2, 60), prose(3, 70)
+    texts_and_results = [
+        (1, body, body),
+        (1, body, body),
+        (2, f"{body} {tail}", tail),
+        (3, body, ""),
+        (3, body, ""),
+        (4, f"{body}\n{intro} {tail}", intro),
+        (None, f"Without an id: {intro}", "Without an id:"),
+        (5, None, None),
+        (6, "", ""),
+    ]
+    docs = spark.createDataFrame([row[:2] for row in texts_and_results], "doc_id long, text string").coalesce(2)
+    staged = watch(monkeypatch, substrings, "stage")
+    with settings(spark, NO_BROADCAST):
+        cut = Counter((row.doc_id, row.text) for row in remove_repeated_passages(docs).collect())
+        shuffled = {name: shuffled_columns(rows) for rows in staged for name in rows.columns}
+    assert cut == Counter((doc_id, result) for doc_id, _, result in texts_and_results)
+    assert not shuffled["stretches"]
+    # Paragraphs are joined to their components by number only once, ahead of these steps.
+    assert "number" not in shuffled["keeper"] | shuffled["parts"]
+
+
+def test_shingles_with_the_same_holders_are_looked_up_as_one(spark, monkeypatch):
+    sets = {1: range(100), 2: range(1, 101), 3: range(2, 102), 4: range(200, 300), 5: range(200, 300), 6: range(400, 500)}
+    rows = spark.createDataFrame([(node, list(own)) for node, own in sets.items()], "node long, shingles array<long>")
+    looked_up = watch(monkeypatch, sieves, "stage_measuring")
+    region = dict(regions.first_regions(rows.coalesce(2), JoinSpec()).select("node", "region").collect())
+    assert region[1] == region[2] == region[3] != region[4] == region[5] and 6 not in region
+    assert [sorted(row["count"] for row in kinds.collect()) for kinds in looked_up] == [[1, 1, 98, 100]]
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     doubled = odd_docs.union(odd_docs).coalesce(3)
     result = remove_repeated_passages(doubled)
