@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +16,7 @@ from queuecast.storage.folders import passing_stages, stage_measuring
 from queuecast.storage.tables import COMMIT_NO, CommitTable, RewritableTable
 
 _ARCHIVED = "archived_run int, first_accepted_at timestamp_ntz"
+_LEAVES = "_leaves"
 
 
 class Moved(NamedTuple):
@@ -44,16 +48,20 @@ class OutboxArchive:
         """Move every message that ``send_log`` shows as accepted by exactly the queue that the message names.
 
         All other rows stay as they are, repeated ones and those with a null id or queue too. A run that finds nothing
-        to move writes nothing. It decides on ids alone, and reads bodies only to store them.
+        to move writes nothing. It decides on ids alone, and reads and joins the bodies once for both commits.
         """
         snapshot = self._outbox.snapshot()
         is_new = ~F.col("is_archived")
-        leaving, *counts = stage_measuring(self._leaving(snapshot.rows, send_log), F.count_if(is_new), F.count("*"))
+        with _computed_once(snapshot.rows.select("msg_id", "queue_name")) as ids:
+            leaving, *counts = stage_measuring(self._leaving(ids, send_log), F.count_if(is_new), F.count("*"))
         moved = Moved(*counts)
-        if moved.archived:
-            self.add(snapshot.rows, leaving.where(is_new), run_no)
-        if moved.removed:
-            self._outbox.rewrite(snapshot, snapshot.rows.join(leaving, "msg_id", "left_anti"))
+        if not moved.removed:
+            return moved
+        marks = leaving.select("msg_id", F.lit(True).alias(_LEAVES))
+        with _computed_once(snapshot.rows.join(marks, "msg_id", "left")) as marked:
+            if moved.archived:
+                self.add(marked.where(_LEAVES).drop(_LEAVES), leaving.where(is_new), run_no)
+            self._outbox.rewrite(snapshot, marked.where(F.isnull(_LEAVES)).drop(_LEAVES))
         return moved
 
     def add(self, rows: DataFrame, confirmed: DataFrame, run_no: int) -> None:
@@ -94,3 +102,13 @@ def id_range(rows: DataFrame) -> Column:
 def one_row_each(rows: DataFrame, messages: DataFrame) -> DataFrame:
     """``messages``, which have one row for each ``msg_id``, joined to one of their copies among ``rows``."""
     return thinned(rows, messages, ["msg_id"]).dropDuplicates(["msg_id"]).join(messages, "msg_id")
+
+
+@contextmanager
+def _computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors' disks within this block. Unlike a staged copy, they stay partitioned as they are."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from queuecast.operators.archive import OutboxArchive
+from queuecast.session import settings
 from queuecast.storage.tables import CommitTable, RewritableTable
 from tests.support import rows_of
 
@@ -68,6 +69,30 @@ def test_only_what_its_own_queue_accepted_is_moved_and_a_second_run_writes_nothi
     assert set(tmp_path.rglob("*")) == files
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_a_run_reads_ids_once_and_bodies_at_most_once(spark, tables, broadcast_limit):
+    counter, take_snapshot = spark.sparkContext.accumulator(0), RewritableTable.snapshot
+    tables.add((2, None, None, None), (None, None, None, None))
+
+    def counting(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    def counted_snapshot(table):
+        snapshot = take_snapshot(table)
+        return snapshot._replace(rows=snapshot.rows.mapInArrow(counting, snapshot.rows.schema))
+
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    joins = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    with joins, mock.patch.object(RewritableTable, "snapshot", counted_snapshot):
+        assert (tables.run(1), tables.run(2)) == ((2, 2), (0, 0))
+    staying = [*OWED, (None, None, None, None)]
+    assert (tables.waiting(), tables.archived()) == (staying, {(1, 1): 1, (2, 1): 1})
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert counter.value == 2 * (len(DELIVERED + OWED) + 2) + len(staying)
+
+
 def test_a_stop_between_the_two_writes_loses_nothing_and_archives_nothing_twice(tables):
     with mock.patch.object(RewritableTable, "rewrite", side_effect=OSError("stopped")), pytest.raises(OSError):
         tables.run(1, ENTRIES[:2])
